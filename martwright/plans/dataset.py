@@ -27,6 +27,11 @@ def loaded_before(day: str) -> Column:
     return F.col("ingestion_date") < F.lit(day).cast("date")
 
 
+def batch_name() -> Column:
+    """A row's batch as text, ``yyyy-MM-dd/id``. Conditions on it prune bronze partitions."""
+    return F.expr("concat_ws('/', ingestion_date, batch_id)")
+
+
 @dataclass(frozen=True, eq=False)
 class Dataset:
     """The declaration of a dataset, from which its tables and its cleaning follow.
@@ -60,6 +65,11 @@ class Dataset:
         """The exported columns in file order."""
         return list(self.types)
 
+    @property
+    def fields(self) -> str:
+        """SQL for the exported values as an array, which lets datasets share one listing."""
+        return f"array({', '.join(self.columns)})"
+
     @property
     def parsers(self) -> dict[str, Parser]:
         """The parser of each column that is not text."""
@@ -103,11 +113,15 @@ class Dataset:
         """All rows, typed and labelled as :func:`~martwright.operators.screening.screen` does."""
         return screen(bronze, self.columns, self.parsers, self.rules)
 
-    def accept(self, screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The valid ones among screened rows, normalised and flagged, with their load columns."""
+    def standardise(self, typed: DataFrame) -> DataFrame:
+        """Normalise typed rows and add the flags."""
         computed = {name: change(F.col(name)) for name, change in self.normalise.items()}
         computed |= {name: F.expr(condition) for name, condition in self.flags.items()}
-        valid = screened.where("valid").withColumns(computed)
+        return typed.withColumns(computed) if computed else typed
+
+    def accept(self, screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The valid ones among screened rows in their silver form, with their load columns."""
+        valid = self.standardise(screened.where("valid"))
         return valid.selectExpr(*self.columns, *self.flags, *LOAD_COLUMNS, *keep)
 
     def valid_rows(self, bronze: DataFrame) -> DataFrame:

@@ -16,13 +16,16 @@ from martwright.functions.dates import month_number
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import stack
 from martwright.plans.dataset import loaded_before
-from martwright.plans.marketplace import DATASETS, DELIVERED, GEOLOCATION
+from martwright.plans.marketplace import CUSTOMERS, DATASETS, DELIVERED, GEOLOCATION, ORDERS
 from martwright.plans.star import tables
 from martwright.session import cached, concurrently
 from martwright.sources.lake import Lake, Table, publish
 
 STAR_SOURCES = tuple(dataset.silver for dataset in DATASETS if dataset is not GEOLOCATION)
 
+# The silver tables that several star tables read.
+SHARED_SOURCES = (ORDERS.silver, CUSTOMERS.silver)
+
 # The column whose sum serves as a table's control total.
 CONTROL_TOTALS = {
     tables.FACT_ORDER_ITEMS: "price",

@@ -35,6 +35,10 @@ class Location:
         """Tell whether anything is stored here."""
         return self._system.exists(self._path)
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
         if not self.exists():

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_number
-from martwright.session import fresh_folder
+from martwright.session import concurrently, fresh_folder, write_through
 from martwright.sources.files import Location
 
 
@@ -77,6 +77,7 @@ class Lake:
         """Open ``folder``, or a new folder inside the cluster's shared folder."""
         self.spark = spark
         self.root = Location(spark, folder or fresh_folder(spark))
+        self._pinned: dict[Table, DataFrame] = {}
 
     def location(self, table: Table) -> Location:
         """Where ``table`` is stored."""
@@ -98,6 +99,13 @@ class Lake:
         """Read ``table`` if it is stored, else compute it from the nearest stored layer."""
         return deriver(self._stored)(table)
 
+    def pin(self, *tables: Table) -> Lake:
+        """Compute the ``tables`` that are not stored just once, for jobs that use them often."""
+        missing = [table for table in tables if not self.has(table)]
+        writes = [partial(write_through, self.get(table)) for table in missing]
+        self._pinned.update(zip(missing, concurrently(self.spark, *writes)))
+        return self
+
     def compute(self, table: Table) -> DataFrame:
         """Compute ``table`` anew from the nearest stored layer below it."""
         return deriver(lambda other: None if other is table else self._stored(other))(table)
@@ -140,7 +148,7 @@ class Lake:
             self.get(table).createOrReplaceTempView(table.name)
 
     def _stored(self, table: Table) -> DataFrame | None:
-        return self.read(table) if not table.build or self.has(table) else None
+        return self.read(table) if not table.build or self.has(table) else self._pinned.get(table)
 
     def _marker(self, table: Table) -> Location:
         return self.root / f"_{table.name}.writing"

@@ -21,6 +21,7 @@ PARSE_SQL = {
     "time": r"""CASE
         WHEN regexp_full_match($, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
         AND $ >= '0001' THEN try_cast($ AS TIMESTAMP) END""",
+    "cents": "try_cast(try_cast($::VARCHAR AS DECIMAL(19, 2)) * 100 AS BIGINT)",
 }
 
 
