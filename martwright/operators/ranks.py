@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,3 +60,22 @@ def medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     return summarise(
         ranked_values(rows, key, value), key, total="sum(copies)", median=f"{low} / 2 + {high} / 2"
     )
+
+
+def with_quantile_scores(rows: DataFrame, merits: Mapping[str, str], levels: int) -> DataFrame:
+    """Add a score from 1 to ``levels`` for each named integer merit (SQL; higher is better).
+
+    A score is 1 plus the whole part of ``levels`` times the share of strictly worse rows, so equal
+    merits score the same. Only the few thresholds between levels are collected.
+    """
+    pairs = ", ".join(f"'{name}', CAST({sql} AS bigint)" for name, sql in merits.items())
+    values = rows.selectExpr(f"stack({len(merits)}, {pairs}) AS (score, merit)")
+    thresholds = summarise(
+        ranked_values(values, ["score"], "merit"),
+        ["score", F.expr(f"1 + {levels} * before DIV total").alias("level")],
+        lowest="min(merit)",
+    )
+    scores = dict.fromkeys(merits, F.lit(1))
+    for score, level, lowest in sorted(thresholds.collect()):
+        scores[score] = F.when(F.expr(merits[score]) >= lowest, level).otherwise(scores[score])
+    return rows.withColumns(scores)

@@ -95,7 +95,7 @@ def mart_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def _attributable_reviews(lake: Lake, owner: str) -> DataFrame:
     shares = tables.order_shares(lake.get(FACT_ORDER_ITEMS), owner)
-    return tables.sole_owner_reviews(shares, lake.get(DIM_REVIEWS), owner)
+    return tables.attributed_reviews(shares, lake.get(DIM_REVIEWS), owner).dropna()
 
 
 def single_seller_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ Sums and means skip nulls and are null when nothing is left, except where a docs
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,11 +52,11 @@ def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     return daily_totals(orders.join(item_counts(items), "order_id", "left"))
 
 
-def order_shares(items: DataFrame, owner: str) -> DataFrame:
-    """What each seller or product (``owner``) has in each order."""
+def order_shares(items: DataFrame, owner: str, keep: Sequence[str] = ()) -> DataFrame:
+    """What each seller or product (``owner``) has in each order; ``keep`` are order columns."""
     return summarise(
         items,
-        ["order_id", owner],
+        ["order_id", *keep, owner],
         items="count(*)",
         delivered=f"count_if({DELIVERED})",
         canceled=f"count_if({CANCELED})",
@@ -63,21 +65,22 @@ def order_shares(items: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def sole_owner_reviews(shares: DataFrame, reviews: DataFrame, owner: str) -> DataFrame:
-    """The reviews that can be held to one seller or product.
+def attributed_reviews(shares: DataFrame, reviews: DataFrame, owner: str) -> DataFrame:
+    """Each order of ``shares`` with the ``review_score`` that can be held to one owner, or null.
 
-    A review is about a whole order, so that of an order with several items counts only if they
-    have exactly one known owner between them.
+    A review is about a whole order, so it counts only if the order has a single item or exactly
+    one known seller or product.
     """
-    orders = summarise(shares, ["order_id"], shared=f"sum(items) > 1 AND count({owner}) <> 1")
-    return reviews.join(orders.where("shared"), "order_id", "left_anti")
+    orders = summarise(shares, ["order_id"], sole=f"sum(items) = 1 OR count({owner}) = 1")
+    return orders.join(reviews, "order_id", "left").selectExpr(
+        "order_id", "if(sole, review_score, NULL) AS review_score"
+    )
 
 
-def seller_totals(items: DataFrame, reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each seller's share of each order, with review score and delivery time once per item."""
-    shares = order_shares(items, "seller_id")
-    outcomes = sole_owner_reviews(shares, reviews, "seller_id").join(
-        deliveries.select("order_id", "delivery_days"), "order_id", "full"
+def seller_totals(shares: DataFrame, reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add to sellers' order shares the review score and the delivery time, once for each item."""
+    outcomes = attributed_reviews(shares, reviews, "seller_id").join(
+        deliveries.select("order_id", "delivery_days"), "order_id", "left"
     )
     return lookup(shares, outcomes, "order_id").selectExpr(
         "*",
@@ -105,14 +108,15 @@ def seller_metrics_from(totals: DataFrame) -> DataFrame:
 
 def seller_metrics(items: DataFrame, reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Volume, revenue (0 if nothing was delivered), cancellations, reviews and speed per seller."""
-    return seller_metrics_from(seller_totals(items, reviews, deliveries))
+    shares = order_shares(items, "seller_id")
+    return seller_metrics_from(seller_totals(shares, reviews, deliveries))
 
 
 def product_metrics(items: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Units, cancellations, revenue (0 if nothing was delivered), price and reviews per product."""
     shares = order_shares(items, "product_id")
     metrics = summarise(
-        lookup(shares, sole_owner_reviews(shares, reviews, "product_id"), "order_id"),
+        lookup(shares, attributed_reviews(shares, reviews, "product_id"), "order_id"),
         ["product_id"],
         total_orders="sum(items)",
         cancelation_rate="100 * sum(canceled) / sum(items)",

@@ -67,8 +67,7 @@ def store_refused(dataset: Dataset, bronze: DataFrame, target: Lake) -> dict[str
     routes = dataset.refusing_routes
     if not routes:
         return {}
-    invalid = dataset.screen(bronze).where("NOT valid").drop(*dataset.columns)
-    with cached(invalid):
+    with cached(_invalid(dataset, dataset.screen(bronze))) as invalid:
         writes = [partial(store_route, dataset, invalid, route, target) for route in routes]
         return dict(zip(routes, concurrently(target.spark, *writes)))
 
@@ -82,6 +81,20 @@ def store_route(dataset: Dataset, screened: DataFrame, route: str, target: Lake)
     return target.replace(table, rows) if target.has(table) or not rows.isEmpty() else 0
 
 
+def append_refused(dataset: Dataset, screened: DataFrame, target: Lake, number: int) -> None:
+    """Add one increment's refused rows to their tables; repeating a ``number`` adds nothing."""
+
+    def append(route: str) -> None:
+        target.append_once(dataset.set_aside[route], refused(invalid, route, LOAD_COLUMNS), number)
+
+    with cached(_invalid(dataset, screened)) as invalid:
+        concurrently(target.spark, *[partial(append, route) for route in dataset.refusing_routes])
+
+
+def _invalid(dataset: Dataset, screened: DataFrame) -> DataFrame:
+    return screened.where("NOT valid").drop(*dataset.columns)
+
+
 def _rebuilt(
     dataset: Dataset, spark: SparkSession, data_dir: str, out_dir: str | None
 ) -> DataFrame:

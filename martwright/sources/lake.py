@@ -79,6 +79,10 @@ class Lake:
         self.root = Location(spark, folder or fresh_folder(spark))
         self._pinned: dict[Table, DataFrame] = {}
 
+    def within(self, name: str) -> Lake:
+        """A lake in a subfolder, for the tables that one job keeps to itself."""
+        return Lake(self.spark, (self.root / name).uri)
+
     def location(self, table: Table) -> Location:
         """Where ``table`` is stored."""
         return self.root / f"{table.name}.parquet"
@@ -142,6 +146,12 @@ class Lake:
                 nothing = rows.drop(*table.partition_by).limit(0)
                 nothing.write.parquet((folder / partition).uri, "overwrite")
 
+    def append_once(self, table: Table, rows: DataFrame, number: int) -> None:
+        """Add ``rows`` to an unpartitioned table as its addition ``number``; safe to repeat."""
+        with self._writing(table, "append"):
+            folder = self.location(table) / f"addition={number}"
+            table.shape(rows).write.parquet(folder.uri, "overwrite")
+
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make tables readable by name in ``spark.sql``."""
         for table in tables:
