@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import stack
 from martwright.plans.dataset import BATCH, Dataset, loaded_before
 from martwright.sources.lake import Lake
-from martwright.sources.versioned import VersionedTable
+from martwright.sources.versioned import VersionedTable, monthly
 
 BATCH_SCHEMA = "ingestion_date date, batch_id bigint"
 
 # Partitions for merged tables. Ids are random, so every batch would touch every hash bucket, but
 # most corrections concern recent months.
-LOAD_MONTH = "year(ingestion_date) * 100 + month(ingestion_date)"
-PURCHASE_MONTH = "year(order_purchase_timestamp) * 100 + month(order_purchase_timestamp)"
+LOAD_MONTH = monthly("ingestion_date")
+PURCHASE_MONTH = monthly("order_purchase_timestamp")
 
 
 @dataclass(frozen=True)

@@ -50,8 +50,7 @@ def merge_fact_orders(
     table = VersionedTable(lake, "merged_fact_orders", FACT_ORDERS.schema, ORDERS.key, PURCHASE_MONTH)
     for merge in pending_merges(table, source, [*BY_ORDER, CUSTOMERS], first_load_before):
         if merge.version == 0:
-            first = source.from_batches(FACT_ORDERS, merge.batches)
-            table.replace_partitions(merge.version, first, [], merge.merged)
+            table.replace(0, source.from_batches(FACT_ORDERS, merge.batches), merge.merged)
         else:
             affected = write_through(affected_orders(source, merge))
             facts = facts_of(affected, source, merge)

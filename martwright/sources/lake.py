@@ -91,6 +91,10 @@ class Lake:
         """Tell whether ``table`` has been written here, completely or not."""
         return self.location(table).exists() or self._marker(table).exists()
 
+    def is_complete(self, table: Table) -> bool:
+        """Tell whether ``table`` is stored and its last write has finished."""
+        return self.location(table).exists() and not self._marker(table).exists()
+
     def read(self, table: Table, where: Column | str | None = None) -> DataFrame:
         """Read a stored table. ``where`` may use its partition columns to skip folders."""
         if self._marker(table).exists():
@@ -99,6 +103,10 @@ class Lake:
         rows = self.spark.read.schema(schema).parquet(self.location(table).uri)
         return (rows if where is None else rows.where(where)).selectExpr(*table.types)
 
+    def read_stream(self, table: Table) -> DataFrame:
+        """The rows of an append-only table as its files arrive."""
+        return self.spark.readStream.schema(table.schema).parquet(self.location(table).uri)
+
     def get(self, table: Table) -> DataFrame:
         """Read ``table`` if it is stored, else compute it from the nearest stored layer."""
         return deriver(self._stored)(table)

@@ -25,6 +25,11 @@ RETAINED_VERSIONS = 5
 _NOTHING = {"folders": {}, "changed": [], "note": None}
 
 
+def monthly(time: str) -> str:
+    """SQL that partitions a table by the month of a time."""
+    return f"year({time}) * 100 + month({time})"
+
+
 class VersionedTable:
     """A table with one row per ``key`` and versions numbered from 0.
 
@@ -92,7 +97,7 @@ class VersionedTable:
             return
         incoming = self._table.shape(combine(rows))
         if version == 0:
-            self.replace_partitions(version, incoming, [], note)
+            self.replace(version, incoming, note)
             return
         with cached(incoming):
             keys = incoming.select(*self.key)
@@ -107,13 +112,18 @@ class VersionedTable:
         if self._is_done(version):
             return
         if version == 0:
-            self.replace_partitions(version, rows, [], note)
+            self.replace(version, rows, note)
             return
         with cached(self._table.shape(rows)) as incoming:
             touched = self._partitions_touched(version, keys, incoming)
             rewritten = without_keys(self.read(version - 1, touched), keys).unionByName(incoming)
             self.replace_partitions(version, rewritten, touched, note)
 
+    def replace(self, version: int, rows: DataFrame, note: Any = None) -> None:
+        """Make ``rows`` the whole table."""
+        partitions = [int(partition) for partition in self._describe(version - 1)["folders"]]
+        self.replace_partitions(version, rows, partitions, note)
+
     def replace_partitions(
         self, version: int, rows: DataFrame, partitions: Collection[int], note: Any = None
     ) -> None:
