@@ -1,4 +1,4 @@
-"""Exact running totals and quantiles that never sort a whole group in one task."""
+"""Exact ranks, running totals and quantiles that never sort a whole group in one task."""
 
 from __future__ import annotations
 
@@ -43,6 +43,22 @@ def running_total(
     )
 
 
+def positions(rows: DataFrame, order: str, block: Column) -> DataFrame:
+    """Number all rows from 0 by a unique ``order``, with blocks as in :func:`running_total`."""
+    counted = running_total(rows.withColumn("_one", F.lit(1)), ["_one"], order, "_one", block)
+    return counted.selectExpr(*rows.columns, "before AS position")
+
+
+def top_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int) -> DataFrame:
+    """Keep each key's first ``count`` rows by ``order`` (SQL), with their ``rank`` from 1.
+
+    Spark applies the limit on the map side too, so even the hottest key sends only ``count`` rows
+    per task through the shuffle.
+    """
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+    return rows.selectExpr("*", f"{rank} AS rank").where(f"rank <= {count}")
+
+
 def ranked_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Each key's distinct non-null numbers with their ``copies``, ``before`` and ``total`` rows."""
     counts = summarise(rows.dropna(subset=[value]), [*key, value], copies="count(*)")

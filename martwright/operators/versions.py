@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.ranks import top_per_key
+
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the greatest row of each key by the SQL expressions ``order``, null being lowest.
 
-    Null is a key value like any other. Spark applies the limit of one row on the map side too,
-    so even the hottest key sends only one row per task through the shuffle.
+    Null is a key value like any other.
     """
     descending = ", ".join(f"{term} DESC NULLS LAST" for term in order)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {descending})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    return top_per_key(rows, key, descending, 1).drop("rank")
 
 
 def mean_by_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:

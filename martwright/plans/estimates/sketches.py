@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_of
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import stack
-from martwright.plans.marketplace import CUSTOMERS, GEOLOCATION, ITEMS
+from martwright.plans.marketplace import CUSTOMERS, GEOLOCATION, ITEMS, PERSON, PURCHASED
 from martwright.plans.reports.deliveries import placed_deliveries
-from martwright.plans.star.tables import FACT_ORDERS, PERSON, PURCHASED
+from martwright.plans.star.tables import FACT_ORDERS
 from martwright.session import concurrently
 from martwright.sources.lake import Lake, Table, publish
 

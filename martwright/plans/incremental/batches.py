@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import stack
 from martwright.plans.dataset import BATCH, Dataset, loaded_before
+from martwright.plans.marketplace import PURCHASED
 from martwright.sources.lake import Lake
 from martwright.sources.versioned import VersionedTable, monthly
 
@@ -18,7 +19,7 @@ BATCH_SCHEMA = "ingestion_date date, batch_id bigint"
 # Partitions for merged tables. Ids are random, so every batch would touch every hash bucket, but
 # most corrections concern recent months.
 LOAD_MONTH = monthly("ingestion_date")
-PURCHASE_MONTH = monthly("order_purchase_timestamp")
+PURCHASE_MONTH = monthly(PURCHASED)
 
 
 @dataclass(frozen=True)

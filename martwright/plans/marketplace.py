@@ -10,12 +10,20 @@ from martwright.plans.dataset import Dataset
 
 UNKNOWN_CATEGORY = "unknown"
 
+# Short names for the buyer and for the milestones of an order.
+PERSON = "customer_unique_id"
+PURCHASED = "order_purchase_timestamp"
+APPROVED = "order_approved_at"
+DISPATCHED = "order_delivered_carrier_date"
+RECEIVED = "order_delivered_customer_date"
+PROMISED = "order_estimated_delivery_date"
+
 # Conditions on an order's status, which is matched exactly.
 DELIVERED = "order_status = 'delivered'"
 CANCELED = "order_status = 'canceled'"
 CALLED_OFF = "order_status IN ('canceled', 'unavailable')"
 
-LATE = "order_delivered_customer_date > order_estimated_delivery_date"
+LATE = f"{RECEIVED} > {PROMISED}"
 POOR_REVIEW = "review_score <= 2"
 
 
@@ -40,12 +48,9 @@ ORDERS = Dataset(
     rules={
         "order_id": "order_id IS NOT NULL",
         "customer_id": "customer_id IS NOT NULL",
-        "order_delivered_customer_date": (
-            "order_delivered_customer_date IS NULL"
-            " OR order_delivered_customer_date >= order_purchase_timestamp"
-        ),
+        RECEIVED: f"{RECEIVED} IS NULL OR {RECEIVED} >= {PURCHASED}",
     },
-    flags={"is_delivery_date_missing": f"{DELIVERED} AND order_delivered_customer_date IS NULL"},
+    flags={"is_delivery_date_missing": f"{DELIVERED} AND {RECEIVED} IS NULL"},
 )
 
 CUSTOMERS = Dataset(

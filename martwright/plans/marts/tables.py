@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import day_of, month_of, months_crossed
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
-from martwright.plans.marketplace import CANCELED, DELIVERED, LATE
+from martwright.plans.marketplace import CANCELED, DELIVERED, LATE, PERSON, PURCHASED
 from martwright.plans.star.tables import (
     DIM_DELIVERY,
     DIM_PRODUCT,
@@ -21,8 +21,6 @@ from martwright.plans.star.tables import (
     DIM_SELLER,
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
-    PERSON,
-    PURCHASED,
     with_category,
 )
 from martwright.sources.lake import Table

@@ -11,9 +11,9 @@ from martwright.operators.aggregates import summarise
 from martwright.operators.components import component_roots
 from martwright.operators.joins import lookup
 from martwright.operators.ranks import with_quantile_scores
-from martwright.plans.marketplace import CUSTOMERS, DELIVERED
+from martwright.plans.marketplace import CUSTOMERS, DELIVERED, PERSON, PURCHASED
 from martwright.plans.marts.tables import cohort_activity
-from martwright.plans.star.tables import FACT_ORDERS, PERSON, PURCHASED
+from martwright.plans.star.tables import FACT_ORDERS
 from martwright.session import checkpoint
 from martwright.sources.lake import Lake
 

@@ -9,22 +9,21 @@ from martwright.functions.dates import day_of, month_of, seconds_between
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
 from martwright.operators.ranks import ranked_values, value_at
-from martwright.plans.marketplace import CALLED_OFF, ITEMS, ORDERS, POOR_REVIEW
-from martwright.plans.star.tables import (
-    DIM_DELIVERY,
-    DIM_REVIEWS,
-    FACT_ORDERS,
-    ORDERS_ENRICHED,
+from martwright.plans.marketplace import (
+    APPROVED,
+    CALLED_OFF,
+    DISPATCHED,
+    ITEMS,
+    ORDERS,
+    POOR_REVIEW,
+    PROMISED,
     PURCHASED,
+    RECEIVED,
 )
+from martwright.plans.star.tables import DIM_DELIVERY, DIM_REVIEWS, FACT_ORDERS, ORDERS_ENRICHED
 from martwright.session import checkpoint
 from martwright.sources.lake import Lake
 
-APPROVED = "order_approved_at"
-DISPATCHED = "order_delivered_carrier_date"
-RECEIVED = "order_delivered_customer_date"
-PROMISED = "order_estimated_delivery_date"
-
 # The times at which each stage of a delivery starts and ends.
 STAGES = {
     "approval": (PURCHASED, APPROVED),

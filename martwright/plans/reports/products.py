@@ -9,8 +9,9 @@ from martwright.functions.money import cents
 from martwright.operators.aggregates import summarise
 from martwright.operators.baskets import anchored, neighbour_counts, page_rank, repeated_pairs
 from martwright.operators.joins import lookup
-from martwright.plans.marketplace import CANCELED, DELIVERED, ITEMS
-from martwright.plans.star.tables import DIM_PRODUCT, FACT_ORDER_ITEMS, PURCHASED, with_category
+from martwright.operators.ranks import top_per_key
+from martwright.plans.marketplace import CANCELED, DELIVERED, ITEMS, PURCHASED
+from martwright.plans.star.tables import DIM_PRODUCT, FACT_ORDER_ITEMS, with_category
 from martwright.session import checkpoint, write_through
 from martwright.sources.lake import Lake
 
@@ -42,13 +43,10 @@ def best_sellers(items: DataFrame, products: DataFrame, top: int = 10) -> DataFr
         revenue_cents="try_sum(cents)",
     )
     sales, shelf = checkpoint(with_category(per_product, products)), ["month", "category"]
-
-    # With the total kept out of this window, each task sends on only its own best few.
-    rank = "row_number() OVER (PARTITION BY month, category ORDER BY revenue_cents DESC, product_id)"
-    best = sales.selectExpr("*", f"{rank} AS product_rank").where(f"product_rank <= {top}")
+    best = top_per_key(sales, shelf, "revenue_cents DESC, product_id", top)
     return best.join(summarise(sales, shelf, total="try_sum(revenue_cents)"), shelf).selectExpr(
         *shelf,
-        "product_rank",
+        "rank AS product_rank",
         "product_id",
         "items",
         "revenue_cents",

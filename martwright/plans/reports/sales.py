@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import day_of, month_of
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
-from martwright.plans.marketplace import DELIVERED, ORDERS, PAYMENTS
-from martwright.plans.star.tables import (
-    DIM_PRODUCT,
-    FACT_ORDER_ITEMS,
-    FACT_ORDERS,
-    PERSON,
-    PURCHASED,
-    with_category,
-)
+from martwright.plans.marketplace import DELIVERED, ORDERS, PAYMENTS, PERSON, PURCHASED
+from martwright.plans.star.tables import DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, with_category
 from martwright.session import checkpoint
 from martwright.sources.lake import Lake
 

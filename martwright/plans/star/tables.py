@@ -17,15 +17,14 @@ from martwright.plans.marketplace import (
     ITEMS,
     ORDERS,
     PAYMENTS,
+    PERSON,
     PRODUCTS,
+    PURCHASED,
     REVIEWS,
     SELLERS,
 )
 from martwright.sources.lake import Table
 
-PURCHASED = "order_purchase_timestamp"
-PERSON = "customer_unique_id"
-
 
 def persons(customers: DataFrame) -> DataFrame:
     """Every distinct person."""

@@ -9,8 +9,7 @@ from martwright.functions.dates import epoch, seconds_between
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import stack
 from martwright.plans.dataset import LOAD_SCHEMA
-from martwright.plans.marketplace import ORDERS
-from martwright.plans.star.tables import PURCHASED
+from martwright.plans.marketplace import ORDERS, PURCHASED
 from martwright.session import cached
 from martwright.sources.lake import Lake, Table
 from martwright.sources.versioned import VersionedTable

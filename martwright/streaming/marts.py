@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup, stack, with_keys
 from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH
-from martwright.plans.marketplace import CUSTOMERS, ITEMS, ORDERS
+from martwright.plans.marketplace import CUSTOMERS, ITEMS, ORDERS, PERSON, PURCHASED
 from martwright.plans.marts import tables as marts
 from martwright.plans.star import tables as star
-from martwright.plans.star.tables import PERSON, PURCHASED
 from martwright.session import cached
 from martwright.sources.lake import Lake, Table, column_types
 from martwright.sources.versioned import VersionedTable, monthly

@@ -8,21 +8,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import day_of
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import stack, with_keys, without_keys
-from martwright.plans.marketplace import CALLED_OFF, DELIVERED, ORDERS
+from martwright.plans.marketplace import CALLED_OFF, DELIVERED, ORDERS, PROMISED, RECEIVED
 from martwright.session import cached, concurrently
 from martwright.sources.lake import Lake
 from martwright.sources.versioned import VersionedTable, monthly
 from martwright.streaming.cleaning import current_orders
 from martwright.streaming.job import StreamJob, replay
 
-UNDER_WAY = f"order_delivered_customer_date IS NULL AND ({DELIVERED} OR {CALLED_OFF}) IS NOT TRUE"
+UNDER_WAY = f"{RECEIVED} IS NULL AND ({DELIVERED} OR {CALLED_OFF}) IS NOT TRUE"
 
 
 def overdue_on(day: Column) -> Column:
     """The condition that an order is still under way on a day after its promised one."""
-    return F.expr(UNDER_WAY) & (F.col("order_estimated_delivery_date").cast("date") < day)
+    return F.expr(UNDER_WAY) & (day_of(PROMISED) < day)
 
 
 def _verdicts(versions: DataFrame, check_days: Sequence[date]) -> DataFrame:
