@@ -15,17 +15,17 @@ from martwright.functions.dates import epoch
 
 Parser = Callable[[Column], Column]
 
-WHITE_SPACE = " \t\r\n"
-INT_TEXT = r"^[ \t\r\n]*+[+-]?(?:\d++\.?+\d*+|\.\d*+)[ \t\r\n]*+\z"
-DOUBLE_TEXT = r"^[ \t\r\n]*+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t\r\n]*+\z"
+_SIGNED = r"^[ \t\r\n]*+[+-]?{}[ \t\r\n]*+\z"
+INT_TEXT = _SIGNED.format(r"\d++\.?+\d*+")
+FRACTION_TEXT = _SIGNED.format(r"\.\d*+")
+DOUBLE_TEXT = _SIGNED.format(r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 TIMESTAMP_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def to_int(text: Column) -> Column:
     """Parse a 32-bit integer. A fraction is cut off: ``-3.9`` is -3, and ``.5`` is 0."""
-    whole = F.substring_index(F.btrim(text, F.lit(WHITE_SPACE)), ".", 1)
-    value = F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("int"))
-    return F.when(text.rlike(INT_TEXT), value)
+    whole = F.substring_index(text, ".", 1).try_cast("int")
+    return F.when(text.rlike(INT_TEXT), whole).when(text.rlike(FRACTION_TEXT), 0)
 
 
 def to_double(text: Column) -> Column:

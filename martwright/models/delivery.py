@@ -22,7 +22,7 @@ from martwright.plans.marketplace import (
     SELLERS,
 )
 from martwright.plans.reports.places import item_routes, zip_positions
-from martwright.plans.star.tables import ORDERS_ENRICHED, deliveries
+from martwright.plans.star.tables import ORDERS_ENRICHED, delivered_orders
 from martwright.session import checkpoint
 from martwright.sources.lake import Lake, Table
 
@@ -76,7 +76,7 @@ def _slowest_seller(orders: DataFrame, items: DataFrame, store: Lake, cutoff: st
 def described_deliveries(source: Lake, store: Lake, cutoff: str) -> DataFrame:
     """Each timed delivery with its outcome and the features that were known at its purchase."""
     source.pin(ORDERS_ENRICHED, ITEMS.silver)
-    orders = deliveries(source.get(ORDERS_ENRICHED)).dropna(subset=["delivery_days"])
+    orders = delivered_orders(source.get(ORDERS_ENRICHED)).dropna(subset=["delivery_days"])
     items = source.get(ITEMS.silver)
     routes = item_routes(items, orders, source.get(SELLERS.silver), zip_positions(source))
     weights = source.get(PRODUCTS.silver).select("product_id", "product_weight_g")

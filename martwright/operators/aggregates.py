@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,4 +10,26 @@ from pyspark.sql import functions as F
 
 def summarise(rows: DataFrame, by: Sequence[Column | str] = (), /, **measures: str) -> DataFrame:
     """Group ``rows`` and compute named aggregates; without ``by`` the result is a single row."""
-    return rows.groupBy(*by).agg(*[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
+    return rows.groupBy(*by).agg(*_named(measures))
+
+
+def summarise_levels(
+    rows: DataFrame, by: Sequence[str], levels: Mapping[str, Sequence[str]], /, **measures: str
+) -> DataFrame:
+    """Summarise at several named ``levels`` of detail below ``by``, in one pass over ``rows``.
+
+    The column ``level`` names each row's level. Grouping columns of other levels are null in it.
+    """
+    details = list(dict.fromkeys(name for columns in levels.values() for name in columns))
+    cases = [
+        " AND ".join(f"grouping({name}) = {int(name not in columns)}" for name in details)
+        + f" THEN '{level}'"
+        for level, columns in levels.items()
+    ]
+    sets = [[*by, *columns] for columns in levels.values()]
+    level = f"CASE WHEN {' WHEN '.join(cases)} END"
+    return rows.groupingSets(sets, *by, *details).agg(*_named({"level": level, **measures}))
+
+
+def _named(measures: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]

@@ -14,7 +14,7 @@ from martwright.plans.dataset import LOAD_COLUMNS, Dataset
 from martwright.plans.marketplace import DATASETS
 from martwright.session import concurrently
 from martwright.sources.lake import Lake
-from martwright.sources.landing import LANDING_LINES, Landing, read_csv
+from martwright.sources.landing import LANDING_LINES, Landing, read_exports
 
 
 def stamp(records: DataFrame, dataset: Dataset) -> DataFrame:
@@ -49,20 +49,23 @@ def load_exports(
     exports = {time + later_by: folder for time, folder in landing.exports(dataset.name).items()}
 
     # Exports of the same second share a batch id, and a batch is always written whole.
-    new_batches = {time.replace(microsecond=0) for time in exports.keys() - loaded}
-    pending = [time for time in exports if time.replace(microsecond=0) in new_batches]
+    new_batches = set(map(_batch_time, exports.keys() - loaded))
+    pending = {t: folder.uri for t, folder in exports.items() if _batch_time(t) in new_batches}
     if pending:
-        records = landing.read([exports[time] for time in pending], dataset.columns)
-        shift = F.expr(f"INTERVAL {later_by // timedelta(microseconds=1)} MICROSECONDS")
-        append_batches(lake, dataset, records.withColumn("export_time", records.export_time + shift))
-    for time in pending:
-        (receipts / f"{time.year:04}{time:%m%dT%H%M%S.%f}").write_json(exports[time].uri)
+        records = read_exports(lake.spark, pending, dataset.columns, landing.spare_columns)
+        append_batches(lake, dataset, records)
+    for time, folder in pending.items():
+        (receipts / f"{time.year:04}{time:%m%dT%H%M%S.%f}").write_json(folder)
     return len(pending)
 
 
+def _batch_time(export_time: datetime) -> datetime:
+    return export_time.replace(microsecond=0)
+
+
 def load_file(lake: Lake, dataset: Dataset, path: str, batch_time: datetime) -> None:
     """Load CSV files from any path as the batch of ``batch_time``."""
-    append_batches(lake, dataset, read_csv(lake.spark, path, dataset.columns, batch_time))
+    append_batches(lake, dataset, read_exports(lake.spark, {batch_time: path}, dataset.columns))
 
 
 def archived_lines(spark: SparkSession, folder: str) -> DataFrame:

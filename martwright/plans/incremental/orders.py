@@ -8,7 +8,7 @@ from martwright.operators.joins import stack, with_keys
 from martwright.plans.incremental.batches import PURCHASE_MONTH, Merge, pending_merges
 from martwright.plans.marketplace import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS
 from martwright.plans.star.tables import FACT_ORDERS
-from martwright.session import write_through
+from martwright.session import staged
 from martwright.sources.lake import Lake, derive
 from martwright.sources.versioned import VersionedTable
 
@@ -52,7 +52,7 @@ def merge_fact_orders(
         if merge.version == 0:
             table.replace(0, source.from_batches(FACT_ORDERS, merge.batches), merge.merged)
         else:
-            affected = write_through(affected_orders(source, merge))
-            facts = facts_of(affected, source, merge)
-            table.replace_keys(merge.version, affected, facts, merge.merged)
+            with staged(affected_orders(source, merge)) as affected:
+                facts = facts_of(affected, source, merge)
+                table.replace_keys(merge.version, affected, facts, merge.merged)
     return table.read()

@@ -13,7 +13,7 @@ from martwright.operators.joins import stack
 from martwright.plans.dataset import loaded_before
 from martwright.plans.marts import tables
 from martwright.plans.star.jobs import rebuild_all, store_sources, store_star
-from martwright.plans.star.tables import DIM_REVIEWS, FACT_ORDER_ITEMS, STAR
+from martwright.plans.star.tables import FACT_ORDERS, ITEM_LINES, STAR
 from martwright.sources.lake import Lake, publish
 
 # The column whose sum serves as a mart's control total.
@@ -94,8 +94,8 @@ def mart_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def _attributable_reviews(lake: Lake, owner: str) -> DataFrame:
-    shares = tables.order_shares(lake.get(FACT_ORDER_ITEMS), owner)
-    return tables.attributed_reviews(shares, lake.get(DIM_REVIEWS), owner).dropna()
+    orders = tables.with_own_review(lake.get(FACT_ORDERS), lake.get(ITEM_LINES), owner)
+    return orders.select("order_id", "review_score").dropna()
 
 
 def single_seller_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import day_of, month_of, months_crossed
-from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup
+from martwright.operators.aggregates import summarise, summarise_levels
+from martwright.operators.joins import lookup, stack
 from martwright.plans.marketplace import CANCELED, DELIVERED, LATE, PERSON, PURCHASED
 from martwright.plans.star.tables import (
     DIM_DELIVERY,
     DIM_PRODUCT,
-    DIM_REVIEWS,
     DIM_SELLER,
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
+    ITEM_LINES,
     with_category,
 )
 from martwright.sources.lake import Table
@@ -50,111 +50,112 @@ def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     return daily_totals(orders.join(item_counts(items), "order_id", "left"))
 
 
-def order_shares(items: DataFrame, owner: str, keep: Sequence[str] = ()) -> DataFrame:
-    """What each seller or product (``owner``) has in each order; ``keep`` are order columns."""
-    return summarise(
-        items,
-        ["order_id", *keep, owner],
-        items="count(*)",
-        delivered=f"count_if({DELIVERED})",
-        canceled=f"count_if({CANCELED})",
-        price="sum(price)",
-        revenue=f"sum(price) FILTER (WHERE {DELIVERED})",
-    )
+def sole_ownership(items: DataFrame, owner: str) -> DataFrame:
+    """Each order that has items, and whether a ``sole`` seller or product (``owner``) fills it.
 
+    A review is about a whole order, so it can be held to an owner only if the order has a single
+    item or exactly one known owner.
+    """
+    sole = f"count(*) = 1 OR coalesce(min({owner}) = max({owner}), false)"
+    return summarise(items, ["order_id"], sole=sole)
 
-def attributed_reviews(shares: DataFrame, reviews: DataFrame, owner: str) -> DataFrame:
-    """Each order of ``shares`` with the ``review_score`` that can be held to one owner, or null.
 
-    A review is about a whole order, so it counts only if the order has a single item or exactly
-    one known seller or product.
-    """
-    orders = summarise(shares, ["order_id"], sole=f"sum(items) = 1 OR count({owner}) = 1")
-    return orders.join(reviews, "order_id", "left").selectExpr(
-        "order_id", "if(sole, review_score, NULL) AS review_score"
-    )
+def with_own_review(orders: DataFrame, items: DataFrame, owner: str) -> DataFrame:
+    """The orders that have items; ``review_score`` is null unless one ``owner`` has earned it."""
+    own_review = F.when(F.col("sole"), F.col("review_score"))
+    owned = orders.join(sole_ownership(items, owner), "order_id")
+    return owned.withColumn("review_score", own_review).drop("sole")
 
 
-def seller_totals(shares: DataFrame, reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add to sellers' order shares the review score and the delivery time, once for each item."""
-    outcomes = attributed_reviews(shares, reviews, "seller_id").join(
-        deliveries.select("order_id", "delivery_days"), "order_id", "left"
-    )
-    return lookup(shares, outcomes, "order_id").selectExpr(
-        "*",
-        "items * review_score AS score_sum",
-        "if(review_score IS NULL, 0, items) AS scored",
-        "items * delivery_days AS day_sum",
-        "if(delivery_days IS NULL, 0, items) AS timed",
-    )
+def order_outcomes(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add ``delivery_days`` and ``is_late`` to the order fact; both are null if undelivered."""
+    timings = deliveries.selectExpr("order_id", "delivery_days", f"{LATE} AS is_late")
+    return orders.join(timings, "order_id", "left")
 
 
-def seller_metrics_from(totals: DataFrame) -> DataFrame:
-    """The seller mart of :func:`seller_totals`, or of any partial sums of them."""
+def seller_sums(sold: DataFrame, per: Sequence[Column] = ()) -> DataFrame:
+    """Each seller's counts and sums over items that carry their order's outcome. They add up."""
     return summarise(
-        totals,
-        ["seller_id"],
-        items_ordered="sum(items)",
-        items_sold="sum(delivered)",
-        total_revenue="coalesce(sum(revenue), 0)",
-        avg_revenue="try_divide(sum(revenue), sum(delivered))",
-        avg_review_score="try_divide(sum(score_sum), sum(scored))",
-        cancellation_rate="100 * sum(canceled) / sum(items)",
-        avg_delivery_days="try_divide(sum(day_sum), sum(timed))",
+        sold,
+        [*per, "seller_id"],
+        items_ordered="count(*)",
+        items_sold=f"count_if({DELIVERED})",
+        items_canceled=f"count_if({CANCELED})",
+        items_scored="count(review_score)",
+        items_timed="count(delivery_days)",
+        revenue=f"sum(price) FILTER (WHERE {DELIVERED})",
+        scores="sum(review_score)",
+        days="sum(delivery_days)",
     )
 
 
-def seller_metrics(items: DataFrame, reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
+def seller_rates(sums: DataFrame) -> DataFrame:
+    """Turn one row of :func:`seller_sums` per seller into the seller mart."""
+    return sums.selectExpr(
+        "seller_id",
+        "items_ordered",
+        "items_sold",
+        "coalesce(revenue, 0) AS total_revenue",
+        "try_divide(revenue, items_sold) AS avg_revenue",
+        "try_divide(scores, items_scored) AS avg_review_score",
+        "100 * items_canceled / items_ordered AS cancellation_rate",
+        "try_divide(days, items_timed) AS avg_delivery_days",
+    )
+
+
+def seller_metrics(items: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Volume, revenue (0 if nothing was delivered), cancellations, reviews and speed per seller."""
-    shares = order_shares(items, "seller_id")
-    return seller_metrics_from(seller_totals(shares, reviews, deliveries))
+    outcomes = with_own_review(order_outcomes(orders, deliveries), items, "seller_id")
+    return seller_rates(seller_sums(_sold(items, outcomes, "seller_id")))
 
 
-def product_metrics(items: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
+def product_metrics(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Units, cancellations, revenue (0 if nothing was delivered), price and reviews per product."""
-    shares = order_shares(items, "product_id")
     metrics = summarise(
-        lookup(shares, attributed_reviews(shares, reviews, "product_id"), "order_id"),
+        _sold(items, with_own_review(orders, items, "product_id"), "product_id"),
         ["product_id"],
-        total_orders="sum(items)",
-        cancelation_rate="100 * sum(canceled) / sum(items)",
-        total_revenue="coalesce(sum(revenue), 0)",
-        avg_price="sum(price) / sum(items)",
-        avg_review_score=(
-            "sum(items * review_score) / sum(items) FILTER (WHERE review_score IS NOT NULL)"
-        ),
+        total_orders="count(*)",
+        cancelation_rate=f"100 * count_if({CANCELED}) / count(*)",
+        total_revenue=f"coalesce(sum(price) FILTER (WHERE {DELIVERED}), 0)",
+        avg_price="avg(price)",
+        avg_review_score="avg(review_score)",
     )
     return with_category(metrics, products)
 
 
-def person_baskets(items: DataFrame) -> DataFrame:
-    """Items and sellers per person, in total and per order that has items."""
-    shares = summarise(items, [PERSON, "order_id", "seller_id"], items="count(*)")
-    return summarise(
-        shares,
-        [PERSON],
-        total_items="sum(items)",
-        items_per_order="sum(items) / count(DISTINCT order_id)",
-        total_sellers="count(DISTINCT seller_id)",
-        sellers_per_order="count(seller_id) / count(DISTINCT order_id)",
-    )
+def _sold(items: DataFrame, outcomes: DataFrame, owner: str) -> DataFrame:
+    return lookup(items.select("order_id", owner, "price"), outcomes, "order_id", "inner")
 
 
 def customer_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders, spend, lifetime and reviews per person; the item figures are 0 without items."""
-    spending = summarise(
-        orders,
+    """Orders, spend, lifetime and reviews per person; the item figures are 0 without items.
+
+    The items are reduced to each person's orders, sellers and pairs of both. These rows are then
+    counted in the same aggregation as the order fact, so that no join by person is needed.
+    """
+    baskets = summarise_levels(
+        items,
         [PERSON],
-        total_orders="count(*)",
+        {"order": ["order_id"], "seller": ["seller_id"], "pair": ["order_id", "seller_id"]},
+        items="count(*)",
+    )
+    total_items = "sum(if(level = 'order', items, 0))"
+    orders_with_items = "greatest(count_if(level = 'order'), 1)"
+    return summarise(
+        stack([orders, baskets]),
+        [PERSON],
+        total_orders="count_if(level IS NULL)",
         total_spent="sum(payment_value)",
         avg_order_value="avg(payment_value)",
         first_purchase_date=f"min({PURCHASED})",
         last_purchase_date=f"max({PURCHASED})",
         lifetime_days=f"datediff(max({PURCHASED}), min({PURCHASED}))",
         avg_review_score="avg(review_score)",
+        total_items=total_items,
+        items_per_order=f"{total_items} / {orders_with_items}",
+        total_sellers="count(seller_id) FILTER (WHERE level = 'seller')",
+        sellers_per_order=f"count(seller_id) FILTER (WHERE level = 'pair') / {orders_with_items}",
     )
-    baskets = person_baskets(items)
-    return lookup(spending, baskets, PERSON, match_nulls=True).fillna(0, baskets.columns[1:])
 
 
 def city_metrics(orders: DataFrame, deliveries: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -164,11 +165,11 @@ def city_metrics(orders: DataFrame, deliveries: DataFrame, sellers: DataFrame) -
     each place's count of orders per number of days, which stays small however large the city is.
     """
     place = ["city", "state"]
-    orders = orders.withColumnsRenamed({"customer_city": "city", "customer_state": "state"})
-    timings = deliveries.selectExpr("order_id", "delivery_days", f"{LATE} AS is_late")
-    by_duration = summarise(
-        orders.join(timings, "order_id", "left"),
-        [*place, "delivery_days"],
+    placed = orders.withColumnsRenamed({"customer_city": "city", "customer_state": "state"})
+    parts = summarise_levels(
+        order_outcomes(placed, deliveries),
+        place,
+        {"duration": ["delivery_days"], "buyer": [PERSON]},
         orders="count(*)",
         late="count_if(is_late)",
         payments=f"sum(payment_value) FILTER (WHERE {DELIVERED})",
@@ -176,27 +177,30 @@ def city_metrics(orders: DataFrame, deliveries: DataFrame, sellers: DataFrame) -
         scores="sum(review_score)",
         scored="count(review_score)",
     )
+
+    def total(measure: str) -> str:
+        return f"sum({measure}) FILTER (WHERE level = 'duration')"
+
     metrics = summarise(
-        by_duration,
+        parts,
         place,
-        total_orders="sum(orders)",
-        total_payments="sum(payments)",
-        avg_payments="try_divide(sum(payments), sum(paid))",
-        avg_review_score="try_divide(sum(scores), sum(scored))",
+        total_orders=total("orders"),
+        total_payments=total("payments"),
+        avg_payments=f"try_divide({total('payments')}, {total('paid')})",
+        total_customers=f"count({PERSON})",
+        avg_review_score=f"try_divide({total('scores')}, {total('scored')})",
         avg_delivery_days=(
             "sum(orders * delivery_days) / sum(orders) FILTER (WHERE delivery_days IS NOT NULL)"
         ),
         median_delivery_days="percentile(delivery_days, 0.5, orders)",
-        late_delivery_rate="100 * sum(late) / sum(orders)",
+        late_delivery_rate=f"100 * {total('late')} / {total('orders')}",
     )
-    buyers = summarise(orders, place, total_customers=f"count(DISTINCT {PERSON})")
     local_sellers = summarise(
         sellers.withColumnsRenamed({"seller_city": "city", "seller_state": "state"}),
         place,
         sellers_in_city="count(seller_id)",
     )
-    with_buyers = lookup(metrics, buyers, place, match_nulls=True)
-    return lookup(with_buyers, local_sellers, place).fillna({"sellers_in_city": 0})
+    return metrics.join(local_sellers, place, "left").fillna({"sellers_in_city": 0})
 
 
 def cohort_activity(orders: DataFrame, **measures: str) -> DataFrame:
@@ -241,7 +245,7 @@ MART_SALES_DAILY = Table(
     """day date, total_orders bigint, orders_delivered bigint, total_payments double,
        avg_payments double, avg_review double, items_per_order double""",
     daily_sales,
-    [FACT_ORDERS, FACT_ORDER_ITEMS],
+    [FACT_ORDERS, ITEM_LINES],
     sort_by=["day"],
 )
 
@@ -251,7 +255,7 @@ MART_SELLER = Table(
        avg_revenue double, avg_review_score double, cancellation_rate double,
        avg_delivery_days double""",
     seller_metrics,
-    [FACT_ORDER_ITEMS, DIM_REVIEWS, DIM_DELIVERY],
+    [ITEM_LINES, FACT_ORDERS, DIM_DELIVERY],
     sort_by=["seller_id"],
 )
 
@@ -272,7 +276,7 @@ MART_PRODUCT = Table(
     """product_id string, total_orders bigint, cancelation_rate double, total_revenue double,
        avg_price double, avg_review_score double, category string""",
     product_metrics,
-    [FACT_ORDER_ITEMS, DIM_REVIEWS, DIM_PRODUCT],
+    [ITEM_LINES, FACT_ORDERS, DIM_PRODUCT],
     sort_by=["product_id"],
 )
 

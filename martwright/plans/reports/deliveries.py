@@ -20,7 +20,12 @@ from martwright.plans.marketplace import (
     PURCHASED,
     RECEIVED,
 )
-from martwright.plans.star.tables import DIM_DELIVERY, DIM_REVIEWS, FACT_ORDERS, ORDERS_ENRICHED
+from martwright.plans.star.tables import (
+    DIM_DELIVERY,
+    DIM_REVIEWS,
+    ORDERS_ENRICHED,
+    delivered_orders,
+)
 from martwright.session import checkpoint
 from martwright.sources.lake import Lake
 
@@ -34,10 +39,8 @@ STAGES = {
 
 def placed_deliveries(lake: Lake) -> DataFrame:
     """The deliveries of the orders in the order fact, with the buyer's ``city`` and ``state``."""
-    places = lake.get(FACT_ORDERS).selectExpr(
-        "order_id", "customer_city AS city", "customer_state AS state"
-    )
-    return lake.get(DIM_DELIVERY).join(places, "order_id")
+    place = {"customer_city": "city", "customer_state": "state"}
+    return delivered_orders(lake.get(ORDERS_ENRICHED)).withColumnsRenamed(place)
 
 
 def delivery_by_state(deliveries: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ There are two facts because payments and reviews are per order, but an order has
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from martwright.operators.aggregates import summarise
@@ -53,7 +55,7 @@ def locations(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     return place_mentions(customers, sellers).distinct()
 
 
-def deliveries(orders: DataFrame) -> DataFrame:
+def delivered_orders(orders: DataFrame) -> DataFrame:
     """The delivered orders, with the calendar days that each took."""
     return orders.where(DELIVERED).selectExpr(
         "*", f"datediff(order_delivered_customer_date, {PURCHASED}) AS delivery_days"
@@ -147,7 +149,7 @@ DIM_DELIVERY = Table(
        order_delivered_customer_date timestamp_ntz, order_approved_at timestamp_ntz,
        order_delivered_carrier_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz,
        is_delivery_date_missing boolean, delivery_days int""",
-    deliveries,
+    delivered_orders,
     [ORDERS.silver],
     sort_by=["order_id"],
 )
@@ -173,6 +175,15 @@ FACT_ORDER_ITEMS = Table(
     month_of=PURCHASED,
 )
 
+# The item fact, for readers that join it to the order fact anyway. Where it is not stored, the
+# silver items serve them just as well, and a join is saved.
+ITEM_LINES = replace(
+    FACT_ORDER_ITEMS,
+    schema="order_id string, product_id string, seller_id string, price double",
+    build=lambda items: items,
+    inputs=[ITEMS.silver],
+)
+
 FACT_ORDERS = Table(
     "fact_orders",
     """order_id string, order_purchase_timestamp timestamp_ntz, customer_unique_id string,

@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these settings; speed and behaviour under skew do.
@@ -19,7 +21,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A run has hundreds of stages and restarts its streams: let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Bookkeeping that costs more than a small job itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -70,10 +77,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def write_through(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: later plans know the size and prune columns."""
-    spark = rows.sparkSession
-    folder = fresh_folder(spark)
+    return _written(rows, fresh_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`write_through` for one block, so that a job that runs for months leaves no litter."""
+    folder = Location(rows.sparkSession, fresh_folder(rows.sparkSession))
+    try:
+        yield _written(rows, folder.uri)
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

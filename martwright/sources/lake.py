@@ -26,7 +26,7 @@ class Table:
     Attributes:
         schema: the columns, as ``name type`` pairs between commas.
         build: computes the rows from one DataFrame for each of ``inputs``.
-        sort_by: the order of the stored rows, which lets readers skip files and row groups.
+        sort_by: the order of the rows in each file, which lets readers skip row groups and pages.
         partition_by: the columns that become folders.
         month_of: if set, the only partition column is not in ``schema`` but is this time's yyyyMM.
     """
@@ -67,7 +67,8 @@ def deriver(given: Callable[[Table], DataFrame | None]) -> Callable[[Table], Dat
 
 def derive(table: Table, given: Mapping[Table, DataFrame]) -> DataFrame:
     """Compute ``table`` from DataFrames that stand for tables anywhere below it."""
-    return deriver(given.get)(table)
+    by_name = {other.name: rows for other, rows in given.items()}
+    return deriver(lambda other: by_name.get(other.name))(table)
 
 
 class Lake:
@@ -160,6 +161,12 @@ class Lake:
             folder = self.location(table) / f"addition={number}"
             table.shape(rows).write.parquet(folder.uri, "overwrite")
 
+    def additions(self, table: Table, numbers: range) -> DataFrame:
+        """Read some finished additions, even while a later one is still being written."""
+        reader = self.spark.read.schema(f"{table.schema}, addition int")
+        wanted = F.col("addition").between(numbers.start, numbers.stop - 1)
+        return reader.parquet(self.location(table).uri).where(wanted).drop("addition")
+
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make tables readable by name in ``spark.sql``."""
         for table in tables:
@@ -181,13 +188,12 @@ class Lake:
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Spread rows over write tasks so that a large partition is split and a small one is not."""
+    """Arrange rows for writing: a large month is split over many tasks, and each file is sorted."""
     rows = table.shape(rows)
     if table.month_of:
-        rows = rows.withColumn(table.partition_by[0], month_number(table.month_of))
-    if table.sort_by:
-        return rows.orderBy(*table.partition_by, *table.sort_by)
-    return rows
+        (month,) = table.partition_by
+        rows = rows.withColumn(month, month_number(table.month_of)).hint("rebalance", month)
+    return rows.sortWithinPartitions(*table.partition_by, *table.sort_by) if table.sort_by else rows
 
 
 def publish(table: Table, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:

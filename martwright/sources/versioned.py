@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import with_keys, without_keys
-from martwright.session import cached
+from martwright.session import staged
 from martwright.sources.lake import Lake, Table
 
 # Files are kept for this many versions, for readers that began before the latest updates.
@@ -38,14 +38,26 @@ class VersionedTable:
     """
 
     def __init__(
-        self, lake: Lake, name: str, schema: str, key: Sequence[str], partition: str = "0"
+        self,
+        lake: Lake,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        partition: str | None = None,
+        *,
+        keys_move: bool = True,
     ):
-        """``partition`` is SQL for the integer that groups rows into the units of rewriting."""
+        """``partition`` is SQL for the integer that groups rows into the units of rewriting.
+
+        Unless ``keys_move`` between partitions, an update need not search for a key's old row.
+        """
         self.spark = lake.spark
         self.folder = lake.root / name
         self.key = list(key)
         self._table = Table(name, schema)
-        self._partition = f"CAST(coalesce({partition}, 0) AS int)"
+        self._partition = f"CAST(coalesce({partition or 0}, 0) AS int)"
+        self._is_partitioned = partition is not None
+        self._keys_move = keys_move
         self._latest = max(map(int, (self.folder / "_versions").names()), default=-1)
         self._own_files: set[str] = set()
         self._superseded: dict[int, set[str]] = {}
@@ -95,27 +107,31 @@ class VersionedTable:
         """
         if self._is_done(version):
             return
-        incoming = self._table.shape(combine(rows))
-        if version == 0:
-            self.replace(version, incoming, note)
+        shape = self._table.shape
+        if version == 0 or not self._is_partitioned:
+            self.replace(version, combine(self.read(version - 1).unionByName(shape(rows))), note)
             return
-        with cached(incoming):
+        with staged(shape(combine(shape(rows)))) as incoming:
             keys = incoming.select(*self.key)
-            touched = self._partitions_touched(version, keys, incoming)
+            touched = self._touched(version, incoming, keys if self._keys_move else None)
             nearby = self.read(version - 1, touched)
-            merged = self._table.shape(combine(with_keys(nearby, keys).unionByName(incoming)))
+            merged = shape(combine(with_keys(nearby, keys).unionByName(incoming)))
             rewritten = without_keys(nearby, keys).unionByName(merged)
             self.replace_partitions(version, rewritten, touched, note)
 
-    def replace_keys(self, version: int, keys: DataFrame, rows: DataFrame, note: Any = None) -> None:
+    def replace_keys(
+        self, version: int, keys: DataFrame, rows: DataFrame, note: Any = None
+    ) -> None:
         """Remove the rows with ``keys`` and insert ``rows``, whose keys must be among them."""
         if self._is_done(version):
             return
-        if version == 0:
-            self.replace(version, rows, note)
+        rows = self._table.shape(rows)
+        if version == 0 or not self._is_partitioned:
+            others = without_keys(self.read(version - 1), keys)
+            self.replace(version, others.unionByName(rows), note)
             return
-        with cached(self._table.shape(rows)) as incoming:
-            touched = self._partitions_touched(version, keys, incoming)
+        with staged(rows) as incoming:
+            touched = self._touched(version, incoming, keys)
             rewritten = without_keys(self.read(version - 1, touched), keys).unionByName(incoming)
             self.replace_partitions(version, rewritten, touched, note)
 
@@ -132,7 +148,9 @@ class VersionedTable:
             return
         name = f"{version}-{uuid.uuid4().hex[:12]}"
         placed = self._table.shape(rows).withColumn("part", F.expr(self._partition))
-        ordered = placed.hint("rebalance", "part").sortWithinPartitions("part", *self.key)
+        if self._is_partitioned:
+            placed = placed.hint("rebalance", "part")
+        ordered = placed.sortWithinPartitions("part", *self.key)
         ordered.write.partitionBy("part").parquet((self.folder / name).uri)
         written = {p: f"{name}/part={p}" for p in (self.folder / name).partition_values("part")}
 
@@ -161,8 +179,11 @@ class VersionedTable:
             raise ValueError(f"{self.folder} is at version {latest} and cannot take {version}")
         return version == latest
 
-    def _partitions_touched(self, version: int, keys: DataFrame, incoming: DataFrame) -> list[int]:
-        affected = with_keys(self.read(version - 1), keys).unionByName(incoming)
+    def _touched(self, version: int, incoming: DataFrame, keys: DataFrame | None) -> list[int]:
+        """The partitions that receive ``incoming`` rows or hold one of the ``keys``."""
+        affected = incoming
+        if keys is not None:
+            affected = with_keys(self.read(version - 1), keys).unionByName(incoming)
         return [row[0] for row in affected.selectExpr(self._partition).distinct().collect()]
 
     def _retire(self, version: int, written: set[str], replaced: set[str]) -> None:

@@ -30,6 +30,7 @@ class OrderWindows(StreamJob):
 
     name = "order_windows"
     datasets = (ORDERS,)
+    clock = "ingestion_timestamp"
 
     def __init__(self, out: Lake):
         super().__init__(out)
@@ -65,8 +66,10 @@ class OrderWindows(StreamJob):
             added = events.selectExpr(
                 "window.start AS window_start", "window.end AS window_end", "1L AS orders"
             )
-            both = added.unionByName(self.windows.read(number - 1))
-            self.windows.replace(number, summarise(both, self.windows.key, orders="sum(orders)"))
+            self.windows.merge(number, added, self._add_up)
+
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        return summarise(counts, self.windows.key, orders="sum(orders)")
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -5,9 +5,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,10 +27,14 @@ class StreamJob(ABC):
 
     Spark repeats a micro-batch, under the same number, if the job stopped while handling it. Every
     write is tied to that number, so each row takes effect exactly once.
+
+    Attributes:
+        clock: the load column in whose order a backfill hands over the rows.
     """
 
     name: ClassVar[str]
     datasets: ClassVar[Sequence[Dataset]]
+    clock: ClassVar[str] = "ingestion_date"
 
     def __init__(self, out: Lake):
         self.lake = out.within(self.name)
@@ -67,15 +72,15 @@ class StreamJob(ABC):
         concurrently(source.spark, *[partial(copy, table) for table in tables])
 
 
-def load_periods(bronze: DataFrame, count: int) -> list[Column]:
-    """Conditions that cut a table into consecutive periods with about as many load days each."""
-    shares = [i / count for i in range(1, count)]
-    days = bronze.select("ingestion_date").distinct()
-    cuts = days.agg(F.percentile_approx("ingestion_date", shares)).first()[0] or []
-    day, always = F.col("ingestion_date"), F.lit(True)
-    starts, ends = [always, *(day > cut for cut in cuts)], [*(day <= cut for cut in cuts), always]
-    periods = [start & end for start, end in zip(starts, ends)]
-    return periods + [~always] * (count - len(periods))
+def load_periods(bronze: DataFrame, clock: str, count: int) -> list[str]:
+    """Conditions that cut a table into consecutive periods with about as many loads each."""
+    time = F.col(clock).cast("timestamp_ntz").alias("time")
+    quantiles = F.percentile_approx("time", [i / count for i in range(1, count + 1)])
+    ends = bronze.select(time).distinct().agg(quantiles.cast("array<string>")).first()[0]
+    if ends is None:
+        return ["true"] * count
+    reached = ["false", *(f"{clock} <= TIMESTAMP_NTZ '{end}'" for end in ends[:-1]), "true"]
+    return [f"NOT ({start}) AND {end}" for start, end in pairwise(reached)]
 
 
 def replay(new_job: Callable[[], StreamJob], source: Lake, portions: int = 3) -> DataFrame:
@@ -88,9 +93,12 @@ def replay(new_job: Callable[[], StreamJob], source: Lake, portions: int = 3) ->
     if inbox.root.exists():
         raise FileExistsError(f"{job.lake.root} was backfilled before; start the job to go on")
     tables = [dataset.bronze for dataset in job.datasets]
-    for periods in zip(*(load_periods(source.read(table), portions) for table in tables)):
-        for table, period in zip(tables, periods):
-            source.read(table, period).write.parquet(inbox.location(table).uri, "append")
+
+    def deliver(table: Table, period: str) -> None:
+        source.read(table, period).write.parquet(inbox.location(table).uri, "append")
+
+    for periods in zip(*(load_periods(source.read(t), job.clock, portions) for t in tables)):
+        concurrently(source.spark, *[partial(deliver, *pair) for pair in zip(tables, periods)])
         job.start(inbox).awaitTermination()
         job = new_job()
     return job.result()

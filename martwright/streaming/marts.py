@@ -16,15 +16,15 @@ from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH
 from martwright.plans.marketplace import CUSTOMERS, ITEMS, ORDERS, PERSON, PURCHASED
 from martwright.plans.marts import tables as marts
 from martwright.plans.star import tables as star
-from martwright.session import cached
+from martwright.session import staged
 from martwright.sources.lake import Lake, Table, column_types
 from martwright.sources.versioned import VersionedTable, monthly
 from martwright.streaming.cleaning import current_orders
 from martwright.streaming.job import StreamJob, replay
 
 OUTCOME = f"{PURCHASED} timestamp_ntz, order_status string, delivery_days int, review_score double"
-SELLER_SUMS = """items bigint, delivered bigint, canceled bigint, revenue double, score_sum double,
-    scored bigint, day_sum bigint, timed bigint"""
+SELLER_SUMS = """items_ordered bigint, items_sold bigint, items_canceled bigint,
+    items_scored bigint, items_timed bigint, revenue double, scores double, days bigint"""
 
 
 def _persons_by_customer(customers: DataFrame) -> DataFrame:
@@ -41,11 +41,6 @@ def _order_totals(paid: DataFrame, scores: DataFrame, items: DataFrame) -> DataF
     )
 
 
-def _order_outcomes(orders: DataFrame, deliveries: DataFrame, scores: DataFrame) -> DataFrame:
-    days = deliveries.select("order_id", "delivery_days")
-    return orders.join(days, "order_id", "left").join(scores, "order_id", "left")
-
-
 CUSTOMER_PERSONS = Table(
     "customer_persons",
     "customer_id string, customer_unique_id string",
@@ -63,8 +58,8 @@ ORDER_TOTALS = Table(
 ORDER_OUTCOMES = Table(
     "order_outcomes",
     f"order_id string, {OUTCOME}",
-    _order_outcomes,
-    [star.ORDERS_ENRICHED, star.DIM_DELIVERY, star.DIM_REVIEWS],
+    marts.order_outcomes,
+    [star.FACT_ORDERS, star.DIM_DELIVERY],
 )
 
 
@@ -113,7 +108,9 @@ class SellerMart(StreamJob):
         self.keep_copies(source, ORDER_OUTCOMES)
         placed = f"{ITEMS.silver.schema}, {BATCH_SCHEMA}, {OUTCOME}"
         sums = f"month int, seller_id string, {SELLER_SUMS}"
-        self.items = VersionedTable(self.lake, "items", placed, ITEMS.key, PURCHASE_MONTH)
+        self.items = VersionedTable(
+            self.lake, "items", placed, ITEMS.key, PURCHASE_MONTH, keys_move=False
+        )
         self.sums = VersionedTable(self.lake, "sums", sums, ["month", "seller_id"], "month")
         self.mart = VersionedTable(self.lake, "mart", marts.MART_SELLER.schema, ["seller_id"])
 
@@ -125,9 +122,13 @@ class SellerMart(StreamJob):
         self.sums.replace_partitions(number, _monthly_sums(self.items.read(number, months)), months)
 
         before_and_after = stack(self.sums.read(v, months) for v in (number - 1, number))
-        sellers = before_and_after.select("seller_id").distinct()
-        metrics = marts.seller_metrics_from(with_keys(self.sums.read(number), sellers))
-        self.mart.replace_keys(number, sellers, metrics)
+        sellers = before_and_after.select("seller_id")
+        sums = summarise(
+            with_keys(self.sums.read(number), sellers),
+            ["seller_id"],
+            **{name: f"sum({name})" for name in column_types(SELLER_SUMS)},
+        )
+        self.mart.replace_keys(number, sellers, marts.seller_rates(sums))
 
     def result(self) -> DataFrame:
         return self.mart.read()
@@ -135,14 +136,10 @@ class SellerMart(StreamJob):
 
 def _monthly_sums(items: DataFrame) -> DataFrame:
     """Sellers' sums per month, from whole orders whose items carry the order's outcome."""
-    shares = marts.order_shares(items, "seller_id", keep=[PURCHASED])
-    scores = items.select("order_id", "review_score").distinct()
-    days = items.select("order_id", "delivery_days").distinct()
-    return summarise(
-        marts.seller_totals(shares, scores, days),
-        [F.expr(PURCHASE_MONTH).alias("month"), "seller_id"],
-        **{name: f"sum({name})" for name in column_types(SELLER_SUMS)},
-    )
+    shared = marts.sole_ownership(items, "seller_id").where("NOT sole")
+    own_review = F.when(F.col("sole").isNull(), F.col("review_score"))
+    sold = lookup(items, shared, "order_id").withColumn("review_score", own_review)
+    return marts.seller_sums(sold, per=[F.expr(PURCHASE_MONTH).alias("month")])
 
 
 class CohortMart(StreamJob):
@@ -169,7 +166,7 @@ class CohortMart(StreamJob):
         months = self.orders.changed_partitions(number)
         before_and_after = stack(self.orders.read(v, months) for v in (number - 1, number))
         concerned = with_keys(before_and_after, rows.select("order_id").distinct())
-        with cached(concerned.select(PERSON).distinct()) as persons:
+        with staged(concerned.select(PERSON).distinct()) as persons:
             former, present = (
                 marts.cohort_cells(with_keys(self.orders.read(version), persons))
                 for version in (number - 1, number)

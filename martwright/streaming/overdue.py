@@ -12,7 +12,7 @@ from martwright.functions.dates import day_of
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import stack, with_keys, without_keys
 from martwright.plans.marketplace import CALLED_OFF, DELIVERED, ORDERS, PROMISED, RECEIVED
-from martwright.session import cached, concurrently
+from martwright.session import cached, concurrently, staged
 from martwright.sources.lake import Lake
 from martwright.sources.versioned import VersionedTable, monthly
 from martwright.streaming.cleaning import current_orders
@@ -89,7 +89,7 @@ class OverdueOrders(StreamJob):
             return
         first, last = F.lit(days[0]), F.lit(days[-1])
         falling_due = without_keys(known.where(overdue_on(last)), alerts.select("order_id"))
-        with cached(stack([arriving, falling_due]).select("order_id").distinct()) as watched:
+        with staged(stack([arriving, falling_due]).select("order_id").distinct()) as watched:
             # More rows of the latest day may come, so what was decided on it is decided again.
             settled = with_keys(alerts, watched).where(F.col("alerted_on") < first)
             cleared = F.when(F.col("cleared_on") < first, F.col("cleared_on"))

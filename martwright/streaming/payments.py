@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import stack, with_keys
+from martwright.operators.joins import lookup, stack, with_keys
 from martwright.plans.marketplace import ORDERS, PAYMENTS
-from martwright.session import cached
-from martwright.sources.lake import Lake
+from martwright.session import staged
+from martwright.sources.lake import Lake, Table
 from martwright.sources.versioned import VersionedTable, monthly
 from martwright.streaming.job import StreamJob, replay
 
@@ -17,18 +17,29 @@ MATCH_HOURS = 45 * 24
 # An order, or one of its payments.
 SIGHTING = ("order_id", "is_payment", "payment_sequential")
 
+# Whenever one of them is seen for the first time, or with an earlier time than before.
+SIGHTINGS = Table(
+    "sightings",
+    """order_id string, is_payment boolean, payment_sequential int, seen timestamp_ntz,
+       is_first boolean""",
+)
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    return summarise(rows, SIGHTING, seen="min(seen)")
 
+def _news(sightings: DataFrame, logged: DataFrame) -> DataFrame:
+    """The sightings that are not ``logged`` yet, or only with a later time."""
+    known = summarise(with_keys(logged, sightings.select(*SIGHTING)), SIGHTING, known="min(seen)")
+    compared = lookup(sightings, known, SIGHTING, match_nulls=True)
+    return compared.selectExpr("*", "known IS NULL AS is_first").where("is_first OR seen < known")
 
-def _outcomes(sightings: DataFrame) -> DataFrame:
+
+def _outcomes(parts: DataFrame) -> DataFrame:
+    """Combine what is known about each order's two sides, and judge it."""
     return summarise(
-        sightings,
+        parts,
         ["order_id"],
-        order_seen="min(seen) FILTER (WHERE NOT is_payment)",
-        payment_seen="min(seen) FILTER (WHERE is_payment)",
-        payments="count_if(is_payment)",
+        order_seen="min(order_seen)",
+        payment_seen="min(payment_seen)",
+        payments="sum(payments)",
     ).selectExpr(
         "*",
         f"""CASE WHEN payment_seen IS NULL THEN 'unpaid'
@@ -42,7 +53,8 @@ class PaymentMatching(StreamJob):
     """Keeps each order's outcome current: matched, delayed, unpaid, or paid without an order.
 
     Either side may come first and any time later, so a watermarked join would lose matches. The
-    streams are united instead, and the first sighting of each order and payment is stored.
+    streams are united instead. An append-only log tells news from repeats, and only news reaches
+    the outcomes.
     """
 
     name = "payment_matching"
@@ -50,13 +62,7 @@ class PaymentMatching(StreamJob):
 
     def __init__(self, out: Lake):
         super().__init__(out)
-        self.sightings = VersionedTable(
-            self.lake,
-            "sightings",
-            "order_id string, is_payment boolean, payment_sequential int, seen timestamp_ntz",
-            SIGHTING,
-            monthly("seen"),
-        )
+        self.lake.location(SIGHTINGS).make_folder()
         self.outcomes = VersionedTable(
             self.lake,
             "outcomes",
@@ -71,14 +77,20 @@ class PaymentMatching(StreamJob):
             dataset.valid_rows(rows).selectExpr("*", f"{dataset is PAYMENTS} AS is_payment")
             for dataset, rows in zip(self.datasets, arriving)
         )
-        return valid.dropna(subset=["order_id"]).selectExpr(*SIGHTING, "ingestion_timestamp AS seen")
+        return valid.dropna(subset=["order_id"]).select(*SIGHTING, "ingestion_timestamp")
 
     def update(self, rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            self.sightings.merge(number, rows, _first_sightings)
-            orders = rows.select("order_id").distinct()
-            outcomes = _outcomes(with_keys(self.sightings.read(number), orders))
-            self.outcomes.replace_keys(number, orders, outcomes)
+        with staged(summarise(rows, SIGHTING, seen="min(ingestion_timestamp)")) as sightings:
+            logged = self.lake.additions(SIGHTINGS, range(number))
+            self.lake.append_once(SIGHTINGS, _news(sightings, logged), number)
+        news = self.lake.additions(SIGHTINGS, range(number, number + 1)).selectExpr(
+            "order_id",
+            "if(is_payment, NULL, seen) AS order_seen",
+            "if(is_payment, seen, NULL) AS payment_seen",
+            "int(is_payment AND is_first) AS payments",
+            "NULL AS outcome",
+        )
+        self.outcomes.merge(number, news, _outcomes)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
