@@ -1,6 +1,6 @@
 """Which items share baskets, computed exactly without pairing up the contents of a giant basket.
 
-The input has one row per ``basket`` and ``item``. Each item's largest basket is its *anchor*.
+The operators start from :func:`memberships`. Each item's largest basket is its *anchor*.
 An item is never paired with the rest of its anchor: what the anchor adds is looked up afterwards.
 This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), and it keeps the largest basket of
 all from yielding a single pair. Ranking needs no pairs at all.
@@ -13,45 +13,56 @@ from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup, without_keys
-from martwright.session import checkpoint, write_through
+from martwright.session import checkpoint, concurrently, write_through
 
 ITEMS_PER_TILE = 500
-ITERATIONS_PER_CHECKPOINT = 2
+ITERATIONS_PER_CHECKPOINT = 4
+
+
+def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
+    """Store each distinct ``basket`` and ``item`` with a unique ``number``.
+
+    The numbers give baskets and items integer names, which are cheaper to shuffle than their ids.
+    """
+    members = rows.selectExpr(f"{basket} AS basket", f"{item} AS item").distinct()
+    return write_through(members.withColumn("number", F.monotonically_increasing_id()))
 
 
 def anchored(members: DataFrame) -> DataFrame:
     """The members of baskets with several items, with facts about basket and item.
 
-    ``size`` is the basket's. ``anchor`` (a struct of size and basket), ``baskets`` and
-    ``strength``, the number of times that it lies next to another item, are the item's.
+    ``basket`` becomes an integer and ``size`` is the basket's. The item has an integer ``node``,
+    an ``anchor`` (a struct of size and basket), its number of ``baskets``, and a ``strength``,
+    which is the number of times that it lies next to another item.
     """
-    sizes = summarise(members, ["basket"], size="count(*)").where("size > 1")
-    sized = checkpoint(lookup(members, sizes, "basket", "inner"))
+    sizes = summarise(members, ["basket"], size="count(*)", name="min(number)").where("size > 1")
+    sized = lookup(members, sizes, "basket", "inner")
+    sized = checkpoint(sized.selectExpr("name AS basket", "size", "item", "number"))
     items = summarise(
         sized,
         ["item"],
+        node="min(number)",
         anchor="max(struct(size, basket))",
         baskets="count(*)",
         strength="sum(size - 1)",
     )
-    return write_through(lookup(sized, items, "item", "inner"))
+    return write_through(lookup(sized.drop("number"), items, "item", "inner"))
 
 
-def _companions(members: DataFrame, others: DataFrame) -> DataFrame:
-    """Give each member every ``other`` row of its basket, as a struct.
+def _companions(members: DataFrame, others: DataFrame, *facts: str) -> DataFrame:
+    """Give each member the ``facts`` of every ``other`` row of its basket, as a struct.
 
-    A large basket is cut into square tiles that go to different tasks.
+    The others of a large basket are cut into tiles that go to different tasks. Only ``members``
+    are copied to each tile, so a basket without any costs no more than its size.
     """
     tiles = f"CAST(ceil(size / {ITEMS_PER_TILE}) AS int)"
-    own, every = f"pmod(hash(item), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-    tile = ["basket", "row", "column"]
-    left = members.selectExpr("basket", "item", "anchor", f"{own} AS row", f"{every} AS column")
+    left = members.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile")
     right = others.selectExpr(
-        "basket", "struct(item, anchor) AS other", f"{every} AS row", f"{own} AS column"
+        "basket", f"pmod(hash(node), {tiles}) AS tile", f"struct({', '.join(facts)}) AS other"
     )
     # Tiles are small in bytes but not in work, so they must not be coalesced into a few tasks.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(tasks, *tile).join(right, tile)
+    return left.repartition(tasks, "basket", "tile").join(right, ["basket", "tile"])
 
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
@@ -62,8 +73,9 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
     """
     members = anchored(members)
     minor = members.where("basket <> anchor.basket")
+    pairs = _companions(minor, minor, "item", "anchor").where("item < other.item")
     met = summarise(
-        _companions(minor, minor).where("item < other.item").selectExpr(
+        pairs.selectExpr(
             "item AS first",
             "other.item AS second",
             "least(anchor, other.anchor).basket AS basket",
@@ -81,38 +93,49 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
-    """For :func:`anchored` members, how many distinct items share a basket with each item."""
-    met = _companions(members.where("basket <> anchor.basket"), members).selectExpr(
-        "item AS centre", "anchor.basket AS basket", "other.item AS item"
+    """For :func:`anchored` members, how many distinct items share a basket with each ``node``."""
+    met = _companions(members.where("basket <> anchor.basket"), members, "node").selectExpr(
+        "node AS centre", "anchor.basket AS basket", "other.node AS node"
     )
-    beyond_anchor = without_keys(met.distinct(), members.select("basket", "item"))
-    in_anchor = members.where("basket = anchor.basket").selectExpr("item", "size - 1 AS found")
-    found = in_anchor.unionByName(beyond_anchor.selectExpr("centre AS item", "1 AS found"))
-    return summarise(found, ["item"], neighbours="sum(found)")
+    beyond_anchor = without_keys(met.distinct(), members.select("basket", "node"))
+    in_anchor = members.where("basket = anchor.basket").selectExpr("node", "size - 1 AS found")
+    found = in_anchor.unionByName(beyond_anchor.selectExpr("centre AS node", "1 AS found"))
+    return summarise(found, ["node"], neighbours="sum(found)")
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """For :func:`anchored` members, each item's PageRank, an edge weighing the baskets shared.
+    """For :func:`anchored` members, each ``node``'s PageRank, an edge weighing the baskets shared.
 
     Scores flow from items into baskets and back, which is linear in the members. An item would
     get its own share back from each of its baskets, so a private channel subtracts that again.
     """
     items = members.where("basket = anchor.basket")
-    channels = members.selectExpr("item", "strength", "'b' || basket AS channel", "1 AS factor")
-    channels = channels.unionByName(
-        items.selectExpr("item", "strength", "'i' || item AS channel", "-baskets AS factor")
-    )
+    shared = members.selectExpr("node", "strength", "basket AS channel", "1 AS factor")
+    private = items.selectExpr("node", "strength", "-1 - node AS channel", "-baskets AS factor")
+    channels = write_through(shared.unionByName(private))
     even = 1 / max(items.count(), 1)
-    scores = items.select("item", "strength", F.lit(even).alias("score"))
+    scores = items.select("node", "strength", F.lit(even).alias("score"))
     for iteration in range(1, iterations + 1):
-        shares = scores.selectExpr("item", "score / strength AS share")
-        sent = lookup(channels.select("item", "channel"), shares, "item", "inner")
+        shares = scores.selectExpr("node", "score / strength AS share")
+        sent = lookup(channels, shares, "node", "inner")
         pooled = summarise(sent, ["channel"], pool="sum(share)")
         scores = summarise(
             lookup(channels, pooled, "channel", "inner"),
-            ["item", "strength"],
+            ["node", "strength"],
             score=f"{(1 - damping) * even!r}D + {damping!r}D * sum(factor * pool)",
         )
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-    return scores.select("item", "score")
+    return scores.select("node", "score")
+
+
+def centrality(members: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Each ``item`` that shares a basket, with its ``neighbours`` and its PageRank ``score``."""
+    members = anchored(members)
+    counts, scores = concurrently(
+        members.sparkSession,
+        lambda: write_through(neighbour_counts(members)),
+        lambda: page_rank(members, iterations, damping),
+    )
+    items = members.where("basket = anchor.basket")
+    return items.join(counts, "node").join(scores, "node").select("item", "neighbours", "score")

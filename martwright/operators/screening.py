@@ -37,13 +37,8 @@ def screen(
     * ``route``: quarantined if a column failed, else rejected if a rule did, else accepted;
     * ``valid``: whether the route is accepted.
     """
-    untouched = [name for name in rows.columns if name not in parsers]
-    parsed = [_parse_once(tuple(parsers.items()))] if parsers else []
-    typed = rows.select(*untouched, F.struct(*columns).alias("raw"), *parsed)
-
-    unparsed = {name: f"(raw.{name} IS NOT NULL AND {name} IS NULL)" for name in parsers}
-    broken = {name: f"NOT coalesce({rule}, false)" for name, rule in rules.items()}
-    return typed.selectExpr(
+    unparsed, broken = _unparsed(parsers), _broken(rules)
+    return _typed(rows, columns, parsers).selectExpr(
         "*",
         f"{_names_where(unparsed)} AS failed_columns",
         f"{_names_where(broken)} AS failed_rules",
@@ -54,11 +49,27 @@ def screen(
     )
 
 
+def keep_valid(
+    rows: DataFrame, parsers: Mapping[str, Parser], rules: Mapping[str, str]
+) -> DataFrame:
+    """The typed rows that :func:`screen` accepts, for callers that need no labels."""
+    if not parsers and not rules:
+        return rows
+    faults = f"{_any(_unparsed(parsers))} OR {_any(_broken(rules))}"
+    return _typed(rows, list(parsers), parsers).where(f"NOT ({faults})")
+
+
 def refused(screened: DataFrame, route: str, keep: Sequence[str] = ()) -> DataFrame:
     """The quarantined or the rejected rows: raw text, the ``keep`` columns and the reasons."""
     return screened.where(F.col("route") == route).select("raw.*", *keep, REASONS[route])
 
 
+def _typed(rows: DataFrame, columns: Sequence[str], parsers: Mapping[str, Parser]) -> DataFrame:
+    untouched = [name for name in rows.columns if name not in parsers]
+    parsed = [_parse_once(tuple(parsers.items()))] if parsers else []
+    return rows.select(*untouched, F.expr(f"struct({', '.join(columns)}) AS raw"), *parsed)
+
+
 @cache
 def _parse_once(parsers: tuple[tuple[str, Parser], ...]) -> Column:
     """Produce the typed columns from a generator of one row.
@@ -70,6 +81,14 @@ def _parse_once(parsers: tuple[tuple[str, Parser], ...]) -> Column:
     return F.inline(F.array(F.struct(*values)))
 
 
+def _unparsed(parsers: Mapping[str, Parser]) -> dict[str, str]:
+    return {name: f"(raw.{name} IS NOT NULL AND {name} IS NULL)" for name in parsers}
+
+
+def _broken(rules: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"NOT coalesce({rule}, false)" for name, rule in rules.items()}
+
+
 def _any(conditions: Mapping[str, str]) -> str:
     return " OR ".join(conditions.values()) or "false"
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import PARSERS, Parser
-from martwright.operators.screening import QUARANTINED, REASONS, REJECTED, screen
+from martwright.operators.screening import QUARANTINED, REASONS, REJECTED, keep_valid, screen
 from martwright.operators.versions import latest_by_key, mean_by_key
 from martwright.sources.lake import Table, column_types
 
@@ -44,6 +44,7 @@ class Dataset:
         flags: SQL conditions that silver keeps as further boolean columns.
         averaged: if set, a key's rows are measurements and silver has their mean in these
             columns; otherwise they are versions and silver has the latest.
+        width: if set, only this many leading columns of silver are wanted; see :meth:`up_to`.
     """
 
     name: str
@@ -54,6 +55,16 @@ class Dataset:
     normalise: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     flags: Mapping[str, str] = field(default_factory=dict)
     averaged: Sequence[str] = ()
+    width: int | None = None
+
+    def up_to(self, column: str) -> Dataset:
+        """This dataset for readers that need no column of silver after ``column``.
+
+        Later columns only decide between versions that agree in the wanted ones. They are still
+        validated, but neither sorted nor shuffled, and free text among them is not even read.
+        """
+        width = max(self.columns.index(name) for name in (*self.key, column)) + 1
+        return replace(self, width=width)
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -84,9 +95,10 @@ class Dataset:
     @cached_property
     def silver(self) -> Table:
         """One typed row per key."""
-        columns = [self.schema, *(f"{name} boolean" for name in self.flags)]
+        types = self.types | dict.fromkeys(self.flags, "boolean")
         if not self.averaged:
-            columns.append("ingestion_timestamp timestamp_ntz")
+            types["ingestion_timestamp"] = "timestamp_ntz"
+        columns = [f"{name} {kind}" for name, kind in types.items()][: self.width]
         return Table(self.silver_name, ", ".join(columns), self.clean, [self.bronze])
 
     @cached_property
@@ -121,12 +133,11 @@ class Dataset:
 
     def accept(self, screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The valid ones among screened rows in their silver form, with their load columns."""
-        valid = self.standardise(screened.where("valid"))
-        return valid.selectExpr(*self.columns, *self.flags, *LOAD_COLUMNS, *keep)
+        return self._silver_form(screened.where("valid"), keep)
 
     def valid_rows(self, bronze: DataFrame) -> DataFrame:
         """Every valid bronze row in its silver form, repeats and old versions included."""
-        return self.accept(self.screen(bronze))
+        return self._silver_form(keep_valid(bronze, self.parsers, self.rules))
 
     def latest(self, valid: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """The winning version of each key, or of each key within each value of ``per``."""
@@ -140,3 +151,6 @@ class Dataset:
         """
         valid = self.valid_rows(bronze)
         return mean_by_key(valid, self.key, self.averaged) if self.averaged else self.latest(valid)
+
+    def _silver_form(self, valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        return self.standardise(valid).selectExpr(*self.columns, *self.flags, *LOAD_COLUMNS, *keep)

@@ -36,11 +36,6 @@ class Merge:
     batches: Column
     merged: list[tuple[str, int]]
 
-    @property
-    def history(self) -> Column:
-        """The condition that a bronze row is no newer than the newest merged batch."""
-        return _up_to_newest(self.merged)
-
 
 def _up_to_newest(batches: Sequence[tuple[str, int]]) -> Column:
     if not batches:

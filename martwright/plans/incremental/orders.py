@@ -1,37 +1,81 @@
-"""Carry new and corrected orders, customers, payments and reviews into the stored order fact."""
+"""Carry new and corrected orders, customers, payments and reviews into the stored order fact.
+
+A fact row cannot be corrected from a batch alone: a changed payment needs the order's other
+payments, and a new order needs a customer who came long before. So each batch's valid rows are
+first appended, typed and cut to the columns that the fact needs, to a ledger per dataset. A merge
+reads only its own batch from bronze, and recomputes only the orders that the batch concerns.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.joins import stack, with_keys
-from martwright.plans.incremental.batches import PURCHASE_MONTH, Merge, pending_merges
-from martwright.plans.marketplace import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS
+from martwright.plans import marketplace
+from martwright.plans.dataset import Dataset
+from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH, Merge, pending_merges
 from martwright.plans.star.tables import FACT_ORDERS
-from martwright.session import staged
-from martwright.sources.lake import Lake, derive
+from martwright.session import concurrently, staged
+from martwright.sources.lake import Lake, Table, derive
 from martwright.sources.versioned import VersionedTable
 
+ORDERS = marketplace.ORDERS.up_to(marketplace.PURCHASED)
+CUSTOMERS = marketplace.CUSTOMERS.up_to("customer_state")
+PAYMENTS = marketplace.PAYMENTS.up_to("payment_value")
+REVIEWS = marketplace.REVIEWS.up_to("review_score")
+
 BY_ORDER = (ORDERS, PAYMENTS, REVIEWS)
+LEDGERS = {
+    dataset: Table(f"ledger_{dataset.name}", f"{dataset.silver.schema}, {BATCH_SCHEMA}")
+    for dataset in (*BY_ORDER, CUSTOMERS)
+}
+
+Entries = dict[Dataset, DataFrame]
+
+
+def merged_orders(lake: Lake) -> VersionedTable:
+    """The order fact, partitioned by purchase month."""
+    return VersionedTable(lake, "fact_orders", FACT_ORDERS.schema, ORDERS.key, PURCHASE_MONTH)
 
 
-def affected_orders(source: Lake, merge: Merge) -> DataFrame:
-    """The ids of the orders that a batch names, or whose customer it names."""
-    customers = source.read(CUSTOMERS.bronze, merge.batches).select("customer_id").distinct()
-    named = [source.read(dataset.bronze, merge.batches) for dataset in BY_ORDER]
-    named.append(with_keys(source.read(ORDERS.bronze, merge.history), customers.dropna()))
+def affected_orders(new: Entries, history: Entries) -> DataFrame:
+    """The ids of the orders that ``new`` entries name, or whose customer they name."""
+    of_customers = with_keys(history[ORDERS], new[CUSTOMERS].select("customer_id"))
+    named = [of_customers, *(new[dataset] for dataset in BY_ORDER)]
     return stack(rows.select("order_id") for rows in named).dropna().distinct()
 
 
-def facts_of(order_ids: DataFrame, source: Lake, merge: Merge) -> DataFrame:
-    """The current fact rows of some orders. Only their own bronze rows are parsed and ranked."""
-    own = {
-        dataset.bronze: with_keys(source.read(dataset.bronze, merge.history), order_ids)
-        for dataset in BY_ORDER
-    }
-    customer_ids = own[ORDERS.bronze].select("customer_id").distinct()
-    own[CUSTOMERS.bronze] = with_keys(source.read(CUSTOMERS.bronze, merge.history), customer_ids)
-    return derive(FACT_ORDERS, own)
+def entries_of(order_ids: DataFrame, history: Entries) -> Entries:
+    """All ledger entries that bear on some orders."""
+    own = {dataset: with_keys(history[dataset], order_ids) for dataset in BY_ORDER}
+    customer_ids = own[ORDERS].select("customer_id").distinct()
+    return own | {CUSTOMERS: with_keys(history[CUSTOMERS], customer_ids)}
+
+
+def _facts(entries: Entries) -> DataFrame:
+    current = {d.silver: d.silver.shape(d.latest(rows)) for d, rows in entries.items()}
+    return derive(FACT_ORDERS, current)
+
+
+def _apply(merge: Merge, source: Lake, lake: Lake, table: VersionedTable) -> None:
+    def record(dataset: Dataset) -> None:
+        valid = dataset.valid_rows(source.read(dataset.bronze, merge.batches))
+        lake.append_once(LEDGERS[dataset], valid, merge.version)
+
+    def entries_from(version: int) -> Entries:
+        numbers = range(version, merge.version + 1)
+        return {dataset: lake.additions(ledger, numbers) for dataset, ledger in LEDGERS.items()}
+
+    concurrently(lake.spark, *[partial(record, dataset) for dataset in LEDGERS])
+    history = entries_from(0)
+    if merge.version == 0:
+        table.replace(0, _facts(history), merge.merged)
+        return
+    with staged(affected_orders(entries_from(merge.version), history)) as affected:
+        facts = _facts(entries_of(affected, history))
+        table.replace_keys(merge.version, affected, facts, merge.merged)
 
 
 def merge_fact_orders(
@@ -46,13 +90,8 @@ def merge_fact_orders(
     Only the months that hold or held an affected order are rewritten. An order moves when its
     purchase time is corrected, and leaves when its new customer is unknown.
     """
-    source, lake = Lake(spark, data_dir), Lake(spark, out_dir)
-    table = VersionedTable(lake, "merged_fact_orders", FACT_ORDERS.schema, ORDERS.key, PURCHASE_MONTH)
-    for merge in pending_merges(table, source, [*BY_ORDER, CUSTOMERS], first_load_before):
-        if merge.version == 0:
-            table.replace(0, source.from_batches(FACT_ORDERS, merge.batches), merge.merged)
-        else:
-            with staged(affected_orders(source, merge)) as affected:
-                facts = facts_of(affected, source, merge)
-                table.replace_keys(merge.version, affected, facts, merge.merged)
+    source, lake = Lake(spark, data_dir), Lake(spark, out_dir).within("merged_orders")
+    table = merged_orders(lake)
+    for merge in pending_merges(table, source, list(LEDGERS), first_load_before):
+        _apply(merge, source, lake, table)
     return table.read()

@@ -21,6 +21,8 @@ from martwright.plans.star.tables import (
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
     ITEM_LINES,
+    ITEM_UNITS,
+    PURCHASES,
     with_category,
 )
 from martwright.sources.lake import Table
@@ -245,7 +247,7 @@ MART_SALES_DAILY = Table(
     """day date, total_orders bigint, orders_delivered bigint, total_payments double,
        avg_payments double, avg_review double, items_per_order double""",
     daily_sales,
-    [FACT_ORDERS, ITEM_LINES],
+    [FACT_ORDERS, ITEM_UNITS],
     sort_by=["day"],
 )
 
@@ -295,7 +297,7 @@ MART_COHORT = Table(
     """month date, months_passed int, active_users bigint, cohort_size bigint,
        retention_rate double""",
     cohort_retention,
-    [FACT_ORDERS],
+    [PURCHASES],
     sort_by=["month", "months_passed"],
 )
 

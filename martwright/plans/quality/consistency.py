@@ -9,6 +9,7 @@ from martwright.functions.money import cents
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup, stack
 from martwright.operators.ranks import medians
+from martwright.plans.dataset import Dataset
 from martwright.plans.marketplace import (
     CUSTOMERS,
     GEOLOCATION,
@@ -44,13 +45,15 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, key: str)
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between silver tables that point nowhere; the star drops or blanks those rows."""
-    lake = Lake(spark, data_dir).pin(ORDERS.silver, ITEMS.silver)
-    return stack(
-        missing_parents(
-            lake.get(child.silver), column, lake.get(parent.silver), parent.key[0]
-        ).selectExpr(f"'{child.silver_name.removeprefix('silver_')}.{column}' AS link", "*")
-        for child, column, parent in LINKS
-    )
+    lake = Lake(spark, data_dir)
+    lake.pin(ORDERS.up_to("customer_id").silver, ITEMS.up_to("seller_id").silver)
+
+    def orphans(child: Dataset, column: str, parent: Dataset) -> DataFrame:
+        key, link = parent.key[0], f"{child.silver_name.removeprefix('silver_')}.{column}"
+        children, parents = lake.get(child.up_to(column).silver), lake.get(parent.up_to(key).silver)
+        return missing_parents(children, column, parents, key).selectExpr(f"'{link}' AS link", "*")
+
+    return stack(orphans(*link) for link in LINKS)
 
 
 def reconcile_payments(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:

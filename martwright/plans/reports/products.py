@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.functions.dates import month_of
 from martwright.functions.money import cents
 from martwright.operators.aggregates import summarise
-from martwright.operators.baskets import anchored, neighbour_counts, page_rank, repeated_pairs
+from martwright.operators.baskets import centrality, memberships, repeated_pairs
 from martwright.operators.joins import lookup
 from martwright.operators.ranks import top_per_key
 from martwright.plans.marketplace import CANCELED, DELIVERED, ITEMS, PURCHASED
 from martwright.plans.star.tables import DIM_PRODUCT, FACT_ORDER_ITEMS, with_category
-from martwright.session import checkpoint, write_through
+from martwright.session import checkpoint
 from martwright.sources.lake import Lake
 
 
@@ -60,19 +60,15 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_sellers(lake.get(FACT_ORDER_ITEMS), lake.get(DIM_PRODUCT))
 
 
-def _baskets(items: DataFrame) -> DataFrame:
-    """The distinct products of each order; several units count once."""
-    return write_through(items.selectExpr("order_id AS basket", "product_id AS item").distinct())
-
-
 def bought_together(items: DataFrame) -> DataFrame:
     """The pairs of products that share at least two orders, with confidence and lift."""
-    baskets = _baskets(items)
+    baskets = memberships(items, "order_id", "product_id")
     all_orders = baskets.select("basket").distinct().count()
     popularity = summarise(baskets, ["item"], orders="count(*)")
     pairs = repeated_pairs(baskets).toDF("product_a", "product_b", "orders_both")
     for side in "ab":
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        product = f"product_{side}"
+        pairs = lookup(pairs, popularity.toDF(product, f"orders_{side}"), product)
     return pairs.selectExpr(
         "*",
         "orders_both / orders_a AS confidence",
@@ -87,8 +83,7 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def central_products(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The neighbours and the PageRank of each product that was ever bought with another."""
-    members = anchored(_baskets(items))
-    ranked = neighbour_counts(members).join(page_rank(members, iterations, damping), "item")
+    ranked = centrality(memberships(items, "order_id", "product_id"), iterations, damping)
     return ranked.withColumnRenamed("item", "product_id")
 
 

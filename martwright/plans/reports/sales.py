@@ -9,7 +9,13 @@ from martwright.functions.dates import day_of, month_of
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
 from martwright.plans.marketplace import DELIVERED, ORDERS, PAYMENTS, PERSON, PURCHASED
-from martwright.plans.star.tables import DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, with_category
+from martwright.plans.star.tables import (
+    DIM_PRODUCT,
+    FACT_ORDER_ITEMS,
+    FACT_ORDERS,
+    PURCHASES,
+    with_category,
+)
 from martwright.session import checkpoint
 from martwright.sources.lake import Lake
 
@@ -21,7 +27,7 @@ def orders_by_month(orders: DataFrame) -> DataFrame:
 
 def report_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`orders_by_month` on the tables in ``data_dir``."""
-    return orders_by_month(Lake(spark, data_dir).get(FACT_ORDERS))
+    return orders_by_month(Lake(spark, data_dir).get(PURCHASES))
 
 
 def roll_up_sales(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -72,9 +72,9 @@ def payment_per_order(payments: DataFrame) -> DataFrame:
     return summarise(payments, ["order_id"], payment_value="sum(payment_value)")
 
 
-def with_customer(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
-    """Add person and address to orders; by default those of unknown customers are dropped."""
-    return lookup(orders, customers.select(*CUSTOMERS.columns), "customer_id", how)
+def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add person and address to orders; those of unknown customers are dropped."""
+    return lookup(orders, customers.drop("ingestion_timestamp"), "customer_id", "inner")
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ DIM_CUSTOMER = Table(
     "dim_customer",
     "customer_unique_id string",
     persons,
-    [CUSTOMERS.silver],
+    [CUSTOMERS.up_to(PERSON).silver],
     sort_by=[PERSON],
 )
 
@@ -123,7 +123,7 @@ DIM_PRODUCT = Table(
     "dim_product",
     "product_id string, category string",
     product_categories,
-    [PRODUCTS.silver],
+    [PRODUCTS.up_to("product_category_name").silver],
     sort_by=["product_id"],
 )
 
@@ -158,7 +158,7 @@ DIM_REVIEWS = Table(
     "dim_reviews",
     "order_id string, review_score double",
     review_per_order,
-    [REVIEWS.silver],
+    [REVIEWS.up_to("review_score").silver],
     sort_by=["order_id"],
 )
 
@@ -175,15 +175,6 @@ FACT_ORDER_ITEMS = Table(
     month_of=PURCHASED,
 )
 
-# The item fact, for readers that join it to the order fact anyway. Where it is not stored, the
-# silver items serve them just as well, and a join is saved.
-ITEM_LINES = replace(
-    FACT_ORDER_ITEMS,
-    schema="order_id string, product_id string, seller_id string, price double",
-    build=lambda items: items,
-    inputs=[ITEMS.silver],
-)
-
 FACT_ORDERS = Table(
     "fact_orders",
     """order_id string, order_purchase_timestamp timestamp_ntz, customer_unique_id string,
@@ -196,6 +187,28 @@ FACT_ORDERS = Table(
     month_of=PURCHASED,
 )
 
+# The item fact, for readers that join it to the order fact anyway. Where it is not stored, the
+# silver items serve them just as well, and a join is saved.
+ITEM_LINES = replace(
+    FACT_ORDER_ITEMS,
+    schema="order_id string, product_id string, seller_id string, price double",
+    build=lambda items: items,
+    inputs=[ITEMS.up_to("price").silver],
+)
+
+# The same, for readers that only count each order's items.
+ITEM_UNITS = replace(
+    ITEM_LINES, schema="order_id string", inputs=[ITEMS.up_to("order_item_id").silver]
+)
+
+# The order fact, for readers that only ask who bought when.
+PURCHASES = replace(
+    FACT_ORDERS,
+    schema=f"{PURCHASED} timestamp_ntz, {PERSON} string",
+    build=with_customer,
+    inputs=[ORDERS.up_to(PURCHASED).silver, CUSTOMERS.up_to(PERSON).silver],
+)
+
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_LOCATION, DIM_DELIVERY, DIM_REVIEWS)
 STAR = (*DIMENSIONS, FACT_ORDER_ITEMS, FACT_ORDERS)
 

@@ -23,6 +23,9 @@ class IncompleteTable(RuntimeError):
 class Table:
     """A table's columns, its layout on disk and, unless it is a source, how it is computed.
 
+    A declaration with the same name but fewer columns reads the same stored rows, and can have a
+    cheaper way to compute them.
+
     Attributes:
         schema: the columns, as ``name type`` pairs between commas.
         build: computes the rows from one DataFrame for each of ``inputs``.
@@ -78,7 +81,7 @@ class Lake:
         """Open ``folder``, or a new folder inside the cluster's shared folder."""
         self.spark = spark
         self.root = Location(spark, folder or fresh_folder(spark))
-        self._pinned: dict[Table, DataFrame] = {}
+        self._pinned: dict[str, DataFrame] = {}
 
     def within(self, name: str) -> Lake:
         """A lake in a subfolder, for the tables that one job keeps to itself."""
@@ -116,7 +119,8 @@ class Lake:
         """Compute the ``tables`` that are not stored just once, for jobs that use them often."""
         missing = [table for table in tables if not self.has(table)]
         writes = [partial(write_through, self.get(table)) for table in missing]
-        self._pinned.update(zip(missing, concurrently(self.spark, *writes)))
+        for table, rows in zip(missing, concurrently(self.spark, *writes)):
+            self._pinned[table.name] = rows
         return self
 
     def compute(self, table: Table) -> DataFrame:
@@ -173,7 +177,9 @@ class Lake:
             self.get(table).createOrReplaceTempView(table.name)
 
     def _stored(self, table: Table) -> DataFrame | None:
-        return self.read(table) if not table.build or self.has(table) else self._pinned.get(table)
+        if not table.build or self.has(table):
+            return self.read(table)
+        return table.shape(self._pinned[table.name]) if table.name in self._pinned else None
 
     def _marker(self, table: Table) -> Location:
         return self.root / f"_{table.name}.writing"

@@ -159,10 +159,14 @@ class VersionedTable:
         if strays := written.keys() & kept.keys():
             raise ValueError(f"rows fall into partitions that are not replaced: {sorted(strays)}")
         changed = sorted({*partitions, *map(int, written)})
-        description = {"folders": kept | written, "changed": changed, "note": note}
-        (self.folder / f"_versions/{version}").publish_json(description)
+        self._publish(version, {"folders": kept | written, "changed": changed, "note": note})
         self._retire(version, set(written.values()), set(previous.values()) - set(kept.values()))
 
+    def skip(self, version: int) -> None:
+        """Make a version that changes nothing, without touching any rows."""
+        if not self._is_done(version):
+            self._publish(version, self._describe(version - 1) | {"changed": []})
+
     def unused_folders(self) -> list[str]:
         """Folders that no retained version needs. With no update running, they can be removed."""
         retained = range(max(self.version + 1 - RETAINED_VERSIONS, 0), self.version + 1)
@@ -173,6 +177,9 @@ class VersionedTable:
     def _describe(self, version: int) -> dict[str, Any]:
         return _NOTHING if version < 0 else (self.folder / f"_versions/{version}").read_json()
 
+    def _publish(self, version: int, description: dict[str, Any]) -> None:
+        (self.folder / f"_versions/{version}").publish_json(description)
+
     def _is_done(self, version: int) -> bool:
         latest = self.version
         if version not in (latest, latest + 1):

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import epoch, seconds_between
+from martwright.functions.dates import epoch
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import stack
 from martwright.plans.dataset import LOAD_SCHEMA
@@ -21,6 +21,12 @@ WINDOW, SLIDE = "24 hours", "6 hours"
 LATE_ORDERS = Table("late_orders", f"{ORDERS.schema}, {LOAD_SCHEMA}")
 
 
+def _instant(time: str) -> Column:
+    """A wall-clock time read as UTC, because a watermark needs an instant."""
+    since_epoch = (F.col(time) - epoch()).cast("decimal(20,6)")
+    return F.timestamp_seconds(since_epoch)
+
+
 class OrderWindows(StreamJob):
     """Counts each pair of order and purchase time once, and sets very late rows aside.
 
@@ -38,29 +44,25 @@ class OrderWindows(StreamJob):
         self.windows = VersionedTable(self.lake, "windows", schema, ["window_start", "window_end"])
 
     def transform(self, *arriving: DataFrame) -> DataFrame:
-        orders = ORDERS.valid_rows(*arriving).dropna(subset=[PURCHASED])
-        orders = orders.selectExpr(
-            "*",
-            f"ingestion_timestamp > {PURCHASED} + INTERVAL {GRACE_HOURS} HOURS AS too_late",
-            f"ingestion_timestamp < {PURCHASED} AS postdated",
+        orders = ORDERS.valid_rows(*arriving).withColumns(
+            {"bought": _instant(PURCHASED), "loaded": _instant("ingestion_timestamp")}
         )
-        event = ["order_id", PURCHASED]
-
-        # A watermark needs an instant, and it also drops what lies exactly on it.
-        instant = F.timestamp_seconds(seconds_between(epoch(), F.col(PURCHASED)))
-        timely = (
-            orders.where("NOT too_late AND NOT postdated")
-            .select(*event, instant.alias("instant"))
-            .withWatermark("instant", f"{GRACE_HOURS + 1} hours")
-            .dropDuplicates()
-            .select(*event)
-        )
-        # A purchase time in the future is a typo that must not move the watermark.
-        postdated = orders.where("postdated").select(*event).dropDuplicates()
-        return stack([orders.where("too_late"), timely, postdated])
+        too_late = F.expr(f"unix_micros(loaded) - unix_micros(bought) > {GRACE_HOURS} * 3600000000")
+
+        # The stream's watermark is the earlier of these two, so a purchase time that was mistyped
+        # into the future cannot move it. It lags one more hour, as it drops what lies right on it.
+        delay = f"{GRACE_HOURS + 1} hours"
+        late = orders.withWatermark("loaded", delay).where(too_late).select(*LATE_ORDERS.types)
+        events = orders.where(~too_late).select("order_id", PURCHASED, "bought")
+        new_events = events.withWatermark("bought", delay).dropDuplicates().drop("bought")
+        return stack([late.withColumn("too_late", F.lit(True)), new_events])
 
     def update(self, rows: DataFrame, number: int) -> None:
         with cached(rows):
+            # Spark also runs micro-batches without rows, just to clear its state.
+            if not rows.count():
+                self.windows.skip(number)
+                return
             self.lake.append_once(LATE_ORDERS, rows.where("too_late"), number)
             events = rows.where("too_late IS NULL").select(F.window(PURCHASED, WINDOW, SLIDE))
             added = events.selectExpr(

@@ -27,10 +27,6 @@ SELLER_SUMS = """items_ordered bigint, items_sold bigint, items_canceled bigint,
     items_scored bigint, items_timed bigint, revenue double, scores double, days bigint"""
 
 
-def _persons_by_customer(customers: DataFrame) -> DataFrame:
-    return customers.select("customer_id", PERSON)
-
-
 def _order_totals(paid: DataFrame, scores: DataFrame, items: DataFrame) -> DataFrame:
     return summarise(
         stack([paid, scores, marts.item_counts(items)]),
@@ -41,18 +37,13 @@ def _order_totals(paid: DataFrame, scores: DataFrame, items: DataFrame) -> DataF
     )
 
 
-CUSTOMER_PERSONS = Table(
-    "customer_persons",
-    "customer_id string, customer_unique_id string",
-    _persons_by_customer,
-    [CUSTOMERS.silver],
-)
+CUSTOMER_PERSONS = CUSTOMERS.up_to(PERSON).silver
 
 ORDER_TOTALS = Table(
     "order_totals",
     "order_id string, payment_value double, review_score double, items bigint",
     _order_totals,
-    [star.PAYMENTS_PER_ORDER, star.DIM_REVIEWS, ITEMS.silver],
+    [star.PAYMENTS_PER_ORDER, star.DIM_REVIEWS, ITEMS.up_to("order_item_id").silver],
 )
 
 ORDER_OUTCOMES = Table(

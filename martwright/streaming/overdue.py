@@ -83,10 +83,10 @@ class OverdueOrders(StreamJob):
             )
 
     def _check(self, arriving: DataFrame, days: Sequence[date], number: int) -> None:
-        known, alerts = self.orders.read(number - 1), self.alerts.read(number - 1)
         if not days:
-            self.alerts.replace_partitions(number, alerts.limit(0), [])
+            self.alerts.skip(number)
             return
+        known, alerts = self.orders.read(number - 1), self.alerts.read(number - 1)
         first, last = F.lit(days[0]), F.lit(days[-1])
         falling_due = without_keys(known.where(overdue_on(last)), alerts.select("order_id"))
         with staged(stack([arriving, falling_due]).select("order_id").distinct()) as watched:
