@@ -31,7 +31,8 @@ def suggest_categories(products: DataFrame, folder: Location) -> DataFrame:
         )
     )
     is_case = F.expr(f"known_category IS NULL OR {HELD_OUT}")
-    examples, cases = measured.where(~is_case), measured.where(is_case)
+    examples = measured.where(~is_case)
+    cases = measured.where(is_case).withColumnRenamed("known_category", "truth")
 
     varying = [f"min({name}) < max({name})" for name in PRODUCTS.parsers]
     commonest, *varies = examples.selectExpr("mode(known_category, true)", *varying).first()
@@ -45,10 +46,11 @@ def suggest_categories(products: DataFrame, folder: Location) -> DataFrame:
             NaiveBayes(modelType="gaussian"),
         ]
         model = train(stages, examples, folder)
-        to_name = IndexToString(inputCol="prediction", outputCol="best", labels=model.stages[0].labels)
-        scored = to_name.transform(model.transform(cases.withColumnRenamed("known_category", "truth")))
+        names = model.stages[0].labels
+        to_name = IndexToString(inputCol="prediction", outputCol="best", labels=names)
+        scored = to_name.transform(model.transform(cases))
     else:
-        scored = cases.withColumns({"truth": F.col("known_category"), "best": F.lit(commonest)})
+        scored = cases.withColumn("best", F.lit(commonest))
     return scored.selectExpr(
         "product_id", "truth AS known_category", "string(best) AS suggested_category"
     )
@@ -57,6 +59,6 @@ def suggest_categories(products: DataFrame, folder: Location) -> DataFrame:
 def impute_product_category(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run :func:`suggest_categories` on the products in ``data_dir``."""
+    """Suggest a category for uncategorised products from their size, weight and listing."""
     products = Lake(spark, data_dir).get(PRODUCTS.silver)
     return suggest_categories(products, Lake(spark, out_dir).root / "product_category/model")

@@ -59,7 +59,8 @@ def _slowest_seller(orders: DataFrame, items: DataFrame, store: Lake, cutoff: st
     days = seconds_between(F.col(APPROVED), F.col(DISPATCHED)) / 86400
     handling = F.when(before(PURCHASED, cutoff) & days.between(0, LONGEST_DAYS), F.log1p(days))
     sellers = items.select("order_id", "seller_id").dropna().distinct()
-    shipments = lookup(sellers, orders.select("order_id", handling.alias("own")), "order_id", "inner")
+    handled = orders.select("order_id", handling.alias("own"))
+    shipments = lookup(sellers, handled, "order_id", "inner")
     totals = summarise(shipments, ["seller_id"], handling_sum="sum(own)", handled="count(own)")
     store.replace(SELLER_PACE, totals.fillna(0))
 
@@ -109,7 +110,8 @@ def predict_delivery_days(
     store = Lake(spark, out_dir).within("delivery_days")
     orders = described_deliveries(Lake(spark, data_dir), store, cutoff)
     past = before(PURCHASED, cutoff)
-    examples = orders.where(past).selectExpr("*", f"log1p(least(delivery_days, {LONGEST_DAYS})) label")
+    label = F.expr(f"log1p(least(delivery_days, {LONGEST_DAYS}))")
+    examples = orders.where(past).withColumn("label", label)
     regression = LinearRegression(solver="normal", regParam=0.003)
     model = train([*AT_PURCHASE.stages(), regression], examples, store.root / "model")
 

@@ -38,16 +38,14 @@ def extend_weeks(history: np.ndarray, weeks_ahead: int) -> np.ndarray:
 def forecast_orders(orders: DataFrame, start: str = CUTOFF, weeks_ahead: int = 4) -> DataFrame:
     """Forecast each state's orders from the day ``start`` on, from the orders before it only."""
     first_day, memory = F.lit(start).cast("date"), 7 * MEMORY_WEEKS
-    daily = checkpoint(
-        summarise(
-            orders.dropna(subset=[PURCHASED, "customer_state"]),
-            [F.col("customer_state").alias("state"), F.datediff(PURCHASED, first_day).alias("ahead")],
-            orders="count(*)",
-        )
+    dated = orders.select(
+        F.col("customer_state").alias("state"), F.datediff(PURCHASED, first_day).alias("ahead")
     )
+    daily = checkpoint(summarise(dated.dropna(), ["state", "ahead"], orders="count(*)"))
     past = daily.where("ahead < 0")
+    totals = summarise(past.where(f"ahead >= -{memory}"), ["ahead"], total="sum(orders)")
     history = np.zeros(memory)
-    for row in summarise(past.where(f"ahead >= -{memory}"), ["ahead"], total="sum(orders)").collect():
+    for row in totals.collect():
         history[row.ahead] = row.total
     outlook = extend_weeks(history.reshape(-1, 7), weeks_ahead) / max(history.sum(), 1)
 
@@ -61,6 +59,6 @@ def forecast_orders(orders: DataFrame, start: str = CUTOFF, weeks_ahead: int = 4
     )
 
 
-def forecast_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`forecast_orders` on the tables in ``data_dir``."""
-    return forecast_orders(Lake(spark, data_dir).get(FACT_ORDERS))
+def forecast_daily_orders(spark: SparkSession, data_dir: str, *, start: str = CUTOFF) -> DataFrame:
+    """Forecast four weeks of daily orders for every state, next to what really came."""
+    return forecast_orders(Lake(spark, data_dir).get(FACT_ORDERS), start)

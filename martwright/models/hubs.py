@@ -22,7 +22,8 @@ def _starting_sites(demand: DataFrame, hubs: int) -> list[Site]:
     prefixes = demand.count()
     steps = [hub * prefixes // hubs for hub in range(hubs)]
     numbered = positions(demand, "zip_prefix", F.expr("left(zip_prefix, 3)"))
-    found = {r.position: (r.lat, r.lng) for r in numbered.where(F.col("position").isin(steps)).collect()}
+    chosen = numbered.where(F.col("position").isin(steps)).collect()
+    found = {row.position: (row.lat, row.lng) for row in chosen}
     return [found.get(step, (0.0, 0.0)) for step in steps]
 
 
@@ -60,7 +61,8 @@ def place_hubs(demand: DataFrame, hubs: int = 12, iterations: int = 20) -> DataF
 
 
 def delivery_hub_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`place_hubs` on the buyer zip prefixes in ``data_dir``."""
+    """Place twelve delivery hubs where the buyers are and assign each zip prefix to one."""
     lake = Lake(spark, data_dir)
-    demand = count_by_zip(lake.get(CUSTOMERS.silver), CUSTOMER_ZIP, zip_positions(lake), "customers")
+    customers = lake.get(CUSTOMERS.up_to(CUSTOMER_ZIP).silver)
+    demand = count_by_zip(customers, CUSTOMER_ZIP, zip_positions(lake), "customers")
     return place_hubs(demand.select("zip_prefix", "customers", "position.*"))

@@ -34,7 +34,7 @@ def _also_bought(purchases: DataFrame, catalogue: DataFrame, size: int) -> DataF
     """Shelves of ``other`` products for each ``product_id``.
 
     A person links each of their products with their most popular one, and their links share one
-    vote. A reseller therefore adds a number of links that is linear, and no more weight than others.
+    vote. So a reseller adds only one link per product, and no more weight than anyone else.
     """
     links = purchases.where("product_id <> favourite").selectExpr(
         "stack(2, product_id, favourite, favourite, product_id) AS (one, other)",
@@ -61,22 +61,25 @@ def _popular_choices(purchases: DataFrame, catalogue: DataFrame, size: int) -> D
     Those lie at the very top of the ranking or right behind a product that the person owns.
     """
     top = purchases.where("product_id = favourite").selectExpr(PERSON, "-1L AS behind")
-    owned = purchases.where(f"position < products + {size}").selectExpr(PERSON, "position AS behind")
-    spots = top.unionByName(owned).selectExpr(
+    owned = purchases.where(f"position < products + {size}")
+    spots = top.unionByName(owned.selectExpr(PERSON, "position AS behind")).selectExpr(
         PERSON, f"explode(sequence(behind + 1, behind + {size})) AS position"
     )
-    return lookup(spots, catalogue.selectExpr("position", "product_id AS other"), "position", "inner")
+    ranking = catalogue.selectExpr("position", "product_id AS other")
+    return lookup(spots, ranking, "position", "inner")
 
 
 def recommend(history: DataFrame, size: int = 10) -> DataFrame:
     """Rank for each person the ``size`` best products of ``history`` that they have not bought."""
     bought = write_through(summarise(history, [PERSON, "product_id"], seller_id="max(seller_id)"))
-    counts = checkpoint(summarise(bought, ["product_id"], buyers="count(*)", seller_id="max(seller_id)"))
+    counts = summarise(bought, ["product_id"], buyers="count(*)", seller_id="max(seller_id)")
     block = F.expr("struct(-buyers, left(product_id, 2))")
-    catalogue = write_through(positions(counts, "struct(-buyers, product_id)", block))
+    catalogue = write_through(positions(checkpoint(counts), "struct(-buyers, product_id)", block))
 
     ranked = lookup(bought, catalogue.select("product_id", "position"), "product_id")
-    persons = summarise(ranked, [PERSON], products="count(*)", favourite="min_by(product_id, position)")
+    persons = summarise(
+        ranked, [PERSON], products="count(*)", favourite="min_by(product_id, position)"
+    )
     purchases = write_through(lookup(ranked, persons, PERSON))
 
     candidates = stack(

@@ -1,4 +1,4 @@
-"""Learn which orders get poor reviews, which words make a complaint, and what people complain of."""
+"""Learn which orders get poor reviews, which words make a complaint, and what it is about."""
 
 from __future__ import annotations
 
@@ -59,11 +59,17 @@ def predict_low_review(
     )
     orders = lake.get(ORDERS_ENRICHED).join(contents, "order_id", "left")
     orders = orders.join(lake.get(DIM_REVIEWS), "order_id", "left")
-    orders = checkpoint(HOW_IT_WENT.select(orders, "order_id", PURCHASED, f"{POOR_REVIEW} AS is_low"))
+    outcome = f"{POOR_REVIEW} AS is_low"
+    orders = checkpoint(HOW_IT_WENT.select(orders, "order_id", PURCHASED, outcome))
 
-    past, folder = before(PURCHASED, cutoff), Lake(spark, out_dir).root / "low_review/model"
-    examples = orders.where(past).selectExpr("*", "double(is_low) AS label").dropna(subset=["label"])
-    scored = estimate_risk(HOW_IT_WENT.stages(), examples, orders.where(~past), folder, regParam=0.003)
+    past = before(PURCHASED, cutoff)
+    scored = estimate_risk(
+        HOW_IT_WENT.stages(),
+        orders.where(past).dropna(subset=["is_low"]).selectExpr("*", "double(is_low) AS label"),
+        orders.where(~past),
+        Lake(spark, out_dir).root / "low_review/model",
+        regParam=0.003,
+    )
     return scored.selectExpr("order_id", "is_low", "risk AS low_risk")
 
 
@@ -125,7 +131,8 @@ def complaint_topics(
     vocabulary = complaint_vocabulary(reviews)
     if not vocabulary:
         return reviews.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-    complaints = reviews.where(F.col("is_complaint") & F.exists("words", lambda w: w.isin(vocabulary)))
+    has_telling_word = F.exists("words", lambda word: word.isin(vocabulary))
+    complaints = reviews.where("is_complaint").where(has_telling_word)
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
         LDA(k=topics, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, seed=1),
@@ -153,6 +160,6 @@ def complaint_topics(
 def review_complaint_topics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run :func:`complaint_topics` on the tables in ``data_dir``."""
+    """Discover the recurring themes of poor reviews and their weight in each category."""
     tables = map(Lake(spark, data_dir).get, (REVIEWS.silver, ITEMS.silver, DIM_PRODUCT))
     return complaint_topics(*tables, Lake(spark, out_dir).root / "complaint_topics/model")

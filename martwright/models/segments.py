@@ -42,6 +42,6 @@ def segment_buyers(habits: DataFrame, store: Lake, segments: int = 5) -> DataFra
 
 
 def customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run :func:`segment_buyers` on the tables in ``data_dir``."""
+    """Group buyers into five segments of similar recency, frequency and spend."""
     habits = buying_habits(Lake(spark, data_dir).get(FACT_ORDERS))
     return segment_buyers(habits, Lake(spark, out_dir).within("customer_segments"))

@@ -44,5 +44,5 @@ def audit_exports(lines: DataFrame) -> DataFrame:
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`audit_exports` on the archived lines in ``data_dir``."""
+    """Check the archived exports for missing datasets, changed headers and malformed records."""
     return audit_exports(Lake(spark, data_dir).read(LANDING_LINES))

@@ -63,11 +63,6 @@ def _batch_time(export_time: datetime) -> datetime:
     return export_time.replace(microsecond=0)
 
 
-def load_file(lake: Lake, dataset: Dataset, path: str, batch_time: datetime) -> None:
-    """Load CSV files from any path as the batch of ``batch_time``."""
-    append_batches(lake, dataset, read_exports(lake.spark, {batch_time: path}, dataset.columns))
-
-
 def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The archived CSV lines of the marketplace's datasets."""
     known = F.col("dataset").isin([dataset.name for dataset in DATASETS])

@@ -42,7 +42,7 @@ def delivery_quantiles(deliveries: DataFrame, accuracy: int = 1000) -> DataFrame
 
 
 def approx_city_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`delivery_quantiles` on the tables in ``data_dir``."""
+    """Estimate each city's median, 90th and 99th percentile of delivery days."""
     return delivery_quantiles(placed_deliveries(Lake(spark, data_dir)))
 
 

@@ -33,7 +33,10 @@ def merge_geolocation_means(
     table = VersionedTable(lake, "merged_geolocation", SUMS_SCHEMA, GEOLOCATION.key)
     for merge in pending_merges(table, source, [GEOLOCATION], first_load_before):
         points = GEOLOCATION.valid_rows(source.read(GEOLOCATION.bronze, merge.batches)).selectExpr(
-            *GEOLOCATION.key, "geolocation_lat AS lat_sum", "geolocation_lng AS lng_sum", "1 AS points"
+            *GEOLOCATION.key,
+            "geolocation_lat AS lat_sum",
+            "geolocation_lng AS lng_sum",
+            "1 AS points",
         )
         table.merge(merge.version, points, _add_up, merge.merged)
     return table.read().selectExpr(

@@ -32,7 +32,7 @@ def order_changes(bronze: DataFrame) -> DataFrame:
 
 
 def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`order_changes` on the bronze orders in ``data_dir``."""
+    """List the real inserts and updates of orders, for consumers that do not want snapshots."""
     return order_changes(Lake(spark, data_dir).read(ORDERS.bronze))
 
 

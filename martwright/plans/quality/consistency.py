@@ -74,9 +74,10 @@ def reconcile_payments(orders: DataFrame, items: DataFrame, payments: DataFrame)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`reconcile_payments` on the tables in ``data_dir``."""
+    """Show for each order whether it is settled, overpaid, underpaid or lacks items or payment."""
     lake = Lake(spark, data_dir)
-    return reconcile_payments(*(lake.get(d.silver) for d in (ORDERS, ITEMS, PAYMENTS)))
+    datasets = (ORDERS.up_to("order_id"), ITEMS, PAYMENTS)
+    return reconcile_payments(*(lake.get(dataset.silver) for dataset in datasets))
 
 
 def find_price_outliers(items: DataFrame, factor: float = 4, min_items: int = 5) -> DataFrame:
@@ -100,5 +101,5 @@ def find_price_outliers(items: DataFrame, factor: float = 4, min_items: int = 5)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`find_price_outliers` on the items in ``data_dir``."""
+    """Find prices that pass validation but lie far from what their product usually costs."""
     return find_price_outliers(Lake(spark, data_dir).get(ITEMS.silver))

@@ -42,7 +42,7 @@ def profile_parsing(dataset: Dataset, bronze: DataFrame) -> DataFrame:
 
 
 def cast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`profile_parsing` on every dataset in ``data_dir`` that has typed columns."""
+    """Show how much of each typed column's raw text is missing, parses or fails, and its range."""
     lake = Lake(spark, data_dir)
     return stack(profile_parsing(d, lake.read(d.bronze)) for d in DATASETS if d.parsers)
 
@@ -56,9 +56,8 @@ def _collect_route(route: str, source: Lake, target: Lake) -> DataFrame:
             rows = target.read(dataset.set_aside[route])
         else:
             rows = refused(screened, route, LOAD_COLUMNS).limit(0)
-        return rows.selectExpr(
-            f"'{dataset.name}' AS dataset", "batch_id", f"{dataset.fields} AS fields", REASONS[route]
-        )
+        fields = f"{dataset.fields} AS fields"
+        return rows.selectExpr(f"'{dataset.name}' AS dataset", "batch_id", fields, REASONS[route])
 
     datasets = [dataset for dataset in DATASETS if route in dataset.refusing_routes]
     return stack(concurrently(source.spark, *[partial(stored, dataset) for dataset in datasets]))
@@ -102,7 +101,7 @@ def account_for_rows(dataset: Dataset, bronze: DataFrame) -> DataFrame:
 
 
 def silver_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`account_for_rows` on every dataset in ``data_dir``."""
+    """Account for every bronze row of every dataset: quarantined, rejected, superseded or kept."""
     lake = Lake(spark, data_dir)
     counts = stack(account_for_rows(dataset, lake.read(dataset.bronze)) for dataset in DATASETS)
     return counts.withColumnRenamed("is_delivery_date_missing", "missing_delivery_dates")
@@ -146,7 +145,7 @@ def flag_bad_batches(batches: DataFrame, percent: int = 10, times_usual: int = 3
 
 
 def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`flag_bad_batches` on every batch of every dataset in ``data_dir``."""
+    """Track each load's share of invalid rows and flag loads far worse than those before."""
     lake = Lake(spark, data_dir)
     return flag_bad_batches(stack(count_invalid(d, lake.read(d.bronze)) for d in DATASETS))
 
@@ -173,5 +172,5 @@ def find_stale_orders(bronze: DataFrame) -> DataFrame:
 
 
 def stale_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`find_stale_orders` on the bronze orders in ``data_dir``."""
+    """Find orders whose newest version was refused, so that silver shows an old state or none."""
     return find_stale_orders(Lake(spark, data_dir).read(ORDERS.bronze))

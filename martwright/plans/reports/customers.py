@@ -46,7 +46,7 @@ def lifetime_value(orders: DataFrame) -> DataFrame:
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`lifetime_value` on the tables in ``data_dir``."""
+    """Show what a buyer is worth over time: cumulative payments per buyer of each cohort."""
     return lifetime_value(Lake(spark, data_dir).get(FACT_ORDERS))
 
 
@@ -78,7 +78,7 @@ def score_buyers(orders: DataFrame) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`score_buyers` on the tables in ``data_dir``."""
+    """Score every buyer from 1 to 5 on recency, frequency and spend, for targeting campaigns."""
     return score_buyers(Lake(spark, data_dir).get(FACT_ORDERS))
 
 
@@ -100,5 +100,5 @@ def group_identities(customers: DataFrame) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`group_identities` on the bronze customers in ``data_dir``."""
+    """Group the person ids that corrections have linked, so that a buyer is counted once."""
     return group_identities(Lake(spark, data_dir).read(CUSTOMERS.bronze))

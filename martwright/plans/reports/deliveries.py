@@ -51,7 +51,7 @@ def delivery_by_state(deliveries: DataFrame) -> DataFrame:
 
 
 def report_delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`delivery_by_state` on the tables in ``data_dir``."""
+    """For the dashboard: how long deliveries to each state take on average."""
     return delivery_by_state(placed_deliveries(Lake(spark, data_dir)))
 
 
@@ -82,7 +82,7 @@ def stage_times(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`stage_times` on the tables in ``data_dir``."""
+    """Show where delivery time goes: approval, dispatch and transit per state and month."""
     return stage_times(placed_deliveries(Lake(spark, data_dir)))
 
 
@@ -100,7 +100,7 @@ def scores_by_lateness(deliveries: DataFrame, reviews: DataFrame, widest: int =
 
 
 def review_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`scores_by_lateness` on the tables in ``data_dir``."""
+    """Show how review scores fall with each day by which a delivery misses its promise."""
     lake = Lake(spark, data_dir)
     return scores_by_lateness(lake.get(DIM_DELIVERY), lake.get(DIM_REVIEWS))
 
@@ -123,7 +123,7 @@ def dispatch_compliance(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def seller_dispatch_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`dispatch_compliance` on the tables in ``data_dir``."""
+    """Measure how often each seller hands items to the carrier after the shipping limit."""
     lake = Lake(spark, data_dir)
     return dispatch_compliance(lake.get(ITEMS.silver), lake.get(ORDERS.silver))
 
@@ -174,5 +174,5 @@ def daily_backlog(orders: DataFrame) -> DataFrame:
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`daily_backlog` on the tables in ``data_dir``."""
+    """Count per state and day the orders still under way and those already overdue."""
     return daily_backlog(Lake(spark, data_dir).get(ORDERS_ENRICHED))

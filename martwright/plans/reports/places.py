@@ -66,7 +66,7 @@ def item_shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_coverage(
-    customers: DataFrame, sellers: DataFrame, positions: DataFrame, radius_km: float = 50
+    customers: DataFrame, sellers: DataFrame, positions: DataFrame, radius_km: float
 ) -> DataFrame:
     """For each buyer zip prefix, the sellers within ``radius_km`` and the nearest of them."""
     demand = checkpoint(count_by_zip(customers, CUSTOMER_ZIP, positions, "customers"))
@@ -76,11 +76,13 @@ def seller_coverage(
     )
 
 
-def sellers_within_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`seller_coverage` on the tables in ``data_dir``."""
+def sellers_within_reach(
+    spark: SparkSession, data_dir: str, *, radius_km: float = 50.0
+) -> DataFrame:
+    """Find poorly served areas: the sellers within a radius of each buyer zip prefix."""
     lake = Lake(spark, data_dir)
     customers, sellers = lake.get(CUSTOMERS.silver), lake.get(SELLERS.silver)
-    return seller_coverage(customers, sellers, zip_positions(lake))
+    return seller_coverage(customers, sellers, zip_positions(lake), radius_km)
 
 
 def canonical_cities(customers: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -89,13 +91,14 @@ def canonical_cities(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     Accents and outer spaces do not count, and one further edit is allowed. Ties go to the smallest
     spelling. The mapping is not chained, so a row of similar names does not collapse into one.
     """
-    uses = summarise(place_mentions(customers, sellers).dropna(), ["state", "city"], uses="count(*)")
+    mentions = place_mentions(customers, sellers).dropna()
+    uses = summarise(mentions, ["state", "city"], uses="count(*)")
     spellings = checkpoint(uses.withColumn("folded", fold_accents(F.col("city"))))
     matched = least_within_one_edit(spellings, ["state"], "folded", "struct(-uses AS rarity, city)")
     return matched.selectExpr(*spellings.columns, "best.city AS canonical_city")
 
 
 def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`canonical_cities` on the tables in ``data_dir``."""
+    """Map the variant spellings of a city to one name, so that reports stop splitting it."""
     lake = Lake(spark, data_dir)
     return canonical_cities(lake.get(CUSTOMERS.silver), lake.get(SELLERS.silver))

@@ -28,7 +28,7 @@ def cancellations_by_category(items: DataFrame, products: DataFrame) -> DataFram
 
 
 def report_cancel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`cancellations_by_category` on the tables in ``data_dir``."""
+    """For the dashboard: the share of each category's items that is cancelled."""
     lake = Lake(spark, data_dir)
     return cancellations_by_category(lake.get(FACT_ORDER_ITEMS), lake.get(DIM_PRODUCT))
 
@@ -55,7 +55,7 @@ def best_sellers(items: DataFrame, products: DataFrame, top: int = 10) -> DataFr
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`best_sellers` on the tables in ``data_dir``."""
+    """List the ten products with the most revenue in each category and month."""
     lake = Lake(spark, data_dir)
     return best_sellers(lake.get(FACT_ORDER_ITEMS), lake.get(DIM_PRODUCT))
 
@@ -77,7 +77,7 @@ def bought_together(items: DataFrame) -> DataFrame:
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`bought_together` on the items in ``data_dir``."""
+    """Find products that are bought together, with confidence and lift, for cross-selling."""
     return bought_together(Lake(spark, data_dir).get(ITEMS.silver))
 
 
@@ -88,5 +88,5 @@ def central_products(items: DataFrame, iterations: int = 20, damping: float = 0.
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`central_products` on the items in ``data_dir``."""
+    """Rank products by how central they are in the network of joint purchases."""
     return central_products(Lake(spark, data_dir).get(ITEMS.silver))

@@ -26,7 +26,7 @@ def orders_by_month(orders: DataFrame) -> DataFrame:
 
 
 def report_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`orders_by_month` on the tables in ``data_dir``."""
+    """For the dashboard: the number of orders in each purchase month."""
     return orders_by_month(Lake(spark, data_dir).get(PURCHASES))
 
 
@@ -65,7 +65,7 @@ def roll_up_sales(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`roll_up_sales` on the tables in ``data_dir``."""
+    """Total delivered sales by month, state and category in every combination, for drill-down."""
     lake = Lake(spark, data_dir)
     return roll_up_sales(lake.get(FACT_ORDER_ITEMS), lake.get(DIM_PRODUCT))
 
@@ -120,13 +120,13 @@ def sales_trend(orders: DataFrame) -> DataFrame:
 
 
 def rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`sales_trend` on the tables in ``data_dir``."""
+    """Show each state's daily trend: the last week's sales and the last four weeks' buyers."""
     return sales_trend(Lake(spark, data_dir).get(FACT_ORDERS))
 
 
 def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Value, share of the month's value and instalments per purchase month and payment type."""
-    months = orders.dropna(subset=[PURCHASED]).select("order_id", month_of(PURCHASED).alias("month"))
+    months = orders.select("order_id", month_of(PURCHASED).alias("month")).dropna()
     return summarise(
         lookup(payments, months, "order_id", "inner"),
         ["month", "payment_type"],
@@ -139,6 +139,6 @@ def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`payment_mix` on the tables in ``data_dir``."""
+    """Show how buyers pay: value, share and instalments per payment type and month."""
     lake = Lake(spark, data_dir)
-    return payment_mix(lake.get(PAYMENTS.silver), lake.get(ORDERS.silver))
+    return payment_mix(lake.get(PAYMENTS.silver), lake.get(ORDERS.up_to(PURCHASED).silver))

@@ -17,22 +17,13 @@ from martwright.operators.joins import stack
 from martwright.plans.bronze.ingest import load_exports, restore_landing
 from martwright.plans.dataset import Dataset
 from martwright.plans.marketplace import DATASETS
-from martwright.plans.marts.tables import MARTS
-from martwright.plans.runs.end_to_end import identify_run, run_stages, stages
+from martwright.plans.runs.end_to_end import LAYERS, identify_run, run_stages, stages
 from martwright.plans.runs.journal import JobFailed, Stage
 from martwright.plans.star.jobs import rebuild
-from martwright.plans.star.tables import STAR
 from martwright.session import checkpoint, concurrently
 from martwright.sources.lake import Lake, Table
 from martwright.sources.landing import Landing
 
-LAYERS = {
-    "bronze": [dataset.bronze for dataset in DATASETS],
-    "silver": [dataset.silver for dataset in DATASETS],
-    "star": STAR,
-    "mart": MARTS,
-}
-
 # Means of the same points may differ this much through the order of summation.
 MEAN_TOLERANCE = 1e-9
 
@@ -67,17 +58,12 @@ def end_to_end_resume(
             if not isinstance(failure.__cause__, ForcedStop):
                 raise
     run_stages(lake, work, run_id)
-    return stack(
-        summarise(
-            lake.read(table), layer=f"'{layer}'", table_name=_quoted_name(table), row_count="count(*)"
-        )
-        for layer, tables in LAYERS.items()
-        for table in tables
-    )
+    return stack(_size(lake, layer, table) for layer, tables in LAYERS.items() for table in tables)
 
 
-def _quoted_name(table: Table) -> str:
-    return f"'{table.name.removeprefix('bronze_')}'"
+def _size(lake: Lake, layer: str, table: Table) -> DataFrame:
+    names = {"layer": f"'{layer}'", "table_name": f"'{table.name.removeprefix('bronze_')}'"}
+    return summarise(lake.read(table), **names, row_count="count(*)")
 
 
 def load_twice(landing: Landing, dataset: Dataset, lake: Lake, later_by: timedelta) -> DataFrame:

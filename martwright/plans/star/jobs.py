@@ -35,6 +35,11 @@ CONTROL_TOTALS = {
 }
 
 
+def pin_facts(lake: Lake) -> Lake:
+    """Compute both facts once unless they are stored, for jobs that read them many times."""
+    return lake.pin(*SHARED_SOURCES).pin(tables.FACT_ORDER_ITEMS, tables.FACT_ORDERS)
+
+
 def rebuild(lake: Lake, table: Table) -> int:
     """Replace a table with what follows from the stored layer below it; return its rows."""
     return lake.replace(table, lake.compute(table))

@@ -42,6 +42,11 @@ def _with_dependencies(name: str) -> list[str]:
     return [*dict.fromkeys(below), name]
 
 
+def has_definition(name: str) -> bool:
+    """Tell whether SQL can state the result of the job ``name``."""
+    return name in _files()
+
+
 def definition(name: str) -> str:
     """One self-contained statement for ``name`` that reads only the source tables."""
     tables = ",\n".join(f"{n} AS (\n{_body(n)}\n)" for n in _with_dependencies(name))

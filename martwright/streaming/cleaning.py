@@ -31,8 +31,8 @@ class SilverOrders(StreamJob):
     name = "streamed_silver_orders"
     datasets = (ORDERS,)
 
-    def __init__(self, out: Lake):
-        super().__init__(out)
+    def __init__(self, source: Lake, out: Lake):
+        super().__init__(source, out)
         self.orders = current_orders(self.lake)
 
     def update(self, rows: DataFrame, number: int) -> None:
@@ -75,13 +75,15 @@ class ItemRouting(StreamJob):
         )
 
 
-def stream_silver_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the bronze orders in ``data_dir`` through :class:`SilverOrders`."""
-    out = Lake(spark, out_dir)
-    return replay(lambda: SilverOrders(out), Lake(spark, data_dir))
+def stream_silver_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the bronze orders into a silver table that is current after every portion."""
+    return replay(SilverOrders, Lake(spark, data_dir), Lake(spark, out_dir))
 
 
-def stream_item_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the bronze items in ``data_dir`` through :class:`ItemRouting`."""
-    out = Lake(spark, out_dir)
-    return replay(lambda: ItemRouting(out), Lake(spark, data_dir))
+def stream_item_routing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the bronze items into accepted, quarantined and rejected rows, and count them."""
+    return replay(ItemRouting, Lake(spark, data_dir), Lake(spark, out_dir))

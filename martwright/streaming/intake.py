@@ -38,8 +38,8 @@ class OrderWindows(StreamJob):
     datasets = (ORDERS,)
     clock = "ingestion_timestamp"
 
-    def __init__(self, out: Lake):
-        super().__init__(out)
+    def __init__(self, source: Lake, out: Lake):
+        super().__init__(source, out)
         schema = "window_start timestamp_ntz, window_end timestamp_ntz, orders bigint"
         self.windows = VersionedTable(self.lake, "windows", schema, ["window_start", "window_end"])
 
@@ -77,7 +77,8 @@ class OrderWindows(StreamJob):
         return self.windows.read()
 
 
-def stream_order_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the bronze orders in ``data_dir`` through :class:`OrderWindows`."""
-    out = Lake(spark, out_dir)
-    return replay(lambda: OrderWindows(out), Lake(spark, data_dir))
+def stream_order_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the bronze orders into sliding 24-hour counts, to monitor the intake."""
+    return replay(OrderWindows, Lake(spark, data_dir), Lake(spark, out_dir))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 from typing import ClassVar
@@ -22,6 +22,17 @@ def trigger(every: str | None) -> dict[str, object]:
     return {"processingTime": every} if every else {"availableNow": True}
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A job that follows append-only bronze folders and keeps its tables in a folder of its own.
 
@@ -29,14 +40,18 @@ class StreamJob(ABC):
     write is tied to that number, so each row takes effect exactly once.
 
     Attributes:
+        datasets: the datasets whose rows stream in.
+        lookups: tables that stand still; a job keeps the copy that it made at its first start.
         clock: the load column in whose order a backfill hands over the rows.
     """
 
     name: ClassVar[str]
     datasets: ClassVar[Sequence[Dataset]]
+    lookups: ClassVar[Sequence[Table]] = ()
     clock: ClassVar[str] = "ingestion_date"
 
-    def __init__(self, out: Lake):
+    def __init__(self, source: Lake, out: Lake):
+        self.source = source
         self.lake = out.within(self.name)
 
     def transform(self, *arriving: DataFrame) -> DataFrame:
@@ -51,9 +66,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What is stored now."""
 
-    def start(self, inbox: Lake, every: str | None = None) -> StreamingQuery:
-        """Follow the bronze folders in ``inbox`` from wherever this job stopped last."""
-        streams = [inbox.read_stream(dataset.bronze) for dataset in self.datasets]
+    def start(self, every: str | None = None, inbox: Lake | None = None) -> StreamingQuery:
+        """Follow the bronze folders of the source, or of ``inbox``, from where the job stopped."""
+        concurrently(self.lake.spark, *[partial(self._keep_copy, table) for table in self.lookups])
+        streams = [(inbox or self.source).read_stream(dataset.bronze) for dataset in self.datasets]
         return (
             self.transform(*streams)
             .writeStream.foreachBatch(self.update)
@@ -62,14 +78,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def keep_copies(self, source: Lake, *tables: Table) -> None:
-        """Store the job's lookup tables at its first start, so that all restarts see the same."""
-
-        def copy(table: Table) -> None:
-            if not self.lake.is_complete(table):
-                self.lake.replace(table, source.get(table))
-
-        concurrently(source.spark, *[partial(copy, table) for table in tables])
+    def _keep_copy(self, table: Table) -> None:
+        if not self.lake.is_complete(table):
+            self.lake.replace(table, self.source.get(table))
 
 
 def load_periods(bronze: DataFrame, clock: str, count: int) -> list[str]:
@@ -83,12 +94,12 @@ def load_periods(bronze: DataFrame, clock: str, count: int) -> list[str]:
     return [f"NOT ({start}) AND {end}" for start, end in pairwise(reached)]
 
 
-def replay(new_job: Callable[[], StreamJob], source: Lake, portions: int = 3) -> DataFrame:
+def replay(kind: type[StreamJob], source: Lake, out: Lake, portions: int = 3) -> DataFrame:
     """Backfill a job from stored bronze tables, oldest loads first, and return its result.
 
     After each portion the stream stops, and a new job resumes from what the last one stored.
     """
-    job = new_job()
+    job = kind(source, out)
     inbox = job.lake.within("inbox")
     if inbox.root.exists():
         raise FileExistsError(f"{job.lake.root} was backfilled before; start the job to go on")
@@ -99,6 +110,6 @@ def replay(new_job: Callable[[], StreamJob], source: Lake, portions: int = 3) ->
 
     for periods in zip(*(load_periods(source.read(t), job.clock, portions) for t in tables)):
         concurrently(source.spark, *[partial(deliver, *pair) for pair in zip(tables, periods)])
-        job.start(inbox).awaitTermination()
-        job = new_job()
+        job.start(inbox=inbox).awaitTermination()
+        job = kind(source, out)
     return job.result()

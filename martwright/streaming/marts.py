@@ -59,10 +59,10 @@ class DailySales(StreamJob):
 
     name = "streamed_sales_daily"
     datasets = (ORDERS,)
+    lookups = (CUSTOMER_PERSONS, ORDER_TOTALS)
 
-    def __init__(self, out: Lake, source: Lake):
-        super().__init__(out)
-        self.keep_copies(source, CUSTOMER_PERSONS, ORDER_TOTALS)
+    def __init__(self, source: Lake, out: Lake):
+        super().__init__(source, out)
         totals = "has_customer boolean, payment_value double, review_score double, items bigint"
         self.orders = current_orders(self.lake, totals, partition=PURCHASE_MONTH)
         self.mart = VersionedTable(
@@ -93,10 +93,10 @@ class SellerMart(StreamJob):
 
     name = "streamed_seller_mart"
     datasets = (ITEMS,)
+    lookups = (ORDER_OUTCOMES,)
 
-    def __init__(self, out: Lake, source: Lake):
-        super().__init__(out)
-        self.keep_copies(source, ORDER_OUTCOMES)
+    def __init__(self, source: Lake, out: Lake):
+        super().__init__(source, out)
         placed = f"{ITEMS.silver.schema}, {BATCH_SCHEMA}, {OUTCOME}"
         sums = f"month int, seller_id string, {SELLER_SUMS}"
         self.items = VersionedTable(
@@ -142,10 +142,10 @@ class CohortMart(StreamJob):
 
     name = "streamed_cohort_mart"
     datasets = (ORDERS,)
+    lookups = (CUSTOMER_PERSONS,)
 
-    def __init__(self, out: Lake, source: Lake):
-        super().__init__(out)
-        self.keep_copies(source, CUSTOMER_PERSONS)
+    def __init__(self, source: Lake, out: Lake):
+        super().__init__(source, out)
         self.orders = current_orders(self.lake, f"{PERSON} string")
         cohorts = marts.MART_COHORT
         self.mart = VersionedTable(self.lake, "mart", cohorts.schema, cohorts.sort_by)
@@ -172,18 +172,15 @@ class CohortMart(StreamJob):
 
 
 def stream_sales_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the bronze orders in ``data_dir`` through :class:`DailySales`."""
-    source, out = Lake(spark, data_dir), Lake(spark, out_dir)
-    return replay(lambda: DailySales(out, source), source)
+    """Stream the bronze orders into a daily sales mart that is current after every portion."""
+    return replay(DailySales, Lake(spark, data_dir), Lake(spark, out_dir))
 
 
 def stream_seller_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the bronze items in ``data_dir`` through :class:`SellerMart`."""
-    source, out = Lake(spark, data_dir), Lake(spark, out_dir)
-    return replay(lambda: SellerMart(out, source), source)
+    """Stream the bronze items into a seller mart that is current after every portion."""
+    return replay(SellerMart, Lake(spark, data_dir), Lake(spark, out_dir))
 
 
 def stream_cohort_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the bronze orders in ``data_dir`` through :class:`CohortMart`."""
-    source, out = Lake(spark, data_dir), Lake(spark, out_dir)
-    return replay(lambda: CohortMart(out, source), source)
+    """Stream the bronze orders into a cohort mart that is current after every portion."""
+    return replay(CohortMart, Lake(spark, data_dir), Lake(spark, out_dir))

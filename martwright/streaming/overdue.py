@@ -29,9 +29,8 @@ def overdue_on(day: Column) -> Column:
 def _verdicts(versions: DataFrame, check_days: Sequence[date]) -> DataFrame:
     """For each version, the first check days of its reign on which it is overdue and is not."""
     dated = versions.withColumn("since", F.greatest("ingestion_date", F.lit(check_days[0])))
-    reigns = ORDERS.latest(dated, per=["since"]).selectExpr(
-        "*", "lead(since, 1, DATE '9999-12-31') OVER (PARTITION BY order_id ORDER BY since) AS until"
-    )
+    replaced_on = "lead(since, 1, DATE '9999-12-31') OVER (PARTITION BY order_id ORDER BY since)"
+    reigns = ORDERS.latest(dated, per=["since"]).selectExpr("*", f"{replaced_on} AS until")
     overdue_days = F.filter(
         F.lit(list(check_days)),
         lambda day: (day >= F.col("since")) & (day < F.col("until")) & overdue_on(day),
@@ -67,8 +66,8 @@ class OverdueOrders(StreamJob):
     name = "overdue_orders"
     datasets = (ORDERS,)
 
-    def __init__(self, out: Lake):
-        super().__init__(out)
+    def __init__(self, source: Lake, out: Lake):
+        super().__init__(source, out)
         self.orders = current_orders(self.lake)
         schema = "order_id string, alerted_on date, status_at_alert string, cleared_on date"
         self.alerts = VersionedTable(self.lake, "alerts", schema, ORDERS.key, monthly("alerted_on"))
@@ -104,6 +103,5 @@ class OverdueOrders(StreamJob):
 def stream_overdue_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the bronze orders in ``data_dir`` through :class:`OverdueOrders`."""
-    out = Lake(spark, out_dir)
-    return replay(lambda: OverdueOrders(out), Lake(spark, data_dir))
+    """Stream the bronze orders into one alert for each that passes its promised day."""
+    return replay(OverdueOrders, Lake(spark, data_dir), Lake(spark, out_dir))

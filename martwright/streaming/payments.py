@@ -60,8 +60,8 @@ class PaymentMatching(StreamJob):
     name = "payment_matching"
     datasets = (ORDERS, PAYMENTS)
 
-    def __init__(self, out: Lake):
-        super().__init__(out)
+    def __init__(self, source: Lake, out: Lake):
+        super().__init__(source, out)
         self.lake.location(SIGHTINGS).make_folder()
         self.outcomes = VersionedTable(
             self.lake,
@@ -99,6 +99,5 @@ class PaymentMatching(StreamJob):
 def stream_order_payment_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the bronze orders and payments in ``data_dir`` through :class:`PaymentMatching`."""
-    out = Lake(spark, out_dir)
-    return replay(lambda: PaymentMatching(out), Lake(spark, data_dir))
+    """Stream orders and payments side by side, to show unpaid orders and stray payments."""
+    return replay(PaymentMatching, Lake(spark, data_dir), Lake(spark, out_dir))
