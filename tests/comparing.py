@@ -1,4 +1,4 @@
-"""Compare a job's result with its SQL definition."""
+"""Compare results with each other and with SQL definitions, and look at stored files."""
 
 from __future__ import annotations
 
@@ -23,10 +23,12 @@ SPARK_TYPES = {
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each Parquet file in ``data_dir``."""
+    """An in-process DuckDB with a view for each source table in ``data_dir``."""
     connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+    for pattern in ("bronze_*.parquet", "landing_*.parquet"):
+        for path in Path(data_dir).glob(pattern):
+            files = f"{path}/**/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
@@ -42,6 +44,16 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def by_key(frame: DataFrame, key: str, value: str) -> dict:
+    """One column of a frame by the values of another."""
+    return dict(rows_of(frame.select(key, value)))
+
+
+def data_files(folder: object) -> set[Path]:
+    """The Parquet files below a folder. Spark never reuses a name, so a rewrite shows."""
+    return {path for path in Path(str(folder)).rglob("*.parquet") if path.is_file()}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
 
+from martwright.plans.marketplace import DATASETS
 from martwright.session import build_session
 from martwright.sources.lake import Lake
+from tests import samples
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +49,44 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """All source tables, full of nulls, repeats, ties and text that does not parse."""
+    folder, rows = tmp_path_factory.mktemp("messy"), samples.messy_rows()
+    samples.write_lines(folder, samples.messy_files(rows))
+    return samples.write_bronze(folder, rows)
+
+
+@pytest.fixture
+def bronze(tmp_path) -> Callable[..., str]:
+    """Write, or write anew, the bronze tables from rows given by dataset name."""
+
+    def write(**rows: list[dict]) -> str:
+        by_dataset = {dataset: rows.pop(dataset.name, []) for dataset in DATASETS}
+        assert not rows, f"no such datasets: {list(rows)}"
+        return samples.write_bronze(tmp_path / "bronze", by_dataset)
+
+    return write
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Change session settings for one test."""
+    original: dict[str, str | None] = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -26,8 +26,14 @@ LOADS = [
 ]
 
 ODD_TEXT = {
-    "int": ["2.0", "2.7", "02", "+2", " 1\n", ".", "-.5", "-1", "70000", "", "1e3", "2147483648", "٣"],
-    "double": ["1290e-2", " 7.5\t", "12.", "0", "-0", "-3", "1.005", "12,90", "NaN", "1e999", "1d", ""],
+    "int": [
+        *["2.0", "2.7", "02", "+2", " 1\n", ".", "-.5", "-1", "70000"],
+        *["", "1e3", "2147483648", "٣"],
+    ],
+    "double": [
+        *["1290e-2", " 7.5\t", "12.", "0", "-0", "-3", "1.005"],
+        *["12,90", "NaN", "1e999", "1d", ""],
+    ],
     "timestamp_ntz": [
         "2023-03-12 02:30:00",
         "2023-11-05 01:30:00",
@@ -43,7 +49,9 @@ ODD_TEXT = {
     ],
 }
 
-CITIES = ["Sãn Vale", "SÃN VALE", "san vale", " san vale ", "san valé", "sanvale", "Ory", "ôr", ""]
+SPELLINGS = ["Sãn Vale", "SÃN VALE", "san vale", " san vale ", "san vale\u0301", "sanvale"]
+CITIES = [*SPELLINGS, "Ory", "ôr", ""]
+STATUSES = ["delivered"] * 4 + ["shipped"] * 2 + ["canceled", "Delivered"]
 
 # Zip prefixes next to the 180th meridian, next to a pole, and in one town.
 PLACES = {
@@ -55,13 +63,42 @@ PLACES = {
 }
 
 
+def order(order_id: str, bought: str | None = "2023-01-01 10:00:00", **values: object) -> dict:
+    """A valid bronze order, whose customer id is that of :func:`customer`."""
+    ids = {"order_id": order_id, "customer_id": f"of {order_id}"}
+    return {**ids, "order_status": "delivered", "order_purchase_timestamp": bought, **values}
+
+
+def customer(order_id: str, person: str | None = "ann", **values: object) -> dict:
+    """The bronze customer of an order."""
+    place = {"customer_city": "Ory", "customer_state": "ab"}
+    return {"customer_id": f"of {order_id}", "customer_unique_id": person, **place, **values}
+
+
+def item(order_id: str, number: object = 1, **values: object) -> dict:
+    """A valid bronze item."""
+    ids = {"order_id": order_id, "order_item_id": str(number), "product_id": "p", "seller_id": "s"}
+    return {**ids, "price": "10", "freight_value": "1", **values}
+
+
+def payment(order_id: str, value: str, number: int = 1, **values: object) -> dict:
+    """A valid bronze payment."""
+    ids = {"order_id": order_id, "payment_sequential": str(number)}
+    return {**ids, "payment_installments": "1", "payment_value": value, **values}
+
+
+def review(order_id: str, score: int, **values: object) -> dict:
+    """A valid bronze review."""
+    return {"review_id": "r", "order_id": order_id, "review_score": str(score), **values}
+
+
 def write_bronze(folder: Path, rows: Mapping[Dataset, Iterable[Mapping]]) -> str:
     """Write all eight bronze tables. A row gives its ``loaded`` time and its non-null text."""
     folder.mkdir(parents=True, exist_ok=True)
     for dataset in DATASETS:
         given = list(rows.get(dataset, ()))
         times = [row.get("loaded", LOADS[0]) for row in given]
-        columns = {name: pa.array([r.get(name) for r in given], "string") for name in dataset.columns}
+        columns = {c: pa.array([row.get(c) for row in given], "string") for c in dataset.columns}
         columns |= {
             "ingestion_timestamp": pa.array(times, pa.timestamp("us")),
             "ingestion_date": pa.array([time.date() for time in times], pa.date32()),
@@ -110,7 +147,8 @@ def csv_text(records: Iterable[Sequence[str | None]], quote_all: bool = False) -
 def _plausible_row(pick: random.Random) -> dict:
     """Values for every column of every dataset, from ranges so small that keys and ties repeat."""
     order, loaded = pick.randrange(70), pick.choice(LOADS)
-    bought = loaded.replace(hour=0, minute=0) - timedelta(hours=pick.choice([6, 7, 400, 1080, 2000]))
+    age = timedelta(hours=pick.choice([6, 7, 400, 1080, 2000]))
+    bought = loaded.replace(hour=0, minute=0) - age
     place = pick.choice(list(PLACES))
 
     def after(most_days: int) -> str:
@@ -130,7 +168,7 @@ def _plausible_row(pick: random.Random) -> dict:
         "product_id": f"p{pick.randrange(14)}",
         "seller_id": f"s{pick.choice([order % 9, order % 9, pick.randrange(30)])}",
         "review_id": f"r{order + pick.randrange(2)}",
-        "order_status": pick.choice(["delivered"] * 4 + ["shipped"] * 2 + ["canceled", "Delivered"]),
+        "order_status": pick.choice(STATUSES),
         "order_purchase_timestamp": str(bought),
         "order_approved_at": after(1),
         "order_delivered_carrier_date": after(5),
