@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from martwright import catalog
+from martwright.plans.bronze.audit import audit_landing
 from martwright.plans.marketplace import DATASETS
 from martwright.plans.runs.end_to_end import LAYERS, run
 from martwright.session import build_session
@@ -19,8 +20,6 @@ from martwright.sources.landing import Landing
 from martwright.streaming.ingest import watch_landing
 from martwright.streaming.job import await_all
 
-EVERY = "keep running at this interval, such as '5 minutes', instead of stopping once caught up"
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name; by default those of the process."""
@@ -42,6 +41,11 @@ def _run(options: argparse.Namespace) -> None:
     print(json.dumps(reports, indent=2))
 
 
+def _audit(options: argparse.Namespace) -> None:
+    """Check exports for missing datasets, changed headers and malformed records."""
+    _deliver(audit_landing(build_session(), options.landing_dir), options)
+
+
 def _job(options: argparse.Namespace) -> None:
     """Run a single job; 'job --help' lists them all."""
     names = list(inspect.signature(options.job).parameters)[1:]
@@ -79,36 +83,40 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("data_dir", help="the folder with the bronze tables or later layers")
-    result.add_argument("--save", metavar="DIR", help="write the whole result to a new folder")
-    result.add_argument("--show", type=int, default=20, metavar="N", help="else print N rows")
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("landing_dir", help="the folder into which CSV exports arrive")
-    loading.add_argument("out_dir", help="the folder that holds the tables")
+    landing = _argument("landing_dir", "the folder into which CSV exports arrive")
+    data = _argument("data_dir", "the folder with the bronze tables or later layers")
+    out = _argument("out_dir", "the folder to write to")
+    every = _argument("--every", "keep running at an interval such as '5 minutes'")
+    result = _argument("--save", "write the whole result to this new folder")
+    result.add_argument("--show", type=int, default=20, help="or else print this many rows")
 
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     add_command = _choice(parser, "command")
 
-    whole_run = add_command("run", _run, loading)
+    whole_run = add_command("run", _run, landing, out)
     whole_run.add_argument("--run-id", help="a new id rebuilds the tables even without new exports")
     whole_run.add_argument("--retry-after", type=float, default=180, metavar="SECONDS")
+    add_command("audit", _audit, landing, result)
+    add_command("sql", _sql, data, result).add_argument("query")
+    add_command("watch", _watch, landing, out, every)
 
     add_job = _choice(add_command("job", _job), "job")
-    for name, job in catalog.jobs().items():
-        _add_settings(add_job(name, job, result), job)
-
-    add_command("sql", _sql, result).add_argument("query")
-    add_command("watch", _watch, loading).add_argument("--every", help=EVERY)
+    for name, job in sorted(catalog.jobs().items()):
+        _add_settings(add_job(name, job, data, result), job)
 
     add_stream = _choice(add_command("follow", _follow), "stream")
     for name, stream in catalog.streams().items():
-        following = add_stream(name, stream, result)
-        following.add_argument("out_dir", help="the folder for the stream's tables and progress")
-        following.add_argument("--every", help=EVERY)
+        add_stream(name, stream, data, out, every, result)
     return parser
 
 
+def _argument(name: str, meaning: str) -> argparse.ArgumentParser:
+    """An argument that several subcommands share."""
+    parent = argparse.ArgumentParser(add_help=False)
+    parent.add_argument(name, help=meaning)
+    return parent
+
+
 def _choice(parser: argparse.ArgumentParser, option: str) -> Callable[..., argparse.ArgumentParser]:
     """Return a function that adds a subcommand, which sets ``option`` to a documented value."""
     subcommands = parser.add_subparsers(required=True, metavar=option.upper())

@@ -41,6 +41,10 @@ HOW_IT_WENT = Features(
 
 WORD_BUCKETS = 2**17
 VOCABULARY_SIZE = 5000
+
+# Topics are learned in this many steps, each on a mini-batch of at least so many complaints.
+TOPIC_STEPS = 20
+SMALLEST_MINI_BATCH = 500
 TOPIC_SCHEMA = "category string, topic int, top_words array<string>, orders double, weight double"
 
 
@@ -133,9 +137,11 @@ def complaint_topics(
         return reviews.sparkSession.createDataFrame([], TOPIC_SCHEMA)
     has_telling_word = F.exists("words", lambda word: word.isin(vocabulary))
     complaints = reviews.where("is_complaint").where(has_telling_word)
+    # Together the mini-batches amount to two or more passes over all complaints.
+    share = min(max(2 / TOPIC_STEPS, SMALLEST_MINI_BATCH / complaints.count()), 1.0)
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
-        LDA(k=topics, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, seed=1),
+        LDA(k=topics, maxIter=TOPIC_STEPS, subsamplingRate=share, learningOffset=1.0, seed=1),
     ]
     model = train(stages, complaints, folder)
     described = sorted(model.stages[-1].describeTopics(8).collect())

@@ -10,7 +10,7 @@ from martwright.operators.csv_lines import file_shapes
 from martwright.plans.dataset import Dataset
 from martwright.plans.marketplace import DATASETS
 from martwright.sources.lake import Lake
-from martwright.sources.landing import FILE, LANDING_LINES
+from martwright.sources.landing import FILE, LANDING_LINES, Landing
 
 RECORD_COUNTS = ("records", "short_records", "long_records", "multiline_records")
 
@@ -43,6 +43,12 @@ def audit_exports(lines: DataFrame) -> DataFrame:
     )
 
 
+def audit_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Check the files in a landing folder, as :func:`audit_exports` describes."""
+    names = [dataset.name for dataset in DATASETS]
+    return audit_exports(Landing(spark, landing_dir).read_lines(names))
+
+
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the archived exports for missing datasets, changed headers and malformed records."""
     return audit_exports(Lake(spark, data_dir).read(LANDING_LINES))

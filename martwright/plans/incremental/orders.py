@@ -1,7 +1,7 @@
 """Carry new and corrected orders, customers, payments and reviews into the stored order fact.
 
 A fact row cannot be corrected from a batch alone: a changed payment needs the order's other
-payments, and a new order needs a customer who came long before. So each batch's valid rows are
+payments, and a new order needs a customer who came long before. So each batch's winning rows are
 first appended, typed and cut to the columns that the fact needs, to a ledger per dataset. A merge
 reads only its own batch from bronze, and recomputes only the orders that the batch concerns.
 """
@@ -47,22 +47,21 @@ def affected_orders(new: Entries, history: Entries) -> DataFrame:
     return stack(rows.select("order_id") for rows in named).dropna().distinct()
 
 
-def entries_of(order_ids: DataFrame, history: Entries) -> Entries:
-    """All ledger entries that bear on some orders."""
-    own = {dataset: with_keys(history[dataset], order_ids) for dataset in BY_ORDER}
+def current_entries(order_ids: DataFrame, history: Entries) -> Entries:
+    """The latest version of everything that bears on some orders."""
+    own = {dataset: dataset.latest(with_keys(history[dataset], order_ids)) for dataset in BY_ORDER}
     customer_ids = own[ORDERS].select("customer_id").distinct()
-    return own | {CUSTOMERS: with_keys(history[CUSTOMERS], customer_ids)}
+    return own | {CUSTOMERS: CUSTOMERS.latest(with_keys(history[CUSTOMERS], customer_ids))}
 
 
-def _facts(entries: Entries) -> DataFrame:
-    current = {d.silver: d.silver.shape(d.latest(rows)) for d, rows in entries.items()}
-    return derive(FACT_ORDERS, current)
+def _facts(current: Entries) -> DataFrame:
+    return derive(FACT_ORDERS, {d.silver: d.silver.shape(rows) for d, rows in current.items()})
 
 
 def _apply(merge: Merge, source: Lake, lake: Lake, table: VersionedTable) -> None:
     def record(dataset: Dataset) -> None:
         valid = dataset.valid_rows(source.read(dataset.bronze, merge.batches))
-        lake.append_once(LEDGERS[dataset], valid, merge.version)
+        lake.append_once(LEDGERS[dataset], dataset.latest(valid), merge.version)
 
     def entries_from(version: int) -> Entries:
         numbers = range(version, merge.version + 1)
@@ -74,7 +73,7 @@ def _apply(merge: Merge, source: Lake, lake: Lake, table: VersionedTable) -> Non
         table.replace(0, _facts(history), merge.merged)
         return
     with staged(affected_orders(entries_from(merge.version), history)) as affected:
-        facts = _facts(entries_of(affected, history))
+        facts = _facts(current_entries(affected, history))
         table.replace_keys(merge.version, affected, facts, merge.merged)
 
 

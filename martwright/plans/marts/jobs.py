@@ -13,7 +13,7 @@ from martwright.operators.joins import stack
 from martwright.plans.dataset import loaded_before
 from martwright.plans.marts import tables
 from martwright.plans.star.jobs import rebuild_all, store_sources, store_star
-from martwright.plans.star.tables import FACT_ORDERS, ITEM_LINES, STAR
+from martwright.plans.star.tables import DIM_REVIEWS, FACT_ORDER_ITEMS, STAR
 from martwright.sources.lake import Lake, publish
 
 # The column whose sum serves as a mart's control total.
@@ -94,15 +94,15 @@ def mart_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def _attributable_reviews(lake: Lake, owner: str) -> DataFrame:
-    orders = tables.with_own_review(lake.get(FACT_ORDERS), lake.get(ITEM_LINES), owner)
-    return orders.select("order_id", "review_score").dropna()
+    shared = tables.sole_ownership(lake.get(FACT_ORDER_ITEMS), owner).where("NOT sole")
+    return lake.get(DIM_REVIEWS).join(shared, "order_id", "left_anti")
 
 
 def single_seller_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order scores that count towards a seller, because no other seller shares the order."""
+    """The order scores that may count towards a seller, because no other shares the order."""
     return _attributable_reviews(Lake(spark, data_dir), "seller_id")
 
 
 def single_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order scores that count towards a product, because the order holds no other."""
+    """The order scores that may count towards a product, because the order holds no other."""
     return _attributable_reviews(Lake(spark, data_dir), "product_id")

@@ -1,2 +1,2 @@
 SELECT * FROM dim_reviews r
-WHERE 1 = (SELECT count(DISTINCT product_id) FROM fact_order_items i WHERE i.order_id = r.order_id)
+WHERE (SELECT count(DISTINCT product_id) <= 1 FROM fact_order_items i WHERE i.order_id = r.order_id)

@@ -32,7 +32,8 @@ SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
 }
 
-# The SQL state with which the embedded database confirms that it has shut down.
+# The embedded database's kind of address, and the SQL state with which it confirms a shutdown.
+DERBY = "jdbc:derby:"
 SHUT_DOWN = "08006"
 
 
@@ -52,10 +53,14 @@ class Warehouse:
 
     def create_missing(self, table: Table, constraints: Constraints) -> None:
         """Create a table with declared types, nullability and ranges, unless it exists."""
-        columns = ", ".join(
-            f"{name} {self.sql_types[kind]} {constraints.declaration(name)}"
-            for name, kind in table.types.items()
-        )
+
+        def declare(name: str, kind: str) -> str:
+            # Spark hands Derby a missing text as a CLOB, which no other type of column accepts.
+            if kind == "string" and name in constraints.nullable and self.url.startswith(DERBY):
+                return f"{name} CLOB"
+            return f"{name} {self.sql_types[kind]} {constraints.declaration(name)}"
+
+        columns = ", ".join(declare(*column) for column in table.types.items())
         with closing(self.connect()) as connection:
             catalog = connection.getMetaData()
             name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
@@ -100,6 +105,11 @@ class Warehouse:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
+def has_warehouse(spark: SparkSession) -> bool:
+    """Tell whether the session's settings name a warehouse."""
+    return bool(spark.conf.get(f"{SETTINGS}url", None))
+
+
 @contextmanager
 def configured_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     """The warehouse that the session's ``spark.martwright.warehouse.*`` settings describe.
@@ -130,7 +140,7 @@ def embedded_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     no_log_file = "java.io.OutputStream.nullOutputStream"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log_file)
     with tempfile.TemporaryDirectory(prefix="martwright-") as folder:
-        url = f"jdbc:derby:{folder}/warehouse"
+        url = f"{DERBY}{folder}/warehouse"
         Warehouse(spark, f"{url};create=true").connect().close()
         try:
             yield Warehouse(spark, url)

@@ -27,6 +27,17 @@ def _instant(time: str) -> Column:
     return F.timestamp_seconds(since_epoch)
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Pass each distinct row of a stream once, in the micro-batch that first has it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation merges them
+    before the shuffle. In a stream the current time is the micro-batch's, also when it is repeated.
+    """
+    stamped = rows.withColumn("seen", F.current_timestamp())
+    sightings = summarise(stamped, rows.columns, is_first="min(seen) = max(seen)")
+    return sightings.where("is_first").drop("is_first")
+
+
 class OrderWindows(StreamJob):
     """Counts each pair of order and purchase time once, and sets very late rows aside.
 
@@ -54,7 +65,7 @@ class OrderWindows(StreamJob):
         delay = f"{GRACE_HOURS + 1} hours"
         late = orders.withWatermark("loaded", delay).where(too_late).select(*LATE_ORDERS.types)
         events = orders.where(~too_late).select("order_id", PURCHASED, "bought")
-        new_events = events.withWatermark("bought", delay).dropDuplicates().drop("bought")
+        new_events = _first_sightings(events.withWatermark("bought", delay)).drop("bought")
         return stack([late.withColumn("too_late", F.lit(True)), new_events])
 
     def update(self, rows: DataFrame, number: int) -> None:

@@ -72,7 +72,8 @@ class StreamJob(ABC):
         streams = [(inbox or self.source).read_stream(dataset.bronze) for dataset in self.datasets]
         return (
             self.transform(*streams)
-            .writeStream.foreachBatch(self.update)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.update)
             .option("checkpointLocation", f"{self.lake.root}/checkpoint")
             .trigger(**trigger(every))
             .start()

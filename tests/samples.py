@@ -233,5 +233,7 @@ def messy_files(rows: Mapping[Dataset, Sequence[Mapping]], seed: int = 1) -> dic
                 lines += pick.choice([[values]] * 40 + uneven)
             files[dataset.name, LOADS[export], name] = csv_text(lines, quote_all=part == 1)
     files["sellers", LOADS[2], "header only.csv"] = "seller_id,seller_city"
+    files["sellers", LOADS[2], "../" + "é" * 200] = "\nseller_id,SELLER_CITY\n#x,\\\n,\n"
+    files["orders", LOADS[2], "empty.csv"] = ""
     files["coupons", LOADS[3], "a.csv"] = "code\nfree"
     return files

@@ -21,9 +21,11 @@ def exports() -> dict[str, str]:
     return {d.name: csv_text([d.columns, list(map(values.get, d.columns))]) for d in DATASETS}
 
 
-def test_run_then_query(spark, exports, tmp_path, capsys):
+def test_audit_run_and_query(spark, exports, tmp_path, capsys):
     for name, text in exports.items():
         (tmp_path / f"shop_{name}_dataset.csv").write_text(text)
+    main(["audit", str(tmp_path)])
+    assert capsys.readouterr().out.count("|true") == len(exports)
     main(["run", str(tmp_path), str(tmp_path / "lake"), "--retry-after", "0"])
     assert json.loads(capsys.readouterr().out)["silver_reviews"]["rejected"] == 1
     main(["sql", str(tmp_path / "lake"), "SELECT city, total_payments FROM mart_city"])

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from martwright.plans.bronze.ingest import load_exports
+from martwright.plans.bronze.audit import audit_landing
+from martwright.plans.bronze.ingest import load_exports, restore_landing
 from martwright.plans.marketplace import SELLERS
 from martwright.plans.runs.drills import end_to_end_resume, rerun_idempotent
 from martwright.plans.runs.end_to_end import (
@@ -20,6 +21,7 @@ from martwright.plans.runs.end_to_end import (
 from martwright.plans.runs.journal import JobFailed, RunInProgress, exclusive
 from martwright.sources.lake import Lake
 from martwright.sources.landing import Landing
+from martwright.sources.warehouse import SETTINGS, embedded_warehouse
 from tests.comparing import assert_matches_definition, assert_same_rows, data_files
 
 
@@ -62,6 +64,22 @@ def test_a_finished_run_is_not_repeated_but_still_reports(spark, finished):
     assert reports["silver_sellers"]["kept"] == finished.read(SELLERS.silver).count()
 
 
+def test_a_run_ends_in_the_warehouse_that_the_session_names(spark, finished, configure):
+    with embedded_warehouse(spark) as warehouse:
+        configure({f"{SETTINGS}url": warehouse.url})
+        reports = run(spark, f"{finished.root}/landing", finished.root.uri)
+        assert len(reports["load_star_database"]) == 8
+        for mart in LAYERS["mart"]:
+            assert warehouse.count(mart) == finished.read(mart).count()
+
+
+def test_files_read_in_pieces_are_audited_like_their_archive(spark, tiny_dir, lake, configure):
+    landing = restore_landing(tiny_dir, lake)
+    configure({"spark.sql.files.maxPartitionBytes": "1500"})
+    audit = audit_landing(spark, landing.root.uri)
+    assert_matches_definition(audit, "landing_file_audit", tiny_dir)
+
+
 def test_a_resumed_run_ends_like_one_without_stops(spark, messy_dir, finished):
     expected = [
         (layer, table.name.removeprefix("bronze_"), finished.read(table).count())
