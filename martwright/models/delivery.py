@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import seconds_between
+from martwright.functions.dates import month_of, seconds_between
 from martwright.models.training import CUTOFF, Features, before, estimate_risk, train
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
@@ -48,30 +48,38 @@ AT_PURCHASE = Features(
     categories=["customer_state", "main_payment_type"],
 )
 
-SELLER_PACE = Table("seller_pace", "seller_id string, handling_sum double, handled bigint")
+SELLER_PACE = Table("seller_pace", "seller_id string, month date, pace double")
 
 
-def _slowest_seller(orders: DataFrame, items: DataFrame, store: Lake, cutoff: str) -> DataFrame:
-    """Learn and store how long sellers take to dispatch; give each order its ``slowest_pace``.
+def seller_pace(shipments: DataFrame) -> DataFrame:
+    """Each seller's mean ``handling`` over the months before each ``month`` in which it sold.
 
-    Only orders from before the cutoff count, and never the order that is being described.
+    Leaving out only the order that is being described would give its outcome away: within a large
+    seller, the mean of all others is lowest exactly for the slowest orders.
     """
+    months = checkpoint(
+        summarise(shipments, ["seller_id", "month"], spent="sum(handling)", timed="count(handling)")
+    )
+    usual = months.selectExpr("try_divide(sum(spent), sum(timed))").scalar()
+    past = Window.partitionBy("seller_id").orderBy("month")
+    past = past.rowsBetween(Window.unboundedPreceding, -1)
+    spent, timed = (F.coalesce(F.sum(name).over(past), F.lit(0)) for name in ("spent", "timed"))
+    pace = (spent + USUAL_PACE_WEIGHT * usual) / (timed + USUAL_PACE_WEIGHT)
+    return months.withColumn("pace", pace)
+
+
+def _slowest_seller(orders: DataFrame, items: DataFrame, store: Lake, cutoff: str) -> DataFrame:
+    """Store how fast sellers dispatched before the cutoff; give each order its ``slowest_pace``."""
     days = seconds_between(F.col(APPROVED), F.col(DISPATCHED)) / 86400
     handling = F.when(before(PURCHASED, cutoff) & days.between(0, LONGEST_DAYS), F.log1p(days))
-    sellers = items.select("order_id", "seller_id").dropna().distinct()
-    handled = orders.select("order_id", handling.alias("own"))
-    shipments = lookup(sellers, handled, "order_id", "inner")
-    totals = summarise(shipments, ["seller_id"], handling_sum="sum(own)", handled="count(own)")
-    store.replace(SELLER_PACE, totals.fillna(0))
-
-    stored = store.read(SELLER_PACE)
-    usual = stored.selectExpr("try_divide(sum(handling_sum), sum(handled))").scalar()
-    pace = (
-        f"(handling_sum - coalesce(own, 0) + {USUAL_PACE_WEIGHT} * usual)"
-        f" / (handled - int(own IS NOT NULL) + {USUAL_PACE_WEIGHT})"
+    timed = orders.select(
+        "order_id", month_of(PURCHASED).alias("month"), handling.alias("handling")
     )
-    paced = lookup(shipments, stored, "seller_id").withColumn("usual", usual)
-    return summarise(paced, ["order_id"], slowest_pace=f"max({pace})")
+    sellers = items.select("order_id", "seller_id").dropna().distinct()
+    shipments = lookup(sellers, timed, "order_id", "inner")
+    store.replace(SELLER_PACE, seller_pace(shipments))
+    paced = lookup(shipments, store.read(SELLER_PACE), ["seller_id", "month"])
+    return summarise(paced, ["order_id"], slowest_pace="max(pace)")
 
 
 def described_deliveries(source: Lake, store: Lake, cutoff: str) -> DataFrame:
@@ -113,7 +121,7 @@ def predict_delivery_days(
     label = F.expr(f"log1p(least(delivery_days, {LONGEST_DAYS}))")
     examples = orders.where(past).withColumn("label", label)
     regression = LinearRegression(solver="normal", regParam=0.003)
-    model = train([*AT_PURCHASE.stages(), regression], examples, store.root / "model")
+    model = train([*AT_PURCHASE.stages(examples), regression], examples, store.root / "model")
 
     cases = orders.where(~past)
     scored = model.transform(cases) if model else cases.withColumn("prediction", F.col("promise"))
@@ -129,7 +137,6 @@ def predict_late_delivery(
     orders = described_deliveries(Lake(spark, data_dir), store, cutoff).dropna(subset=["is_late"])
     past = before(PURCHASED, cutoff)
     examples = orders.where(past).selectExpr("*", "double(is_late) AS label")
-    scored = estimate_risk(
-        AT_PURCHASE.stages(), examples, orders.where(~past), store.root / "model", regParam=0.001
-    )
+    stages, folder = AT_PURCHASE.stages(examples), store.root / "model"
+    scored = estimate_risk(stages, examples, orders.where(~past), folder, regParam=0.001)
     return scored.selectExpr("order_id", "is_late", "risk AS late_risk")

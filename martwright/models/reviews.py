@@ -67,9 +67,10 @@ def predict_low_review(
     orders = checkpoint(HOW_IT_WENT.select(orders, "order_id", PURCHASED, outcome))
 
     past = before(PURCHASED, cutoff)
+    reviewed = orders.where(past).dropna(subset=["is_low"])
     scored = estimate_risk(
-        HOW_IT_WENT.stages(),
-        orders.where(past).dropna(subset=["is_low"]).selectExpr("*", "double(is_low) AS label"),
+        HOW_IT_WENT.stages(reviewed),
+        reviewed.selectExpr("*", "double(is_low) AS label"),
         orders.where(~past),
         Lake(spark, out_dir).root / "low_review/model",
         regParam=0.003,

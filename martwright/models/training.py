@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,22 +30,34 @@ def before(time: str, day: str) -> Column:
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs: SQL for each number, which is 0 if null, and the categorical columns."""
+    """A model's inputs: SQL for each number, and the categorical columns."""
 
     numbers: Mapping[str, str]
     categories: Sequence[str]
 
     def select(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The inputs and the SQL expressions ``keep``; nothing else can leak into the model."""
-        numbers = [f"coalesce(double({sql}), 0) AS {name}" for name, sql in self.numbers.items()]
+        numbers = [f"double({sql}) AS {name}" for name, sql in self.numbers.items()]
         return rows.selectExpr(*keep, *self.categories, *numbers)
 
-    def stages(self) -> list[Transformer]:
-        """Assemble ``features``. Hashing bounds its size and copes with unseen categories."""
-        hasher = FeatureHasher(
-            inputCols=list(self.categories), outputCol="hashed", numFeatures=CATEGORY_BUCKETS
-        )
-        return [hasher, VectorAssembler(inputCols=[*self.numbers, "hashed"], outputCol="features")]
+    def stages(self, examples: DataFrame) -> list[Transformer]:
+        """Assemble ``features``, in which a missing number is its mean over ``examples``.
+
+        Categories are hashed, which bounds the vector's size and copes with unseen ones.
+        """
+        means = examples.agg(*map(F.avg, self.numbers)).fillna(0).first()
+        filled = {
+            f"filled_{name}": f"coalesce({name}, {mean!r}D)"
+            for name, mean in zip(self.numbers, means)
+        }
+        columns = ", ".join(f"{sql} AS {name}" for name, sql in filled.items())
+        return [
+            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+            FeatureHasher(
+                inputCols=list(self.categories), outputCol="hashed", numFeatures=CATEGORY_BUCKETS
+            ),
+            VectorAssembler(inputCols=[*filled, "hashed"], outputCol="features"),
+        ]
 
 
 def train(

@@ -5,12 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import months_crossed
+from martwright.operators.aggregates import summarise
+from martwright.operators.joins import lookup, stack
 from martwright.operators.versions import changes
 from martwright.plans.dataset import BATCH, Dataset
-from martwright.plans.marketplace import ORDERS, SELLERS
+from martwright.plans.marketplace import ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS, SELLERS
 from martwright.plans.marts.tables import MART_SALES_DAILY
+from martwright.plans.star.tables import FACT_ORDER_ITEMS
 from martwright.sources.lake import Lake, Table, publish
 
+# The datasets that belong to an order, as far as their columns reach the facts.
+FACT_INPUTS = (
+    ORDERS.up_to(PURCHASED),
+    ITEMS.up_to("freight_value"),
+    PAYMENTS.up_to("payment_value"),
+    REVIEWS.up_to("review_score"),
+)
+
 
 def real_changes(dataset: Dataset, bronze: DataFrame) -> DataFrame:
     """Each batch's valid version of a key, if it is the first or differs from the one before."""
@@ -64,6 +76,56 @@ def seller_address_history(
     return publish(SELLER_ADDRESS_HISTORY, spark, data_dir, out_dir)
 
 
+def with_seller_of_the_day(items: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add to items the ``period`` of their seller's address that was current at the purchase.
+
+    An earlier or undated purchase gets the first known address. A seller has at most one period
+    per batch, so its periods travel as one short list and no item is multiplied.
+    """
+    period = "struct(period_no, valid_from, seller_zip_code_prefix, seller_city, seller_state)"
+    histories = summarise(periods, ["seller_id"], periods=f"collect_list({period})")
+    begun = f"filter(periods, p -> p.period_no = 1 OR p.valid_from <= {PURCHASED})"
+    return lookup(items, histories, "seller_id").selectExpr(
+        *items.columns, f"array_max({begun}) AS period"
+    )
+
+
+def seller_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each item's seller was when it was sold; the star only knows where it is now."""
+    lake = Lake(spark, data_dir)
+    dated = with_seller_of_the_day(lake.get(FACT_ORDER_ITEMS), lake.get(SELLER_ADDRESS_HISTORY))
+    return dated.select(*ITEMS.key, "seller_id", "period.*").drop("valid_from")
+
+
+def first_arrivals(dataset: Dataset, bronze: DataFrame) -> DataFrame:
+    """The ``order_id`` of each distinct valid version, and the day when it first ``arrived``."""
+    versions = summarise(
+        dataset.valid_rows(bronze), list(dataset.silver.types), arrived="min(ingestion_date)"
+    )
+    return versions.selectExpr(f"'{dataset.name}' AS dataset", "order_id", "arrived")
+
+
+def reload_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many months after a purchase its rows still change, to choose what to reload.
+
+    ``covered_share`` is the part of a dataset's versions that arrived at most ``months_back``
+    month boundaries after the purchase, and so would be caught by a reload reaching that far.
+    """
+    lake = Lake(spark, data_dir)
+    arrivals = stack(first_arrivals(d, lake.read(d.bronze)) for d in FACT_INPUTS)
+    orders = lake.get(ORDERS.up_to(PURCHASED).silver).dropna(subset=[PURCHASED])
+    delays = summarise(
+        lookup(arrivals, orders, "order_id", "inner"),
+        ["dataset", months_crossed(PURCHASED, "arrived").alias("months_back")],
+        versions="count(*)",
+    )
+    return delays.selectExpr(
+        "*",
+        """sum(versions) OVER (PARTITION BY dataset ORDER BY months_back)
+           / sum(versions) OVER (PARTITION BY dataset) AS covered_share""",
+    )
+
+
 def compare_daily_sales(then: DataFrame, now: DataFrame) -> DataFrame:
     """Set two states of the daily mart side by side; an absent day has no orders."""
 

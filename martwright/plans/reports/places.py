@@ -12,7 +12,14 @@ from martwright.operators.joins import lookup
 from martwright.operators.proximity import within_reach
 from martwright.operators.spelling import least_within_one_edit
 from martwright.plans.marketplace import CUSTOMERS, GEOLOCATION, ITEMS, SELLERS
-from martwright.plans.star.tables import ORDERS_ENRICHED, place_mentions
+from martwright.plans.marts.tables import city_metrics
+from martwright.plans.star.tables import (
+    DIM_DELIVERY,
+    DIM_SELLER,
+    FACT_ORDERS,
+    ORDERS_ENRICHED,
+    place_mentions,
+)
 from martwright.session import checkpoint, write_through
 from martwright.sources.lake import Lake
 
@@ -102,3 +109,18 @@ def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the variant spellings of a city to one name, so that reports stop splitting it."""
     lake = Lake(spark, data_dir)
     return canonical_cities(lake.get(CUSTOMERS.silver), lake.get(SELLERS.silver))
+
+
+def mart_city_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city mart with each city's variant spellings merged, for buyers and sellers alike."""
+    lake = Lake(spark, data_dir).pin(CUSTOMERS.silver, SELLERS.silver)
+    spellings = canonical_cities(lake.get(CUSTOMERS.silver), lake.get(SELLERS.silver))
+    names = write_through(spellings.select("state", "city", "canonical_city"))
+
+    def respelled(rows: DataFrame, state: str, city: str) -> DataFrame:
+        named = lookup(rows, names.toDF(state, city, "canonical"), [state, city])
+        return named.withColumn(city, F.coalesce("canonical", city))
+
+    orders = respelled(lake.get(FACT_ORDERS), "customer_state", "customer_city")
+    sellers = respelled(lake.get(DIM_SELLER), "seller_state", "seller_city")
+    return city_metrics(orders, lake.get(DIM_DELIVERY), sellers)
