@@ -63,19 +63,14 @@ def _batch_time(export_time: datetime) -> datetime:
     return export_time.replace(microsecond=0)
 
 
-def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived CSV lines of the marketplace's datasets."""
-    known = F.col("dataset").isin([dataset.name for dataset in DATASETS])
-    return Lake(spark, folder).read(LANDING_LINES, known)
-
-
 def restore_landing(data_dir: str, lake: Lake) -> Landing:
     """Restore the files archived in ``data_dir`` to a landing folder inside ``lake``, once."""
     landing, restored = Landing(lake.spark, f"{lake.root}/landing"), lake.root / "_landing.restored"
     if not restored.exists():
         if landing.root.names():
             raise FileExistsError(f"{landing.root} already holds other or half-restored files")
-        landing.lay_out(archived_lines(lake.spark, data_dir))
+        known = F.col("dataset").isin([dataset.name for dataset in DATASETS])
+        landing.lay_out(Lake(lake.spark, data_dir).read(LANDING_LINES, known))
         restored.write_json(data_dir)
     return landing
 

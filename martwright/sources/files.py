@@ -23,6 +23,11 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rpartition("/")[2]
+
     @cached_property
     def _path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -75,9 +80,16 @@ class Location:
         """Create a small JSON file that appears whole or not at all, and never replace one."""
         draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/.{uuid.uuid4().hex}")
         draft.write_json(value)
-        if self.exists() or not self._system.rename(draft._path, self._path):
+        try:
+            draft.move_to(self)
+        except FileExistsError:
             draft.discard()
-            raise FileExistsError(self.uri)
+            raise
+
+    def move_to(self, target: Location) -> None:
+        """Let something that was just prepared here appear, in one step, where nothing is yet."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
 
     def discard(self) -> None:
         """Remove a marker or working folder. Only the code that just made it may call this."""

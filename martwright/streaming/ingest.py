@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import stack
-from martwright.plans.bronze.ingest import archived_lines, stamp
+from martwright.plans.bronze.ingest import restore_landing, stamp
 from martwright.plans.dataset import BATCH, Dataset
 from martwright.plans.marketplace import DATASETS
 from martwright.session import concurrently
@@ -52,15 +53,18 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the stored records, null values and characters of each dataset and batch.
     """
-    lake, lines = Lake(spark), archived_lines(spark, data_dir)
-    landing = Landing(spark, f"{lake.root}/landing")
+    lake = Lake(spark)
+    waiting, landing = restore_landing(data_dir, lake), Landing(spark, f"{lake.root}/arrived")
+    exports = {dataset: waiting.exports(dataset.name) for dataset in DATASETS}
 
-    def catch_up(dataset: Dataset) -> None:
+    def deliver(dataset: Dataset, time: datetime) -> None:
+        export, folder = exports[dataset][time], landing.folder(dataset.name)
+        folder.make_folder()
+        export.move_to(folder / export.name)
         watch_landing(landing, dataset, lake).awaitTermination()
 
     for dataset in DATASETS:
         lake.location(dataset.bronze).make_folder()
-    for (export_time,) in sorted(lines.select("export_time").distinct().collect()):
-        landing.lay_out(lines.where(f"export_time = TIMESTAMP_NTZ '{export_time}'"))
-        concurrently(spark, *[partial(catch_up, dataset) for dataset in DATASETS])
+    for time in sorted(set().union(*exports.values())):
+        concurrently(spark, *[partial(deliver, d, time) for d in DATASETS if time in exports[d]])
     return stack(_batch_contents(dataset, lake.read(dataset.bronze)) for dataset in DATASETS)
