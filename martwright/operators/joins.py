@@ -4,18 +4,22 @@ Adaptive execution splits a hot join partition over many tasks, but only if both
 straight from a shuffle and nothing after the join relies on its partitioning. A side that was
 just grouped or deduplicated by the join key breaks the first condition, and a following
 aggregation the second. A null-safe comparison hashes the key differently from both, so these
-joins get shuffles of their own and can always be split. None forces a broadcast: Spark picks one
-only for a side whose size it knows to be small.
+joins get shuffles of their own and can always be split. A side is broadcast only if Spark or
+:func:`fits_broadcast` has found it to be small.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What a value takes in a broadcast table beyond the bytes of its text.
+VALUE_OVERHEAD_BYTES = 16
+
 
 def lookup(
     rows: DataFrame,
@@ -47,6 +51,25 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti", match_nulls=True)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` are within the size that the session allows a broadcast."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.search(r"(-?\d+)([kmgt]?)", setting.lower()).groups()
+    limit = int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+    texts = " + ".join(f"coalesce(octet_length(string({name})), 0)" for name in rows.columns)
+    overhead = VALUE_OVERHEAD_BYTES * len(rows.columns)
+    return limit > 0 and (rows.selectExpr(f"sum({texts} + {overhead})").first()[0] or 0) <= limit
+
+
+def thinned(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of a huge ``table`` that have ``keys``; just those if the keys are few.
+
+    Spark cannot broadcast the kept side of a left join, so even a tiny micro-batch would make it
+    shuffle the whole table. Keys that fit a broadcast thin the table out while it is scanned.
+    """
+    return with_keys(table, F.broadcast(keys)) if fits_broadcast(keys) else table
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Unite frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
+from martwright.session import write_through
 
 BLOCKS_PER_LOG_UNIT = 256
 
@@ -49,6 +50,11 @@ def positions(rows: DataFrame, order: str, block: Column) -> DataFrame:
     return counted.selectExpr(*rows.columns, "before AS position")
 
 
+def stored_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Store ``rows`` with a unique ``rank`` that rises with ``order``, though with gaps."""
+    return write_through(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int) -> DataFrame:
     """Keep each key's first ``count`` rows by ``order`` (SQL), with their ``rank`` from 1.
 

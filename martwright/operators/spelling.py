@@ -1,34 +1,50 @@
-"""Find the best spelling within one edit, without comparing spellings in pairs."""
+"""Find the best spelling within one edit, without comparing spellings in pairs.
+
+Each text is cut in every way into a head and a tail with no or one character between them. Two
+texts are within one edit exactly if they have a cut in common, so a minimum per cut is enough.
+
+A cut is known by a 128-bit fingerprint: the XOR of a hash for each of its characters, placed from
+the start in the head and from the end in the tail (Zobrist, 1970). Running XORs give all of a
+text's fingerprints at once, so even a very long text costs no more than its length.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
 
 
-def least_within_one_edit(
-    rows: DataFrame, scope: Sequence[str], text: str, preference: str
-) -> DataFrame:
-    """Add ``best``: the least ``preference`` (SQL) among the rows whose ``text`` is close.
+def least_within_one_edit(rows: DataFrame, scope: Sequence[str], text: str, rank: str) -> DataFrame:
+    """Add ``best``: the least ``rank``, a unique number, among the rows whose ``text`` is close.
 
     Close means in the same ``scope`` and at most one inserted, deleted or replaced character away.
-    Each text is cut in every way into a head and a tail with no or one character between them.
-    Two texts are close exactly if they have a cut in common, so a minimum per cut is enough.
     """
-    spelling, cut = [*scope, text], [*scope, "head", "tail"]
-    cuts = (
-        summarise(rows, spelling, best=f"min({preference})")
-        .selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS step")
-        .selectExpr(
-            *spelling,
-            "best",
-            f"left({text}, step DIV 2) AS head",
-            f"substring({text}, (step + 1) DIV 2 + 1) AS tail",
-        )
+    # A closing mark makes room for a cut behind the last character.
+    letters = F.posexplode(F.split(F.concat(text, F.lit("$")), "")).alias("at", "letter")
+    spelled = rows.withColumn("size", F.length(text) + 1).select(*scope, rank, "size", letters)
+    both_cuts = [F.struct(_hash(rank, gap, 0), _hash(rank, gap, 1)) for gap in (0, 1)]
+    cuts = spelled.withColumn("cuts", F.array(*both_cuts)).select(
+        *scope, rank, F.explode("cuts").alias("cut")
     )
-    offers = lookup(cuts.drop("best"), summarise(cuts, cut, best="min(best)"), cut)
-    return lookup(rows, summarise(offers, spelling, best="min(best)"), spelling)
+    cut = [*scope, "cut"]
+    offers = lookup(cuts, summarise(cuts, cut, best=f"min({rank})"), cut)
+    return rows.join(summarise(offers, [rank], best="min(best)"), rank, "left")
+
+
+def _hash(text_id: str, gap: int, seed: int) -> Column:
+    """Half the fingerprint of the cut that leaves out ``gap`` characters from this one on."""
+    whole = Window.partitionBy(text_id)
+    in_head = F.xxhash64(F.lit(seed), "letter", "at")
+    in_tail = F.xxhash64(F.lit(seed), "letter", F.col("at") - F.col("size"))
+
+    def up_to(hashed: Column, offset: int) -> Column:
+        leading = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.bit_xor(hashed).over(leading), F.lit(0))
+
+    tail = up_to(in_tail, Window.unboundedFollowing).bitwiseXOR(up_to(in_tail, gap - 1))
+    return up_to(in_head, -1).bitwiseXOR(tail)

@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import stack, with_keys
+from martwright.operators.joins import stack, thinned, with_keys
 from martwright.plans import marketplace
 from martwright.plans.dataset import Dataset
 from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH, Merge, pending_merges
@@ -49,9 +49,9 @@ def affected_orders(new: Entries, history: Entries) -> DataFrame:
 
 def current_entries(order_ids: DataFrame, history: Entries) -> Entries:
     """The latest version of everything that bears on some orders."""
-    own = {dataset: dataset.latest(with_keys(history[dataset], order_ids)) for dataset in BY_ORDER}
-    customer_ids = own[ORDERS].select("customer_id").distinct()
-    return own | {CUSTOMERS: CUSTOMERS.latest(with_keys(history[CUSTOMERS], customer_ids))}
+    own = {dataset: with_keys(history[dataset], order_ids) for dataset in BY_ORDER}
+    own[CUSTOMERS] = thinned(history[CUSTOMERS], own[ORDERS].select("customer_id"))
+    return {dataset: dataset.latest(rows) for dataset, rows in own.items()}
 
 
 def _facts(current: Entries) -> DataFrame:

@@ -10,6 +10,7 @@ from martwright.functions.text import fold_accents
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
 from martwright.operators.proximity import within_reach
+from martwright.operators.ranks import stored_in_order
 from martwright.operators.spelling import least_within_one_edit
 from martwright.plans.marketplace import CUSTOMERS, GEOLOCATION, ITEMS, SELLERS
 from martwright.plans.marts.tables import city_metrics
@@ -100,9 +101,11 @@ def canonical_cities(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """
     mentions = place_mentions(customers, sellers).dropna()
     uses = summarise(mentions, ["state", "city"], uses="count(*)")
-    spellings = checkpoint(uses.withColumn("folded", fold_accents(F.col("city"))))
-    matched = least_within_one_edit(spellings, ["state"], "folded", "struct(-uses AS rarity, city)")
-    return matched.selectExpr(*spellings.columns, "best.city AS canonical_city")
+    spellings = uses.withColumn("folded", fold_accents(F.col("city")))
+    ranked = stored_in_order(checkpoint(spellings), F.desc("uses"), "city")
+    matched = least_within_one_edit(ranked, ["state"], "folded", "rank")
+    names = ranked.selectExpr("rank AS best", "city AS canonical_city")
+    return lookup(matched, names, "best").select(*spellings.columns, "canonical_city")
 
 
 def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:

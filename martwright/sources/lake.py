@@ -51,6 +51,12 @@ class Table:
         """Select the declared columns with their declared types."""
         return rows.selectExpr(*[f"CAST({n} AS {kind}) AS {n}" for n, kind in self.types.items()])
 
+    def read_folders(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Read any number of this table's folders; plans then know the size of just those."""
+        if paths:
+            return spark.read.schema(self.schema).parquet(*paths)
+        return self.shape(spark.range(1).selectExpr(*[f"NULL AS {n}" for n in self.types]).limit(0))
+
 
 def column_types(schema: str) -> dict[str, str]:
     """Split ``"id string, price double"`` into names and types."""
@@ -167,9 +173,10 @@ class Lake:
 
     def additions(self, table: Table, numbers: range) -> DataFrame:
         """Read some finished additions, even while a later one is still being written."""
-        reader = self.spark.read.schema(f"{table.schema}, addition int")
-        wanted = F.col("addition").between(numbers.start, numbers.stop - 1)
-        return reader.parquet(self.location(table).uri).where(wanted).drop("addition")
+        folder = self.location(table)
+        stored = map(int, folder.partition_values("addition"))
+        paths = [f"{folder}/addition={number}" for number in stored if number in numbers]
+        return table.read_folders(self.spark, paths)
 
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make tables readable by name in ``spark.sql``."""

@@ -15,13 +15,16 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import with_keys, without_keys
-from martwright.session import staged
+from martwright.operators.joins import fits_broadcast, with_keys, without_keys
+from martwright.session import concurrently, staged
 from martwright.sources.lake import Lake, Table
 
 # Files are kept for this many versions, for readers that began before the latest updates.
 RETAINED_VERSIONS = 5
 
+# Small updates each add a file to their partitions, so one in this many puts them together again.
+VERSIONS_PER_COMPACTION = 10
+
 _NOTHING = {"folders": {}, "changed": [], "note": None}
 
 
@@ -49,7 +52,7 @@ class VersionedTable:
     ):
         """``partition`` is SQL for the integer that groups rows into the units of rewriting.
 
-        Unless ``keys_move`` between partitions, an update need not search for a key's old row.
+        Unless ``keys_move`` between partitions, a merge need not search for a key's old row.
         """
         self.spark = lake.spark
         self.folder = lake.root / name
@@ -88,10 +91,7 @@ class VersionedTable:
             for partition, folder in folders.items()
             if partitions is None or int(partition) in partitions
         ]
-        if not paths:
-            nulls = [f"NULL AS {name}" for name in self._table.types]
-            return self._table.shape(self.spark.range(1).selectExpr(*nulls).limit(0))
-        return self.spark.read.schema(self._table.schema).parquet(*paths)
+        return self._table.read_folders(self.spark, paths)
 
     def merge(
         self,
@@ -112,12 +112,7 @@ class VersionedTable:
             self.replace(version, combine(self.read(version - 1).unionByName(shape(rows))), note)
             return
         with staged(shape(combine(shape(rows)))) as incoming:
-            keys = incoming.select(*self.key)
-            touched = self._touched(version, incoming, keys if self._keys_move else None)
-            nearby = self.read(version - 1, touched)
-            merged = shape(combine(with_keys(nearby, keys).unionByName(incoming)))
-            rewritten = without_keys(nearby, keys).unionByName(merged)
-            self.replace_partitions(version, rewritten, touched, note)
+            self._swap(version, incoming.select(*self.key), incoming, combine, note)
 
     def replace_keys(
         self, version: int, keys: DataFrame, rows: DataFrame, note: Any = None
@@ -131,9 +126,7 @@ class VersionedTable:
             self.replace(version, others.unionByName(rows), note)
             return
         with staged(rows) as incoming:
-            touched = self._touched(version, incoming, keys)
-            rewritten = without_keys(self.read(version - 1, touched), keys).unionByName(incoming)
-            self.replace_partitions(version, rewritten, touched, note)
+            self._swap(version, keys, incoming, None, note)
 
     def replace(self, version: int, rows: DataFrame, note: Any = None) -> None:
         """Make ``rows`` the whole table."""
@@ -144,23 +137,8 @@ class VersionedTable:
         self, version: int, rows: DataFrame, partitions: Collection[int], note: Any = None
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``; those without rows disappear."""
-        if self._is_done(version):
-            return
-        name = f"{version}-{uuid.uuid4().hex[:12]}"
-        placed = self._table.shape(rows).withColumn("part", F.expr(self._partition))
-        if self._is_partitioned:
-            placed = placed.hint("rebalance", "part")
-        ordered = placed.sortWithinPartitions("part", *self.key)
-        ordered.write.partitionBy("part").parquet((self.folder / name).uri)
-        written = {p: f"{name}/part={p}" for p in (self.folder / name).partition_values("part")}
-
-        previous = self._describe(version - 1)["folders"]
-        kept = {p: folder for p, folder in previous.items() if int(p) not in partitions}
-        if strays := written.keys() & kept.keys():
-            raise ValueError(f"rows fall into partitions that are not replaced: {sorted(strays)}")
-        changed = sorted({*partitions, *map(int, written)})
-        self._publish(version, {"folders": kept | written, "changed": changed, "note": note})
-        self._retire(version, set(written.values()), set(previous.values()) - set(kept.values()))
+        if not self._is_done(version):
+            self._commit(version, self._gathered(rows), partitions, note)
 
     def skip(self, version: int) -> None:
         """Make a version that changes nothing, without touching any rows."""
@@ -174,6 +152,58 @@ class VersionedTable:
         stored = [f"{n}/{p}" for n in self.folder.names() for p in (self.folder / n).names()]
         return [f"{self.folder}/{path}" for path in stored if path not in needed]
 
+    def _swap(
+        self,
+        version: int,
+        keys: DataFrame,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame], DataFrame] | None,
+        note: Any,
+    ) -> None:
+        """Swap the stored rows that have ``keys`` for ``incoming``, or for both combined.
+
+        If the keys are few enough to broadcast, all other rows are copied without any shuffle.
+        """
+        sought = None if combine and not self._keys_move else keys
+        touched, few = concurrently(
+            self.spark,
+            lambda: self._touched(version, incoming, sought),
+            lambda: fits_broadcast(keys),
+        )
+        nearby, keys = self.read(version - 1, touched), F.broadcast(keys) if few else keys
+        if combine:
+            incoming = self._table.shape(combine(with_keys(nearby, keys).unionByName(incoming)))
+        others = without_keys(nearby, keys)
+        if few and version % VERSIONS_PER_COMPACTION:
+            rows = self._placed(others).unionByName(self._gathered(incoming))
+        else:
+            rows = self._gathered(others.unionByName(incoming))
+        self._commit(version, rows, touched, note)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self._table.shape(rows).withColumn("part", F.expr(self._partition))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, in as many tasks as its size needs."""
+        placed = self._placed(rows)
+        return placed.hint("rebalance", "part") if self._is_partitioned else placed
+
+    def _commit(
+        self, version: int, placed: DataFrame, partitions: Collection[int], note: Any
+    ) -> None:
+        name = f"{version}-{uuid.uuid4().hex[:12]}"
+        ordered = placed.sortWithinPartitions("part", *self.key)
+        ordered.write.partitionBy("part").parquet((self.folder / name).uri)
+        written = {p: f"{name}/part={p}" for p in (self.folder / name).partition_values("part")}
+
+        previous = self._describe(version - 1)["folders"]
+        kept = {p: folder for p, folder in previous.items() if int(p) not in partitions}
+        if strays := written.keys() & kept.keys():
+            raise ValueError(f"rows fall into partitions that are not replaced: {sorted(strays)}")
+        changed = sorted({*partitions, *map(int, written)})
+        self._publish(version, {"folders": kept | written, "changed": changed, "note": note})
+        self._retire(version, set(written.values()), set(previous.values()) - set(kept.values()))
+
     def _describe(self, version: int) -> dict[str, Any]:
         return _NOTHING if version < 0 else (self.folder / f"_versions/{version}").read_json()
 

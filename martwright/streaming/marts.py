@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup, stack, with_keys
+from martwright.operators.joins import lookup, stack, thinned, with_keys
 from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH
 from martwright.plans.marketplace import CUSTOMERS, ITEMS, ORDERS, PERSON, PURCHASED
 from martwright.plans.marts import tables as marts
@@ -72,9 +72,10 @@ class DailySales(StreamJob):
     def update(self, rows: DataFrame, number: int) -> None:
         # An order of an unknown customer is kept too, because it can supersede an earlier version.
         known = self.lake.read(CUSTOMER_PERSONS).selectExpr("customer_id", "true AS has_customer")
-        arriving = lookup(ORDERS.valid_rows(rows), known, "customer_id")
-        arriving = lookup(arriving, self.lake.read(ORDER_TOTALS), "order_id")
-        self.orders.merge(number, arriving, ORDERS.latest)
+        valid = ORDERS.valid_rows(rows)
+        arriving = lookup(valid, thinned(known, rows.select("customer_id")), "customer_id")
+        totals = thinned(self.lake.read(ORDER_TOTALS), rows.select("order_id"))
+        self.orders.merge(number, lookup(arriving, totals, "order_id"), ORDERS.latest)
 
         months = self.orders.changed_partitions(number)
         days = marts.daily_totals(self.orders.read(number, months).where("has_customer"))
@@ -151,7 +152,8 @@ class CohortMart(StreamJob):
         self.mart = VersionedTable(self.lake, "mart", cohorts.schema, cohorts.sort_by)
 
     def update(self, rows: DataFrame, number: int) -> None:
-        arriving = lookup(ORDERS.valid_rows(rows), self.lake.read(CUSTOMER_PERSONS), "customer_id")
+        customers = thinned(self.lake.read(CUSTOMER_PERSONS), rows.select("customer_id"))
+        arriving = lookup(ORDERS.valid_rows(rows), customers, "customer_id")
         self.orders.merge(number, arriving, ORDERS.latest)
 
         months = self.orders.changed_partitions(number)

@@ -62,7 +62,6 @@ class PaymentMatching(StreamJob):
 
     def __init__(self, source: Lake, out: Lake):
         super().__init__(source, out)
-        self.lake.location(SIGHTINGS).make_folder()
         self.outcomes = VersionedTable(
             self.lake,
             "outcomes",

@@ -113,7 +113,10 @@ def test_recommendations_beat_the_best_sellers(spark, medium_dir):
     buyers = history.groupby("product_id")[PERSON].nunique()
     popular = list(buyers.sort_values(ascending=False, kind="stable").index)
     returning = later.index.intersection(owned.index)
-    plain = {p: [item for item in popular if item not in owned[p]][:10] for p in returning}
+    plain = {
+        person: [item for item in popular if item not in own][:10]
+        for person, own in owned[returning].items()
+    }
 
     def hits(choices) -> int:
         return sum(not later[person].isdisjoint(choices[person]) for person in returning)

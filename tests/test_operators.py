@@ -6,6 +6,7 @@ import csv
 import io
 import itertools
 import math
+import os
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -16,7 +17,7 @@ from martwright.functions.geo import EARTH_RADIUS_KM
 from martwright.operators import baskets, csv_lines
 from martwright.operators.components import component_roots
 from martwright.operators.differences import changed_keys
-from martwright.operators.joins import lookup, with_keys, without_keys
+from martwright.operators.joins import fits_broadcast, lookup, with_keys, without_keys
 from martwright.operators.proximity import within_reach
 from martwright.operators.ranks import medians, with_quantile_scores
 from martwright.operators.spelling import least_within_one_edit
@@ -37,6 +38,13 @@ def test_null_keys_match_only_when_asked_to(spark):
     assert_same_rows(without_keys(rows, table.select("key")), [("",)])
 
 
+def test_what_fits_a_broadcast_depends_on_bytes_and_not_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1KB"})
+    assert fits_broadcast(spark.range(20)) and fits_broadcast(spark.range(0))
+    assert not fits_broadcast(spark.range(100))
+    assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 2000) AS key"))
+
+
 def test_changed_keys_are_added_removed_or_different(spark):
     schema = "key string, value double"
     old = [(None, None), ("near", 1.0), ("far", 1.0), ("emptied", 1.0), ("removed", None)]
@@ -101,20 +109,24 @@ def test_radius_search_is_exact_at_poles_date_line_and_in_crowds(spark, pick, cr
 
 
 def within_one_edit(a: str, b: str) -> bool:
-    if a and b and a[0] == b[0]:
-        return within_one_edit(a[1:], b[1:])
+    same = len(os.path.commonprefix([a, b]))
+    a, b = a[same:], b[same:]
     return a[1:] == b[1:] or a[1:] == b or a == b[1:]
 
 
-def test_spellings_are_one_edit_apart_and_not_a_swap(spark, pick):
-    texts = ["".join(letters) for n in range(5) for letters in itertools.product("ab😠", repeat=n)]
-    rows = [(pick.choice("xy"), text, pick.randrange(10**6)) for text in texts]
+def test_spellings_of_any_length_are_one_edit_apart_and_not_a_swap(spark, pick):
+    texts = ["".join(word) for n in range(5) for word in itertools.product("a$😠", repeat=n)]
+    spellings = [(pick.choice("xy"), text) for text in texts]
+    long = "".join(pick.choices("abc", k=15_000))
+    spellings += [("x", f"{long}{middle}{long}") for middle in ("", "x", "xy", "yx", "zzzz")]
+    ranks = pick.sample(range(1000), len(spellings))
+    rows = [(rank, *spelling) for rank, spelling in zip(ranks, spellings)]
     expected = [
-        (*row, min(r for scope, t, r in rows if scope == row[0] and within_one_edit(t, row[1])))
+        (*row, min(r for r, scope, t in rows if scope == row[1] and within_one_edit(t, row[2])))
         for row in rows
     ]
-    frame = spark.createDataFrame(rows, "scope string, text string, rarity int")
-    assert_same_rows(least_within_one_edit(frame, ["scope"], "text", "rarity"), expected)
+    frame = spark.createDataFrame(rows, "rank int, scope string, text string")
+    assert_same_rows(least_within_one_edit(frame, ["scope"], "text", "rank"), expected)
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ import pytest
 
 from martwright.operators import baskets
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, thinned
 from martwright.plans.dataset import loaded_before
 from martwright.plans.marketplace import ITEMS
 from martwright.plans.marts.tables import MART_COHORT, MARTS
@@ -72,6 +72,14 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark, configure
     assert "skew=true" in plan_of(result)
 
 
+def test_few_keys_thin_a_table_without_a_shuffle_and_many_leave_it_whole(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    table = spark.range(10_000)
+    found = thinned(table, spark.range(3))
+    assert found.count() == 3 and "hashpartitioning" not in plan_of(found)
+    assert thinned(table, spark.range(1000)) is table
+
+
 def test_a_giant_basket_takes_linear_time(spark, monkeypatch):
     # Pairing up this basket, or copying it to each of its tiles, would make 10 billion rows.
     monkeypatch.setattr(baskets, "ITEMS_PER_TILE", 1)

@@ -82,7 +82,9 @@ def put(table: VersionedTable, version: int, *rows: tuple) -> None:
     table.merge(version, table.spark.createDataFrame(list(rows), STOCK), newest, note=version)
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(lake):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(lake, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     table = stock(lake)
     put(table, 0, (None, 1, 1), ("b", 5, 2), ("c", 1, 3))
     untouched = table.read(partitions=[3]).inputFiles()
