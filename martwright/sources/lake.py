@@ -158,7 +158,7 @@ class Lake:
             raise IncompleteTable(f"{folder}: '{unfinished}' must finish before '{job}' starts")
         with self._writing(table, job):
             rows = _laid_out(table, rows)
-            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer = rows.write.option("partitionOverwriteMode", "DYNAMIC")
             writer.parquet(folder.uri, "overwrite", list(table.partition_by))
             for values in emptied:
                 partition = "/".join(f"{n}={v}" for n, v in zip(table.partition_by, values))

@@ -51,6 +51,7 @@ class OrderWindows(StreamJob):
 
     def __init__(self, source: Lake, out: Lake):
         super().__init__(source, out)
+        self.settings["spark.sql.streaming.multipleWatermarkPolicy"] = "min"
         schema = "window_start timestamp_ntz, window_end timestamp_ntz, orders bigint"
         self.windows = VersionedTable(self.lake, "windows", schema, ["window_start", "window_end"])
 

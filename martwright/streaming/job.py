@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.plans.dataset import Dataset
-from martwright.session import concurrently
+from martwright.session import concurrently, overridden
 from martwright.sources.lake import Lake, Table
 
 
@@ -43,6 +43,7 @@ class StreamJob(ABC):
         datasets: the datasets whose rows stream in.
         lookups: tables that stand still; a job keeps the copy that it made at its first start.
         clock: the load column in whose order a backfill hands over the rows.
+        settings: Spark settings that hold for this stream only.
     """
 
     name: ClassVar[str]
@@ -53,6 +54,7 @@ class StreamJob(ABC):
     def __init__(self, source: Lake, out: Lake):
         self.source = source
         self.lake = out.within(self.name)
+        self.settings: dict[str, str] = {}
 
     def transform(self, *arriving: DataFrame) -> DataFrame:
         """The streaming part of the job, from one stream for each of ``datasets``."""
@@ -67,17 +69,19 @@ class StreamJob(ABC):
         """What is stored now."""
 
     def start(self, every: str | None = None, inbox: Lake | None = None) -> StreamingQuery:
-        """Follow the bronze folders of the source, or of ``inbox``, from where the job stopped."""
-        concurrently(self.lake.spark, *[partial(self._keep_copy, table) for table in self.lookups])
+        """Follow the source's bronze folders, or a backfill's ``inbox``, from the last stop on."""
+        spark = self.lake.spark
+        concurrently(spark, *[partial(self._keep_copy, table) for table in self.lookups])
         streams = [(inbox or self.source).read_stream(dataset.bronze) for dataset in self.datasets]
-        return (
-            self.transform(*streams)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.update)
-            .option("checkpointLocation", f"{self.lake.root}/checkpoint")
-            .trigger(**trigger(every))
-            .start()
-        )
+        with overridden(spark, self.settings):
+            return (
+                self.transform(*streams)
+                .writeStream.outputMode("update")
+                .foreachBatch(self.update)
+                .option("checkpointLocation", f"{self.lake.root}/checkpoint")
+                .trigger(**trigger(every))
+                .start()
+            )
 
     def _keep_copy(self, table: Table) -> None:
         if not self.lake.is_complete(table):
@@ -111,6 +115,8 @@ def replay(kind: type[StreamJob], source: Lake, out: Lake, portions: int = 3) ->
 
     for periods in zip(*(load_periods(source.read(t), job.clock, portions) for t in tables)):
         concurrently(source.spark, *[partial(deliver, *pair) for pair in zip(tables, periods)])
+        # The next portion clears old state anyway, so no empty micro-batch needs to run for that.
+        job.settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         job.start(inbox=inbox).awaitTermination()
         job = kind(source, out)
     return job.result()
