@@ -6,6 +6,8 @@ their minimum, never gathered, so neither long chains nor huge hubs are a proble
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from martwright.operators.aggregates import summarise
@@ -13,15 +15,18 @@ from martwright.operators.joins import lookup
 from martwright.session import write_through
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(
+    links: DataFrame, store: Callable[[DataFrame], DataFrame] = write_through
+) -> DataFrame:
     """Map each ``node`` to the smallest node, its ``root``, that links ``a`` - ``b`` lead to.
 
-    A node that is the smallest of its own component has no row.
+    A node that is the smallest of its own component has no row. ``store`` writes the links of
+    each iteration to the shared folder.
     """
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = write_through(edges.distinct())
+    edges = store(edges.distinct())
     while not _are_stars(edges):
-        edges = write_through(_small_star(_large_star(edges)).distinct())
+        edges = store(_small_star(_large_star(edges)).distinct())
     return edges.selectExpr("high AS node", "low AS root")
 
 

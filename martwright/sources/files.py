@@ -70,9 +70,13 @@ class Location:
 
     def write_json(self, value: Any, *, overwrite: bool = True) -> None:
         """Write a small JSON file in place."""
+        self.write_bytes(json.dumps(value, default=str).encode(), overwrite=overwrite)
+
+    def write_bytes(self, content: bytes, *, overwrite: bool = True) -> None:
+        """Write a small file in place."""
         stream = self._system.create(self._path, overwrite)
         try:
-            stream.write(bytearray(json.dumps(value, default=str).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

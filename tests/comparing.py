@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from martwright.sql_definitions import definition
+from martwright.sql_definitions import definition, has_definition
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -25,8 +25,8 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each source table in ``data_dir``."""
     connection = duckdb.connect()
-    for pattern in ("bronze_*.parquet", "landing_*.parquet"):
-        for path in Path(data_dir).glob(pattern):
+    for path in Path(data_dir).glob("*.parquet"):
+        if not has_definition(path.stem):
             files = f"{path}/**/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
