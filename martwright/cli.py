@@ -7,13 +7,15 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from martwright import catalog
 from martwright.plans.bronze.audit import audit_landing
-from martwright.plans.marketplace import DATASETS
+from martwright.plans.marketplace import DATASETS, FOLLOWUPS
 from martwright.plans.runs.end_to_end import LAYERS, run
+from martwright.plans.runs.incremental import update
 from martwright.session import build_session
 from martwright.sources.lake import Lake
 from martwright.sources.landing import Landing
@@ -41,6 +43,13 @@ def _run(options: argparse.Namespace) -> None:
     print(json.dumps(reports, indent=2))
 
 
+def _update(options: argparse.Namespace) -> None:
+    """Load new and late files, and merge just their rows into silver, the star and the marts."""
+    folders = options.landing_dir, options.out_dir
+    reports = update(build_session(), *folders, retry_after_seconds=options.retry_after)
+    print(json.dumps(reports, indent=2))
+
+
 def _audit(options: argparse.Namespace) -> None:
     """Check exports for missing datasets, changed headers and malformed records."""
     _deliver(audit_landing(build_session(), options.landing_dir), options)
@@ -56,7 +65,7 @@ def _job(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Query the stored bronze, silver, star and mart tables by name."""
     lake = Lake(build_session(), options.data_dir)
-    lake.register_views(t for tables in LAYERS.values() for t in tables if lake.is_complete(t))
+    lake.register_views(filter(lake.is_complete, chain(*LAYERS.values(), [FOLLOWUPS.silver])))
     _deliver(lake.spark.sql(options.query), options)
 
 
@@ -95,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
 
     whole_run = add_command("run", _run, landing, out)
     whole_run.add_argument("--run-id", help="a new id rebuilds the tables even without new exports")
-    whole_run.add_argument("--retry-after", type=float, default=180, metavar="SECONDS")
+    for command in (whole_run, add_command("update", _update, landing, out)):
+        command.add_argument("--retry-after", type=float, default=180, metavar="SECONDS")
     add_command("audit", _audit, landing, result)
     add_command("sql", _sql, data, result).add_argument("query")
     add_command("watch", _watch, landing, out, every)

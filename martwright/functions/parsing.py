@@ -6,7 +6,9 @@ Each parser states its accepted forms as a pattern, because Spark's own casts ac
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,14 +46,30 @@ def to_timestamp(text: Column, pattern: str | None = None) -> Column:
     """Parse a real calendar time without a zone.
 
     The text must be exactly ``yyyy-MM-dd HH:mm:ss`` unless another Spark ``pattern`` is given.
+    Its fixed-width numbers must have all their digits, and the year must not be 0.
     """
     if pattern is None:
         return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
+    text = F.when(text.rlike(_shape(pattern)), text)
     # Read as UTC, so that times which the session's zone skips in spring stay as written.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
 
 
+def _shape(pattern: str) -> str:
+    """A regular expression for the texts that a time pattern writes."""
+    digits = {"yyyy": r"(?!0000)\d{4}"} | dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d")
+    parts = [found[0] for found in re.finditer(r"([A-Za-z])\1*|'[^']*'|\[.*\]|.", pattern)]
+    free = {part: ".*" for part in parts if part[0].isalpha() or len(part) > 1}
+    return "^" + "".join((free | digits).get(part, re.escape(part)) for part in parts) + r"\z"
+
+
+@cache
+def time_parser(pattern: str | None) -> Parser:
+    """:func:`to_timestamp` for one pattern."""
+    return partial(to_timestamp, pattern=pattern)
+
+
 PARSERS: dict[str, Parser] = {
     "int": to_int,
     "double": to_double,

@@ -10,13 +10,14 @@ joins get shuffles of their own and can always be split. A side is broadcast onl
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.session import size_setting
+
 # What a value takes in a broadcast table beyond the bytes of its text.
 VALUE_OVERHEAD_BYTES = 16
 
@@ -53,9 +54,7 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are within the size that the session allows a broadcast."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.search(r"(-?\d+)([kmgt]?)", setting.lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     texts = " + ".join(f"coalesce(octet_length(string({name})), 0)" for name in rows.columns)
     overhead = VALUE_OVERHEAD_BYTES * len(rows.columns)
     return limit > 0 and (rows.selectExpr(f"sum({texts} + {overhead})").first()[0] or 0) <= limit

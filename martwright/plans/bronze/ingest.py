@@ -2,65 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import day_of, time_digits
 from martwright.operators.joins import stack
+from martwright.plans.bronze.loads import Loads
 from martwright.plans.dataset import LOAD_COLUMNS, Dataset
 from martwright.plans.marketplace import DATASETS
 from martwright.session import concurrently
 from martwright.sources.lake import Lake
-from martwright.sources.landing import LANDING_LINES, Landing, read_exports
-
-
-def stamp(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Turn exported records into bronze rows; the batch follows from ``export_time``."""
-    return records.select(
-        *dataset.columns,
-        F.col("export_time").alias("ingestion_timestamp"),
-        day_of("export_time").alias("ingestion_date"),
-        time_digits("export_time").alias("batch_id"),
-        F.lit(f"{dataset.name}_dataset").alias("source_file"),
-    )
-
-
-def append_batches(lake: Lake, dataset: Dataset, records: DataFrame) -> None:
-    """Append whole exports as new partitions, leaving all other batches untouched.
-
-    Unlike a plain append, repeating this after a failure cannot store a record twice.
-    """
-    lake.replace_partitions(dataset.bronze, stamp(records, dataset), "append")
+from martwright.sources.landing import LANDING_LINES, Landing
 
 
 def load_exports(
     landing: Landing, dataset: Dataset, lake: Lake, later_by: timedelta = timedelta()
 ) -> int:
-    """Load a dataset's exports that bronze does not have yet, and return their number.
+    """Load a dataset's files that bronze does not have yet; return how many exports had any.
 
     With ``later_by``, each export counts as a new batch made that much later.
     """
-    receipts = lake.location(dataset.bronze) / "_loaded"
-    receipts.make_folder()
-    loaded = {datetime.fromisoformat(name) for name in receipts.names()}
-    exports = {time + later_by: folder for time, folder in landing.exports(dataset.name).items()}
-
-    # Exports of the same second share a batch id, and a batch is always written whole.
-    new_batches = set(map(_batch_time, exports.keys() - loaded))
-    pending = {t: folder.uri for t, folder in exports.items() if _batch_time(t) in new_batches}
-    if pending:
-        records = read_exports(lake.spark, pending, dataset.columns, landing.spare_columns)
-        append_batches(lake, dataset, records)
-    for time, folder in pending.items():
-        (receipts / f"{time.year:04}{time:%m%dT%H%M%S.%f}").write_json(folder)
-    return len(pending)
-
-
-def _batch_time(export_time: datetime) -> datetime:
-    return export_time.replace(microsecond=0)
+    files = [file._replace(time=file.time + later_by) for file in landing.files(dataset.name)]
+    return Loads(lake, dataset).load(files)
 
 
 def restore_landing(data_dir: str, lake: Lake) -> Landing:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.parsing import PARSERS, Parser
+from martwright.functions.parsing import PARSERS, Parser, time_parser
 from martwright.operators.screening import QUARANTINED, REASONS, REJECTED, keep_valid, screen
 from martwright.operators.versions import latest_by_key, mean_by_key
 from martwright.sources.lake import Table, column_types
@@ -44,6 +44,9 @@ class Dataset:
         flags: SQL conditions that silver keeps as further boolean columns.
         averaged: if set, a key's rows are measurements and silver has their mean in these
             columns; otherwise they are versions and silver has the latest.
+        time_format: the Spark pattern of its times, unless that is ``yyyy-MM-dd HH:mm:ss``.
+        typed: the columns that arrive with their type, and not as text.
+        bronze_name: the name of its source table, unless that is ``bronze_<name>``.
         width: if set, only this many leading columns of silver are wanted; see :meth:`up_to`.
     """
 
@@ -55,6 +58,9 @@ class Dataset:
     normalise: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     flags: Mapping[str, str] = field(default_factory=dict)
     averaged: Sequence[str] = ()
+    time_format: str | None = None
+    typed: Sequence[str] = ()
+    bronze_name: str | None = None
     width: int | None = None
 
     def up_to(self, column: str) -> Dataset:
@@ -83,14 +89,17 @@ class Dataset:
 
     @property
     def parsers(self) -> dict[str, Parser]:
-        """The parser of each column that is not text."""
-        return {name: PARSERS[kind] for name, kind in self.types.items() if kind != "string"}
+        """The parser of each column that arrives as text and is not meant to be text."""
+        parsers = PARSERS | {"timestamp_ntz": time_parser(self.time_format)}
+        parsed = (name for name in self.columns if name not in self.typed)
+        return {name: parsers[self.types[name]] for name in parsed if self.types[name] != "string"}
 
     @cached_property
     def bronze(self) -> Table:
         """Every row ever loaded, as text."""
-        text = ", ".join(f"{name} string" for name in self.columns)
-        return Table(f"bronze_{self.name}", f"{text}, {LOAD_SCHEMA}", partition_by=BATCH)
+        raw = (f"{n} {kind if n in self.typed else 'string'}" for n, kind in self.types.items())
+        name = self.bronze_name or f"bronze_{self.name}"
+        return Table(name, ", ".join([*raw, LOAD_SCHEMA]), partition_by=BATCH)
 
     @cached_property
     def silver(self) -> Table:

@@ -4,21 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.aggregates import summarise
 from martwright.plans.incremental.batches import pending_merges
+from martwright.plans.incremental.silver import MergedSilver
 from martwright.plans.marketplace import GEOLOCATION
 from martwright.sources.lake import Lake
-from martwright.sources.versioned import VersionedTable
-
-# Sums and a count merge exactly, where stored means would drift.
-SUMS_SCHEMA = """geolocation_zip_code_prefix string, geolocation_city string,
-    geolocation_state string, lat_sum double, lng_sum double, points bigint"""
-
-
-def _add_up(sums: DataFrame) -> DataFrame:
-    return summarise(
-        sums, GEOLOCATION.key, lat_sum="sum(lat_sum)", lng_sum="sum(lng_sum)", points="sum(points)"
-    )
 
 
 def merge_geolocation_means(
@@ -30,20 +19,8 @@ def merge_geolocation_means(
 ) -> DataFrame:
     """Add each new batch of points to the stored sums, once; return the means and their points."""
     source, lake = Lake(spark, data_dir), Lake(spark, out_dir)
-    table = VersionedTable(lake, "merged_geolocation", SUMS_SCHEMA, GEOLOCATION.key)
-    for merge in pending_merges(table, source, [GEOLOCATION], first_load_before):
-        points = GEOLOCATION.valid_rows(source.read(GEOLOCATION.bronze, merge.batches)).selectExpr(
-            *GEOLOCATION.key,
-            "geolocation_lat AS lat_sum",
-            "geolocation_lng AS lng_sum",
-            "1 AS points",
-        )
-        table.merge(merge.version, points, _add_up, merge.merged)
-    return table.read().selectExpr(
-        "geolocation_zip_code_prefix",
-        "lat_sum / points AS geolocation_lat",
-        "lng_sum / points AS geolocation_lng",
-        "geolocation_city",
-        "geolocation_state",
-        "points",
-    )
+    means = MergedSilver(lake.within("merged_geolocation"), GEOLOCATION)
+    for merge in pending_merges(means.table, source, [GEOLOCATION], first_load_before):
+        means.merge(merge.version, source.read(GEOLOCATION.bronze, merge.batches), merge.merged)
+    lake.serve(GEOLOCATION.silver, means.table.folder)
+    return means.table.read().select(*GEOLOCATION.silver.types, "points")

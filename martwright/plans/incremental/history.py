@@ -10,24 +10,30 @@ from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup, stack
 from martwright.operators.versions import changes
 from martwright.plans.dataset import BATCH, Dataset
-from martwright.plans.marketplace import ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS, SELLERS
+from martwright.plans.marketplace import (
+    CUSTOMERS,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PURCHASED,
+    REVIEWS,
+    SELLERS,
+)
 from martwright.plans.marts.tables import MART_SALES_DAILY
 from martwright.plans.star.tables import FACT_ORDER_ITEMS
 from martwright.sources.lake import Lake, Table, publish
 
-# The datasets that belong to an order, as far as their columns reach the facts.
-FACT_INPUTS = (
-    ORDERS.up_to(PURCHASED),
-    ITEMS.up_to("freight_value"),
-    PAYMENTS.up_to("payment_value"),
-    REVIEWS.up_to("review_score"),
-)
+# The datasets that the facts are made of, by the column that leads from them to an order.
+FACT_INPUTS = {
+    "order_id": (ORDERS.up_to(PURCHASED), ITEMS, PAYMENTS, REVIEWS.up_to("review_score")),
+    "customer_id": (CUSTOMERS,),
+}
 
 
 def real_changes(dataset: Dataset, bronze: DataFrame) -> DataFrame:
     """Each batch's valid version of a key, if it is the first or differs from the one before."""
     versions = dataset.latest(dataset.valid_rows(bronze), per=BATCH)
-    tracked = [name for name in dataset.columns if name not in dataset.key]
+    tracked = [name for name in dataset.columns[: dataset.width] if name not in dataset.key]
     return changes(versions, dataset.key, BATCH, tracked)
 
 
@@ -97,26 +103,32 @@ def seller_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select(*ITEMS.key, "seller_id", "period.*").drop("valid_from")
 
 
-def first_arrivals(dataset: Dataset, bronze: DataFrame) -> DataFrame:
-    """The ``order_id`` of each distinct valid version, and the day when it first ``arrived``."""
-    versions = summarise(
-        dataset.valid_rows(bronze), list(dataset.silver.types), arrived="min(ingestion_date)"
+def fact_changes(lake: Lake) -> DataFrame:
+    """Each real change in what the facts are made of, with its day and its order's purchase time.
+
+    A customer's change counts for every order that now names that customer.
+    """
+
+    def changed(dataset: Dataset, link: str) -> DataFrame:
+        versions = real_changes(dataset, lake.read(dataset.bronze))
+        return versions.selectExpr(f"'{dataset.name}' AS dataset", link, "ingestion_date")
+
+    orders = lake.get(ORDERS.up_to(PURCHASED).silver).dropna(subset=[PURCHASED])
+    return stack(
+        lookup(stack(changed(dataset, link) for dataset in datasets), orders, link, "inner")
+        for link, datasets in FACT_INPUTS.items()
     )
-    return versions.selectExpr(f"'{dataset.name}' AS dataset", "order_id", "arrived")
 
 
 def reload_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many months after a purchase its rows still change, to choose what to reload.
 
-    ``covered_share`` is the part of a dataset's versions that arrived at most ``months_back``
+    ``covered_share`` is the part of a dataset's changes that arrived at most ``months_back``
     month boundaries after the purchase, and so would be caught by a reload reaching that far.
     """
-    lake = Lake(spark, data_dir)
-    arrivals = stack(first_arrivals(d, lake.read(d.bronze)) for d in FACT_INPUTS)
-    orders = lake.get(ORDERS.up_to(PURCHASED).silver).dropna(subset=[PURCHASED])
     delays = summarise(
-        lookup(arrivals, orders, "order_id", "inner"),
-        ["dataset", months_crossed(PURCHASED, "arrived").alias("months_back")],
+        fact_changes(Lake(spark, data_dir)),
+        ["dataset", months_crossed(PURCHASED, "ingestion_date").alias("months_back")],
         versions="count(*)",
     )
     return delays.selectExpr(
@@ -148,4 +160,5 @@ def sales_daily_restatement(
     """Compare the days before ``known_on`` as they were known on that day and as they are now."""
     lake, day = Lake(spark, data_dir), F.lit(known_on).cast("date")
     then = lake.from_batches(MART_SALES_DAILY, F.col("ingestion_date") <= day)
-    return compare_daily_sales(then, lake.get(MART_SALES_DAILY)).where(F.col("day") < day)
+    now = lake.from_batches(MART_SALES_DAILY, F.lit(True))
+    return compare_daily_sales(then, now).where(F.col("day") < day)

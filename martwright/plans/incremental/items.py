@@ -14,6 +14,8 @@ from martwright.plans.silver.jobs import append_refused
 from martwright.sources.lake import Lake, Table
 from martwright.sources.versioned import VersionedTable
 
+FOLDER = "merged_items"
+
 DECIMAL_COMMA = (r"^(\d++),(\d++)\z", "$1.$2")
 DAY_FIRST = (r"^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d:\d\d)\z", "$3-$2-$1 $4")
 
@@ -27,37 +29,46 @@ UNRECOVERED = Table(
 
 
 def merged_items(lake: Lake) -> VersionedTable:
-    """The silver items with what a merge must know: their batch, first batch and repair state."""
+    """The silver items with what a merge must know: their batch, first batch and repair state.
+
+    An item has a row for its best version as it came, and one for its best ``repaired`` version.
+    The better of the two ``is_current``, and is what other jobs read as the silver table.
+    """
     schema = (
         f"{ITEMS.silver.schema}, {BATCH_SCHEMA},"
-        " first_ingestion_date date, first_batch_id bigint, repaired boolean"
+        " first_ingestion_date date, first_batch_id bigint, repaired boolean, is_current boolean"
     )
     return VersionedTable(lake, "silver_items", schema, ITEMS.key, LOAD_MONTH)
 
 
 def _as_versions(screened: DataFrame, repaired: bool) -> DataFrame:
     first_seen = {f"first_{name}": F.col(name) for name in BATCH}
-    return ITEMS.accept(screened).withColumns({**first_seen, "repaired": F.lit(repaired)})
+    states = {"repaired": F.lit(repaired), "is_current": F.lit(True)}
+    return ITEMS.accept(screened).withColumns(first_seen | states)
 
 
 def _winning_versions(versions: DataFrame) -> DataFrame:
-    """Keep each item's latest version, an unrepaired one on a full tie, and its earliest batch."""
-    return summarise(
+    """Keep an item's latest version of each kind; on a full tie the unrepaired one is current."""
+    best = summarise(
         versions,
-        ITEMS.key,
-        kept=f"max(struct({', '.join(ITEMS.version_order)}, NOT repaired AS original))",
+        [*ITEMS.key, "repaired"],
+        kept=f"max(struct({', '.join(ITEMS.version_order)}))",
         first_seen="min(struct(first_ingestion_date, first_batch_id))",
-    ).selectExpr(*ITEMS.key, "kept.*", "first_seen.*", "NOT kept.original AS repaired")
+    )
+    place = f"row_number() OVER (PARTITION BY {', '.join(ITEMS.key)} ORDER BY kept DESC, repaired)"
+    return best.selectExpr("*", "kept.*", "first_seen.*", f"{place} = 1 AS is_current")
 
 
-def merge_item_batches(source: Lake, lake: Lake, first_load_before: str | None) -> VersionedTable:
+def merge_item_batches(source: Lake, out: Lake, first_load_before: str | None) -> VersionedTable:
     """Merge each new batch of items, reading only that batch and the stored table."""
+    lake = out.within(FOLDER)
     table = merged_items(lake)
     for merge in pending_merges(table, source, [ITEMS], first_load_before):
         screened = ITEMS.screen(source.read(ITEMS.bronze, merge.batches))
         # Refused rows come first: once the merge is recorded, the batch is never read again.
         append_refused(ITEMS, screened, lake, merge.version)
         table.merge(merge.version, _as_versions(screened, False), _winning_versions, merge.merged)
+    out.serve(ITEMS.silver, table.folder, "is_current")
     return table
 
 
@@ -68,10 +79,10 @@ def merge_silver_items(
     *,
     first_load_before: str | None = "2023-12-01",
 ) -> DataFrame:
-    """Upsert new item batches; return the table with each item's first and current batch."""
-    lake = Lake(spark, out_dir).within("merged_items")
-    table = merge_item_batches(Lake(spark, data_dir), lake, first_load_before)
-    return table.read().select(*ITEMS.silver.types, "first_batch_id", "batch_id")
+    """Upsert new item batches; return the unrepaired items with their first and current batch."""
+    table = merge_item_batches(Lake(spark, data_dir), Lake(spark, out_dir), first_load_before)
+    as_they_came = table.read().where("NOT repaired")
+    return as_they_came.select(*ITEMS.silver.types, "first_batch_id", "batch_id")
 
 
 def repair(quarantined: DataFrame) -> DataFrame:
@@ -98,7 +109,7 @@ def replay_quarantine(lake: Lake) -> None:
 
 def quarantine_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all item batches, replay their quarantine and return the items, marked if repaired."""
-    lake = Lake(spark, out_dir).within("merged_items")
-    table = merge_item_batches(Lake(spark, data_dir), lake, first_load_before=None)
-    replay_quarantine(lake)
-    return table.read().select(*ITEMS.silver.types, "repaired")
+    out = Lake(spark, out_dir)
+    table = merge_item_batches(Lake(spark, data_dir), out, first_load_before=None)
+    replay_quarantine(out.within(FOLDER))
+    return table.read().where("is_current").select(*ITEMS.silver.types, "repaired")

@@ -1,9 +1,10 @@
 """Carry new and corrected orders, customers, payments and reviews into the stored order fact.
 
 A fact row cannot be corrected from a batch alone: a changed payment needs the order's other
-payments, and a new order needs a customer who came long before. So each batch's winning rows are
-first appended, typed and cut to the columns that the fact needs, to a ledger per dataset. A merge
-reads only its own batch from bronze, and recomputes only the orders that the batch concerns.
+payments, and a new order needs a customer who came long before. So the current rows of all four
+datasets are kept, cut to the columns that the fact needs. The orders double as the index from an
+order to its purchase month. Payments, reviews and facts are filed under that month, and are read
+only for the months of the orders that a batch concerns.
 """
 
 from __future__ import annotations
@@ -12,27 +13,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import stack, thinned, with_keys
+from martwright.operators.joins import lookup, stack, thinned, with_keys
 from martwright.plans import marketplace
-from martwright.plans.dataset import Dataset
 from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH, Merge, pending_merges
+from martwright.plans.incremental.silver import MergedSilver
 from martwright.plans.star.tables import FACT_ORDERS
 from martwright.session import concurrently, staged
-from martwright.sources.lake import Lake, Table, derive
+from martwright.sources.lake import Lake, derive
 from martwright.sources.versioned import VersionedTable
 
 ORDERS = marketplace.ORDERS.up_to(marketplace.PURCHASED)
 CUSTOMERS = marketplace.CUSTOMERS.up_to("customer_state")
-PAYMENTS = marketplace.PAYMENTS.up_to("payment_value")
-REVIEWS = marketplace.REVIEWS.up_to("review_score")
+DETAILS = (marketplace.PAYMENTS.up_to("payment_value"), marketplace.REVIEWS.up_to("review_score"))
 
-BY_ORDER = (ORDERS, PAYMENTS, REVIEWS)
-LEDGERS = {
-    dataset: Table(f"ledger_{dataset.name}", f"{dataset.silver.schema}, {BATCH_SCHEMA}")
-    for dataset in (*BY_ORDER, CUSTOMERS)
-}
-
-Entries = dict[Dataset, DataFrame]
+DETAILS_SCHEMA = ", ".join(
+    [DETAILS[0].silver.schema, "review_id string, review_score int, dataset string, month int"]
+)
+# Details wait in this partition while their order is unknown or undated.
+NO_MONTH = 0
 
 
 def merged_orders(lake: Lake) -> VersionedTable:
@@ -40,41 +38,47 @@ def merged_orders(lake: Lake) -> VersionedTable:
     return VersionedTable(lake, "fact_orders", FACT_ORDERS.schema, ORDERS.key, PURCHASE_MONTH)
 
 
-def affected_orders(new: Entries, history: Entries) -> DataFrame:
-    """The ids of the orders that ``new`` entries name, or whose customer they name."""
-    of_customers = with_keys(history[ORDERS], new[CUSTOMERS].select("customer_id"))
-    named = [of_customers, *(new[dataset] for dataset in BY_ORDER)]
-    return stack(rows.select("order_id") for rows in named).dropna().distinct()
-
-
-def current_entries(order_ids: DataFrame, history: Entries) -> Entries:
-    """The latest version of everything that bears on some orders."""
-    own = {dataset: with_keys(history[dataset], order_ids) for dataset in BY_ORDER}
-    own[CUSTOMERS] = thinned(history[CUSTOMERS], own[ORDERS].select("customer_id"))
-    return {dataset: dataset.latest(rows) for dataset, rows in own.items()}
-
-
-def _facts(current: Entries) -> DataFrame:
-    return derive(FACT_ORDERS, {d.silver: d.silver.shape(rows) for d, rows in current.items()})
-
-
-def _apply(merge: Merge, source: Lake, lake: Lake, table: VersionedTable) -> None:
-    def record(dataset: Dataset) -> None:
-        valid = dataset.valid_rows(source.read(dataset.bronze, merge.batches))
-        lake.append_once(LEDGERS[dataset], dataset.latest(valid), merge.version)
-
-    def entries_from(version: int) -> Entries:
-        numbers = range(version, merge.version + 1)
-        return {dataset: lake.additions(ledger, numbers) for dataset, ledger in LEDGERS.items()}
-
-    concurrently(lake.spark, *[partial(record, dataset) for dataset in LEDGERS])
-    history = entries_from(0)
-    if merge.version == 0:
-        table.replace(0, _facts(history), merge.merged)
-        return
-    with staged(affected_orders(entries_from(merge.version), history)) as affected:
-        facts = _facts(current_entries(affected, history))
-        table.replace_keys(merge.version, affected, facts, merge.merged)
+class OrderMerge:
+    """The order fact and the current rows behind it. All four tables have the same versions."""
+
+    def __init__(self, source: Lake, lake: Lake):
+        self.source = source
+        self.orders = MergedSilver(lake, ORDERS, PURCHASE_MONTH)
+        self.customers = MergedSilver(lake, CUSTOMERS)
+        schema = f"{DETAILS_SCHEMA}, {BATCH_SCHEMA}"
+        self.details = VersionedTable(lake, "details", schema, ORDERS.key, "month")
+        self.facts = merged_orders(lake)
+
+    def apply(self, merge: Merge) -> None:
+        """Merge some batches. The fact is published last, so a merge that stops is repeated."""
+        spark, version = self.source.spark, merge.version
+        new = {d: self.source.read(d.bronze, merge.batches) for d in (ORDERS, CUSTOMERS, *DETAILS)}
+        current = (self.orders, self.customers)
+        concurrently(spark, *[partial(own.merge, version, new[own.dataset]) for own in current])
+
+        arriving = stack(
+            d.valid_rows(new[d]).selectExpr("*", f"'{d.name}' AS dataset") for d in DETAILS
+        ).dropna(subset=["order_id"])
+        before, now = (self.orders.table.read(number) for number in (version - 1, version))
+        of_customers = with_keys(now, new[CUSTOMERS].select("customer_id"))
+        named = stack([arriving, ORDERS.valid_rows(new[ORDERS]), of_customers])
+        with staged(named.select("order_id").distinct()) as affected:
+            dated = with_keys(before.union(now), affected).selectExpr(PURCHASE_MONTH).dropna()
+            months = [NO_MONTH, *(row[0] for row in dated.distinct().collect())]
+            orders = with_keys(self.orders.table.read(version, months), affected)
+
+            known = stack([with_keys(self.details.read(version - 1, months), affected), arriving])
+            latest = stack(d.latest(known.where(f"dataset = '{d.name}'")) for d in DETAILS)
+            filing = orders.selectExpr("order_id", f"{PURCHASE_MONTH} AS month")
+            filed = lookup(latest.drop("month"), filing, "order_id")
+            self.details.replace_keys(version, affected, filed, within=months)
+
+            details = with_keys(self.details.read(version, months), affected)
+            customers = thinned(self.customers.table.read(version), orders.select("customer_id"))
+            inputs = {d.silver: details.where(f"dataset = '{d.name}'") for d in DETAILS}
+            inputs |= {ORDERS.silver: orders, CUSTOMERS.silver: customers}
+            facts = derive(FACT_ORDERS, {own: own.shape(rows) for own, rows in inputs.items()})
+            self.facts.replace_keys(version, affected, facts, merge.merged, months)
 
 
 def merge_fact_orders(
@@ -89,8 +93,9 @@ def merge_fact_orders(
     Only the months that hold or held an affected order are rewritten. An order moves when its
     purchase time is corrected, and leaves when its new customer is unknown.
     """
-    source, lake = Lake(spark, data_dir), Lake(spark, out_dir).within("merged_orders")
-    table = merged_orders(lake)
-    for merge in pending_merges(table, source, list(LEDGERS), first_load_before):
-        _apply(merge, source, lake, table)
-    return table.read()
+    source, out = Lake(spark, data_dir), Lake(spark, out_dir)
+    job, datasets = OrderMerge(source, out.within("merged_orders")), [ORDERS, CUSTOMERS, *DETAILS]
+    for merge in pending_merges(job.facts, source, datasets, first_load_before):
+        job.apply(merge)
+    out.serve(FACT_ORDERS, job.facts.folder)
+    return job.facts.read()

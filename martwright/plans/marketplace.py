@@ -173,3 +173,15 @@ GEOLOCATION = Dataset(
 )
 
 DATASETS = (ORDERS, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS, PRODUCTS, SELLERS, GEOLOCATION)
+
+# Messages to the help desk. They come from another system, and the star does not use them.
+FOLLOWUPS = Dataset(
+    name="review_followups",
+    silver_name="silver_followups",
+    bronze_name="review_followups",
+    schema="followup_id bigint, order_id string, sent_at timestamp_ntz, message string",
+    key=["followup_id"],
+    rules={"order_id": "order_id IS NOT NULL"},
+    time_format="dd.MM.yyyy HH:mm",
+    typed=["followup_id"],
+)

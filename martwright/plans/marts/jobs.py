@@ -12,7 +12,7 @@ from martwright.operators.aggregates import summarise
 from martwright.operators.joins import stack
 from martwright.plans.dataset import loaded_before
 from martwright.plans.marts import tables
-from martwright.plans.star.jobs import rebuild_all, store_sources, store_star
+from martwright.plans.star.jobs import rebuild_all, silver_as_of, store_sources, store_star
 from martwright.plans.star.tables import DIM_REVIEWS, FACT_ORDER_ITEMS, STAR
 from martwright.sources.lake import Lake, publish
 
@@ -46,12 +46,12 @@ def refresh_marts(
     pass ``None`` to start with all batches.
     """
     source, lake = Lake(spark, data_dir), Lake(spark, out_dir)
-    is_new = not any(map(lake.has, tables.MARTS))
-    first_load = [loaded_before(first_load_before)] if first_load_before and is_new else []
-    for batches in [*first_load, None]:
-        store_sources(source, lake, batches)
-        store_star(lake)
+    if first_load_before and not any(map(lake.has, tables.MARTS)):
+        store_star(lake, silver_as_of(source, loaded_before(first_load_before)))
         store_marts(lake)
+    store_sources(source, lake)
+    store_star(lake)
+    store_marts(lake)
     return stack(
         summarise(
             lake.read(mart),

@@ -17,7 +17,7 @@ from martwright.operators.joins import stack
 from martwright.plans.bronze.ingest import load_exports, restore_landing
 from martwright.plans.dataset import Dataset
 from martwright.plans.marketplace import DATASETS
-from martwright.plans.runs.end_to_end import LAYERS, identify_run, run_stages, stages
+from martwright.plans.runs.end_to_end import LAYERS, identify_run, landed_files, run_stages, stages
 from martwright.plans.runs.journal import JobFailed, Stage
 from martwright.plans.star.jobs import rebuild
 from martwright.session import checkpoint, concurrently
@@ -49,8 +49,8 @@ def end_to_end_resume(
 ) -> DataFrame:
     """Stop a run at each of the jobs ``stops``, restart it, and count every table in the end."""
     lake = Lake(spark)
-    landing = restore_landing(data_dir, lake)
-    work, run_id = stages(landing, lake), identify_run(landing)
+    landed = landed_files(restore_landing(data_dir, lake))
+    work, run_id = stages(landed, lake), identify_run(landed)
     for job_name in stops:
         try:
             run_stages(lake, stopping_at(work, job_name), run_id)

@@ -7,7 +7,7 @@ the table as stored.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,11 +81,14 @@ def store_route(dataset: Dataset, screened: DataFrame, route: str, target: Lake)
     return target.replace(table, rows) if target.has(table) or not rows.isEmpty() else 0
 
 
-def append_refused(dataset: Dataset, screened: DataFrame, target: Lake, number: int) -> None:
-    """Add one increment's refused rows to their tables; repeating a ``number`` adds nothing."""
+def append_refused(
+    dataset: Dataset, screened: DataFrame, target: Lake, number: int, *, start_over: bool = False
+) -> None:
+    """Add one increment's refused rows to their tables, as :meth:`Lake.append_once` does."""
 
     def append(route: str) -> None:
-        target.append_once(dataset.set_aside[route], refused(invalid, route, LOAD_COLUMNS), number)
+        rows = refused(invalid, route, LOAD_COLUMNS)
+        target.append_once(dataset.set_aside[route], rows, number, start_over=start_over)
 
     with cached(_invalid(dataset, screened)) as invalid:
         concurrently(target.spark, *[partial(append, route) for route in dataset.refusing_routes])
@@ -141,3 +144,15 @@ def silver_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def silver_geolocation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The mean position of the valid points of each zip prefix, city and state."""
     return _rebuilt(marketplace.GEOLOCATION, spark, data_dir, out_dir)
+
+
+def clean_followups(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    time_format: str = marketplace.FOLLOWUPS.time_format,
+) -> DataFrame:
+    """The latest valid version of each message to the help desk, which has its own time format."""
+    followups = replace(marketplace.FOLLOWUPS, time_format=time_format)
+    return _rebuilt(followups, spark, data_dir, out_dir)

@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_number
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import stack
+from martwright.operators.joins import stack, with_keys
 from martwright.plans.dataset import loaded_before
-from martwright.plans.marketplace import CUSTOMERS, DATASETS, DELIVERED, GEOLOCATION, ORDERS
+from martwright.plans.marketplace import (
+    CUSTOMERS,
+    DATASETS,
+    DELIVERED,
+    GEOLOCATION,
+    ITEMS,
+    ORDERS,
+    PURCHASED,
+)
 from martwright.plans.star import tables
-from martwright.session import cached, concurrently
-from martwright.sources.lake import Lake, Table, publish
+from martwright.session import cached, concurrently, write_through
+from martwright.sources.lake import Lake, Table, derive, publish
 
 STAR_SOURCES = tuple(dataset.silver for dataset in DATASETS if dataset is not GEOLOCATION)
 
@@ -50,20 +58,37 @@ def rebuild_all(lake: Lake, independent: Iterable[Table]) -> None:
     concurrently(lake.spark, *[partial(rebuild, lake, table) for table in independent])
 
 
-def store_sources(source: Lake, target: Lake, batches: Column | None = None) -> None:
-    """Store the seven silver tables that the star reads, from all batches or only some."""
+def store_sources(source: Lake, target: Lake) -> None:
+    """Give ``target`` the seven silver tables that the star reads.
+
+    Only those that ``source`` lacks, or has stored before its latest batch, are made from bronze.
+    """
 
     def store(table: Table) -> None:
-        rows = source.compute(table) if batches is None else source.from_batches(table, batches)
-        target.replace(table, rows)
+        if not source.is_current(table):
+            target.replace(table, source.compute(table))
+        elif not source.root.is_same(target.root):
+            target.replace(table, source.read(table))
 
     concurrently(target.spark, *[partial(store, table) for table in STAR_SOURCES])
 
 
-def store_star(lake: Lake) -> None:
-    """Replace the star with what follows from the lake's silver tables."""
+def store_star(lake: Lake, silver: Lake | None = None) -> None:
+    """Replace a lake's star with what follows from its own silver tables, or from another's."""
+
+    def store(table: Table) -> None:
+        lake.replace(table, (silver or lake).compute(table))
+
     for step in tables.LOAD_ORDER:
-        rebuild_all(lake, step)
+        concurrently(lake.spark, *[partial(store, table) for table in step])
+
+
+def silver_as_of(source: Lake, batches: Column) -> Lake:
+    """A new lake with the star's silver tables as they follow from some batches only."""
+    lake = Lake(source.spark)
+    writes = [partial(lake.replace, t, source.from_batches(t, batches)) for t in STAR_SOURCES]
+    concurrently(lake.spark, *writes)
+    return lake
 
 
 def load_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,6 +125,15 @@ def reload_months(lake: Lake, fact: Table, rows: DataFrame, first_month: int) ->
         lake.replace_partitions(fact, recent, f"reload from {first_month}", emptied)
 
 
+def recent_item_facts(source: Lake, first_month: int) -> DataFrame:
+    """The item fact from ``first_month`` on. Older items go before they are parsed or reduced."""
+    orders = source.get(tables.ORDERS_ENRICHED).where(month_number(PURCHASED) >= first_month)
+    orders = write_through(orders)
+    items = ITEMS.silver if source.is_current(ITEMS.silver) else ITEMS.bronze
+    recent = with_keys(source.read(items), orders.select("order_id"))
+    return derive(tables.FACT_ORDER_ITEMS, {items: recent, tables.ORDERS_ENRICHED: orders})
+
+
 def fact_month_reload(
     spark: SparkSession,
     data_dir: str,
@@ -115,7 +149,7 @@ def fact_month_reload(
     source, lake, fact = Lake(spark, data_dir), Lake(spark, out_dir), tables.FACT_ORDER_ITEMS
     if not lake.has(fact):
         lake.replace(fact, source.from_batches(fact, loaded_before(first_load_before)))
-    reload_months(lake, fact, source.compute(fact), first_month)
+    reload_months(lake, fact, recent_item_facts(source, first_month), first_month)
     return summarise(
         lake.read(fact),
         [month_number(fact.month_of).alias("purchase_month")],

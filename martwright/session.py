@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import io
+import re
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import Location
@@ -36,6 +41,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 _OVERRIDING = threading.Lock()
+_SHIPPING = threading.Lock()
+_SHIPPED: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(
@@ -62,6 +69,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a setting such as ``128m`` stands for."""
+    number, unit = re.search(r"(-?\d+)([kmgt]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside this application's own process."""
     master = spark.sparkContext.master
@@ -91,6 +104,22 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/martwright-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package even if only the submitting machine has it."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        if context in _SHIPPED or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        target = Location(spark, f"{fresh_folder(spark)}.zip")
+        target.write_bytes(content.getvalue())
+        context.addPyFile(target.qualified)
+        _SHIPPED.add(context)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

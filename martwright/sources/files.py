@@ -4,12 +4,22 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A file's path within a folder, its bytes, and when it was written (seconds since 1970)."""
+
+    name: str
+    size: int
+    modified: float
+
+
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
@@ -28,9 +38,27 @@ class Location:
         """The last part of the path."""
         return self.uri.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        """The folder that this lies in."""
+        return Location(self.spark, self.uri.rpartition("/")[0])
+
+    @property
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
+    def _new(self, java_class: str, *arguments: Any) -> Any:
+        return getattr(self.spark._jvm, java_class)(*arguments)
+
     @cached_property
     def _path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._new("org.apache.hadoop.fs.Path", self.uri)
+
+    @cached_property
+    def _codec(self) -> Any:
+        codecs = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+        return self._new(codecs, self._system.getConf()).getCodec(self._path)
 
     @cached_property
     def _system(self) -> Any:
@@ -40,6 +68,14 @@ class Location:
         """Tell whether anything is stored here."""
         return self._system.exists(self._path)
 
+    def is_same(self, other: Location) -> bool:
+        """Tell whether both name one place, however they spell it."""
+        return self.qualified == other.qualified
+
+    def is_compressed(self) -> bool:
+        """Tell whether this file's name says that it is compressed."""
+        return self._codec is not None
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
@@ -51,6 +87,22 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def files(self) -> list[FileEntry]:
+        """The files at any depth in this folder, without hidden ones; or this file itself."""
+
+        def below(path: Any, prefix: str) -> Iterator[FileEntry]:
+            for entry in self._system.listStatus(path):
+                child = entry.getPath()
+                if (name := child.getName()).startswith((".", "_")):
+                    continue
+                if entry.isDirectory():
+                    yield from below(child, f"{prefix}{name}/")
+                else:
+                    seconds = entry.getModificationTime() / 1000
+                    yield FileEntry(prefix + name, entry.getLen(), seconds)
+
+        return sorted(below(self._path, "")) if self.exists() else []
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders in this folder."""
         prefix = f"{column}="
@@ -60,6 +112,14 @@ class Location:
         """When this file was last written, in seconds since 1970."""
         return self._system.getFileStatus(self._path).getModificationTime() / 1000
 
+    def lines(self) -> Iterator[str]:
+        """The lines of a text file, fetched one by one. Meant for a look at its beginning."""
+        with closing(self._system.open(self._path)) as stream:
+            content = self._codec.createInputStream(stream) if self.is_compressed() else stream
+            characters = self._new("java.io.InputStreamReader", content, "UTF-8")
+            with closing(self._new("java.io.BufferedReader", characters)) as reader:
+                yield from iter(reader.readLine, None)
+
     def read_json(self) -> Any:
         """Read a small JSON file."""
         stream = self._system.open(self._path)
@@ -82,7 +142,7 @@ class Location:
 
     def publish_json(self, value: Any) -> None:
         """Create a small JSON file that appears whole or not at all, and never replace one."""
-        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+        draft = self.parent / f".{uuid.uuid4().hex}"
         draft.write_json(value)
         try:
             draft.move_to(self)
@@ -91,7 +151,8 @@ class Location:
             raise
 
     def move_to(self, target: Location) -> None:
-        """Let something that was just prepared here appear, in one step, where nothing is yet."""
+        """Let what is stored here appear, in one step, where nothing is yet."""
+        target.parent.make_folder()
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(target.uri)
 

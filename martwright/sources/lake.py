@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_number
-from martwright.session import concurrently, fresh_folder, write_through
+from martwright.session import concurrently, fresh_folder, size_setting, write_through
 from martwright.sources.files import Location
 
+# The folder in which a versioned table has one small file for each version.
+VERSIONS = "_versions"
+
 
 class IncompleteTable(RuntimeError):
     """A write to the table is under way, or stopped before it had finished."""
@@ -29,7 +33,7 @@ class Table:
     Attributes:
         schema: the columns, as ``name type`` pairs between commas.
         build: computes the rows from one DataFrame for each of ``inputs``.
-        sort_by: the order of the rows in each file, which lets readers skip row groups and pages.
+        sort_by: the order of each partition's rows, which lets readers skip files and pages.
         partition_by: the columns that become folders.
         month_of: if set, the only partition column is not in ``schema`` but is this time's yyyyMM.
     """
@@ -47,14 +51,19 @@ class Table:
         """The Spark type of each column, in order."""
         return column_types(self.schema)
 
+    @property
+    def sources(self) -> set[str]:
+        """The names of the source tables that this one is computed from, directly or not."""
+        return {name for table in self.inputs for name in table.sources} or {self.name}
+
     def shape(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns with their declared types."""
         return rows.selectExpr(*[f"CAST({n} AS {kind}) AS {n}" for n, kind in self.types.items()])
 
-    def read_folders(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    def read_folders(self, spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
         """Read any number of this table's folders; plans then know the size of just those."""
         if paths:
-            return spark.read.schema(self.schema).parquet(*paths)
+            return spark.read.schema(self.schema).options(**options).parquet(*paths)
         return self.shape(spark.range(1).selectExpr(*[f"NULL AS {n}" for n in self.types]).limit(0))
 
 
@@ -81,7 +90,11 @@ def derive(table: Table, given: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 class Lake:
-    """A folder that holds each table as ``<name>.parquet``, readable by any Parquet tool."""
+    """A folder that holds each table as ``<name>.parquet``, readable by any Parquet tool.
+
+    A table that a merge or a stream keeps current is read from that job's versions instead, from
+    the moment the job has called :meth:`serve` until the table is next replaced.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         """Open ``folder``, or a new folder inside the cluster's shared folder."""
@@ -99,18 +112,44 @@ class Lake:
 
     def has(self, table: Table) -> bool:
         """Tell whether ``table`` has been written here, completely or not."""
-        return self.location(table).exists() or self._marker(table).exists()
+        return self._is_stored(table) or self._marker(table).exists()
 
     def is_complete(self, table: Table) -> bool:
         """Tell whether ``table`` is stored and its last write has finished."""
-        return self.location(table).exists() and not self._marker(table).exists()
+        return self._is_stored(table) and not self._marker(table).exists()
+
+    def is_current(self, table: Table) -> bool:
+        """Tell whether ``table`` is complete and was written after its inputs last changed."""
+
+        def changed(stored: Table) -> float:
+            served = self._served(stored)
+            folder = self.root / served["folder"] / VERSIONS if served else self.location(stored)
+            return max((file.modified for file in folder.files()), default=0)
+
+        return self.is_complete(table) and all(changed(table) > changed(t) for t in table.inputs)
+
+    def serve(self, table: Table, folder: Location, where: str = "true") -> None:
+        """Answer for ``table`` with those rows of a versioned table here that satisfy ``where``."""
+        served = {"folder": folder.uri.removeprefix(f"{self.root}/"), "where": where}
+        if self._served(table) != served or not self.is_complete(table):
+            with self.writing(table, "serve"):
+                self._pointer(table).write_json(served)
+
+    def serves(self, table: Table, folder: Location) -> bool:
+        """Tell whether ``table`` is read from the versioned table in ``folder``."""
+        served = self.is_complete(table) and self._served(table)
+        return bool(served) and folder.uri == f"{self.root}/{served['folder']}"
 
     def read(self, table: Table, where: Column | str | None = None) -> DataFrame:
         """Read a stored table. ``where`` may use its partition columns to skip folders."""
         if self._marker(table).exists():
             raise IncompleteTable(f"{self.location(table)}: repeat the job that was writing it")
-        schema = f"{table.schema}, {table.partition_by[0]} int" if table.month_of else table.schema
-        rows = self.spark.read.schema(schema).parquet(self.location(table).uri)
+        if served := self._served(table):
+            rows = latest_version(self.root / served["folder"]).where(served["where"])
+            rows = _with_month(table, rows)
+        else:
+            month = f", {table.partition_by[0]} int" if table.month_of else ""
+            rows = self.spark.read.schema(table.schema + month).parquet(self.location(table).uri)
         return (rows if where is None else rows.where(where)).selectExpr(*table.types)
 
     def read_stream(self, table: Table) -> DataFrame:
@@ -141,8 +180,11 @@ class Lake:
         """Replace the stored table with ``rows`` and return how many were written."""
         written = Observation()
         rows = _laid_out(table, rows).observe(written, F.expr("count(*) AS row_count"))
-        with self._writing(table, "replace"):
-            rows.write.parquet(self.location(table).uri, "overwrite", list(table.partition_by))
+        with self.writing(table, "replace"):
+            writer = rows.write.option("partitionOverwriteMode", "STATIC")
+            writer.parquet(self.location(table).uri, "overwrite", list(table.partition_by))
+            if self._pointer(table).exists():
+                self._pointer(table).write_json(None)
         return written.get["row_count"]
 
     def replace_partitions(
@@ -150,33 +192,49 @@ class Lake:
     ) -> None:
         """Replace the partitions that ``rows`` fall into and leave all other files untouched.
 
-        The partitions with the values in ``emptied`` are replaced with no rows. If this stops
-        midway, the table stays unreadable until the same ``job`` has been repeated.
+        The partitions with the values in ``emptied`` leave the table; their files are kept under
+        ``retired``. If this stops midway, the table stays unreadable until the same ``job`` has
+        been repeated.
         """
-        marker, folder = self._marker(table), self.location(table)
-        if marker.exists() and (unfinished := marker.read_json()) != job:
-            raise IncompleteTable(f"{folder}: '{unfinished}' must finish before '{job}' starts")
-        with self._writing(table, job):
-            rows = _laid_out(table, rows)
-            writer = rows.write.option("partitionOverwriteMode", "DYNAMIC")
+        folder = self.location(table)
+        if self._served(table):
+            raise ValueError(f"{table.name} is kept by a merge; it can only be replaced whole")
+        with self.writing(table, job, alone=True):
+            writer = _laid_out(table, rows).write.option("partitionOverwriteMode", "DYNAMIC")
             writer.parquet(folder.uri, "overwrite", list(table.partition_by))
+            retired = self.within(f"retired/{uuid.uuid4().hex}").location(table)
             for values in emptied:
                 partition = "/".join(f"{n}={v}" for n, v in zip(table.partition_by, values))
-                nothing = rows.drop(*table.partition_by).limit(0)
-                nothing.write.parquet((folder / partition).uri, "overwrite")
+                if (folder / partition).exists():
+                    (folder / partition).move_to(retired / partition)
 
-    def append_once(self, table: Table, rows: DataFrame, number: int) -> None:
-        """Add ``rows`` to an unpartitioned table as its addition ``number``; safe to repeat."""
-        with self._writing(table, "append"):
-            folder = self.location(table) / f"addition={number}"
-            table.shape(rows).write.parquet(folder.uri, "overwrite")
+    def append_once(
+        self, table: Table, rows: DataFrame, number: int, *, start_over: bool = False
+    ) -> None:
+        """Add ``rows`` to an unpartitioned table as its addition ``number``; safe to repeat.
 
-    def additions(self, table: Table, numbers: range) -> DataFrame:
-        """Read some finished additions, even while a later one is still being written."""
-        folder = self.location(table)
-        stored = map(int, folder.partition_values("addition"))
-        paths = [f"{folder}/addition={number}" for number in stored if number in numbers]
-        return table.read_folders(self.spark, paths)
+        With ``start_over`` they replace all that the table held.
+        """
+        folder, rows = self.location(table), table.shape(rows)
+        with self.writing(table, "append"):
+            if start_over:
+                writer = rows.withColumn("addition", F.lit(number)).write.partitionBy("addition")
+                writer.option("partitionOverwriteMode", "STATIC").parquet(folder.uri, "overwrite")
+            else:
+                rows.write.parquet(f"{folder}/addition={number}", "overwrite")
+
+    @contextmanager
+    def writing(self, table: Table, job: str, *, alone: bool = False) -> Iterator[None]:
+        """Mark a table as incomplete; the mark deliberately stays if the block fails.
+
+        A job that changes only a part must be ``alone``: it cannot mend what another has left.
+        """
+        marker = self._marker(table)
+        if alone and marker.exists() and (unfinished := marker.read_json()) != job:
+            raise IncompleteTable(f"{table.name}: '{unfinished}' must finish before '{job}' starts")
+        marker.write_json(job)
+        yield
+        marker.discard()
 
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make tables readable by name in ``spark.sql``."""
@@ -191,22 +249,45 @@ class Lake:
     def _marker(self, table: Table) -> Location:
         return self.root / f"_{table.name}.writing"
 
-    @contextmanager
-    def _writing(self, table: Table, job: str) -> Iterator[None]:
-        """Mark a table as incomplete; the mark deliberately stays if the block fails."""
-        marker = self._marker(table)
-        marker.write_json(job)
-        yield
-        marker.discard()
+    def _pointer(self, table: Table) -> Location:
+        return self.root / f"_{table.name}.served"
+
+    def _served(self, table: Table) -> dict[str, str] | None:
+        pointer = self._pointer(table)
+        return pointer.read_json() if table.build and pointer.exists() else None
+
+    def _is_stored(self, table: Table) -> bool:
+        return self.location(table).exists() or bool(self._served(table))
+
+
+def latest_version(folder: Location) -> DataFrame:
+    """The current rows of the :class:`~martwright.sources.versioned.VersionedTable` in a folder."""
+    newest = max((folder / VERSIONS).names(), key=int)
+    version = (folder / VERSIONS / newest).read_json()
+    paths = [f"{folder}/{path}" for path in version["folders"].values()]
+    return Table(folder.name, version["schema"]).read_folders(folder.spark, paths)
+
+
+def _with_month(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.month_of:
+        return rows
+    return rows.withColumn(table.partition_by[0], month_number(table.month_of))
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Arrange rows for writing: a large month is split over many tasks, and each file is sorted."""
-    rows = table.shape(rows)
-    if table.month_of:
-        (month,) = table.partition_by
-        rows = rows.withColumn(month, month_number(table.month_of)).hint("rebalance", month)
-    return rows.sortWithinPartitions(*table.partition_by, *table.sort_by) if table.sort_by else rows
+    """Arrange rows for writing, so that a partition's files hold disjoint ranges of the key.
+
+    Finding the ranges takes a sampling pass. That is saved if all input fits into one file.
+    """
+    rows, order = _with_month(table, table.shape(rows)), [*table.partition_by, *table.sort_by]
+    if not table.sort_by:
+        return rows
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scanned = sum(leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
+    if scanned > size_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes"):
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = rows.repartition(*table.partition_by) if table.partition_by else rows.repartition(1)
+    return rows.sortWithinPartitions(*order)
 
 
 def publish(table: Table, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:

@@ -1,23 +1,24 @@
 """A partitioned Parquet table that can be updated from its own content without risk.
 
 Overwriting partitions in place is fine for data that can be computed again. A table that is its
-own input would lose rows if the overwrite stopped midway. So an update writes the partitions it
-changes into a new folder, and then publishes one small file that says which folder holds each
-partition now. Until then readers, and a repeat of the update, see the previous version.
+own input would lose rows if the overwrite stopped midway. So each partition has a few *slots*. An
+update writes the partitions it changes into slots that no recent version uses, and then publishes
+one small file that says which slot holds each partition now. Until then readers, and a repeat of
+the update, see the previous version. As slots are used again, old copies never pile up.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Collection, Sequence
+from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import fits_broadcast, with_keys, without_keys
 from martwright.session import concurrently, staged
-from martwright.sources.lake import Lake, Table
+from martwright.sources.lake import VERSIONS, Lake, Table
 
 # Files are kept for this many versions, for readers that began before the latest updates.
 RETAINED_VERSIONS = 5
@@ -33,6 +34,11 @@ def monthly(time: str) -> str:
     return f"year({time}) * 100 + month({time})"
 
 
+def bucketed(key: str, buckets: int = 16) -> str:
+    """SQL that partitions a table by a hash of a key."""
+    return f"pmod(xxhash64({key}), {buckets})"
+
+
 class VersionedTable:
     """A table with one row per ``key`` and versions numbered from 0.
 
@@ -61,14 +67,12 @@ class VersionedTable:
         self._partition = f"CAST(coalesce({partition or 0}, 0) AS int)"
         self._is_partitioned = partition is not None
         self._keys_move = keys_move
-        self._latest = max(map(int, (self.folder / "_versions").names()), default=-1)
-        self._own_files: set[str] = set()
-        self._superseded: dict[int, set[str]] = {}
+        self._latest = max(map(int, (self.folder / VERSIONS).names()), default=-1)
 
     @property
     def version(self) -> int:
         """The latest version, or -1 before the first."""
-        while (self.folder / f"_versions/{self._latest + 1}").exists():
+        while (self.folder / f"{VERSIONS}/{self._latest + 1}").exists():
             self._latest += 1
         return self._latest
 
@@ -81,6 +85,10 @@ class VersionedTable:
         """The partitions that a version wrote or removed."""
         return self._describe(version)["changed"]
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows belong in."""
+        return [row[0] for row in rows.selectExpr(self._partition).distinct().collect()]
+
     def read(
         self, version: int | None = None, partitions: Collection[int] | None = None
     ) -> DataFrame:
@@ -112,12 +120,21 @@ class VersionedTable:
             self.replace(version, combine(self.read(version - 1).unionByName(shape(rows))), note)
             return
         with staged(shape(combine(shape(rows)))) as incoming:
-            self._swap(version, incoming.select(*self.key), incoming, combine, note)
+            within = None if self._keys_move else ()
+            self._swap(version, incoming.select(*self.key), incoming, combine, note, within)
 
     def replace_keys(
-        self, version: int, keys: DataFrame, rows: DataFrame, note: Any = None
+        self,
+        version: int,
+        keys: DataFrame,
+        rows: DataFrame,
+        note: Any = None,
+        within: Collection[int] | None = None,
     ) -> None:
-        """Remove the rows with ``keys`` and insert ``rows``, whose keys must be among them."""
+        """Remove the rows with ``keys`` and insert ``rows``, whose keys must be among them.
+
+        If the keys are known to lie ``within`` some partitions, no other partition is read.
+        """
         if self._is_done(version):
             return
         rows = self._table.shape(rows)
@@ -126,7 +143,7 @@ class VersionedTable:
             self.replace(version, others.unionByName(rows), note)
             return
         with staged(rows) as incoming:
-            self._swap(version, keys, incoming, None, note)
+            self._swap(version, keys, incoming, None, note, within)
 
     def replace(self, version: int, rows: DataFrame, note: Any = None) -> None:
         """Make ``rows`` the whole table."""
@@ -145,13 +162,6 @@ class VersionedTable:
         if not self._is_done(version):
             self._publish(version, self._describe(version - 1) | {"changed": []})
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no retained version needs. With no update running, they can be removed."""
-        retained = range(max(self.version + 1 - RETAINED_VERSIONS, 0), self.version + 1)
-        needed = {path for v in retained for path in self._describe(v)["folders"].values()}
-        stored = [f"{n}/{p}" for n in self.folder.names() for p in (self.folder / n).names()]
-        return [f"{self.folder}/{path}" for path in stored if path not in needed]
-
     def _swap(
         self,
         version: int,
@@ -159,16 +169,15 @@ class VersionedTable:
         incoming: DataFrame,
         combine: Callable[[DataFrame], DataFrame] | None,
         note: Any,
+        within: Collection[int] | None,
     ) -> None:
         """Swap the stored rows that have ``keys`` for ``incoming``, or for both combined.
 
         If the keys are few enough to broadcast, all other rows are copied without any shuffle.
         """
-        sought = None if combine and not self._keys_move else keys
+        affected = with_keys(self.read(version - 1, within), keys).unionByName(incoming)
         touched, few = concurrently(
-            self.spark,
-            lambda: self._touched(version, incoming, sought),
-            lambda: fits_broadcast(keys),
+            self.spark, lambda: self.partitions_of(affected), lambda: fits_broadcast(keys)
         )
         nearby, keys = self.read(version - 1, touched), F.broadcast(keys) if few else keys
         if combine:
@@ -191,10 +200,18 @@ class VersionedTable:
     def _commit(
         self, version: int, placed: DataFrame, partitions: Collection[int], note: Any
     ) -> None:
-        name = f"{version}-{uuid.uuid4().hex[:12]}"
-        ordered = placed.sortWithinPartitions("part", *self.key)
-        ordered.write.partitionBy("part").parquet((self.folder / name).uri)
-        written = {p: f"{name}/part={p}" for p in (self.folder / name).partition_values("part")}
+        recent = range(max(version - RETAINED_VERSIONS, 0), version)
+        in_use = {item for v in recent for item in self._describe(v)["folders"].items()}
+        free = {p: next(n for n in count() if (p, _slot(p, n)) not in in_use) for p, _ in in_use}
+        slots = F.map_from_arrays(F.lit(list(map(int, free))), F.lit(list(free.values())))
+        slot = F.coalesce(F.try_element_at(slots, "part"), F.lit(0)) if free else F.lit(0)
+
+        seen = Observation()
+        ordered = placed.withColumn("slot", slot).sortWithinPartitions("part", "slot", *self.key)
+        writer = ordered.observe(seen, F.collect_set("part").alias("parts")).write
+        writer = writer.option("partitionOverwriteMode", "DYNAMIC")
+        writer.parquet(self.folder.uri, "overwrite", ["part", "slot"])
+        written = {p: _slot(p, free.get(p, 0)) for p in map(str, seen.get["parts"])}
 
         previous = self._describe(version - 1)["folders"]
         kept = {p: folder for p, folder in previous.items() if int(p) not in partitions}
@@ -202,13 +219,13 @@ class VersionedTable:
             raise ValueError(f"rows fall into partitions that are not replaced: {sorted(strays)}")
         changed = sorted({*partitions, *map(int, written)})
         self._publish(version, {"folders": kept | written, "changed": changed, "note": note})
-        self._retire(version, set(written.values()), set(previous.values()) - set(kept.values()))
 
     def _describe(self, version: int) -> dict[str, Any]:
-        return _NOTHING if version < 0 else (self.folder / f"_versions/{version}").read_json()
+        return _NOTHING if version < 0 else (self.folder / f"{VERSIONS}/{version}").read_json()
 
     def _publish(self, version: int, description: dict[str, Any]) -> None:
-        (self.folder / f"_versions/{version}").publish_json(description)
+        description = description | {"schema": self._table.schema}
+        (self.folder / f"{VERSIONS}/{version}").publish_json(description)
 
     def _is_done(self, version: int) -> bool:
         latest = self.version
@@ -216,16 +233,6 @@ class VersionedTable:
             raise ValueError(f"{self.folder} is at version {latest} and cannot take {version}")
         return version == latest
 
-    def _touched(self, version: int, incoming: DataFrame, keys: DataFrame | None) -> list[int]:
-        """The partitions that receive ``incoming`` rows or hold one of the ``keys``."""
-        affected = incoming
-        if keys is not None:
-            affected = with_keys(self.read(version - 1), keys).unionByName(incoming)
-        return [row[0] for row in affected.selectExpr(self._partition).distinct().collect()]
-
-    def _retire(self, version: int, written: set[str], replaced: set[str]) -> None:
-        """Remove what this very object wrote once no retained version needs it."""
-        self._superseded[version] = replaced & self._own_files
-        self._own_files = (self._own_files - replaced) | written
-        for path in self._superseded.pop(version + 1 - RETAINED_VERSIONS, ()):
-            (self.folder / path).discard()
+
+def _slot(partition: str, number: int) -> str:
+    return f"part={partition}/slot={number}"

@@ -42,6 +42,7 @@ class SilverOrders(StreamJob):
             lambda: append_refused(ORDERS, screened, self.lake, number),
             lambda: self.orders.merge(number, ORDERS.accept(screened), ORDERS.latest),
         )
+        self.out.serve(ORDERS.silver, self.orders.folder)
 
     def result(self) -> DataFrame:
         return ORDERS.silver.shape(self.orders.read())

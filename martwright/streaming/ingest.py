@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import stack
-from martwright.plans.bronze.ingest import restore_landing, stamp
-from martwright.plans.dataset import BATCH, Dataset
+from martwright.plans.bronze.ingest import restore_landing
+from martwright.plans.bronze.loads import Loads
+from martwright.plans.dataset import Dataset
 from martwright.plans.marketplace import DATASETS
 from martwright.session import concurrently
 from martwright.sources.lake import Lake
-from martwright.sources.landing import Landing
+from martwright.sources.landing import ExportFile, Landing
 from martwright.streaming.job import trigger
 
 
@@ -25,16 +26,20 @@ def watch_landing(
     """Follow a dataset's landing files from wherever this stream stopped last.
 
     The batch comes from a file's export and not from the clock, so it does not matter how files
-    are grouped on arrival. Spark's file sink logs what it has committed and readers go by that
-    log, so a bronze folder that a stream writes must not be written by batch jobs as well.
+    are grouped on arrival. The stream only announces files, because their headers decide how they
+    are read. Each micro-batch is a load like any other, with the same record of loaded files.
     """
+
+    def load(announced: DataFrame, number: int) -> None:
+        Loads(lake, dataset).load([ExportFile.at(*file) for file in announced.collect()])
+
+    lake.location(dataset.bronze).make_folder()
     return (
-        stamp(landing.read_stream(dataset.name, dataset.columns), dataset)
-        .writeStream.format("parquet")
-        .partitionBy(*BATCH)
+        landing.arrivals(dataset.name)
+        .writeStream.foreachBatch(load)
         .option("checkpointLocation", f"{lake.root}/_checkpoints/{dataset.bronze.name}")
         .trigger(**trigger(every))
-        .start(lake.location(dataset.bronze).uri)
+        .start()
     )
 
 
@@ -58,9 +63,8 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = {dataset: waiting.exports(dataset.name) for dataset in DATASETS}
 
     def deliver(dataset: Dataset, time: datetime) -> None:
-        export, folder = exports[dataset][time], landing.folder(dataset.name)
-        folder.make_folder()
-        export.move_to(folder / export.name)
+        export = exports[dataset][time]
+        export.move_to(landing.folder(dataset.name) / export.name)
         watch_landing(landing, dataset, lake).awaitTermination()
 
     for dataset in DATASETS:

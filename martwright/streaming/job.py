@@ -52,7 +52,7 @@ class StreamJob(ABC):
     clock: ClassVar[str] = "ingestion_date"
 
     def __init__(self, source: Lake, out: Lake):
-        self.source = source
+        self.source, self.out = source, out
         self.lake = out.within(self.name)
         self.settings: dict[str, str] = {}
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import month_of
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup, stack, thinned, with_keys
 from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH
@@ -18,7 +19,7 @@ from martwright.plans.marts import tables as marts
 from martwright.plans.star import tables as star
 from martwright.session import staged
 from martwright.sources.lake import Lake, Table, column_types
-from martwright.sources.versioned import VersionedTable, monthly
+from martwright.sources.versioned import VersionedTable, bucketed, monthly
 from martwright.streaming.cleaning import current_orders
 from martwright.streaming.job import StreamJob, replay
 
@@ -26,6 +27,10 @@ OUTCOME = f"{PURCHASED} timestamp_ntz, order_status string, delivery_days int, r
 SELLER_SUMS = """items_ordered bigint, items_sold bigint, items_canceled bigint,
     items_scored bigint, items_timed bigint, revenue double, scores double, days bigint"""
 
+# A person's orders in one month, which the start of that month stands for.
+ACTIVITY = f"{PERSON} string, {PURCHASED} timestamp_ntz, orders bigint"
+ACTIVE_MONTH = [PERSON, PURCHASED]
+
 
 def _order_totals(paid: DataFrame, scores: DataFrame, items: DataFrame) -> DataFrame:
     return summarise(
@@ -80,6 +85,7 @@ class DailySales(StreamJob):
         months = self.orders.changed_partitions(number)
         days = marts.daily_totals(self.orders.read(number, months).where("has_customer"))
         self.mart.replace_partitions(number, days, months)
+        self.out.serve(marts.MART_SALES_DAILY, self.mart.folder)
 
     def result(self) -> DataFrame:
         return self.mart.read()
@@ -89,7 +95,8 @@ class SellerMart(StreamJob):
     """Keeps the seller mart current as items are inserted or corrected.
 
     Each seller's sums are kept per purchase month and made anew for the months that change. So
-    nothing is ever subtracted, and a huge seller's other months are not read again.
+    nothing is ever subtracted, and a huge seller's other months are not read again. The mart
+    changes only for the sellers who have or had a part in an order of the micro-batch.
     """
 
     name = "streamed_seller_mart"
@@ -104,23 +111,29 @@ class SellerMart(StreamJob):
             self.lake, "items", placed, ITEMS.key, PURCHASE_MONTH, keys_move=False
         )
         self.sums = VersionedTable(self.lake, "sums", sums, ["month", "seller_id"], "month")
-        self.mart = VersionedTable(self.lake, "mart", marts.MART_SELLER.schema, ["seller_id"])
+        self.mart = VersionedTable(
+            self.lake, "mart", marts.MART_SELLER.schema, ["seller_id"], bucketed("seller_id")
+        )
 
     def update(self, rows: DataFrame, number: int) -> None:
-        placed = lookup(ITEMS.valid_rows(rows), self.lake.read(ORDER_OUTCOMES), "order_id", "inner")
+        orders = rows.select("order_id")
+        outcomes = thinned(self.lake.read(ORDER_OUTCOMES), orders)
+        placed = lookup(ITEMS.valid_rows(rows), outcomes, "order_id", "inner")
         self.items.merge(number, placed, ITEMS.latest)
 
         months = self.items.changed_partitions(number)
         self.sums.replace_partitions(number, _monthly_sums(self.items.read(number, months)), months)
 
-        before_and_after = stack(self.sums.read(v, months) for v in (number - 1, number))
-        sellers = before_and_after.select("seller_id")
-        sums = summarise(
-            with_keys(self.sums.read(number), sellers),
-            ["seller_id"],
-            **{name: f"sum({name})" for name in column_types(SELLER_SUMS)},
-        )
-        self.mart.replace_keys(number, sellers, marts.seller_rates(sums))
+        before_and_after = stack(self.items.read(v, months) for v in (number - 1, number))
+        with staged(with_keys(before_and_after, orders).select("seller_id").distinct()) as sellers:
+            sums = summarise(
+                with_keys(self.sums.read(number), sellers),
+                ["seller_id"],
+                **{name: f"sum({name})" for name in column_types(SELLER_SUMS)},
+            )
+            buckets = self.mart.partitions_of(sellers)
+            self.mart.replace_keys(number, sellers, marts.seller_rates(sums), within=buckets)
+        self.out.serve(marts.MART_SELLER, self.mart.folder)
 
     def result(self) -> DataFrame:
         return self.mart.read()
@@ -137,8 +150,8 @@ def _monthly_sums(items: DataFrame) -> DataFrame:
 class CohortMart(StreamJob):
     """Keeps cohort retention current, also when a late order moves a buyer to an earlier cohort.
 
-    For the persons whom a micro-batch concerns, all former activity is taken out of the counts
-    and all present activity is put in.
+    Orders are counted per person and month. For the persons whose counts a micro-batch changes,
+    all former activity is taken out of the mart and all present activity is put in.
     """
 
     name = "streamed_cohort_mart"
@@ -148,6 +161,9 @@ class CohortMart(StreamJob):
     def __init__(self, source: Lake, out: Lake):
         super().__init__(source, out)
         self.orders = current_orders(self.lake, f"{PERSON} string")
+        self.activity = VersionedTable(
+            self.lake, "activity", ACTIVITY, ACTIVE_MONTH, bucketed(PERSON), keys_move=False
+        )
         cohorts = marts.MART_COHORT
         self.mart = VersionedTable(self.lake, "mart", cohorts.schema, cohorts.sort_by)
 
@@ -157,22 +173,33 @@ class CohortMart(StreamJob):
         self.orders.merge(number, arriving, ORDERS.latest)
 
         months = self.orders.changed_partitions(number)
-        before_and_after = stack(self.orders.read(v, months) for v in (number - 1, number))
+        before_and_after = stack(
+            self.orders.read(version, months).withColumn("orders", F.lit(sign))
+            for version, sign in ((number - 1, -1), (number, 1))
+        )
         concerned = with_keys(before_and_after, rows.select("order_id").distinct())
-        with staged(concerned.select(PERSON).distinct()) as persons:
+        by_month = concerned.dropna(subset=ACTIVE_MONTH).withColumn(PURCHASED, month_of(PURCHASED))
+        with staged(_net_orders(by_month)) as moves:
+            self.activity.merge(number, moves, _net_orders)
+            buckets, persons = self.activity.changed_partitions(number), moves.select(PERSON)
             former, present = (
-                marts.cohort_cells(with_keys(self.orders.read(version), persons))
+                marts.cohort_cells(with_keys(self.activity.read(version, buckets), persons))
                 for version in (number - 1, number)
             )
             withdrawn = former.withColumn("active_users", -F.col("active_users"))
             changes = stack([self.mart.read(number - 1), withdrawn, present])
             cells = summarise(changes, self.mart.key, active_users="sum(active_users)")
             self.mart.replace(number, marts.with_retention(cells.where("active_users > 0")))
+        self.out.serve(marts.MART_COHORT, self.mart.folder)
 
     def result(self) -> DataFrame:
         return self.mart.read()
 
 
+def _net_orders(counts: DataFrame) -> DataFrame:
+    return summarise(counts, ACTIVE_MONTH, orders="sum(orders)").where("orders <> 0")
+
+
 def stream_sales_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the bronze orders into a daily sales mart that is current after every portion."""
     return replay(DailySales, Lake(spark, data_dir), Lake(spark, out_dir))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup, stack, with_keys
+from martwright.operators.joins import lookup, stack, thinned
 from martwright.plans.marketplace import ORDERS, PAYMENTS
-from martwright.session import staged
-from martwright.sources.lake import Lake, Table
+from martwright.session import concurrently, staged
+from martwright.sources.lake import Lake
 from martwright.sources.versioned import VersionedTable, monthly
 from martwright.streaming.job import StreamJob, replay
 
@@ -16,20 +16,18 @@ MATCH_HOURS = 45 * 24
 
 # An order, or one of its payments.
 SIGHTING = ("order_id", "is_payment", "payment_sequential")
+SIGHTINGS = "order_id string, is_payment boolean, payment_sequential int, seen timestamp_ntz"
 
-# Whenever one of them is seen for the first time, or with an earlier time than before.
-SIGHTINGS = Table(
-    "sightings",
-    """order_id string, is_payment boolean, payment_sequential int, seen timestamp_ntz,
-       is_first boolean""",
-)
 
+def _earliest(sightings: DataFrame) -> DataFrame:
+    return summarise(sightings, SIGHTING, seen="min(seen)")
 
-def _news(sightings: DataFrame, logged: DataFrame) -> DataFrame:
-    """The sightings that are not ``logged`` yet, or only with a later time."""
-    known = summarise(with_keys(logged, sightings.select(*SIGHTING)), SIGHTING, known="min(seen)")
-    compared = lookup(sightings, known, SIGHTING, match_nulls=True)
-    return compared.selectExpr("*", "known IS NULL AS is_first").where("is_first OR seen < known")
+
+def _news(sightings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sightings that are not ``stored`` yet, or only with a later time, which is ``known``."""
+    known = thinned(stored, sightings.select(*SIGHTING)).withColumnRenamed("seen", "known")
+    compared = lookup(_earliest(sightings), known, SIGHTING, match_nulls=True)
+    return compared.where("known IS NULL OR seen < known")
 
 
 def _outcomes(parts: DataFrame) -> DataFrame:
@@ -53,8 +51,8 @@ class PaymentMatching(StreamJob):
     """Keeps each order's outcome current: matched, delayed, unpaid, or paid without an order.
 
     Either side may come first and any time later, so a watermarked join would lose matches. The
-    streams are united instead. An append-only log tells news from repeats, and only news reaches
-    the outcomes.
+    streams are united instead. A table with the first sighting of each order and payment tells
+    news from repeats, and only news reaches the outcomes.
     """
 
     name = "payment_matching"
@@ -62,6 +60,9 @@ class PaymentMatching(StreamJob):
 
     def __init__(self, source: Lake, out: Lake):
         super().__init__(source, out)
+        self.sightings = VersionedTable(
+            self.lake, "sightings", SIGHTINGS, SIGHTING, monthly("seen")
+        )
         self.outcomes = VersionedTable(
             self.lake,
             "outcomes",
@@ -76,20 +77,25 @@ class PaymentMatching(StreamJob):
             dataset.valid_rows(rows).selectExpr("*", f"{dataset is PAYMENTS} AS is_payment")
             for dataset, rows in zip(self.datasets, arriving)
         )
-        return valid.dropna(subset=["order_id"]).select(*SIGHTING, "ingestion_timestamp")
+        named = valid.dropna(subset=["order_id"])
+        return named.selectExpr(*SIGHTING, "ingestion_timestamp AS seen")
 
     def update(self, rows: DataFrame, number: int) -> None:
-        with staged(summarise(rows, SIGHTING, seen="min(ingestion_timestamp)")) as sightings:
-            logged = self.lake.additions(SIGHTINGS, range(number))
-            self.lake.append_once(SIGHTINGS, _news(sightings, logged), number)
-        news = self.lake.additions(SIGHTINGS, range(number, number + 1)).selectExpr(
-            "order_id",
-            "if(is_payment, NULL, seen) AS order_seen",
-            "if(is_payment, seen, NULL) AS payment_seen",
-            "int(is_payment AND is_first) AS payments",
-            "NULL AS outcome",
-        )
-        self.outcomes.merge(number, news, _outcomes)
+        with staged(_news(rows, self.sightings.read(number - 1))) as news:
+            former = self.sightings.partitions_of(news.selectExpr("known AS seen").dropna())
+            keys = news.select(*SIGHTING)
+            sides = news.selectExpr(
+                "order_id",
+                "if(is_payment, NULL, seen) AS order_seen",
+                "if(is_payment, seen, NULL) AS payment_seen",
+                "int(is_payment AND known IS NULL) AS payments",
+                "NULL AS outcome",
+            )
+            concurrently(
+                self.lake.spark,
+                lambda: self.sightings.replace_keys(number, keys, news, within=former),
+                lambda: self.outcomes.merge(number, sides, _outcomes),
+            )
 
     def result(self) -> DataFrame:
         return self.outcomes.read()

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 import pytest
 from pyspark.sql import SparkSession
 
-from martwright.plans.marketplace import DATASETS
+from martwright.plans.marketplace import FOLLOWUPS
 from martwright.session import build_session
 from martwright.sources.lake import Lake
 from tests import samples
@@ -54,7 +54,7 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All source tables, full of nulls, repeats, ties and text that does not parse."""
     folder, rows = tmp_path_factory.mktemp("messy"), samples.messy_rows()
     samples.write_lines(folder, samples.messy_files(rows))
-    return samples.write_bronze(folder, rows)
+    return samples.write_bronze(folder, rows | {FOLLOWUPS: samples.messy_followups()})
 
 
 @pytest.fixture
@@ -62,7 +62,7 @@ def bronze(tmp_path) -> Callable[..., str]:
     """Write, or write anew, the bronze tables from rows given by dataset name."""
 
     def write(**rows: list[dict]) -> str:
-        by_dataset = {dataset: rows.pop(dataset.name, []) for dataset in DATASETS}
+        by_dataset = {dataset: rows.pop(dataset.name, []) for dataset in samples.SOURCES}
         assert not rows, f"no such datasets: {list(rows)}"
         return samples.write_bronze(tmp_path / "bronze", by_dataset)
 

@@ -13,7 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from martwright.plans.dataset import Dataset
-from martwright.plans.marketplace import DATASETS
+from martwright.plans.marketplace import DATASETS, FOLLOWUPS
+
+SOURCES = (*DATASETS, FOLLOWUPS)
 
 LOADS = [
     datetime(2023, 1, 2, 3),
@@ -93,12 +95,13 @@ def review(order_id: str, score: int, **values: object) -> dict:
 
 
 def write_bronze(folder: Path, rows: Mapping[Dataset, Iterable[Mapping]]) -> str:
-    """Write all eight bronze tables. A row gives its ``loaded`` time and its non-null text."""
+    """Write every dataset's source table. A row gives its ``loaded`` time and non-null values."""
     folder.mkdir(parents=True, exist_ok=True)
-    for dataset in DATASETS:
+    for dataset in SOURCES:
         given = list(rows.get(dataset, ()))
         times = [row.get("loaded", LOADS[0]) for row in given]
         columns = {c: pa.array([row.get(c) for row in given], "string") for c in dataset.columns}
+        columns |= {name: columns[name].cast("int64") for name in dataset.typed}
         columns |= {
             "ingestion_timestamp": pa.array(times, pa.timestamp("us")),
             "ingestion_date": pa.array([time.date() for time in times], pa.date32()),
@@ -218,6 +221,24 @@ def messy_rows(seed: int = 1) -> dict[Dataset, list[dict]]:
     return {dataset: rows + pick.sample(rows, len(rows) // 8) for dataset, rows in tables.items()}
 
 
+def messy_followups(seed: int = 1) -> list[dict]:
+    """Messages with repeated keys, nulls, and times that miss their format narrowly."""
+    pick = random.Random(seed)
+    times = [None, "12.03.2023 02:30", "01.01.0001 00:00", "31.12.9999 23:59", "10.10.1582 10:00"]
+    times += ["", " 01.02.2023 10:00", "01.02.2023 10:00 ", "1.02.2023 10:00", "30.02.2023 10:00"]
+    times += ["01.02.2023 24:00", "01.02.0000 10:00", "01.02.2023 10:00:00", "2023-02-01 10:00:00"]
+    return [
+        {
+            "loaded": pick.choice(LOADS[:2]),
+            "followup_id": str(pick.randrange(90)),
+            "order_id": pick.choice([None, "o1", "o1", "unknown"]),
+            "sent_at": pick.choice(times),
+            "message": pick.choice([None, "", "late", "LATE\n😠"]),
+        }
+        for _ in range(400)
+    ]
+
+
 def messy_files(rows: Mapping[Dataset, Sequence[Mapping]], seed: int = 1) -> dict:
     """The rows as exports with shuffled, extra and missing columns and uneven records."""
     pick, files = random.Random(seed), {}

@@ -6,13 +6,15 @@ from datetime import date
 
 import pytest
 
+from martwright.cli import main
 from martwright.operators.screening import QUARANTINED
 from martwright.plans.bronze.compaction import bronze_compaction
 from martwright.plans.incremental.geolocation import merge_geolocation_means
 from martwright.plans.incremental.items import UNRECOVERED, merge_silver_items, quarantine_replay
 from martwright.plans.incremental.orders import merge_fact_orders, merged_orders
-from martwright.plans.marketplace import ITEMS
-from martwright.plans.star.jobs import fact_month_reload
+from martwright.plans.marketplace import CUSTOMERS, ITEMS
+from martwright.plans.star.jobs import fact_month_reload, fact_order_items, load_star
+from martwright.plans.star.tables import FACT_ORDER_ITEMS
 from martwright.sources.lake import Lake
 from martwright.sources.versioned import VersionedTable
 from tests.comparing import assert_matches_definition, assert_same_rows, by_key, data_files
@@ -74,6 +76,27 @@ def test_repaired_rows_do_not_beat_newer_ones_and_the_rest_stays_aside(spark, br
     assert unrecovered == {"hopeless": "1.234,50", "free": "0,00"}
 
 
+def test_other_jobs_see_repaired_items_while_the_merge_keeps_its_own_result(spark, bronze, capsys):
+    # The corrupted price is made up for the test.
+    items = [item("a"), item("a", 2, price="2,5"), item("a", price="7,5", loaded=LOADS[1])]
+    folder = bronze(orders=[order("a")], customers=[customer("a")], order_items=items)
+    quarantine_replay(spark, folder, folder)
+    assert by_key(merge_silver_items(spark, folder, folder), "order_item_id", "price") == {1: 10}
+    assert by_key(fact_order_items(spark, folder), "order_item_id", "price") == {1: 7.5, 2: 2.5}
+    assert by_key(load_star(spark, folder), "table_name", "row_count")["fact_order_items"] == 2
+    main(["sql", folder, "SELECT min(price) FROM silver_items"])
+    assert "|2.5" in capsys.readouterr().out
+
+
+def test_the_star_takes_stored_silver_only_while_that_is_current(spark, bronze):
+    folder = bronze(customers=[customer("a")])
+    lake = Lake(spark, folder)
+    lake.replace(CUSTOMERS.silver, lake.compute(CUSTOMERS.silver).limit(0))
+    assert by_key(load_star(spark, folder, folder), "table_name", "row_count")["dim_customer"] == 0
+    bronze(customers=[customer("a"), customer("b", "bob")])
+    assert by_key(load_star(spark, folder, folder), "table_name", "row_count")["dim_customer"] == 2
+
+
 def test_a_reload_keeps_old_months_and_drops_an_emptied_one(spark, bronze, lake):
     def reload(bought: str, price: str) -> dict:
         folder = bronze(
@@ -88,6 +111,7 @@ def test_a_reload_keeps_old_months_and_drops_an_emptied_one(spark, bronze, lake)
     old_files = {path for path in data_files(lake.root) if "202311" not in path.parent.name}
     assert reload("2023-12-01 00:00:00", "2") == {202301: 1, None: 1, 202312: 2}
     assert len(old_files) == 2 and old_files < data_files(lake.root)
+    assert "202311" not in lake.location(FACT_ORDER_ITEMS).partition_values("purchase_month")
 
 
 def test_compaction_changes_neither_silver_nor_refused_rows(spark, messy_dir, lake):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 
 from martwright.plans.bronze.audit import audit_landing
 from martwright.plans.bronze.ingest import load_exports, restore_landing
-from martwright.plans.marketplace import SELLERS
+from martwright.plans.marketplace import DATASETS, SELLERS
 from martwright.plans.runs.drills import end_to_end_resume, rerun_idempotent
 from martwright.plans.runs.end_to_end import (
     LAYERS,
@@ -19,10 +20,15 @@ from martwright.plans.runs.end_to_end import (
     run_stages,
 )
 from martwright.plans.runs.journal import JobFailed, RunInProgress, exclusive
+from martwright.sources.files import Location
 from martwright.sources.lake import Lake
 from martwright.sources.landing import Landing
 from martwright.sources.warehouse import SETTINGS, embedded_warehouse
+from martwright.streaming.ingest import watch_landing
 from tests.comparing import assert_matches_definition, assert_same_rows, data_files
+from tests.samples import csv_text
+
+EXPORT = "dataset=sellers/export=20240101T030000"
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +105,7 @@ def test_a_second_load_doubles_bronze_and_leaves_silver_alone(spark, messy_dir,
 
 def test_a_dataset_without_files_stops_the_run_before_it_writes(spark, landing, lake):
     deliver(landing, "sellers_dataset.csv", "seller_id\na")
+    deliver(landing, "dataset=geolocation/export=20240101T030000/_SUCCESS", "")
     with pytest.raises(MissingDatasets, match="products, geolocation"):
         run(spark, landing.root.uri, lake.root.uri)
     assert not lake.root.exists()
@@ -117,6 +124,66 @@ def test_a_new_export_leaves_earlier_batches_untouched(landing, lake):
     assert_same_rows(sellers(lake), expected)
 
 
+def test_a_late_file_loads_once_and_a_grown_one_replaces_its_rows(landing, lake):
+    deliver(landing, f"{EXPORT}/a [1].csv", "seller_id\na")
+    load_exports(landing, SELLERS, lake)
+    earlier = data_files(lake.root)
+    deliver(landing, f"{EXPORT}/b.csv", "seller_id,seller_city\nb,unfini")
+    assert [load_exports(landing, SELLERS, lake) for _ in range(2)] == [1, 0]
+    assert earlier < data_files(lake.root)
+    deliver(landing, f"{EXPORT}/b.csv", "seller_id,seller_city\nb,unfinished")
+    assert [load_exports(landing, SELLERS, lake) for _ in range(2)] == [1, 0]
+    assert_same_rows(sellers(lake).drop("batch_id"), [("a", None), ("b", "unfinished")])
+
+
+def test_a_late_file_starts_a_new_run_that_reaches_the_star(spark, landing, lake):
+    for dataset in DATASETS:
+        deliver(landing, f"dataset={dataset.name}/export=20240101T030000/a.csv", "only,a,header")
+    assert run(spark, landing.root.uri, lake.root.uri)["dim_seller"] == {"rows": 0}
+    deliver(landing, f"{EXPORT}/b.csv", "seller_id\nlate")
+    assert run(spark, landing.root.uri, lake.root.uri)["dim_seller"] == {"rows": 1}
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_load_that_stops_at_any_step_stores_each_record_once(landing, lake, monkeypatch, moves):
+    deliver(landing, f"{EXPORT}/a.csv", "seller_id\na")
+    deliver(landing, "dataset=sellers/export=20240102T030000/b.csv", "seller_id\nb")
+    allowed = iter([Location.move_to] * moves)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Location, "move_to", lambda *places: next(allowed)(*places))
+        load_exports(landing, SELLERS, lake)
+    assert not lake.is_complete(SELLERS.bronze)
+    load_exports(landing, SELLERS, lake)
+    assert_same_rows(sellers(lake).select("seller_id"), [("a",), ("b",)])
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_of_any_width_are_matched_by_their_own_header(landing, lake, streamed):
+    extra = [f"extra {number}" if number % 3 else "" for number in range(200)]
+    wide = [[*extra, "two\nlines", "seller_city", "", "seller_id"], [*"x" * 201, "Ory", "x", "w"]]
+    deliver(landing, f"{EXPORT}/wide é%.csv", csv_text(wide))
+    deliver(landing, f"{EXPORT}/narrow.csv", "seller_id\nn")
+    Path(landing.root.uri, EXPORT, "packed.csv.gz").write_bytes(gzip.compress(b"x,seller_id\n1,z"))
+    if streamed:
+        watch_landing(landing, SELLERS, lake).awaitTermination()
+    assert load_exports(landing, SELLERS, lake) == (not streamed)
+    assert_same_rows(sellers(lake).drop("batch_id"), [("w", "Ory"), ("n", None), ("z", None)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_is_parsed_by_many_tasks(landing, lake, configure, line_end):
+    cities = ["plain", 'a "b",\nc', "\n\n", "long\n" * 400, "back\\", " ", None, "é"]
+    records = [(str(number), cities[number * number % 11 % 8]) for number in range(120)]
+    records += [(str(number), city) for number, city in enumerate(cities)]
+    lines = ["", "seller_id,seller_city", *(csv_text([record]) for record in records), "", ""]
+    deliver(landing, "sellers_dataset.csv", line_end.join(lines))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "9"})
+    load_exports(landing, SELLERS, lake)
+    assert len(data_files(lake.root)) > 10
+    assert_same_rows(sellers(lake).drop("batch_id"), records)
+
+
 def test_a_replaced_loose_file_is_a_new_batch(landing, lake):
     deliver(landing, "shop_sellers_dataset.csv", "seller_id,seller_city\na,x\n", modified=60)
     assert [load_exports(landing, SELLERS, lake) for _ in range(2)] == [1, 0]

@@ -37,7 +37,18 @@ def test_an_addition_counts_once(spark, lake):
     for number in (0, 1, 1):
         lake.append_once(NUMBERS, spark.range(number, number + 1), number)
     assert_same_rows(lake.read(NUMBERS), [(0,), (1,)])
-    assert_same_rows(lake.additions(NUMBERS, range(1)), [(0,)])
+    lake.append_once(NUMBERS, spark.range(7, 8), 2, start_over=True)
+    assert_same_rows(lake.read(NUMBERS), [(7,)])
+
+
+@pytest.mark.parametrize("file_bytes", ["1k", "128m"])
+def test_the_files_of_a_sorted_table_hold_disjoint_ranges(spark, lake, configure, file_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": file_bytes})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(0, 5000, 1, 4).selectExpr("xxhash64(id) AS id")
+    assert lake.replace(Table("sorted", "id bigint", sort_by=["id"]), rows) == 5000
+    files = sorted(pq.read_table(path)["id"].to_pylist() for path in data_files(lake.root))
+    assert sum(files, []) == sorted(sum(files, []))
 
 
 def test_facts_are_partitioned_by_month_and_sorted_by_key(spark, tiny_dir, tmp_path):
@@ -110,11 +121,9 @@ def test_a_version_is_applied_once_and_whole(spark, lake):
     assert_same_rows(stock(lake).read(), [("a", 2, 1)])
 
 
-def test_only_a_writers_own_old_files_are_removed(spark, lake):
-    rows = spark.createDataFrame([("a", 1, 1)], STOCK)
-    stock(lake).replace(0, rows)
-    table = stock(lake)
-    for version in range(1, RETAINED_VERSIONS + 3):
-        table.replace(version, rows)
-    assert len(data_files(table.folder)) == RETAINED_VERSIONS + 1
-    assert [Path(folder).parent.name[0] for folder in table.unused_folders()] == ["0"]
+def test_old_copies_do_not_pile_up_across_restarts_and_recent_ones_stay_readable(spark, lake):
+    for version in range(30):
+        stock(lake).replace(version, spark.createDataFrame([("a", version, 1)], STOCK))
+    assert len(data_files(stock(lake).folder)) == RETAINED_VERSIONS + 1
+    for version in range(30 - RETAINED_VERSIONS, 30):
+        assert_same_rows(stock(lake).read(version), [("a", version, 1)])
