@@ -23,7 +23,7 @@ BATCH_ROWS = 100_000
 
 # Standard SQL for each Spark type; the setting ``type.<Spark type>`` overrides an entry.
 SQL_TYPES = {
-    "string": "VARCHAR(32672)",
+    "string": "CLOB",
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
@@ -32,6 +32,18 @@ SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
 }
 
+# The type for texts of any length in the databases that do not call it CLOB.
+TEXT_TYPES = {
+    "clickhouse": "String",
+    "mariadb": "LONGTEXT",
+    "mysql": "LONGTEXT",
+    "postgresql": "TEXT",
+    "sqlserver": "NVARCHAR(MAX)",
+}
+
+# The settings that shape new tables; see :class:`Warehouse`.
+LAYOUT_SETTINGS = ("table_options", "partition_options", "index")
+
 # The embedded database's kind of address, and the SQL state with which it confirms a shutdown.
 DERBY = "jdbc:derby:"
 SHUT_DOWN = "08006"
@@ -43,6 +55,10 @@ class Warehouse:
 
     Attributes:
         connections: the most tasks that may write to one table at a time.
+        table_options: what follows the columns in ``CREATE TABLE``, such as ``ORDER BY ({key})``.
+        partition_options: what follows that for a fact, such as ``PARTITION BY month({time})``.
+        index: a statement to run after it, such as ``CREATE INDEX {table}_key ON {table} ({key})``.
+            There is none by default, because most databases cannot index texts of any length.
     """
 
     spark: SparkSession
@@ -50,24 +66,31 @@ class Warehouse:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     sql_types: Mapping[str, str] = field(default_factory=SQL_TYPES.copy)
     connections: int = 32
+    table_options: str = ""
+    partition_options: str = ""
+    index: str = ""
+
+    def definition(self, table: Table, constraints: Constraints) -> list[str]:
+        """The statements that create a table with its types, nullability, ranges and layout."""
+        columns = ", ".join(
+            f"{name} {self.sql_types[kind]} {constraints.declaration(name)}".strip()
+            for name, kind in table.types.items()
+        )
+        facts = {"table": table.name, "key": ", ".join(table.sort_by), "time": table.month_of}
+        options = f"{self.table_options} {self.partition_options if table.month_of else ''}"
+        creation = f"CREATE TABLE {table.name} ({columns}) {options.format(**facts)}".strip()
+        return [creation, self.index.format(**facts)] if self.index else [creation]
 
     def create_missing(self, table: Table, constraints: Constraints) -> None:
-        """Create a table with declared types, nullability and ranges, unless it exists."""
-
-        def declare(name: str, kind: str) -> str:
-            # Spark hands Derby a missing text as a CLOB, which no other type of column accepts.
-            if kind == "string" and name in constraints.nullable and self.url.startswith(DERBY):
-                return f"{name} CLOB"
-            return f"{name} {self.sql_types[kind]} {constraints.declaration(name)}"
-
-        columns = ", ".join(declare(*column) for column in table.types.items())
+        """Create a table by its :meth:`definition`, unless it exists."""
         with closing(self.connect()) as connection:
             catalog = connection.getMetaData()
             name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
             with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
                 exists = found.next()
         if not exists:
-            self.execute(f"CREATE TABLE {table.name} ({columns})")
+            for statement in self.definition(table, constraints):
+                self.execute(statement)
 
     def reload(self, table: Table, rows: DataFrame, expected: int, attempts: int = 2) -> int:
         """Empty a table, insert the ``expected`` number of ``rows`` and return what it holds.
@@ -100,6 +123,10 @@ class Warehouse:
     def connect(self) -> Any:
         """Open a JDBC connection, which the caller must close."""
         java = self.spark._jvm.java
+        if "driver" in self.properties:
+            # A class from ``spark.jars`` is invisible to DriverManager until Spark registers it.
+            registry = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
+            getattr(self.spark._jvm, registry).register(self.properties["driver"])
         properties = java.util.Properties()
         properties.update(self.properties)
         return java.sql.DriverManager.getConnection(self.url, properties)
@@ -114,9 +141,9 @@ def has_warehouse(spark: SparkSession) -> bool:
 def configured_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     """The warehouse that the session's ``spark.martwright.warehouse.*`` settings describe.
 
-    These are ``url``, optionally ``connections`` and ``type.<Spark type>``, and any connection
-    properties such as ``user`` and ``password``. Without a ``url``, a local session gets an
-    embedded database for a trial load.
+    These are ``url``, optionally ``connections``, ``type.<Spark type>`` and the layout settings,
+    and any connection properties such as ``driver``, ``user`` and ``password``. Without a ``url``,
+    a local session gets an embedded database for a trial load.
     """
     settings = {
         name.removeprefix(SETTINGS): spark.conf.get(name)
@@ -124,9 +151,11 @@ def configured_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
         if name.startswith(SETTINGS)
     }
     if url := settings.pop("url", None):
-        types = {kind: settings.pop(f"type.{kind}", sql) for kind, sql in SQL_TYPES.items()}
+        usual = SQL_TYPES | {"string": TEXT_TYPES.get(url.split(":")[1], SQL_TYPES["string"])}
+        types = {kind: settings.pop(f"type.{kind}", sql) for kind, sql in usual.items()}
         connections = int(settings.pop("connections", Warehouse.connections))
-        yield Warehouse(spark, url, settings, types, connections)
+        layout = {name: settings.pop(name, "") for name in LAYOUT_SETTINGS}
+        yield Warehouse(spark, url, settings, types, connections, **layout)
     else:
         with embedded_warehouse(spark) as warehouse:
             yield warehouse

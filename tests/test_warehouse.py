@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from martwright.plans.star.database import STAR_CONSTRAINTS, load_warehouse
-from martwright.plans.star.tables import DIM_CUSTOMER, FACT_ORDER_ITEMS
+from martwright.plans.star.tables import DIM_CUSTOMER, DIM_LOCATION, FACT_ORDER_ITEMS
 from martwright.sources.lake import Lake
 from martwright.sources.warehouse import (
     SETTINGS,
@@ -38,6 +38,36 @@ def test_a_second_load_replaces_the_first(spark, bronze, warehouse):
             warehouse.execute(f"UPDATE fact_order_items SET {change}")
 
 
+def test_a_text_of_any_length_loads(spark, bronze, warehouse):
+    lake = Lake(spark, bronze(customers=[customer("a", customer_city="x" * 40_000)]))
+    report = load_warehouse(lake, warehouse, [[DIM_LOCATION]], STAR_CONSTRAINTS)
+    assert rows_of(report) == [("dim_location", 1, 0)]
+    assert rows_of(spark.read.jdbc(warehouse.url, "dim_location")) == [("x" * 40_000, "AB")]
+
+
+def test_the_named_class_is_registered_and_the_key_gets_its_index(spark, warehouse, configure):
+    index = "CREATE UNIQUE INDEX {table}_key ON {table} ({key})"
+    settings = {"url": warehouse.url, "type.string": "VARCHAR(99)", "index": index}
+    configure({SETTINGS + name: value for name, value in settings.items()})
+    configure({f"{SETTINGS}driver": "org.example.Missing"})
+    with configured_warehouse(spark) as indexed, pytest.raises(Exception, match="ClassNotFound"):
+        indexed.connect()
+    configure({f"{SETTINGS}driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    with configured_warehouse(spark) as indexed:
+        indexed.create_missing(DIM_CUSTOMER, STAR_CONSTRAINTS)
+        with pytest.raises(Py4JJavaError, match="DIM_CUSTOMER_KEY"):
+            indexed.execute("INSERT INTO dim_customer VALUES ('ann'), ('ann')")
+
+
+def test_table_options_name_the_key_and_only_facts_are_partitioned(spark):
+    layout = {"table_options": "ORDER BY ({key})", "partition_options": "PARTITION BY m({time})"}
+    warehouse = Warehouse(spark, "jdbc:example:marts", **layout)
+    (fact,) = warehouse.definition(FACT_ORDER_ITEMS, STAR_CONSTRAINTS)
+    assert fact.endswith("(order_id, order_item_id) PARTITION BY m(order_purchase_timestamp)")
+    (dimension,) = warehouse.definition(DIM_CUSTOMER, STAR_CONSTRAINTS)
+    assert dimension.endswith(") ORDER BY (customer_unique_id)")
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_loaded_anew(spark, warehouse, monkeypatch):
     count = Warehouse.count
 
