@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Absurd amounts count as this much, so that even a hundred billion of them fit Spark's decimals.
+# It is far beyond anything that a result can show.
+ABSURD_AMOUNT = 1e24
+
 
 def cents(amount: str) -> Column:
-    """An amount in whole cents, halves going up; null if it does not fit 64 bits."""
-    return (F.col(amount).try_cast("decimal(19,2)") * 100).try_cast("bigint")
+    """An amount in whole cents, halves going up, as a decimal."""
+    value = F.col(amount)
+    value = F.when(F.abs(value) > ABSURD_AMOUNT, F.signum(value) * ABSURD_AMOUNT).otherwise(value)
+    return (value.try_cast("decimal(27,2)") * 100).cast("decimal(27,0)")
+
+
+def as_long(total: str) -> str:
+    """SQL that shows a sum of cents as a 64-bit integer, or as the nearest one if it is none."""
+    return f"if({total} IS NULL, NULL, bigint(least(greatest({total}, {-(2**63)}), {2**63 - 1})))"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,17 +27,19 @@ from martwright.plans.star.tables import ORDERS_ENRICHED, delivered_orders
 from martwright.session import checkpoint
 from martwright.sources.lake import Lake, Table
 
-# A mistyped year must not dominate the fit, so no duration counts as longer than this.
-LONGEST_DAYS = 90
+# A mistyped year must not dominate the fit, so errors of the logarithm beyond this count only
+# linearly (Huber's loss). That takes a few passes, each weighted by the errors of the one before.
+USUAL_ERROR = 0.5
+REWEIGHTINGS = 2
 
 # A seller's pace starts out as if it had shipped this many orders at the usual pace.
 USUAL_PACE_WEIGHT = 2
 
 AT_PURCHASE = Features(
     numbers={
-        "promise": f"log1p(least(greatest(datediff({PROMISED}, {PURCHASED}), 0), {LONGEST_DAYS}))",
+        "promise": f"log1p(greatest(datediff({PROMISED}, {PURCHASED}), 0))",
         "no_promise": f"{PROMISED} IS NULL",
-        "distance": "least(farthest_km, 2000) / 1000",
+        "distance": "log1p(farthest_km / 300)",
         "no_distance": "farthest_km IS NULL",
         "interstate": "crosses_states",
         "weight": "log1p(greatest(grams, 0))",
@@ -71,7 +74,7 @@ def seller_pace(shipments: DataFrame) -> DataFrame:
 def _slowest_seller(orders: DataFrame, items: DataFrame, store: Lake, cutoff: str) -> DataFrame:
     """Store how fast sellers dispatched before the cutoff; give each order its ``slowest_pace``."""
     days = seconds_between(F.col(APPROVED), F.col(DISPATCHED)) / 86400
-    handling = F.when(before(PURCHASED, cutoff) & days.between(0, LONGEST_DAYS), F.log1p(days))
+    handling = F.when(before(PURCHASED, cutoff) & (days >= 0), F.log1p(days))
     timed = orders.select(
         "order_id", month_of(PURCHASED).alias("month"), handling.alias("handling")
     )
@@ -113,20 +116,24 @@ def predict_delivery_days(
 ) -> DataFrame:
     """The true and the predicted days of each delivery that was ordered from ``cutoff`` on.
 
-    A ridge regression learns the logarithm of the days in a single pass over the examples.
+    A robust ridge regression learns the logarithm of the days.
     """
     store = Lake(spark, out_dir).within("delivery_days")
     orders = described_deliveries(Lake(spark, data_dir), store, cutoff)
     past = before(PURCHASED, cutoff)
-    label = F.expr(f"log1p(least(delivery_days, {LONGEST_DAYS}))")
-    examples = orders.where(past).withColumn("label", label)
-    regression = LinearRegression(solver="normal", regParam=0.003)
-    model = train([*AT_PURCHASE.stages(examples), regression], examples, store.root / "model")
+    examples = orders.where(past).selectExpr("*", "log1p(delivery_days) AS label", "1D AS trust")
+    regression = LinearRegression(solver="normal", regParam=0.003, weightCol="trust")
+    stages = [*AT_PURCHASE.stages(examples), regression]
+    trust = USUAL_ERROR / F.greatest(F.expr("abs(label - prediction)"), F.lit(USUAL_ERROR))
+    for _ in range(0 if examples.isEmpty() else REWEIGHTINGS):
+        fitted = Pipeline(stages=stages).fit(examples).transform(examples)
+        examples = fitted.withColumn("trust", trust).select(*examples.columns)
+    model = train(stages, examples, store.root / "model")
 
     cases = orders.where(~past)
     scored = model.transform(cases) if model else cases.withColumn("prediction", F.col("promise"))
-    days = f"least(greatest(expm1(prediction), 0), {LONGEST_DAYS})"
-    return scored.selectExpr("order_id", "delivery_days", f"{days} AS predicted_days")
+    days = "greatest(expm1(prediction), 0) AS predicted_days"
+    return scored.selectExpr("order_id", "delivery_days", days)
 
 
 def predict_late_delivery(

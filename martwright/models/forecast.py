@@ -1,7 +1,7 @@
 """Forecast daily orders per state, top down.
 
 Most states have too few orders a day to show a trend or a weekly rhythm of their own. Both are
-learned from the whole marketplace and then shared out by each state's part of recent orders.
+learned from the whole marketplace and then shared out by each state's part of the orders.
 """
 
 from __future__ import annotations
@@ -17,45 +17,63 @@ from martwright.plans.star.tables import FACT_ORDERS
 from martwright.session import checkpoint
 from martwright.sources.lake import Lake
 
-# Trend, rhythm and the states' shares are those of this many weeks before the forecast starts.
-MEMORY_WEEKS = 26
+# All weeks count towards trend, rhythm and the states' shares, at half the weight per this many.
+HALF_LIFE_WEEKS = 13
+
+# Trading began once this share of the weighted orders was placed; a mistyped year is no beginning.
+STRAY_SHARE = 0.001
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order][np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]
 
 
 def extend_weeks(history: np.ndarray, weeks_ahead: int) -> np.ndarray:
     """Continue a matrix of orders by week and weekday.
 
-    The trend is the median slope between weeks (Theil-Sen), which a week of promotion cannot tilt.
+    The trend is a weighted median of the slopes between weeks that are 1, 2, 4 and so on apart
+    (after Theil and Sen), which a week of promotion cannot tilt.
     """
-    history = history[np.argmax(history.any(axis=1)) :]
-    totals, weeks = history.sum(axis=1), np.arange(len(history))
-    earlier, later = np.triu_indices(len(weeks), 1)
-    slopes = (totals[later] - totals[earlier]) / (later - earlier)
-    slope = np.median(slopes) if len(weeks) > 3 else 0.0
-    levels = np.median(totals - slope * weeks) + slope * (len(weeks) + np.arange(weeks_ahead))
-    return np.outer(np.maximum(levels, 0), history.sum(axis=0) / max(history.sum(), 1))
+    weights = 0.5 ** (np.arange(len(history))[::-1] / HALF_LIFE_WEEKS)
+    rhythm, placed = weights @ history, np.cumsum(weights * history.sum(axis=1))
+    if not rhythm.any():
+        return np.zeros((weeks_ahead, 7))
+    began = np.searchsorted(placed, STRAY_SHARE * placed[-1], "right")
+    totals, weights = history[began:].sum(axis=1), weights[began:]
+    weeks, slope = np.arange(len(totals)), 0.0
+    if len(weeks) > 3:
+        lags = [1 << power for power in range((len(weeks) - 1).bit_length())]
+        slopes = np.concatenate([(totals[lag:] - totals[:-lag]) / lag for lag in lags])
+        slope = _weighted_median(slopes, np.concatenate([weights[:-lag] * lag for lag in lags]))
+    start = _weighted_median(totals - slope * weeks, weights)
+    levels = start + slope * (len(weeks) + np.arange(weeks_ahead))
+    return np.outer(np.maximum(levels, 0), rhythm / rhythm.sum())
 
 
 def forecast_orders(orders: DataFrame, start: str = CUTOFF, weeks_ahead: int = 4) -> DataFrame:
     """Forecast each state's orders from the day ``start`` on, from the orders before it only."""
-    first_day, memory = F.lit(start).cast("date"), 7 * MEMORY_WEEKS
+    first_day = F.lit(start).cast("date")
     dated = orders.select(
         F.col("customer_state").alias("state"), F.datediff(PURCHASED, first_day).alias("ahead")
     )
     daily = checkpoint(summarise(dated.dropna(), ["state", "ahead"], orders="count(*)"))
-    past = daily.where("ahead < 0")
-    totals = summarise(past.where(f"ahead >= -{memory}"), ["ahead"], total="sum(orders)")
-    history = np.zeros(memory)
-    for row in totals.collect():
-        history[row.ahead] = row.total
-    outlook = extend_weeks(history.reshape(-1, 7), weeks_ahead) / max(history.sum(), 1)
-
-    states = summarise(past, ["state"], recent=f"sum(if(ahead >= -{memory}, orders, 0))")
-    days = states.select("*", F.posexplode(F.lit(outlook.ravel())).alias("ahead", "per_recent"))
+    weight = F.col("orders") * F.pow(2, F.col("ahead") / (7 * HALF_LIFE_WEEKS))
+    past = daily.where("ahead < 0").withColumn("weight", weight)
+    totals = summarise(past, ["ahead"], orders="sum(orders)", weight="sum(weight)").collect()
+    history = np.zeros(-7 * (min((row.ahead for row in totals), default=-1) // 7))
+    for row in totals:
+        history[row.ahead] = row.orders
+    outlook = extend_weeks(history.reshape(-1, 7), weeks_ahead)
+
+    all_weight = sum(row.weight for row in totals) or 1.0
+    states = summarise(past, ["state"], share=f"sum(weight) / {all_weight!r}D")
+    days = states.select("*", F.posexplode(F.lit(outlook.ravel())).alias("ahead", "expected"))
     return days.join(daily, ["state", "ahead"], "left").select(
         "state",
         F.date_add(first_day, "ahead").alias("day"),
         F.coalesce("orders", F.lit(0)).alias("actual_orders"),
-        (F.col("recent") * F.col("per_recent")).alias("forecast_orders"),
+        (F.col("share") * F.col("expected")).alias("forecast_orders"),
     )
 
 

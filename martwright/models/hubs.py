@@ -21,7 +21,7 @@ def _starting_sites(demand: DataFrame, hubs: int) -> list[Site]:
     """The positions of zip prefixes at even steps through their sorted list."""
     prefixes = demand.count()
     steps = [hub * prefixes // hubs for hub in range(hubs)]
-    numbered = positions(demand, "zip_prefix", F.expr("left(zip_prefix, 3)"))
+    numbered = positions(demand, "zip_prefix")
     chosen = numbered.where(F.col("position").isin(steps)).collect()
     found = {row.position: (row.lat, row.lng) for row in chosen}
     return [found.get(step, (0.0, 0.0)) for step in steps]

@@ -1,6 +1,6 @@
 """Recommend products from purchase history, with work that is linear in the purchases.
 
-Each product has a short shelf of related ones: those that its buyers also chose, and its seller's
+Each product has a shelf of related ones: those that its buyers also chose, and its seller's
 best sellers. A person's score for a product is its mean weight on the shelves of their own
 products plus its share of all purchases. Nobody is ever scored against the whole catalogue.
 """
@@ -25,6 +25,10 @@ PRIOR_BUYERS = 10
 # How much a common seller counts, next to having been bought by the same people.
 SELLER_WEIGHT = 0.3
 
+# How many related products the model keeps per product and per seller. Any other product can still
+# be recommended, for its popularity.
+SHELF_DEPTH = 50
+
 RECOMMENDATIONS = Table(
     "recommendations", "customer_unique_id string, product_rank int, product_id string"
 )
@@ -33,12 +37,18 @@ RECOMMENDATIONS = Table(
 def _also_bought(purchases: DataFrame, catalogue: DataFrame, size: int) -> DataFrame:
     """Shelves of ``other`` products for each ``product_id``.
 
-    A person links each of their products with their most popular one, and their links share one
-    vote. So a reseller adds only one link per product, and no more weight than anyone else.
+    A person links each of their products with the one they bought next, and with their most popular
+    one. Their links share one vote, so a reseller adds only two links per product, and no more
+    weight than anyone else.
     """
-    links = purchases.where("product_id <> favourite").selectExpr(
-        "stack(2, product_id, favourite, favourite, product_id) AS (one, other)",
-        "1 / (products - 1) AS vote",
+    in_time = positions(purchases.drop("position"), PERSON, "bought_at", "product_id")
+    following = in_time.selectExpr(PERSON, "position - 1 AS position", "product_id AS partner")
+    partners = in_time.join(following, [PERSON, "position"], "left").selectExpr(
+        "product_id", "products", "explode(array(partner, favourite)) AS partner"
+    )
+    links = partners.where("product_id <> partner").selectExpr(
+        "stack(2, product_id, partner, partner, product_id) AS (one, other)",
+        "0.5D / (products - 1) AS vote",
     )
     votes = summarise(links, [F.col("one").alias("product_id"), "other"], votes="sum(vote)")
     shelves = top_per_key(votes, ["product_id"], "votes DESC, other", size)
@@ -69,12 +79,12 @@ def _popular_choices(purchases: DataFrame, catalogue: DataFrame, size: int) -> D
     return lookup(spots, ranking, "position", "inner")
 
 
-def recommend(history: DataFrame, size: int = 10) -> DataFrame:
+def recommend(history: DataFrame, size: int = 10, shelf_depth: int = SHELF_DEPTH) -> DataFrame:
     """Rank for each person the ``size`` best products of ``history`` that they have not bought."""
-    bought = write_through(summarise(history, [PERSON, "product_id"], seller_id="max(seller_id)"))
+    firsts = {"seller_id": "max(seller_id)", "bought_at": f"min({PURCHASED})"}
+    bought = write_through(summarise(history, [PERSON, "product_id"], **firsts))
     counts = summarise(bought, ["product_id"], buyers="count(*)", seller_id="max(seller_id)")
-    block = F.expr("struct(-buyers, left(product_id, 2))")
-    catalogue = write_through(positions(checkpoint(counts), "struct(-buyers, product_id)", block))
+    catalogue = write_through(positions(checkpoint(counts), F.desc("buyers"), "product_id"))
 
     ranked = lookup(bought, catalogue.select("product_id", "position"), "product_id")
     persons = summarise(
@@ -82,10 +92,11 @@ def recommend(history: DataFrame, size: int = 10) -> DataFrame:
     )
     purchases = write_through(lookup(ranked, persons, PERSON))
 
+    also_bought = _also_bought(purchases, catalogue, shelf_depth)
     candidates = stack(
         [
-            lookup(purchases, _also_bought(purchases, catalogue, size), "product_id", "inner"),
-            lookup(purchases, _best_of_seller(catalogue, size), "seller_id", "inner"),
+            lookup(purchases, also_bought, "product_id", "inner"),
+            lookup(purchases, _best_of_seller(catalogue, shelf_depth), "seller_id", "inner"),
             _popular_choices(purchases, catalogue, size),
         ]
     )
@@ -102,10 +113,15 @@ def recommend(history: DataFrame, size: int = 10) -> DataFrame:
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: str = CUTOFF,
+    shelf_depth: int = SHELF_DEPTH,
 ) -> DataFrame:
     """Store and return ten new products for everyone who bought something before ``cutoff``."""
     items, store = Lake(spark, data_dir).get(FACT_ORDER_ITEMS), Lake(spark, out_dir)
     history = items.where(before(PURCHASED, cutoff)).dropna(subset=[PERSON])
-    store.replace(RECOMMENDATIONS, recommend(history))
+    store.replace(RECOMMENDATIONS, recommend(history, shelf_depth=shelf_depth))
     return store.read(RECOMMENDATIONS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from martwright.functions.text import words
 from martwright.models.training import CUTOFF, Features, before, estimate_risk, train
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, with_keys
+from martwright.operators.ranks import top_per_key
 from martwright.plans.marketplace import (
     ITEMS,
     LATE,
@@ -29,8 +30,8 @@ from martwright.sources.lake import Lake
 HOW_IT_WENT = Features(
     numbers={
         "late": LATE,
-        "days_late": f"log1p(least(greatest(datediff({RECEIVED}, {PROMISED}), 0), 30))",
-        "days_waited": f"log1p(least(greatest(datediff({RECEIVED}, {PURCHASED}), 0), 90))",
+        "days_late": f"log1p(greatest(datediff({RECEIVED}, {PROMISED}), 0))",
+        "days_waited": f"log1p(greatest(datediff({RECEIVED}, {PURCHASED}), 0))",
         "never_arrived": f"{RECEIVED} IS NULL",
         "units": "ln(items)",
         "several_sellers": "sellers > 1",
@@ -40,12 +41,12 @@ HOW_IT_WENT = Features(
 )
 
 WORD_BUCKETS = 2**17
-VOCABULARY_SIZE = 5000
 
-# Topics are learned in this many steps, each on a mini-batch of at least so many complaints.
-TOPIC_STEPS = 20
-SMALLEST_MINI_BATCH = 500
-TOPIC_SCHEMA = "category string, topic int, top_words array<string>, orders double, weight double"
+# Topics are learned in this many passes over all complaints.
+TOPIC_PASSES = 12
+TOP_WORDS = 8
+# The topic of the complaints that have no word typical of complaints.
+NO_THEME = -1
 
 
 def predict_low_review(
@@ -79,9 +80,9 @@ def predict_low_review(
 
 
 def worded(reviews: DataFrame) -> DataFrame:
-    """The reviews that have a message, with all ``words`` of title and message."""
+    """The reviews that have a title or a message, with all ``words`` of both."""
     text = F.concat_ws(" ", "review_comment_title", "review_comment_message")
-    return reviews.dropna(subset=["review_comment_message"]).select(
+    return reviews.dropna("all", subset=["review_comment_title", "review_comment_message"]).select(
         *REVIEWS.key,
         "review_creation_date",
         F.expr(POOR_REVIEW).alias("is_complaint"),
@@ -93,7 +94,8 @@ def review_text_sentiment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = CUTOFF
 ) -> DataFrame:
     """For each review written from ``cutoff`` on, how much its words sound like a complaint."""
-    reviews = checkpoint(worded(Lake(spark, data_dir).get(REVIEWS.silver)))
+    reviews = Lake(spark, data_dir).get(REVIEWS.silver).dropna(subset=["review_comment_message"])
+    reviews = checkpoint(worded(reviews))
     past = before("review_creation_date", cutoff)
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS),
@@ -110,18 +112,33 @@ def review_text_sentiment(
     return scored.selectExpr(*REVIEWS.key, "is_complaint", "risk AS complaint_score")
 
 
-def complaint_vocabulary(reviews: DataFrame) -> list[str]:
-    """The words that complaints use significantly more often than other reviews do.
+def telling_words(reviews: DataFrame) -> DataFrame:
+    """Each complaint's words that complaints use significantly more often than other reviews do.
 
     This needs no list of stop words, so it works in any language.
     """
-    uses = reviews.selectExpr("is_complaint", "explode(array_distinct(words)) AS word")
+    uses = reviews.selectExpr("* EXCEPT (words)", "explode(array_distinct(words)) AS word")
     counts = checkpoint(summarise(uses, ["word"], uses="count(*)", hits="count_if(is_complaint)"))
     share = counts.selectExpr("sum(hits) / (sum(uses) + 1)").scalar()
-    surprise = "try_divide(hits - uses * share, sqrt(uses * share * (1 - share))) AS surprise"
-    telling = counts.withColumn("share", share).selectExpr("word", surprise).where("surprise > 2")
-    best = telling.orderBy(F.desc("surprise"), "word").limit(VOCABULARY_SIZE)
-    return [row.word for row in best.collect()]
+    surprise = "try_divide(hits - uses * share, sqrt(uses * share * (1 - share)))"
+    telling = counts.withColumn("share", share).where(f"{surprise} > 2")
+    return with_keys(uses.where("is_complaint"), telling.select("word"))
+
+
+def _mixtures(uses: DataFrame, folder: Location, topics: int) -> DataFrame:
+    """The ``words`` of each complaint that has any, and its ``shares`` of the topics."""
+    themed = checkpoint(summarise(uses, REVIEWS.key, words="sort_array(collect_list(word))"))
+    # Words are hashed, so none is left out; a few buckets for each keep most of them apart.
+    distinct = themed.select(F.explode("words")).distinct().count()
+    buckets = min(8 * max(distinct, 128), WORD_BUCKETS)
+    stages = [
+        HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),
+        LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1),
+    ]
+    if (model := train(stages, themed, folder)) is None:
+        return themed.withColumn("shares", F.array(F.lit(0.0)))
+    shares = vector_to_array("topicDistribution").alias("shares")
+    return checkpoint(model.transform(themed).select(*themed.columns, shares))
 
 
 def complaint_topics(
@@ -129,38 +146,40 @@ def complaint_topics(
 ) -> DataFrame:
     """Find the themes of poor reviews with LDA, and weigh them per product category.
 
-    Each order with a complaint is shared out among the topics and counts for every category that
-    it holds. ``orders`` sums those shares, and a category's ``weight`` values sum to 1.
+    Each order with a complaint is shared out among the topics, of which -1 means "no theme". It
+    counts for every category that it holds, or for the null category if it has no items.
+    ``orders`` sums those shares, and a category's ``weight`` values sum to 1.
     """
     reviews = checkpoint(worded(reviews))
-    vocabulary = complaint_vocabulary(reviews)
-    if not vocabulary:
-        return reviews.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-    has_telling_word = F.exists("words", lambda word: word.isin(vocabulary))
-    complaints = reviews.where("is_complaint").where(has_telling_word)
-    # Together the mini-batches amount to two or more passes over all complaints.
-    share = min(max(2 / TOPIC_STEPS, SMALLEST_MINI_BATCH / complaints.count()), 1.0)
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True),
-        LDA(k=topics, maxIter=TOPIC_STEPS, subsamplingRate=share, learningOffset=1.0, seed=1),
-    ]
-    model = train(stages, complaints, folder)
-    described = sorted(model.stages[-1].describeTopics(8).collect())
-    top_words = F.lit([[vocabulary[i] for i in topic.termIndices] for topic in described])
+    mixtures = _mixtures(telling_words(reviews), folder, topics)
+    by_topic = F.posexplode_outer("shares").alias("topic", "share")
+    masses = summarise(
+        mixtures.select("words", by_topic).withColumn("word", F.explode("words")),
+        ["topic", "word"],
+        mass="sum(share)",
+    )
+    described = summarise(
+        top_per_key(masses, ["topic"], "mass DESC, word", TOP_WORDS),
+        ["topic"],
+        top_words="sort_array(collect_list(struct(rank, word))).word",
+    )
 
-    mixtures = model.transform(complaints).select(
-        "order_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
+    complaints = reviews.where("is_complaint").select(*REVIEWS.key)
+    shares = lookup(complaints, mixtures, REVIEWS.key, match_nulls=True)
+    per_order = summarise(
+        shares.select("order_id", by_topic).fillna({"topic": NO_THEME, "share": 1.0}),
+        ["order_id", "topic"],
+        share="sum(share) / sum(sum(share)) OVER (PARTITION BY order_id)",
     )
-    per_order = summarise(mixtures, ["order_id", "topic"], share="avg(share)")
     categories = with_category(items, products).select("order_id", "category").distinct()
     weights = summarise(
-        lookup(categories, per_order, "order_id", "inner"),
+        lookup(per_order, categories, "order_id"),
         ["category", "topic"],
         orders="sum(share)",
         weight="sum(share) / sum(sum(share)) OVER (PARTITION BY category)",
     )
-    return weights.select(
-        "category", "topic", F.get(top_words, "topic").alias("top_words"), "orders", "weight"
+    return weights.join(described, "topic", "left").selectExpr(
+        "category", "topic", "coalesce(top_words, array()) AS top_words", "orders", "weight"
     )
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup, without_keys
+from martwright.operators.joins import lookup, stack, with_keys, without_keys
 from martwright.session import checkpoint, concurrently, write_through
 
 ITEMS_PER_TILE = 500
+LARGE_BASKET = 64
 ITERATIONS_PER_CHECKPOINT = 4
 
 
@@ -92,14 +93,43 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_counts(members: DataFrame) -> DataFrame:
-    """For :func:`anchored` members, how many distinct items share a basket with each ``node``."""
-    met = _companions(members.where("basket <> anchor.basket"), members, "node").selectExpr(
+def _beyond_anchor(among: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``centre`` and ``node`` that meet ``among`` some baskets, but not in its anchor."""
+    met = _companions(among.where("basket <> anchor.basket"), among, "node").selectExpr(
         "node AS centre", "anchor.basket AS basket", "other.node AS node"
     )
-    beyond_anchor = without_keys(met.distinct(), members.select("basket", "node"))
+    return without_keys(met.distinct(), members.select("basket", "node")).drop("basket")
+
+
+def _kinds(members: DataFrame) -> DataFrame:
+    """For each ``node``, the ``kind`` that stands for the ``alike`` items with just its baskets."""
+    # Two independent sums of hashes identify a set of baskets without gathering it.
+    hashes = ", ".join(f"sum(CAST(xxhash64({n}, basket) AS decimal(38))) AS sum_{n}" for n in "12")
+    items = summarise(members, ["node"], roster=f"struct({hashes})")
+    kinds = summarise(items, ["roster"], kind="min(node)", alike="count(*)")
+    return write_through(lookup(items, kinds, "roster", "inner").drop("roster"))
+
+
+def neighbour_counts(members: DataFrame) -> DataFrame:
+    """For :func:`anchored` members, how many distinct items share a basket with each ``node``.
+
+    Items that lie in the same large baskets have the same neighbours there, so only one of each
+    kind is paired up. Small baskets then add the neighbours whose kind was not met in a large one.
+    """
+    large, small = (members.where(f"size {test} {LARGE_BASKET}") for test in (">", "<="))
+    kinds = _kinds(large)
+    typical = with_keys(large, kinds.where("node = kind").select("node"))
+    met_kinds = write_through(_beyond_anchor(typical, typical))
+    per_kind = summarise(lookup(met_kinds, kinds, "node"), ["centre"], found="sum(alike)")
+    in_large = lookup(kinds, per_kind.withColumnRenamed("centre", "kind"), "kind", "inner")
+
+    met = _beyond_anchor(small, members)
+    for end in ("centre", "node"):
+        met = lookup(met, kinds.selectExpr(f"node AS {end}", f"kind AS {end}_kind"), end)
+    in_small = without_keys(met, met_kinds.toDF("centre_kind", "node_kind"))
+
     in_anchor = members.where("basket = anchor.basket").selectExpr("node", "size - 1 AS found")
-    found = in_anchor.unionByName(beyond_anchor.selectExpr("centre AS node", "1 AS found"))
+    found = stack([in_anchor, in_large, in_small.selectExpr("centre AS node", "1 AS found")])
     return summarise(found, ["node"], neighbours="sum(found)")
 
 

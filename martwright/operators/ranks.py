@@ -44,17 +44,21 @@ def running_total(
     )
 
 
-def positions(rows: DataFrame, order: str, block: Column) -> DataFrame:
-    """Number all rows from 0 by a unique ``order``, with blocks as in :func:`running_total`."""
-    counted = running_total(rows.withColumn("_one", F.lit(1)), ["_one"], order, "_one", block)
-    return counted.selectExpr(*rows.columns, "before AS position")
-
-
 def stored_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Store ``rows`` with a unique ``rank`` that rises with ``order``, though with gaps."""
     return write_through(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))
 
 
+def positions(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Number all rows from 0 by a unique ``order``. Tasks get ranges of about equal size."""
+    # A rank is its task's number in the upper bits, and counts that task's rows in the lower 33.
+    ranked = stored_in_order(rows, *order).selectExpr("*", "shiftright(rank, 33) AS _task")
+    offsets = summarise(ranked, ["_task"], _before="sum(count(*)) OVER (ORDER BY _task) - count(*)")
+    return lookup(ranked, offsets, "_task", "inner").selectExpr(
+        *rows.columns, "_before + rank - shiftleft(_task, 33) AS position"
+    )
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int) -> DataFrame:
     """Keep each key's first ``count`` rows by ``order`` (SQL), with their ``rank`` from 1.
 

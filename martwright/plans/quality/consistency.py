@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import cents
+from martwright.functions.money import as_long, cents
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup, stack
 from martwright.operators.ranks import medians
@@ -59,16 +59,18 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_payments(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Compare, in whole cents, each order's prices and freight with what was paid for it."""
     cost = cents("price") + cents("freight_value")
-    due = items.groupBy("order_id").agg(F.try_sum(cost).alias("due_cents"))
-    paid = payments.groupBy("order_id").agg(F.try_sum(cents("payment_value")).alias("paid_cents"))
+    due = items.groupBy("order_id").agg(F.sum(cost).alias("due"))
+    paid = payments.groupBy("order_id").agg(F.sum(cents("payment_value")).alias("paid"))
     amounts = orders.select("order_id").join(due, "order_id", "left").join(paid, "order_id", "left")
     return amounts.selectExpr(
-        "*",
-        "paid_cents - due_cents AS difference_cents",
-        """CASE WHEN due_cents IS NULL THEN 'no_items'
-                WHEN paid_cents IS NULL THEN 'no_payment'
-                WHEN paid_cents > due_cents THEN 'overpaid'
-                WHEN paid_cents < due_cents THEN 'underpaid'
+        "order_id",
+        f"{as_long('due')} AS due_cents",
+        f"{as_long('paid')} AS paid_cents",
+        f"{as_long('paid - due')} AS difference_cents",
+        """CASE WHEN due IS NULL THEN 'no_items'
+                WHEN paid IS NULL THEN 'no_payment'
+                WHEN paid > due THEN 'overpaid'
+                WHEN paid < due THEN 'underpaid'
                 ELSE 'settled' END AS outcome""",
     )
 

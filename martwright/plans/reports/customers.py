@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import months_crossed
-from martwright.functions.money import cents
+from martwright.functions.money import as_long, cents
 from martwright.operators.aggregates import summarise
 from martwright.operators.components import component_roots
 from martwright.operators.joins import lookup
@@ -59,7 +59,7 @@ def buying_habits(orders: DataFrame) -> DataFrame:
             [PERSON],
             last_purchase=f"max({PURCHASED})",
             orders="count(*)",
-            spent_cents="coalesce(try_sum(cents), 0)",
+            spent_cents=as_long("coalesce(sum(cents), 0)"),
         )
     )
     latest = persons.selectExpr("max(last_purchase)").scalar()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.dates import month_of
-from martwright.functions.money import cents
+from martwright.functions.money import as_long, cents
 from martwright.operators.aggregates import summarise
 from martwright.operators.baskets import centrality, memberships, repeated_pairs
 from martwright.operators.joins import lookup
@@ -40,17 +40,17 @@ def best_sellers(items: DataFrame, products: DataFrame, top: int = 10) -> DataFr
         sold,
         [month_of(PURCHASED).alias("month"), "product_id"],
         items="count(*)",
-        revenue_cents="try_sum(cents)",
+        revenue="sum(cents)",
     )
     sales, shelf = checkpoint(with_category(per_product, products)), ["month", "category"]
-    best = top_per_key(sales, shelf, "revenue_cents DESC, product_id", top)
-    return best.join(summarise(sales, shelf, total="try_sum(revenue_cents)"), shelf).selectExpr(
+    best = top_per_key(sales, shelf, "revenue DESC, product_id", top)
+    return best.join(summarise(sales, shelf, total="sum(revenue)"), shelf).selectExpr(
         *shelf,
         "rank AS product_rank",
         "product_id",
         "items",
-        "revenue_cents",
-        "try_divide(revenue_cents, total) AS revenue_share",
+        f"{as_long('revenue')} AS revenue_cents",
+        "try_divide(double(revenue), double(total)) AS revenue_share",
     )
 
 

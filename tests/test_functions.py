@@ -57,7 +57,7 @@ def test_booleans(spark, any_ansi_mode):
 
 
 def test_half_cents_go_up(spark):
-    expected = {1.005: 101, 0.285: 29, 0.004: 0, 12.9: 1290, 1e300: None}
+    expected = {1.005: 101, 0.285: 29, 0.004: 0, 12.9: 1290, 1e17: 10**19, 1e300: 10**26}
     assert_maps(spark, lambda _: cents("value"), expected, "double")
 
 

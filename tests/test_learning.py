@@ -14,15 +14,16 @@ import pytest
 from martwright.models.categories import impute_product_category
 from martwright.models.delivery import predict_delivery_days, predict_late_delivery
 from martwright.models.forecast import forecast_daily_orders
-from martwright.models.recommendations import recommend_products
+from martwright.models.recommendations import recommend, recommend_products
 from martwright.models.reviews import (
+    NO_THEME,
     predict_low_review,
     review_complaint_topics,
     review_text_sentiment,
 )
 from martwright.models.segments import segment_buyers
 from martwright.models.training import CUTOFF
-from martwright.plans.marketplace import APPROVED, DISPATCHED, PERSON, PROMISED, RECEIVED
+from martwright.plans.marketplace import APPROVED, DISPATCHED, PERSON, PROMISED, PURCHASED, RECEIVED
 from tests.comparing import by_key, rows_of
 from tests.samples import customer, item, order, review
 
@@ -64,6 +65,12 @@ def test_delivery_days_follow_the_state_and_not_the_outcome(spark, two_states):
     assert len(days) == 5 and NEAR_DAYS < days["bare"] < FAR_DAYS
 
 
+def test_very_slow_deliveries_are_predicted_as_such(spark, bronze):
+    orders = [delivery(str(n), PAST if n else START, 140 + n % 9) for n in range(60)]
+    folder = bronze(orders=orders, customers=[customer(str(n)) for n in range(60)])
+    assert predict_delivery_days(spark, folder).first().predicted_days == pytest.approx(144, abs=2)
+
+
 def test_late_risk_follows_the_state_and_not_the_outcome(spark, two_states):
     risks = by_key(predict_late_delivery(spark, two_states), "order_id", "late_risk")
     assert risks["near"] < 0.1 < risks["bare"] < 0.9 < risks["far"] == risks["far twin"]
@@ -121,6 +128,18 @@ def test_topics_recover_what_each_category_is_blamed_for(spark, bronze):
     assert not {"it", "lovely"} & {word for topic in topics for word in topic.top_words}
 
 
+def test_every_poor_review_with_text_counts_somewhere(spark, bronze):
+    reviews = [comment(str(n), *[(1, "broken"), (5, "lovely")][n % 2]) for n in range(40)]
+    reviews += [review("title", 1, review_comment_title="Broken"), comment("vague", 2, "hm")]
+    reviews += [comment("no items", 1, "broken"), review("silent", 1)]
+    items = [item(row["order_id"]) for row in reviews if row["order_id"] != "no items"]
+    topics = review_complaint_topics(spark, bronze(order_reviews=reviews, order_items=items))
+    counted = defaultdict(float)
+    for row in topics.collect():
+        counted[row.category, row.topic == NO_THEME] += row.orders
+    assert counted == pytest.approx({("", False): 21, ("", True): 1, (None, False): 1})
+
+
 def test_categories_follow_weight_also_where_other_measures_are_missing(spark, bronze):
     def product(name: str | None, category: str | None, grams: int | None) -> dict:
         weight = None if grams is None else str(grams)
@@ -149,6 +168,15 @@ def test_a_companion_beats_a_best_seller_and_the_future_is_not_used(spark, bronz
     assert by_key(advice, "product_rank", "product_id") == {1: "pegs", 2: "flour"}
 
 
+def test_products_that_follow_each_other_are_linked_although_neither_is_a_favourite(spark):
+    bought = [(f"fan {n}", good, 0) for n in range(40) for good in ("hit", "second hit")]
+    bought += [(f"camper {n}", g, t) for n in range(20) for t, g in enumerate(["tent", "pegs"])]
+    bought += [(f"camper {n}", "hit", 2) for n in range(20)] + [("novice", "tent", 0)]
+    history = spark.createDataFrame(bought, [PERSON, "product_id", PURCHASED])
+    advice = recommend(history.selectExpr("*", "string(NULL) AS seller_id"), size=2)
+    assert {good for person, _, good in rows_of(advice) if person == "novice"} == {"hit", "pegs"}
+
+
 def test_segments_separate_distant_groups_although_one_habit_is_constant(spark, lake):
     corners = [(0, 0), (0, 10**6), (25, 1000), (700, 0), (700, 10**6)]
     rows = [
@@ -174,3 +202,14 @@ def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_what_came(spark, bronz
     for state, day, actual, expected in forecast:
         assert actual == (state == "AB" and day == START.date())
         assert expected == pytest.approx(3 * (state == "AB" and day.weekday() == START.weekday()))
+
+
+def test_a_state_with_only_old_orders_keeps_a_small_share(spark, bronze):
+    cases = [(START - timedelta(weeks=n), "ab" if n < 40 else "cd") for n in range(1, 60)]
+    folder = bronze(
+        orders=[order(str(bought), str(bought)) for bought, _ in cases],
+        customers=[customer(str(bought), customer_state=state) for bought, state in cases],
+    )
+    forecast = forecast_daily_orders(spark, folder)
+    totals = dict(rows_of(forecast.groupBy("state").sum("forecast_orders")))
+    assert 0.1 < totals["CD"] < 0.5 and sum(totals.values()) == pytest.approx(4)

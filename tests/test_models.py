@@ -11,6 +11,7 @@ from martwright.models.delivery import predict_delivery_days, predict_late_deliv
 from martwright.models.forecast import extend_weeks, forecast_daily_orders
 from martwright.models.recommendations import recommend, recommend_products
 from martwright.models.reviews import (
+    NO_THEME,
     predict_low_review,
     review_complaint_topics,
     review_text_sentiment,
@@ -83,7 +84,8 @@ def test_topic_weights_sum_to_one_in_every_category(spark, data_dir):
     topics = review_complaint_topics(spark, data_dir).toPandas()
     assert topics.category.nunique() > 10
     assert np.allclose(topics.groupby("category").weight.sum(), 1)
-    assert topics.top_words.map(tuple).nunique() == topics.topic.nunique() == 6
+    assert set(topics.topic) == {NO_THEME, *range(6)}
+    assert topics.top_words.map(tuple).nunique() == 7
 
 
 def test_suggested_categories_beat_the_commonest(spark, data_dir):

@@ -51,7 +51,8 @@ def test_changed_keys_are_added_removed_or_different(spark):
     new = [(None, None), ("near", 1.05), ("far", 1.2), ("emptied", None), ("added", None)]
     frames = [spark.createDataFrame(rows, schema) for rows in (old, new)]
     changed = changed_keys(*frames, ["key"], {"value": 0.1})
-    assert_same_rows(changed, [("far",), ("emptied",), ("removed",), ("added",)])
+    expected = {"far": "changed", "emptied": "changed", "removed": "removed", "added": "added"}
+    assert_same_rows(changed, list(expected.items()))
 
 
 def test_medians_are_exact(spark, pick):
@@ -147,7 +148,9 @@ def test_repeated_pairs(spark, contents):
     assert_same_rows(baskets.repeated_pairs(members_of(spark, contents)), expected)
 
 
-def test_centrality(spark, contents):
+@pytest.mark.parametrize("large_basket", [1, 3, baskets.LARGE_BASKET])
+def test_centrality(spark, contents, monkeypatch, large_basket):
+    monkeypatch.setattr(baskets, "LARGE_BASKET", large_basket)
     weights = defaultdict(Counter)
     for items in contents:
         for item, other in itertools.permutations(items, 2):
