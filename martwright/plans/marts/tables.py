@@ -18,12 +18,13 @@ from martwright.plans.star.tables import (
     DIM_DELIVERY,
     DIM_PRODUCT,
     DIM_SELLER,
-    FACT_ORDER_ITEMS,
     FACT_ORDERS,
     ITEM_LINES,
     ITEM_UNITS,
+    ITEMS_BY_PERSON,
+    ORDER_RESULTS,
+    ORDERS_BY_PERSON,
     PURCHASES,
-    with_category,
 )
 from martwright.sources.lake import Table
 
@@ -122,7 +123,8 @@ def product_metrics(items: DataFrame, orders: DataFrame, products: DataFrame) ->
         avg_price="avg(price)",
         avg_review_score="avg(review_score)",
     )
-    return with_category(metrics, products)
+    # Both sides have one row per product and are already dealt by it, so this needs no shuffle.
+    return metrics.join(products, "product_id", "left").fillna({"category": ""})
 
 
 def _sold(items: DataFrame, outcomes: DataFrame, owner: str) -> DataFrame:
@@ -257,7 +259,7 @@ MART_SELLER = Table(
        avg_revenue double, avg_review_score double, cancellation_rate double,
        avg_delivery_days double""",
     seller_metrics,
-    [ITEM_LINES, FACT_ORDERS, DIM_DELIVERY],
+    [ITEM_LINES, ORDER_RESULTS, DIM_DELIVERY],
     sort_by=["seller_id"],
 )
 
@@ -268,7 +270,7 @@ MART_CUSTOMER = Table(
        avg_review_score double, total_items bigint, items_per_order double, total_sellers bigint,
        sellers_per_order double""",
     customer_metrics,
-    [FACT_ORDERS, FACT_ORDER_ITEMS],
+    [ORDERS_BY_PERSON, ITEMS_BY_PERSON],
     sort_by=[PERSON],
 )
 
@@ -278,7 +280,7 @@ MART_PRODUCT = Table(
     """product_id string, total_orders bigint, cancelation_rate double, total_revenue double,
        avg_price double, avg_review_score double, category string""",
     product_metrics,
-    [ITEM_LINES, FACT_ORDERS, DIM_PRODUCT],
+    [ITEM_LINES, ORDER_RESULTS, DIM_PRODUCT],
     sort_by=["product_id"],
 )
 

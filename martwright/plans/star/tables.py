@@ -209,6 +209,29 @@ PURCHASES = replace(
     inputs=[ORDERS.up_to(PURCHASED).silver, CUSTOMERS.up_to(PERSON).silver],
 )
 
+# Both facts, for readers that need neither places nor milestones, and so shuffle narrow rows.
+ORDERS_BY_PERSON = replace(
+    FACT_ORDERS,
+    schema=f"{PURCHASES.schema}, payment_value double, review_score double",
+    inputs=[*PURCHASES.inputs, PAYMENTS_PER_ORDER, DIM_REVIEWS],
+)
+ITEMS_BY_PERSON = replace(
+    FACT_ORDER_ITEMS,
+    schema=f"order_id string, seller_id string, {PERSON} string",
+    build=lambda items, orders, customers: item_facts(items, with_customer(orders, customers)),
+    inputs=[ITEMS.up_to("seller_id").silver, *PURCHASES.inputs],
+)
+
+# The order fact, for readers that only ask how each order went. They need no payments.
+ORDER_RESULTS = replace(
+    FACT_ORDERS,
+    schema="order_id string, order_status string, review_score double",
+    build=lambda orders, customers, scores: with_customer(
+        orders.join(scores, "order_id", "left"), customers
+    ),
+    inputs=[ORDERS.silver, CUSTOMERS.up_to("customer_id").silver, DIM_REVIEWS],
+)
+
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_LOCATION, DIM_DELIVERY, DIM_REVIEWS)
 STAR = (*DIMENSIONS, FACT_ORDER_ITEMS, FACT_ORDERS)
 

@@ -11,7 +11,13 @@ from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup, thinned
 from martwright.plans.dataset import loaded_before
 from martwright.plans.marketplace import ITEMS
-from martwright.plans.marts.tables import MART_COHORT, MARTS
+from martwright.plans.marts.tables import (
+    MART_COHORT,
+    MART_CUSTOMER,
+    MART_PRODUCT,
+    MART_SELLER,
+    MARTS,
+)
 from martwright.plans.star.tables import STAR
 from martwright.sources.lake import Lake
 
@@ -42,6 +48,16 @@ def test_a_mart_scans_only_the_datasets_that_it_needs(spark, tiny_dir, plan_of):
     assert sorted(re.findall(r"bronze_(\w+)\.parquet", plan)) == ["customers", "orders"]
 
 
+@pytest.mark.parametrize(
+    ("mart", "shuffles"), [(MART_SELLER, 12), (MART_PRODUCT, 13), (MART_CUSTOMER, 14)]
+)
+def test_a_mart_from_bronze_needs_no_more_shuffles_than(spark, tiny_dir, plan_of, mart, shuffles):
+    rows = Lake(spark, tiny_dir).get(mart)
+    rows.collect()
+    executed = plan_of(rows).partition("Initial Plan")[0]
+    assert executed.count("- Exchange ") <= shuffles
+
+
 def test_cleaning_parses_once_and_drops_old_versions_before_its_shuffle(spark, tiny_dir, plan_of):
     plan = plan_of(Lake(spark, tiny_dir).get(ITEMS.silver))
     _, map_side = plan.split("Exchange")
@@ -88,3 +104,11 @@ def test_a_giant_basket_takes_linear_time(spark, monkeypatch):
     assert baskets.repeated_pairs(members).collect() == [(0, 1, 2)]
     counts = baskets.neighbour_counts(baskets.anchored(members))
     assert counts.groupBy("neighbours").count().collect() == [(99_999, 100_000)]
+
+
+def test_two_giant_baskets_that_overlap_take_linear_time(spark):
+    giants = spark.range(200_000).selectExpr("id DIV 100000 AS cart", "id % 100000 + 10 * cart")
+    own_pairs = spark.range(200_000).selectExpr("2 + id DIV 2", "id DIV 2 + id % 2 * 500000")
+    members = baskets.memberships(giants.union(own_pairs).toDF("cart", "good"), "cart", "good")
+    counts = baskets.neighbour_counts(baskets.anchored(members)).groupBy("neighbours").count()
+    assert dict(counts.collect()) == {1: 100_000, 99_999: 10, 100_000: 10, 100_010: 99_990}
