@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.llm.arrays import portions, unpack
 from martwright.llm.kneser_ney import CharacterModel, Ngrams, discounted_ngrams
-from martwright.llm.runtime import PORTION_BYTES, annotate, scratch, ship_package, valid_text
+from martwright.llm.runtime import PORTION_BYTES, annotate, scratch, valid_text
+from martwright.session import ship_package
 
 UNDETERMINED = "und"
 # One in so many training texts calibrates the rejection.

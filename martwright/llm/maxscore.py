@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martwright.llm.runtime import materialise, ship_package
+from martwright.llm.runtime import materialise
 from martwright.operators.aggregates import summarise
+from martwright.session import ship_package
 
 # The number of components in a shard, or in a block of queries.
 TILE_VALUES = 1 << 20

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import io
 import math
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.llm.arrays import offsets_of, portions
-from martwright.session import fresh_folder, overridden
+from martwright.session import fresh_folder, overridden, ship_package
 from martwright.sources.files import Location
 
 # Texts are worked on in portions of this size, which bounds the arrays derived from them.
@@ -30,26 +25,9 @@ PORTION_BYTES = 4 << 20
 _WIDE_ROWS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_SHIPPED: WeakSet[SparkContext] = WeakSet()
-
 Store = Callable[[DataFrame], DataFrame]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let Python workers import this package even if only the submitting machine has it."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context in _SHIPPED or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Location(spark, f"{fresh_folder(spark)}.zip")
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri)
-    _SHIPPED.add(context)
-
-
 def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with a working column."""
     ship_package(docs.sparkSession)

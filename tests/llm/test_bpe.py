@@ -24,8 +24,8 @@ def tokenizer_path(name: str) -> str:
 
 def merged_plainly(word: str, merges: list[tuple[str, str]]) -> list[str]:
     tokens = list(word)
-    while possible := [(merges.index(p), at) for at, p in enumerate(pairwise(tokens)) if p in merges]:
-        at = min(possible)[1]
+    while found := [(merges.index(p), at) for at, p in enumerate(pairwise(tokens)) if p in merges]:
+        at = min(found)[1]
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
     return tokens
 
@@ -40,7 +40,8 @@ def test_the_trie_gives_what_plain_merging_gives(seed):
             tokens.append("".join(pair))
     words = ["".join(word) for size in range(1, 10) for word in product("ab", repeat=size)]
     encoded = TrieEncoder({token: n for n, token in enumerate(tokens)}, merges).encode(words)
-    assert {w: [tokens[n] for n in encoded[w]] for w in words} == {w: merged_plainly(w, merges) for w in words}
+    for word in words:
+        assert [tokens[number] for number in encoded[word]] == merged_plainly(word, merges)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -54,7 +55,7 @@ def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, name):
     texts += [*ODD_TEXTS * 2, prose(1, 50_000), "ab" * 10_000, " ".join(library.get_vocab())]
     result = bpe.decode(bpe.encode(frame(spark, enumerate(texts)), path), path)
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
-    wanted = [(n, len(i), i, library.decode(i, skip_special_tokens=False)) for n, i in enumerate(ids)]
+    wanted = [(n, len(i), i, library.decode(i, False)) for n, i in enumerate(ids)]
     assert_same_rows(result.select("doc_id", "n_tokens", "token_ids", "decoded"), wanted)
 
 

@@ -37,7 +37,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tables, tmp_path):
         26: f"{prose(26, 99)} password=hunter2hunter2 end",
         None: prose(27, 40_000),
     }
-    data_dir = tables([*clean, clean[0], *((k, text, None, None, None) for k, text in special.items())])
+    unlabelled = [(key, text, None, None, None) for key, text in special.items()]
+    data_dir = tables([*clean, clean[0], *unlabelled])
     out_dir = str(tmp_path / "out")
     result = corpus_pipeline.run(spark, data_dir, out_dir)
 

@@ -40,13 +40,15 @@ def test_question_and_answer_are_verified_separately(spark):
         f"{answer} {prose(203, 50)}",
     ]
     leaks = find_leaks(frame(spark, enumerate(texts)), frame(spark, ITEMS, ITEM_SCHEMA))
-    assert_same_rows(leaks.drop("score"), [(0, 20, 1.0, 1.0), (1, 20, 1.0, 0.0), (2, 20, 31 / 32, 1.0)])
+    wanted = [(0, 20, 1.0, 1.0), (1, 20, 1.0, 0.0), (2, 20, 31 / 32, 1.0)]
+    assert_same_rows(leaks.drop("score"), wanted)
 
 
 def test_items_of_any_length_are_found_at_any_offset_in_any_number_of_indexes(spark):
     items = frame(spark, [*ITEMS, (50, prose(50, 64), None), (51, prose(51, 900), "")], ITEM_SCHEMA)
     copied = [prose(50, 64), prose(51, 900)]
-    docs = frame(spark, [(n, f"{prose(300 + n, n)} {copied[n % 2]} {prose(600 + n, 70)}") for n in range(140)])
+    texts = [f"{prose(300 + n, n)} {copied[n % 2]} {prose(600 + n, 70)}" for n in range(140)]
+    docs = frame(spark, enumerate(texts))
     wanted = [(n, 50 + n % 2, 1.0, 1.0, None) for n in range(140)]
     assert_same_rows(find_leaks(docs, items), wanted)
     assert_same_rows(find_leaks(docs, items, index_words=600), wanted)
@@ -54,7 +56,8 @@ def test_items_of_any_length_are_found_at_any_offset_in_any_number_of_indexes(sp
 
 def test_odd_rows(spark):
     leak = " ".join(ITEMS[3][1:])
-    docs = [*enumerate(ODD_TEXTS), (20, f"{prose(99, 80_000)} {leak}"), (21, leak), (21, leak), (None, leak)]
+    docs = [*enumerate(ODD_TEXTS), (20, f"{prose(99, 80_000)} {leak}")]
+    docs += [(21, leak), (21, leak), (None, leak)]
     items = [*ITEMS, ITEMS[3], (None, *ITEMS[3][1:]), (60, None, None), (61, "x", "")]
     leaks = find_leaks(frame(spark, docs), frame(spark, items, ITEM_SCHEMA))
     wanted = [(doc, item) for doc in (20, 21, 21, None) for item in (3, None)]

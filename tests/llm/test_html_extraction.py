@@ -32,7 +32,8 @@ PAGES = {
         <div class="x"><p>Buy now</p></div><div class="s"><p>{TWO}</div>""",
     "table": f"""<TABLE><TR><TD>{LINKS}<TD><H1>Title</H1>{ONE}<BR><BR>No.<BR><BR>{TWO}
         <TD>{OTHER}<TR><TD>Imprint</TABLE>""",
-    "bare text": f"<div>{OTHER}</div><div><h1>Title</h1>{ONE}<br>No.<p>{TWO}</p></div><div>End</div>",
+    "bare text": f"""<div>{OTHER}</div><div><h1>Title</h1>{ONE}<br>No.<p>{TWO}</p></div>
+        <div>End</div>""",
     "blocks as divs": f"""<div>{OTHER}</div><div class="m"><div>Title</div><div>{ONE}</div>
         <div>No.</div><div>{TWO}</div></div>""",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
@@ -63,8 +64,9 @@ def test_broken_markup_takes_linear_time(unit):
 
 def test_odd_rows(spark):
     long = [prose(key, 30) for key in range(5000)]
-    cases = [(None, ""), ("", ""), (f"<nav>{OTHER}</nav>", ""), ("plain", "plain"), ("plain", "plain")]
-    cases += [("<p>".join(long), "\n".join(long)), ("<div id=x><p>aa</div><main><p>bb</main>", "aa")]
+    cases = [(None, ""), ("", ""), (f"<nav>{OTHER}</nav>", ""), *[("plain", "plain")] * 2]
+    cases += [("<p>".join(long), "\n".join(long))]
+    cases += [("<div id=x><p>aa</div><main><p>bb</main>", "aa")]
     schema = "page_id long, html string, text string"
     pages = frame(spark, [(None, page, "old") for page, _ in cases], schema)
     assert_same_rows(extract_main_text(pages).select("html", "text"), cases)

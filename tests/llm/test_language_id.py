@@ -43,7 +43,8 @@ def textbook_probability(counts: Counter, gram: str) -> float:
 def test_cross_entropy_follows_the_interpolated_recursion(spark):
     learned, asked = prose(1, 80, "abcde"), prose(2, 30, "abcdez")
     identifier = LanguageIdentifier.fit(frame(spark, [(learned, "aa")], SCHEMA), order=3)
-    bits = [-math.log2(textbook_probability(Counter(trigrams(learned)), g)) for g in trigrams(asked)]
+    counts = Counter(trigrams(learned))
+    bits = [-math.log2(textbook_probability(counts, gram)) for gram in trigrams(asked)]
     noisy = asked.upper().replace(" ", ", 1\n", 5).replace(" ", "-", 9)
     verdicts = identifier.verdicts(pa.array([asked, noisy]))
     assert verdicts["cross_entropy"].to_pylist() == pytest.approx([np.mean(bits)] * 2)
@@ -90,7 +91,7 @@ def test_without_examples_nothing_is_identified_and_no_words_are_rejected(spark)
     assert rows_of(result.select("lang_pred", "score", "rejected")) == [("und", 0.0, False)]
 
 
-def test_job_is_accurate_on_held_out_documents_and_blind_to_their_labels(spark, small_dir, tmp_path):
+def test_job_is_accurate_on_held_out_texts_and_blind_to_their_labels(spark, small_dir, tmp_path):
     result = document_languages(spark, small_dir)
     truth = dict(stored(small_dir, "documents", "doc_id", "lang"))
     held_out = by_key(result.where("held_out"), "doc_id", "lang_pred")

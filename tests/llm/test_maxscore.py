@@ -33,7 +33,8 @@ def test_a_shard_finds_the_exact_best_with_ties_in_order_of_id(low, high):
     for query in [*rng.integers(-5, 6, (100, 12)), np.zeros(12), np.ones(12)]:
         best = np.lexsort((ids, -vectors @ query))[:5]
         found, scores = shard.search(query.astype(float), 5)
-        assert (found.tolist(), scores.tolist()) == (ids[best].tolist(), (vectors[best] @ query).tolist())
+        assert found.tolist() == ids[best].tolist()
+        assert scores.tolist() == (vectors[best] @ query).tolist()
 
 
 def test_most_postings_are_skipped_when_few_terms_matter():
@@ -63,7 +64,8 @@ def test_odd_rows(spark):
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.001], [], [1.0, math.nan], [-math.inf], [None], None]
     table = spark.createDataFrame([(v,) for v in vectors], "v array<float>")
-    assert [v for (v,) in rows_of(table.select(quantise(F.col("v"), 256)))] == [[128, -1], [], *[None] * 4]
+    quantised = rows_of(table.select(quantise(F.col("v"), 256)))
+    assert [vector for (vector,) in quantised] == [[128, -1], [], *[None] * 4]
 
 
 def test_job_matches_its_sql(spark, medium_dir):

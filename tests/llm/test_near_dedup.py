@@ -39,7 +39,8 @@ def pairs_of_similarity(common: int, union: int, count: int) -> tuple[np.ndarray
 
 @pytest.mark.parametrize("miss_probability", [0.05, 1e-6])
 def test_pairs_at_the_threshold_are_lost_no_more_often_than_chosen(miss_probability):
-    test, (left, right) = SimilarityTest(0.85, miss_probability), pairs_of_similarity(170, 200, 3000)
+    test = SimilarityTest(0.85, miss_probability)
+    left, right = pairs_of_similarity(170, 200, 3000)
     banded = (test.buckets(left) == test.buckets(right)).any(axis=1)
     assert 1 - banded.mean() <= 1.3 * miss_probability
     assert 1 - len(test.survivors(signatures(left), signatures(right))) / 3000 <= miss_probability
@@ -70,7 +71,8 @@ def test_links_that_hide_in_large_buckets_of_dissimilar_texts(spark, tile_weight
 def test_a_chain_of_small_edits_is_one_group(spark):
     words, keys = prose(1, 500).split(), random.Random(1).sample(range(60), 60)
     rows = [(key, " ".join(words[6 * step : 6 * step + 100])) for step, key in enumerate(keys)]
-    assert set(by_key(near_duplicate_groups(frame(spark, rows)), "doc_id", "component_id").values()) == {0}
+    groups = near_duplicate_groups(frame(spark, rows))
+    assert set(by_key(groups, "doc_id", "component_id").values()) == {0}
 
 
 def test_odd_rows(spark):

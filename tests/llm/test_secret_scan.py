@@ -17,9 +17,10 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, frame, stored
 
 RANDOM_KEY = "q7Zp2LxV9mKd4RtY8wBn3HsJ"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 # Each kind's pattern, the group that must be long enough, and that length.
 RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    "assign": (ASSIGNMENT, 2, 8),
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }
@@ -40,8 +41,8 @@ def expected(rows: list[tuple]) -> list[tuple]:
 
 
 def test_patterns_on_awkward_and_very_long_texts(spark, tmp_path):
-    parts = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", ": ", '"', "AKIA", "0123abcd" * 2]
-    parts += ["B7QX42", "😀", "é", " ", "\n", "f", "1"]
+    parts = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", ": ", '"']
+    parts += ["AKIA", "0123abcd" * 2, "B7QX42", "😀", "é", " ", "\n", "f", "1"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(parts, k=60)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=token: abcdefghij", "é token=abcdefgh " * 20_000]
@@ -52,7 +53,8 @@ def test_patterns_on_awkward_and_very_long_texts(spark, tmp_path):
 
 def test_incremental_entropy_equals_counting_every_window(spark):
     rng = random.Random(1)
-    runs = ["".join(rng.choices(RANDOM_KEY[: rng.randint(1, 24)], k=rng.randint(8, 90))) for _ in range(60)]
+    alphabets = [RANDOM_KEY[: rng.randint(1, 24)] for _ in range(60)]
+    runs = ["".join(rng.choices(alphabet, k=rng.randint(8, 90))) for alphabet in alphabets]
 
     def entropy(window: str) -> float:
         return -sum(n / 8 * math.log2(n / 8) for n in Counter(window).values())
@@ -96,5 +98,7 @@ def test_empty_table(spark):
 
 def test_job_on_the_sample_documents_needs_no_python_and_no_shuffle(spark, small_dir):
     result = document_secrets(spark, small_dir)
-    assert_same_rows(result.drop("spans"), expected(stored(small_dir, "documents", "doc_id", "text")))
-    assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
+    rows = stored(small_dir, "documents", "doc_id", "text")
+    assert_same_rows(result.drop("spans"), expected(rows))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan)

@@ -41,7 +41,8 @@ def test_tangled_repeats_over_many_blocks(spark, window):
 def test_fifty_words_repeat_but_forty_nine_do_not(spark):
     words = prose(1, 50).split()
     rows = [(1, " ".join(words)), (2, "x\n" + "\t".join(words)), (3, " ".join([*words[:49], "y"]))]
-    assert by_key(remove_repeated_words(frame(spark, rows)), "doc_id", "n_removed") == {1: 0, 2: 50, 3: 0}
+    result = remove_repeated_words(frame(spark, rows))
+    assert by_key(result, "doc_id", "n_removed") == {1: 0, 2: 50, 3: 0}
 
 
 def test_odd_rows(spark):

@@ -58,7 +58,8 @@ def test_ranges_are_balanced_and_in_one_order_despite_a_hot_prefix(spark):
     records = np.random.default_rng(1).integers(0, 256, (6000, 12), np.uint8)
     records[::3, :8] = 7
     rows = [string_sort.run_row(string_sort.sort_records(r), 300) for r in np.split(records, 5)]
-    runs = spark.createDataFrame(pa.concat_tables(pa.table(r, schema=string_sort.RUNS) for r in rows))
+    tables = [pa.table(row, schema=string_sort.RUNS) for row in rows]
+    runs = spark.createDataFrame(pa.concat_tables(tables))
     schema = pa.schema({"records": pa.list_(pa.binary())})
     ranges = string_sort.merge_ranges(
         runs, 12, 12, lambda own, _: [{"records": [[r.tobytes() for r in own]]}], schema, 300
@@ -68,7 +69,9 @@ def test_ranges_are_balanced_and_in_one_order_despite_a_hot_prefix(spark):
     assert max(map(len, [first, *others])) < 600
 
 
-@pytest.mark.parametrize(("window", "symbols"), [(50, "ab"), (50, "abcdé \0"), (13, "ab"), (3, "abcdefgh")])
+@pytest.mark.parametrize(
+    ("window", "symbols"), [(50, "ab"), (50, "abcdé \0"), (13, "ab"), (3, "abcdefgh")]
+)
 def test_tangled_repeats_over_many_blocks_and_ranges(spark, window, symbols):
     texts = patchwork(window, 150, list(symbols), 3 * window)
     rows = [(key - 40, "".join(text)) for key, text in enumerate(texts)]

@@ -15,15 +15,22 @@ LABELS = "doc_id long, insult int, threat int"
 
 def example(key: int) -> tuple[str, int, int]:
     insult, threat = key % 4 == 0, key % 8 == 0
-    return f"{prose(key, 30)} {f'Zorvyx{key}!' * insult} {'wuzzt' * threat}", int(insult), int(threat)
+    text = " ".join([prose(key, 30), f"Zorvyx{key}!" * insult, "wuzzt" * threat])
+    return text, int(insult), int(threat)
+
+
+def fitted(spark, docs: list[tuple], labels: list[tuple]) -> ClassifierChain:
+    tables = frame(spark, docs), frame(spark, labels, LABELS)
+    return ClassifierChain.fit(*tables, ["insult", "threat"])
 
 
 @pytest.fixture(scope="module")
 def chain(spark) -> ClassifierChain:
-    docs = [(key, example(key)[0]) for key in range(400)] + [(1, example(1)[0]), (500, None), (None, "x")]
+    docs = [(key, example(key)[0]) for key in range(400)]
+    docs += [(1, example(1)[0]), (500, None), (None, "x")]
     labels = [(key, *example(key)[1:]) for key in range(400)]
     labels += [(0, None, 0), (500, 0, None), (None, 1, 1), (999, 1, 1)]
-    return ClassifierChain.fit(frame(spark, docs), frame(spark, labels, LABELS), ["insult", "threat"])
+    return fitted(spark, docs, labels)
 
 
 def test_each_category_is_recognised_in_new_texts(spark, chain):
@@ -34,9 +41,10 @@ def test_each_category_is_recognised_in_new_texts(spark, chain):
 
 def test_a_later_model_relies_on_an_earlier_category(spark):
     # The few texts labelled for the second category show only some of the telling words.
-    docs = [(key, f"{prose(key, 20)} {prose(key % 60, 1, 'qrstuvwxyz') * (key % 2)}") for key in range(900)]
+    telling = [prose(key, 1, "qrstuvwxyz") * (key % 2) for key in range(60)]
+    docs = [(key, f"{prose(key, 20)} {telling[key % 60]}") for key in range(900)]
     labels = [(key, key % 2, key % 2 if key < 40 else None) for key in range(800)]
-    chain = ClassifierChain.fit(frame(spark, docs), frame(spark, labels, LABELS), ["insult", "threat"])
+    chain = fitted(spark, docs, labels)
     scores = by_key(chain.predict(frame(spark, docs[800:])), "doc_id", "p_threat")
     assert all((score > 0.5) == key % 2 for key, score in scores.items())
 
@@ -44,7 +52,7 @@ def test_a_later_model_relies_on_an_earlier_category(spark):
 def test_an_earlier_model_that_only_memorises_earns_no_trust(spark):
     docs = [(key, prose(key // 8, 1, "abcdefghijklmnopqrstuvwxyz") * 3) for key in range(800)]
     labels = [(key, key // 8 % 2, key // 8 % 2) for key in range(800)]
-    chain = ClassifierChain.fit(frame(spark, docs), frame(spark, labels, LABELS), ["insult", "threat"])
+    chain = fitted(spark, docs, labels)
     assert chain.models[0].feature_weights.max() > 2
     assert chain.models[1].number_weights[-1] < 0.5
 
@@ -52,7 +60,8 @@ def test_an_earlier_model_that_only_memorises_earns_no_trust(spark):
 def test_odd_rows(spark, chain):
     long = f"{prose(7, 80_000)} zorvyx"
     scored = chain.predict(frame(spark, [(None, text) for text in [*ODD_TEXTS, long, long]]))
-    assert [p > 0.5 for (p,) in rows_of(scored.select("p_insult"))] == [False] * len(ODD_TEXTS) + [True] * 2
+    flags = [p > 0.5 for (p,) in rows_of(scored.select("p_insult"))]
+    assert flags == [False] * len(ODD_TEXTS) + [True] * 2
     assert not rows_of(chain.predict(frame(spark, [])))
 
 

@@ -52,12 +52,14 @@ def patchwork(seed: int, documents: int, symbols: list[str], length: int) -> lis
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string"):
     """A table of ``rows`` with further columns whose names are bound to clash."""
     table: DataFrame = spark.createDataFrame(list(rows), schema)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    extra = [name for name in CLASHING if name not in table.columns]
+    return table.withColumns(dict.fromkeys(extra, F.lit("extra")))
 
 
 def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a sample table as tuples."""
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return list(zip(*rows.to_pydict().values()))
 
 
 def removal_marks(rows: list[tuple[int | None, tuple | bytes]], window: int) -> list[list[bool]]:
