@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A feature's lasso penalty is this over its chi-squared, so that a well-attested feature may
-# decide a case alone while one that fits a few examples by chance gets no weight.
-SPARSITY = 50.0
+# A feature's lasso penalty is this over its support, so that a well-attested feature may decide a
+# case alone while one that fits a few examples by chance gets no weight.
+SPARSITY = 6.0
 # The ridge penalty on the weights of the numbers.
 SHRINKAGE = 1.0
 SWEEPS = 200
@@ -54,7 +54,7 @@ class LogisticModel:
         order = np.argsort(examples.features, kind="stable")
         cuts = np.searchsorted(examples.features[order], np.arange(1, features))
         holders, odds = np.split(examples.rows[order], cuts), np.zeros(len(truth))
-        penalties = SPARSITY / np.maximum(_chi_squared(examples, truth, features), 1e-9)
+        penalties = SPARSITY / np.maximum(_support(examples, truth, features), 1e-9)
 
         for _ in range(SWEEPS):
             expected = _sigmoid(odds)
@@ -86,10 +86,22 @@ class LogisticModel:
         return _sigmoid(self.bias + evidence + examples.numbers @ self.number_weights)
 
 
-def _chi_squared(examples: Examples, truth: np.ndarray, features: int) -> np.ndarray:
+def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
+    """The cut between two scores that gives the best F1, or one half if there is nothing to cut."""
+    levels, level_of = np.unique(scores, return_inverse=True)
+    if len(levels) < 2 or not truth.any():
+        return 0.5
+    hits = truth.sum() - np.cumsum(np.bincount(level_of, truth))[:-1]
+    flagged = len(truth) - np.cumsum(np.bincount(level_of))[:-1]
+    best = np.argmax(hits / (flagged + truth.sum()))
+    return float(levels[best : best + 2].mean())
+
+
+def _support(examples: Examples, truth: np.ndarray, features: int) -> np.ndarray:
+    """Chi-squared, scaled so that a feature seen in n ones and no zero scores about n."""
     rate, seen = truth.mean(), np.bincount(examples.features, minlength=features)
     excess = np.bincount(examples.features, truth[examples.rows], features) - rate * seen
-    return excess**2 / np.maximum(seen * (1 - seen / len(truth)) * rate * (1 - rate), 1e-9)
+    return excess**2 / np.maximum(seen * (1 - seen / len(truth)) * (1 - rate) ** 2, 1e-9)
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:

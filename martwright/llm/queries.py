@@ -138,4 +138,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "1 - quality AS spam", "toxic"
     )
     scored = ClassifierChain.fit(docs, labels, ["spam", "toxic"]).predict(docs)
-    return scored.selectExpr("doc_id", "p_toxic > 0.5 AS toxic", "p_toxic", "p_spam")
+    return scored.selectExpr("doc_id", "is_toxic AS toxic", "p_toxic", "p_spam")

@@ -20,8 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import offsets_of, owners, portions, sorted_distinct, spread, unpack
-from martwright.llm.logistic import Examples, LogisticModel
+from martwright.llm.arrays import (
+    offsets_of,
+    owners,
+    portions,
+    run_offsets,
+    sorted_distinct,
+    spread,
+    unpack,
+)
+from martwright.llm.logistic import Examples, LogisticModel, best_threshold
 from martwright.llm.runtime import PORTION_BYTES, annotate, scratch, texts_of, valid_text
 from martwright.llm.words import Words
 from martwright.operators.aggregates import summarise
@@ -30,15 +38,21 @@ from martwright.operators.joins import lookup
 STEM_LENGTHS = range(3, 8)
 # Ends a feature that is a whole word, as opposed to the beginning of one.
 WORD_END = " "
+# A stem has a weight of its own for the first, second and third different word that begins with it.
+REPEATS = 3
 
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """One model per category, in order, over one list of ``features``."""
+    """One model per category, in order, over one list of ``features``.
+
+    A category's threshold is the probability that gave the best F1 on out-of-fold predictions.
+    """
 
     categories: Sequence[str]
     features: pa.Array
     models: Sequence[LogisticModel]
+    thresholds: Sequence[float]
 
     @classmethod
     def fit(
@@ -85,24 +99,25 @@ class ClassifierChain:
             rows["length"].to_numpy()[:, None],
         )
         truth = pc.list_flatten(rows["labels"]).to_numpy().reshape(-1, len(categories))
-        fold, models = rows["fold"].to_numpy(), []
+        fold, models, thresholds = rows["fold"].to_numpy(), [], []
 
         def train(category: int, held_out: int) -> LogisticModel:
             own = chosen.filter(pc.field("model") == category * (folds + 1) + held_out)
-            usable = np.asarray(pc.is_in(features, own["feature"]))
+            usable = np.repeat(np.asarray(pc.is_in(features, own["feature"])), REPEATS)
             used = (truth[:, category] >= 0) & (fold != held_out)
             seen = examples.where(used, usable)
-            return LogisticModel.fit(seen, truth[used, category], len(features))
+            return LogisticModel.fit(seen, truth[used, category], len(usable))
 
-        for category in range(len(categories)):
+        for category, labelled in enumerate(truth.T):
             models.append(train(category, held_out=folds))
-            if category + 1 < len(categories):
-                by_fold = [train(category, n).probabilities(examples) for n in range(folds)]
-                examples = examples.with_number(np.array(by_fold)[fold, np.arange(len(fold))])
-        return cls(list(categories), features, models)
+            by_fold = np.array([train(category, n).probabilities(examples) for n in range(folds)])
+            unseen = by_fold[fold, np.arange(len(fold))]
+            thresholds.append(best_threshold(unseen[labelled >= 0], labelled[labelled >= 0]))
+            examples = examples.with_number(unseen)
+        return cls(list(categories), features, models, thresholds)
 
     def predict(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``p_<category>``, the probability of each category.
+        """Add each category's probability ``p_<category>`` and verdict ``is_<category>``.
 
         A null text is empty, and gets the probabilities of a text without any telling word. Long
         texts are read to their end. Rows are independent, so equal texts get equal scores and an
@@ -117,7 +132,9 @@ class ClassifierChain:
                 examples = examples.with_number(scores[name])
             return scores
 
-        return annotate(docs, valid_text(text_column), schema, score)
+        limits = zip(self.categories, self.thresholds)
+        verdicts = {f"is_{name}": F.col(f"p_{name}") > threshold for name, threshold in limits}
+        return annotate(docs, valid_text(text_column), schema, score).withColumns(verdicts)
 
 
 def _draw(
@@ -144,23 +161,31 @@ def _stems(words: Words) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays(features), np.concatenate(sources)
 
 
-def _presence(words: Words, numbers: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct (text, feature) pairs, if word ``sources[i]`` has feature ``numbers[i]``."""
+def _presence(
+    words: Words, numbers: np.ndarray, sources: np.ndarray, repeats: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (text, feature) pairs, if word ``sources[i]`` has feature ``numbers[i]``.
+
+    Feature ``n`` becomes ``n * repeats`` for a text's first word that has it, and so on upwards.
+    """
     counts = np.bincount(sources, minlength=len(words.spellings))
     telling = words.where(counts[words.codes] > 0)
     uses = sorted_distinct(owners(telling.offsets).astype(np.int64) << 32 | telling.codes)
     codes = uses & 0xFFFFFFFF
     numbers = numbers[np.argsort(sources, kind="stable")]
     own = numbers[spread(offsets_of(counts)[codes], counts[codes])]
-    pairs = sorted_distinct(np.repeat(uses - codes, counts[codes]) | own)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    pairs = np.sort(np.repeat(uses - codes, counts[codes]) | own)
+    runs = run_offsets(pairs)
+    repeat = np.arange(len(pairs)) - runs[owners(runs)]
+    pairs, repeat = pairs[repeat < repeats], repeat[repeat < repeats]
+    return pairs >> 32, (pairs & 0xFFFFFFFF) * repeats + repeat
 
 
 def _examples(texts: pa.Array, features: pa.Array) -> Examples:
     words = Words.terms(texts, keep_symbols=True)
     stems, sources = _stems(words)
     numbers = pc.index_in(stems, features).fill_null(-1).to_numpy()
-    present = _presence(words, numbers[numbers >= 0], sources[numbers >= 0])
+    present = _presence(words, numbers[numbers >= 0], sources[numbers >= 0], REPEATS)
     return Examples(*present, np.log1p(np.diff(words.offsets))[:, None])
 
 

@@ -36,7 +36,7 @@ def chain(spark) -> ClassifierChain:
 def test_each_category_is_recognised_in_new_texts(spark, chain):
     examples = [example(key) for key in range(1000, 1100)]
     scored = chain.predict(frame(spark, examples, "text string, insult int, threat int"))
-    assert scored.where("int(p_insult > 0.5) <> insult OR int(p_threat > 0.5) <> threat").isEmpty()
+    assert scored.where("int(is_insult) <> insult OR int(is_threat) <> threat").isEmpty()
 
 
 def test_a_later_model_relies_on_an_earlier_category(spark):
