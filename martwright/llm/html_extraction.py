@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martwright.llm.html_lines import Line, text_lines
+from martwright.llm.html_lines import Element, Line, text_lines
 from martwright.llm.runtime import annotate, valid_text
 
 WINDOW_LINES = 3
@@ -55,17 +55,23 @@ def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SU
     kept: list[Line] = []
     for stretch in stretches:
         own = stretch.lines[0].area
-        if area.article:
-            belongs = own is area
-        else:
-            # After a dive, only a new surge in a like or an inner area resumes the article.
-            is_alike = own is area or own.style == area.style and own.tag != "td"
-            belongs = stretch.peak >= surge_chars and (is_alike or own.parent is area)
-        if belongs or stretch is main:
+        # Outside a declared article, it takes a new surge to go on after a dive.
+        resumes = stretch.peak >= surge_chars and _continues(area, own)
+        if stretch is main or (own is area if area.article else resumes):
             kept += stretch.lines if kept or own.article else stretch.title + stretch.lines
     return "\n".join(line.text for line in kept)
 
 
+def _continues(area: Element, other: Element) -> bool:
+    """Tell whether an area lies in the article's, is built like it, or shares a content wrapper."""
+    if other is area or other.parent is area:
+        return True
+    wrapper = area.parent
+    if wrapper and wrapper.is_content and wrapper in (other, other.parent):
+        return True
+    return other.style == area.style and other.tag != "td"
+
+
 @dataclass(frozen=True)
 class _Stretch:
     """The lines from a surge to the next dive, and a lone heading block just before them."""

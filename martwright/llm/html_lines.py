@@ -40,12 +40,16 @@ FURNITURE_ROLES = set(
     search""".split()
 )
 FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment
+    comments consent cookie cookies copyright disclaimer foot footer gdpr masthead menu meta modal
+    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
+    sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
+    widget""".split()
 )
-# Class names that begin so describe a state or a topic ("has-sidebar"), not the element's purpose.
+# What declares an element to be the article, and what declares it to hold the page's own content.
+ARTICLE_NAMES = {"article", "articlebody", "entry", "post", "story"}
+CONTENT_WORDS = ARTICLE_NAMES | {"content", "main"}
+# Class names with these describe a state or a topic ("has-sidebar"), not the element's purpose.
 QUALIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
 
 _MARKUP = re.compile(
@@ -74,6 +78,7 @@ class Element:
     # Equal for elements that are reached through the same tags and classes.
     style: int = 0
     is_furniture: bool = False
+    is_content: bool = False
     # Whether blocks or line breaks lie directly in it.
     is_divided: bool = False
     # The amount of text in it, and whether a main heading is part of that.
@@ -167,9 +172,13 @@ class _Tree:
         element.style = hash((parent.style, tag, attributes.get("class")))
         element.block = element if tag in BLOCKS else parent.block
         element.container = element if tag in CONTAINERS else parent.container
-        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        element.article = parent.article or (element if is_article else None)
-        element.is_furniture = self._is_furniture(tag, attributes)
+        names = " ".join(attributes.get(key, "") for key in ("class", "id", "itemprop", "role"))
+        if tag not in ("html", "body"):
+            is_article = not ARTICLE_NAMES.isdisjoint([tag, *names.lower().split()])
+            element.article = parent.article or (element if is_article else None)
+            words = _name_words(names) | {tag}
+            element.is_content = not CONTENT_WORDS.isdisjoint(words)
+            element.is_furniture = self._is_furniture(tag, attributes, words)
         self.current = element
         self.elements.append(element)
         self.open[tag] += 1
@@ -180,22 +189,21 @@ class _Tree:
             self.open[self.current.tag] -= 1
             self.current = self.current.parent
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        if tag in ("html", "body"):
-            return False
-        words = {tag} & {"header"}
-        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-            parts = [word.lower() for word in _NAME_WORD.findall(name)]
-            if QUALIFIERS.isdisjoint(parts):
-                words.update(parts)
+    def _is_furniture(self, tag: str, attributes: dict[str, str], words: set[str]) -> bool:
         return (
             tag in FURNITURE_TAGS
             or attributes.get("role") in FURNITURE_ROLES
             or (not FURNITURE_WORDS.isdisjoint(words) and not re.fullmatch(r"h\d", tag))
             # An article's own header holds its title; an article within one is a comment on it.
-            or ("header" in words and not self.open["article"] and not self.open["main"])
+            or ("header" in words and not self.current.article and not self.open["main"])
             or (tag == "article" and self.open["article"] > 0)
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or bool(_INVISIBLE.search(attributes.get("style", "")))
         )
+
+
+def _name_words(names: str) -> set[str]:
+    """The lower-case words in names such as ``cookieNotice`` and ``site-footer``."""
+    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
+    return {word for words in split if QUALIFIERS.isdisjoint(words) for word in words}

@@ -69,7 +69,7 @@ def near_duplicate_groups(
         usable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
         firsts = store(summarise(usable, ["digest"], first="min(doc_id)"))
         copies = lookup(usable, firsts, "digest", "inner")
-        members = store(_shared_buckets(copies.where("doc_id - first = 0")))
+        members = store(_shared_buckets(copies.where("doc_id = first")))
         candidates = lookup(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
         evidence = store(annotate(candidates, F.col("text"), _EVIDENCE, describe).drop("text"))
 

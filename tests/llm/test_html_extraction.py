@@ -36,6 +36,11 @@ PAGES = {
         <div>End</div>""",
     "blocks as divs": f"""<div>{OTHER}</div><div class="m"><div>Title</div><div>{ONE}</div>
         <div>No.</div><div>{TWO}</div></div>""",
+    "named post": f"""<div>{OTHER}</div><div class="post"><header><h1>Title</h1>
+        <p class="byline">By someone</p></header><div class="a"><p>{ONE}</div>
+        <div class="b"><p>No.</div><div class="c"><p>{TWO}</div></div>""",
+    "lead and body": f"""<main><h1>Title</h1><div class="a"><p>{ONE}<p>No.</div>
+        <div class="b"><p>{TWO}</div><div class="c"><p>Top</div></main><div><p>{OTHER}</div>""",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>",
     "flat": f"<body>{LINKS}{BODY}{LINKS}<p>Imprint</p></body>",
 }
