@@ -34,9 +34,9 @@ from martwright.sources.files import Location
 
 DEFAULT_FILE = "word_bpe_49k.json"
 MAX_VOCABULARY = 1 << 22
-# How many chunks of text a worker remembers the ids of from batch to batch, and in how many bytes.
-REMEMBERED_CHUNKS = 1_000_000
-REMEMBERED_BYTES = 64 << 20
+# In how many bytes a worker remembers chunks of text and their ids from batch to batch.
+REMEMBERED_BYTES = 32 << 20
+CHUNKS_PER_TRIE = 4096
 
 # A text with every kind of place at which texts are cut into chunks.
 _PROBE = " Two  words, it's 12 é! (a-b)\n\n End. "
@@ -141,18 +141,21 @@ class Codec:
 
     def _recall(self, chunks: pa.Array) -> pa.Array:
         """The packed ids of distinct chunks; only those that are not remembered are encoded."""
-        remembered = self._chunks.nbytes + self._chunk_ids.nbytes
-        if len(self._chunks) > REMEMBERED_CHUNKS or remembered > REMEMBERED_BYTES:
+        if self._chunks.nbytes + self._chunk_ids.nbytes > REMEMBERED_BYTES:
             self._chunks, self._chunk_ids = self._chunks[:0], self._chunk_ids[:0]
         wanted = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
         places = np.full(len(chunks), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
-        with _without_cycle_collection():
-            new_ids = pa.array(self._ids_of(new.to_pylist()), pa.large_binary())
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._chunk_ids = pa.concat_arrays([self._chunk_ids, new_ids])
+        # In sorted order, chunks with a common prefix get into one trie although each is small.
+        unknown = np.flatnonzero(places < 0)
+        unknown = unknown[pc.sort_indices(chunks.take(unknown))]
+        places[unknown] = len(self._chunks) + np.arange(len(unknown))
+        new, ids = chunks.take(unknown), [self._chunk_ids]
+        for first in range(0, len(new), CHUNKS_PER_TRIE):
+            with _without_cycle_collection():
+                own = self._ids_of(new[first : first + CHUNKS_PER_TRIE].to_pylist())
+            ids.append(pa.array(own, pa.large_binary()))
+        self._chunks, self._chunk_ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays(ids)
         return self._chunk_ids.take(places)
 
     def _ids_of(self, chunks: list[str]) -> list[bytes]:

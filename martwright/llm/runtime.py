@@ -62,6 +62,7 @@ def annotate(
             measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
             for part in portions(offsets_of(measure(values).fill_null(0).to_numpy()), portion):
                 yield pa.record_batch(describe(values[part]), schema=schema).to_struct_array()
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimiser from copying the call into filters on its result.
     result = f"_{uuid.uuid4().hex}"
