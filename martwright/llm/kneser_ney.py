@@ -93,9 +93,9 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
 def discounted_ngrams(counts: DataFrame, by: Sequence[str], order: int) -> DataFrame:
     """Turn counts ``n`` of each ``gram`` into the terms of one model per group ``by``.
 
-    Returns the n-grams of all lengths with their count ``n`` and their ``share``: the discounted
-    count over the total of their context. Below the top order, what is discounted is the number of
-    different characters that precede the n-gram.
+    Returns the n-grams of all lengths with their relative ``frequency`` and their ``share``: the
+    discounted count over the total of their context. Below the top order, what is discounted is
+    the number of different characters that precede the n-gram.
     """
     endings = counts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(order))))
     seen = summarise(endings, [*by, F.expr("substr(gram, cut) AS gram")], n="sum(n)")
@@ -111,9 +111,11 @@ def discounted_ngrams(counts: DataFrame, by: Sequence[str], order: int) -> DataF
         grams,
         [*by, "length"],
         discount="(count_if(uses = 1) + 1) / (count_if(uses = 1) + 2 * count_if(uses = 2) + 3)",
+        events="sum(n)",
     )
     grams = lookup(lookup(grams, totals, [*by, "context"]), discounts, [*by, "length"])
-    return grams.selectExpr(*by, "gram", "n", "(uses - discount) / total AS share")
+    share = "(uses - discount) / total AS share"
+    return grams.selectExpr(*by, "gram", "n / events AS frequency", share)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from martwright.llm.arrays import portions, unpack
 from martwright.llm.kneser_ney import CharacterModel, Ngrams, discounted_ngrams
 from martwright.llm.runtime import PORTION_BYTES, annotate, scratch, valid_text
+from martwright.operators.ranks import positions
 from martwright.session import ship_package
 
 UNDETERMINED = "und"
@@ -62,8 +63,9 @@ class LanguageIdentifier:
 
         Limits are set on a tenth of the texts, scored by models that have not seen them, such that
         a new text of a known language is rejected with probability ``false_rejection`` at most.
-        The final models are built from all texts. Together they keep the ``max_ngrams`` most
-        frequent n-grams, which bounds their broadcast; the mass of others goes to shorter ones.
+        The final models are built from all texts. Together they keep the ``max_ngrams`` n-grams
+        that are most frequent within their language, which bounds their broadcast. The mass of the
+        others goes to shorter n-grams.
         """
         ship_package(docs.sparkSession)
         examples = docs.select(
@@ -130,7 +132,10 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
 
 
 def _models(terms: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    kept = terms.orderBy(F.desc("n"), F.length("gram"), "gram", "lang").limit(max_ngrams).toArrow()
+    if terms.count() > max_ngrams:
+        ranked = positions(terms, F.desc("frequency"), F.length("gram"), "gram", "lang")
+        terms = ranked.where(F.col("position") < max_ngrams)
+    kept = terms.select("lang", "gram", "share").toArrow()
     languages = pc.unique(kept["lang"]).to_pylist()
     return {name: CharacterModel.of(kept.filter(pc.field("lang") == name)) for name in languages}
 
