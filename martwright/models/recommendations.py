@@ -80,8 +80,12 @@ def _popular_choices(purchases: DataFrame, catalogue: DataFrame, size: int) -> D
 
 
 def recommend(history: DataFrame, size: int = 10, shelf_depth: int = SHELF_DEPTH) -> DataFrame:
-    """Rank for each person the ``size`` best products of ``history`` that they have not bought."""
-    firsts = {"seller_id": "max(seller_id)", "bought_at": f"min({PURCHASED})"}
+    """Rank for each person the ``size`` best products of ``history`` that they have not bought.
+
+    Purchases without a time are taken in the order of their products' ids.
+    """
+    time = PURCHASED if PURCHASED in history.columns else "0"
+    firsts = {"seller_id": "max(seller_id)", "bought_at": f"min({time})"}
     bought = write_through(summarise(history, [PERSON, "product_id"], **firsts))
     counts = summarise(bought, ["product_id"], buyers="count(*)", seller_id="max(seller_id)")
     catalogue = write_through(positions(checkpoint(counts), F.desc("buyers"), "product_id"))

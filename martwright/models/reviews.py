@@ -131,9 +131,11 @@ def _mixtures(uses: DataFrame, folder: Location, topics: int) -> DataFrame:
     # Words are hashed, so none is left out; a few buckets for each keep most of them apart.
     distinct = themed.select(F.explode("words")).distinct().count()
     buckets = min(8 * max(distinct, 128), WORD_BUCKETS)
+    # The empty buckets must not add to the prior, or it would starve the smaller topics.
+    priors = {"topicConcentration": distinct / buckets / topics, "optimizeDocConcentration": False}
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),
-        LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1),
+        LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1, learningOffset=1, seed=1, **priors),
     ]
     if (model := train(stages, themed, folder)) is None:
         return themed.withColumn("shares", F.array(F.lit(0.0)))
@@ -153,13 +155,14 @@ def complaint_topics(
     reviews = checkpoint(worded(reviews))
     mixtures = _mixtures(telling_words(reviews), folder, topics)
     by_topic = F.posexplode_outer("shares").alias("topic", "share")
-    masses = summarise(
+    # A word describes a topic if it is frequent there, and if most of its uses are there.
+    relevances = summarise(
         mixtures.select("words", by_topic).withColumn("word", F.explode("words")),
         ["topic", "word"],
-        mass="sum(share)",
+        relevance="pow(sum(share), 2) / sum(sum(share)) OVER (PARTITION BY word)",
     )
     described = summarise(
-        top_per_key(masses, ["topic"], "mass DESC, word", TOP_WORDS),
+        top_per_key(relevances, ["topic"], "relevance DESC, word", TOP_WORDS),
         ["topic"],
         top_words="sort_array(collect_list(struct(rank, word))).word",
     )

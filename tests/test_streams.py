@@ -7,17 +7,18 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from martwright.plans.marketplace import ORDERS, PROMISED, RECEIVED
+from martwright.plans.marketplace import ORDERS, PAYMENTS, PROMISED, RECEIVED
 from martwright.plans.marts.tables import MART_SALES_DAILY
 from martwright.sources.lake import Lake
+from martwright.sources.versioned import RETAINED_VERSIONS
 from martwright.streaming.cleaning import ItemRouting, SilverOrders
 from martwright.streaming.intake import LATE_ORDERS, OrderWindows
 from martwright.streaming.job import StreamJob
 from martwright.streaming.marts import CohortMart, DailySales, SellerMart
 from martwright.streaming.overdue import OverdueOrders
 from martwright.streaming.payments import PaymentMatching
-from tests.comparing import assert_matches_definition, assert_same_rows, by_key, rows_of
-from tests.samples import LOADS, customer, item, order, review
+from tests.comparing import assert_matches_definition, assert_same_rows, by_key, data_files, rows_of
+from tests.samples import LOADS, customer, item, order, payment, review
 
 DEFINITIONS = {
     SilverOrders: "stream_silver_orders",
@@ -96,6 +97,19 @@ def test_a_second_seller_withdraws_a_review_and_a_correction_removes_a_seller(sp
         assert by_key(job.result(), "seller_id", "avg_review_score") == scores
 
 
+def test_state_stops_growing_although_every_micro_batch_is_a_restart(spark, bronze, lake):
+    source = Lake(spark, bronze(order_payments=[payment("a", "1", n) for n in range(12)]))
+    payments, sizes = source.read(PAYMENTS.bronze), []
+    for number in range(12):
+        job = PaymentMatching(source, lake)
+        arriving = payments.where(f"payment_sequential = '{number}'")
+        job.update(job.transform(source.read(ORDERS.bronze), arriving), number)
+        sizes.append(len({path.parent for path in data_files(lake.root)}))
+    assert len(set(sizes[RETAINED_VERSIONS:])) == 1
+    assert len(job.sightings.read().inputFiles()) <= 2
+    assert rows_of(job.result().select("payments")) == [(12,)]
+
+
 def test_windows_count_an_event_once_and_forget_it_in_time(spark, bronze, lake):
     limit, ahead = LOADS[1] - timedelta(days=45), str(LOADS[1] - timedelta(days=1))
     orders = [
