@@ -9,13 +9,11 @@ walk carries these last tokens down the trie, so a prefix is encoded once for al
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
 # Stands in place of a token before the start of a word.
 _START = -1
-# Marks the end of a word in the trie; no symbol is the empty string.
-_END = ""
 _REMEMBERED_PAIRS = 1 << 18
 
 
@@ -44,47 +42,33 @@ class TrieEncoder:
         self._inner = {t: vocabulary[t] for t in reachable if not is_final(t)}
         finals = {t.removesuffix(word_end): vocabulary[t] for t in reachable if is_final(t)}
         self._final = finals if word_end else self._inner
-        self._longest = max(map(len, reachable))
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The token ids of each distinct word; none may be empty."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for symbol in word:
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node[_END] = None
-
         encodings = {}
-        # For each prefix of the current path: its last token, and the length of what precedes it.
-        path = [(_START, 0)]
-        pending = list(root.items())
-        while pending:
-            prefix, node = pending.pop()
-            del path[len(prefix) :]
-            if _END in node:
-                del node[_END]
-                token, start = self._last_token(prefix, path, self._final)
-                tokens = [token]
-                while start:
-                    token, start = path[start]
-                    tokens.append(token)
-                encodings[prefix] = tokens[::-1]
-            if node:
-                path.append(self._last_token(prefix, path, self._inner))
-                while node:
-                    symbol, child = node.popitem()
-                    pending.append((prefix + symbol, child))
-        return encodings
+        # For each prefix of the current path, by length: its last token, and that token's length.
+        last, sizes = [_START], [0]
+        for word, known in _depth_first(_trie(set(words))):
+            known = min(known, len(word) - 1, len(last) - 1)
+            del last[known + 1 :], sizes[known + 1 :]
+            for end in range(known + 1, len(word) + 1):
+                tokens = self._inner if end < len(word) else self._final
+                for start in range(end - 1, -1, -1):
+                    token = tokens.get(word[start:end])
+                    if token is not None and self._may_follow(last[start], token):
+                        break
+                else:
+                    raise ValueError(f"the vocabulary cannot spell {word[end - 1]!r}")
+                last.append(token)
+                sizes.append(end - start)
 
-    def _last_token(
-        self, prefix: str, path: list[tuple[int, int]], tokens: Mapping[str, int]
-    ) -> tuple[int, int]:
-        for start in range(len(prefix) - 1, max(len(prefix) - self._longest, 0) - 1, -1):
-            token = tokens.get(prefix[start:])
-            if token is not None and self._may_follow(path[start][0], token):
-                return token, start
-        raise ValueError(f"the vocabulary cannot spell {prefix[-1]!r}")
+            # The token that ends the word is no state for longer words to go on from.
+            backwards, end = [last.pop()], len(word) - sizes.pop()
+            while end:
+                backwards.append(last[end])
+                end -= sizes[end]
+            encodings[word] = backwards[::-1]
+        return encodings
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Tell whether merging the two tokens' symbols from scratch gives just these two.
@@ -104,3 +88,30 @@ class TrieEncoder:
             else:
                 return True
         return False
+
+
+def _trie(words: set[str]) -> dict:
+    """Nested nodes by symbol, the empty one for a word's end. A branch of one word is that word."""
+    root: dict = {}
+    for word in words:
+        node, depth = root, 0
+        while (child := node.setdefault(word[depth : depth + 1], word)) is not word:
+            if isinstance(child, str):
+                child = node[word[depth]] = {child[depth + 1 : depth + 2]: child}
+            node, depth = child, depth + 1
+    return root
+
+
+def _depth_first(root: dict) -> Iterator[tuple[str, int]]:
+    """Each word of a trie, with the depth to which the walk had to climb back to reach it."""
+    branches, climbed = [iter(root.values())], 0
+    while branches:
+        child = next(branches[-1], None)
+        if isinstance(child, dict):
+            branches.append(iter(child.values()))
+            continue
+        if child is None:
+            branches.pop()
+        else:
+            yield child, climbed
+        climbed = len(branches) - 1

@@ -52,7 +52,7 @@ def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, name):
     parts += ["<|startoftext|>", "<|ENDOFTEXT|>", "The", "ing"]
     texts = ["".join(rng.choices(parts, k=12)) for _ in range(500)]
     texts += [" ".join(chr(rng.randrange(0xD000)) * 2 for _ in range(40)) for _ in range(200)]
-    texts += [*ODD_TEXTS * 2, prose(1, 50_000), "ab" * 10_000, " ".join(library.get_vocab())]
+    texts += [*ODD_TEXTS * 2, prose(1, 50_000), "ab" * 200_000, " ".join(library.get_vocab())]
     result = bpe.decode(bpe.encode(frame(spark, enumerate(texts)), path), path)
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     wanted = [(n, len(i), i, library.decode(i, False)) for n, i in enumerate(ids)]
