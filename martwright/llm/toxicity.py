@@ -146,7 +146,9 @@ def _draw(
         F.array(*(F.coalesce(flag, F.lit(-1)) for flag in flags)).alias("labels")
     )
     known = lookup(known.where("array_max(labels) >= 0"), texts.select("doc_id"), "doc_id", "semi")
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    # All but about twice the limit are dropped where they lie, before the rest meets in one task.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    return known.where(lot < 2 * limit).orderBy(lot, "doc_id").limit(limit)
 
 
 def _stems(words: Words) -> tuple[pa.Array, np.ndarray]:
