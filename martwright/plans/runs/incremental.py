@@ -73,12 +73,12 @@ class Update:
         seen = table.note if self.lake.serves(fact, table.folder) else None
         if seen == now:
             return UNTOUCHED
-        if seen is None or any(seen[name]["rebuilt"] != now[name]["rebuilt"] for name in now):
+        if not (backlog := seen and self._backlog(seen, now)):
             table.replace(table.version + 1, self.lake.compute(fact), now)
             self.lake.serve(fact, table.folder)
             return REBUILT
-        with staged(self._affected_orders(seen, now)) as orders:
-            by_order = [d.silver for d in DATASETS if d.name in now and d is not CUSTOMERS]
+        with staged(self._affected_orders(backlog)) as orders:
+            by_order = [dataset.silver for dataset in backlog if dataset is not CUSTOMERS]
             inputs = {silver: with_keys(self.lake.read(silver), orders) for silver in by_order}
             buyers = inputs[ORDERS.silver].select("customer_id")
             inputs[CUSTOMERS.silver] = thinned(self.lake.read(CUSTOMERS.silver), buyers)
@@ -98,15 +98,22 @@ class Update:
         datasets = [dataset for dataset in DATASETS if dataset.bronze.name in table.sources]
         return {dataset.name: MergedSilver(self.own, dataset).table.note for dataset in datasets}
 
-    def _affected_orders(self, seen: Progress, now: Progress) -> DataFrame:
-        def named_by(dataset: Dataset) -> DataFrame:
-            loads = range(seen[dataset.name]["loads"], now[dataset.name]["loads"])
-            rows = dataset.valid_rows(Loads(self.lake, dataset).rows_of(loads))
-            if dataset is CUSTOMERS:
-                rows = with_keys(self.lake.read(ORDERS.silver), rows.select("customer_id"))
-            return rows.select("order_id")
-
-        return stack(named_by(d) for d in DATASETS if d.name in now).dropna().distinct()
+    def _backlog(self, seen: Progress, now: Progress) -> dict[Dataset, DataFrame] | None:
+        """The bronze rows added between two states, or ``None`` if more than that has changed."""
+        backlog = {}
+        for dataset in (dataset for dataset in DATASETS if dataset.name in now):
+            before, after = seen[dataset.name], now[dataset.name]
+            rows = Loads(self.lake, dataset).rows_of(range(before["loads"], after["loads"]))
+            if rows is None or before["rebuilt"] != after["rebuilt"]:
+                return None
+            backlog[dataset] = rows
+        return backlog
+
+    def _affected_orders(self, backlog: Mapping[Dataset, DataFrame]) -> DataFrame:
+        named = {dataset: dataset.valid_rows(rows) for dataset, rows in backlog.items()}
+        customers = named.pop(CUSTOMERS).select("customer_id")
+        of_customers = with_keys(self.lake.read(ORDERS.silver), customers)
+        return stack([of_customers, *named.values()]).select("order_id").dropna().distinct()
 
 
 def update(
