@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, stack
 from martwright.plans.marketplace import (
     CUSTOMERS,
     DELIVERED,
@@ -91,6 +91,15 @@ def order_facts(
     return with_customer(measured, customers)
 
 
+def _measured_orders(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """:func:`order_facts` with one shuffle for both measures, for readers that need both."""
+    measures = {"payment_value": "sum(payment_value)", "review_score": "avg(review_score)"}
+    measured = summarise(stack([payments, reviews]), ["order_id"], **measures)
+    return with_customer(orders.join(measured, "order_id", "left"), customers)
+
+
 def item_facts(items: DataFrame, placed_orders: DataFrame) -> DataFrame:
     """Each item of an order that is in the order fact, with that order's time, status and place."""
     return lookup(items, placed_orders, "order_id", "inner")
@@ -213,7 +222,8 @@ PURCHASES = replace(
 ORDERS_BY_PERSON = replace(
     FACT_ORDERS,
     schema=f"{PURCHASES.schema}, payment_value double, review_score double",
-    inputs=[*PURCHASES.inputs, PAYMENTS_PER_ORDER, DIM_REVIEWS],
+    build=_measured_orders,
+    inputs=[*PURCHASES.inputs, *PAYMENTS_PER_ORDER.inputs, *DIM_REVIEWS.inputs],
 )
 ITEMS_BY_PERSON = replace(
     FACT_ORDER_ITEMS,

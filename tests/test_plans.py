@@ -49,7 +49,7 @@ def test_a_mart_scans_only_the_datasets_that_it_needs(spark, tiny_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    ("mart", "shuffles"), [(MART_SELLER, 12), (MART_PRODUCT, 13), (MART_CUSTOMER, 14)]
+    ("mart", "shuffles"), [(MART_SELLER, 12), (MART_PRODUCT, 13), (MART_CUSTOMER, 13)]
 )
 def test_a_mart_from_bronze_needs_no_more_shuffles_than(spark, tiny_dir, plan_of, mart, shuffles):
     rows = Lake(spark, tiny_dir).get(mart)
