@@ -184,6 +184,15 @@ def test_a_large_file_with_line_breaks_is_parsed_by_many_tasks(landing, lake, co
     assert_same_rows(sellers(lake).drop("batch_id"), records)
 
 
+def test_stray_quotes_in_a_large_file_cost_no_record(landing, lake, configure):
+    records = [(str(number), '5"' if number in (20, 90) else "plain") for number in range(200)]
+    lines = ["seller_id,seller_city", *map(",".join, records)]
+    deliver(landing, "sellers_dataset.csv", "\n".join(lines))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    load_exports(landing, SELLERS, lake)
+    assert_same_rows(sellers(lake).drop("batch_id"), records)
+
+
 def test_a_replaced_loose_file_is_a_new_batch(landing, lake):
     deliver(landing, "shop_sellers_dataset.csv", "seller_id,seller_city\na,x\n", modified=60)
     assert [load_exports(landing, SELLERS, lake) for _ in range(2)] == [1, 0]
