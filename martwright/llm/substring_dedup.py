@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from martwright.llm.arrays import (
@@ -37,9 +38,10 @@ _CANDIDATES = pa.schema(
         "checks": pa.binary(),
         "ranks": pa.binary(),
         "windows": pa.binary(),
+        "copied": pa.binary(),
     }
 )
-_SEEN_EARLIER = pa.schema({"block": pa.int64(), "windows": pa.binary()})
+_VERDICTS = pa.schema({"block": pa.int64(), "repeats": pa.binary(), "originals": pa.binary()})
 _RESULT = pa.schema(
     {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string()}
 )
@@ -69,8 +71,8 @@ def remove_repeated_words(
     corpus = BlockedCorpus(texts_of(docs, id_column, text_column), block_bytes)
     estimates = estimate_repeats(corpus, lambda block: _Windows(block, window).counted())
     candidates = corpus.revisit(estimates, partial(_candidates, window, corpus.count), _CANDIDATES)
-    seen_earlier = per_group(candidates, "shard", _seen_earlier, _SEEN_EARLIER)
-    return corpus.revisit(seen_earlier, partial(_cut, window), _RESULT)
+    verdicts = per_group(candidates, "shard", _verdicts, _VERDICTS)
+    return corpus.revisit(verdicts, partial(_cut, window), _RESULT)
 
 
 class _Windows:
@@ -103,11 +105,14 @@ def _equal_groups(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _candidates(width: int, shards: int, block: Block, estimates: pa.Table) -> Iterator[Columns]:
-    """The block's first occurrence of each window that is estimated repeated."""
+    """The block's first occurrence of each window that is estimated repeated.
+
+    It stands for the block's other ones, and says whether it is ``copied`` in a later text there.
+    """
     windows = _Windows(block, width)
     flagged, checks = np.flatnonzero(windows.counted().repeated(estimates)), windows.checks()
     order, offsets = _equal_groups(windows.keys[flagged], checks[flagged])
-    firsts = flagged[order[offsets[:-1]]]
+    firsts, lasts = flagged[order[offsets[:-1]]], flagged[order[offsets[1:] - 1]]
     yield by_shard(
         block,
         windows.keys[firsts],
@@ -116,11 +121,12 @@ def _candidates(width: int, shards: int, block: Block, estimates: pa.Table) -> I
         checks=checks[firsts],
         ranks=windows.ranks[firsts],
         windows=firsts.astype(np.uint32),
+        copied=windows.ranks[lasts] > windows.ranks[firsts],
     )
 
 
-def _seen_earlier(candidates: pa.Table) -> Iterator[Columns]:
-    """Group a shard's candidates, and return to each block those that a smaller id holds too."""
+def _verdicts(candidates: pa.Table) -> Iterator[Columns]:
+    """Group a shard's candidates; tell each block its ``repeats`` and its copied ``originals``."""
     ranks, rows = unpack(candidates["ranks"], np.int64)
     order, offsets = _equal_groups(
         unpack(candidates["checks"], np.uint64)[0], unpack(candidates["addresses"], np.uint32)[0]
@@ -129,21 +135,25 @@ def _seen_earlier(candidates: pa.Table) -> Iterator[Columns]:
     is_later = np.empty(len(ranks), bool)
     is_later[order] = ranks[order] > earliest[owners(offsets)]
     windows = unpack(candidates["windows"], np.uint32)[0]
+    is_original = unpack(candidates["copied"], bool)[0] & ~is_later
     yield {
         "block": candidates["block"].to_numpy(),
-        "windows": pack(windows[is_later], offsets_of(is_later)[rows]),
+        "repeats": pack(windows[is_later], offsets_of(is_later)[rows]),
+        "originals": pack(windows[is_original], offsets_of(is_original)[rows]),
     }
 
 
-def _cut(width: int, block: Block, seen_earlier: pa.Table) -> Iterator[Columns]:
+def _cut(width: int, block: Block, verdicts: pa.Table) -> Iterator[Columns]:
     """Pass the verdict on each first occurrence to the block's other ones, and drop the words."""
     windows = _Windows(block, width)
-    order, offsets = _equal_groups(windows.keys, windows.checks())
-    firsts = order[offsets[:-1]][owners(offsets)]
-    is_known = np.zeros(len(order), bool)
-    is_known[unpack(seen_earlier["windows"], np.uint32)[0]] = True
-    is_repeat = is_known[firsts] | (windows.ranks[order] > windows.ranks[firsts])
-    starts, words = windows.starts[order[is_repeat]], windows.words
+    repeats, originals = (unpack(verdicts[kind], np.uint32)[0] for kind in ("repeats", "originals"))
+    judged = pa.array(windows.keys[np.concatenate([repeats, originals])])
+    concerned = np.flatnonzero(pc.is_in(windows.keys, judged))
+    order, offsets = _equal_groups(windows.keys[concerned], windows.checks()[concerned])
+    members = concerned[order]
+    firsts = members[offsets[:-1]][owners(offsets)]
+    goes = np.isin(firsts, repeats) | (windows.ranks[members] > windows.ranks[firsts])
+    starts, words = windows.starts[members[goes]], windows.words
     kept = words.where(~covered(starts, starts + width, len(words.codes)))
     yield {
         "doc_id": block.ids,
