@@ -81,9 +81,9 @@ class Element:
     is_content: bool = False
     # Whether blocks or line breaks lie directly in it.
     is_divided: bool = False
-    # The amount of text in it, and whether a main heading is part of that.
+    # The amount of text in it, and whether the main heading or the main area is part of that.
     length: int = 0
-    has_title: bool = False
+    holds_body: bool = False
 
 
 @dataclass(frozen=True, slots=True)
@@ -153,9 +153,9 @@ class _Tree:
         root, *others = self.elements
         for element in reversed(others):
             element.parent.length += element.length
-            element.parent.has_title |= element.has_title
+            element.parent.holds_body |= element.holds_body
         for element in others:
-            wraps_body = element.has_title and 2 * element.length > root.length
+            wraps_body = element.holds_body and 2 * element.length > root.length
             if wraps_body and element.tag in ("article", "div", "form", "main", "section"):
                 element.is_furniture = False
             element.is_furniture |= element.parent.is_furniture
@@ -168,7 +168,7 @@ class _Tree:
             return
         parent = self.current
         parent.block.is_divided |= tag in BLOCKS
-        element = Element(tag, parent, has_title=tag == "h1")
+        element = Element(tag, parent, holds_body=tag in ("h1", "main"))
         element.style = hash((parent.style, tag, attributes.get("class")))
         element.block = element if tag in BLOCKS else parent.block
         element.container = element if tag in CONTAINERS else parent.container
@@ -190,12 +190,13 @@ class _Tree:
             self.current = self.current.parent
 
     def _is_furniture(self, tag: str, attributes: dict[str, str], words: set[str]) -> bool:
+        in_content = self.current.article or self.open["main"] or words & ARTICLE_NAMES
         return (
             tag in FURNITURE_TAGS
             or attributes.get("role") in FURNITURE_ROLES
             or (not FURNITURE_WORDS.isdisjoint(words) and not re.fullmatch(r"h\d", tag))
             # An article's own header holds its title; an article within one is a comment on it.
-            or ("header" in words and not self.current.article and not self.open["main"])
+            or ("header" in words and not in_content)
             or (tag == "article" and self.open["article"] > 0)
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"

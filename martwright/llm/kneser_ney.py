@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import combine, offsets_of, owners
+from martwright.llm.arrays import combine, owners
 from martwright.llm.words import Words
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
