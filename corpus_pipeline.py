@@ -61,7 +61,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     All rows stay, with their id, language and source; a null text has no tokens.
     """
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text")))
+    tokens = bpe.encode(docs.select("doc_id", "lang", "source", "text"), round_trip=True)
     return tokens.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
 
 

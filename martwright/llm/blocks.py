@@ -7,7 +7,7 @@ in a block by its position, and need not carry ids or text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martwright.llm.runtime import group_count
+from martwright.llm.runtime import group_count, release_memory
 
 BLOCK_BYTES = 6 << 20
 # What a row weighs beyond its text, so that blocks of empty texts are bounded too.
@@ -88,5 +88,6 @@ def per_group(
 
 
 def _table(parts: Iterable[Columns], schema: pa.Schema) -> pa.Table:
-    batches: Iterator[pa.RecordBatch] = (pa.record_batch(part, schema=schema) for part in parts)
-    return pa.Table.from_batches(batches, schema)
+    table = pa.Table.from_batches([pa.record_batch(part, schema=schema) for part in parts], schema)
+    release_memory()
+    return table

@@ -35,6 +35,8 @@ MAX_VOCABULARY = 1 << 22
 # In how many bytes a worker remembers chunks of text and their ids from batch to batch.
 REMEMBERED_BYTES = 32 << 20
 CHUNKS_PER_TRIE = 4096
+# Ids and decoded tokens take several times the room of their text, so portions are small.
+ENCODED_BYTES = 2 << 20
 
 # A text with every kind of place at which texts are cut into chunks.
 _PROBE = " Two  words, it's 12 é! (a-b)\n\n End. "
@@ -47,26 +49,29 @@ def encode(
     *,
     text_column: str = "text",
     packed: bool = False,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``: a list, or if ``packed`` little-endian 32-bit integers.
 
     The path defaults to ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``. Special tokens that
-    a text spells out get their ids; none is added, and nothing is truncated or padded.
+    a text spells out get their ids; none is added, and nothing is truncated or padded. With
+    ``round_trip`` the column of :func:`decode` is added too, without a second worker per task.
 
     A null or empty text has no tokens. Long texts and words are encoded whole. Of equal merges the
     leftmost comes first. Rows are independent, so repeated rows stay repeated and an empty table
-    stays empty. Other columns are kept, unless they have one of the two names.
+    stays empty. Other columns are kept, unless they have one of these names.
     """
     codec = _shared_codec(docs.sparkSession, tokenizer_path)
 
     def encoded(texts: pa.Array) -> dict:
         ids, offsets = codec.value.encode(texts)
         rows = pack(ids, offsets) if packed else pa.ListArray.from_arrays(offsets, ids.view("<i4"))
-        return {"n_tokens": np.diff(offsets), "token_ids": rows}
+        decoded = {"decoded": codec.value.decode(ids, offsets)} if round_trip else {}
+        return {"n_tokens": np.diff(offsets), "token_ids": rows, **decoded}
 
-    ids_type = pa.binary() if packed else pa.list_(pa.int32())
-    schema = pa.schema({"n_tokens": pa.int64(), "token_ids": ids_type})
-    return annotate(docs, valid_text(text_column), schema, encoded)
+    types = {"n_tokens": pa.int64(), "token_ids": pa.binary() if packed else pa.list_(pa.int32())}
+    schema = pa.schema(types | {"decoded": pa.string()} if round_trip else types)
+    return annotate(docs, valid_text(text_column), schema, encoded, ENCODED_BYTES)
 
 
 def decode(
@@ -130,7 +135,9 @@ class Codec:
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each run of ids."""
         in_range = (ids >= 0) & (ids < len(self._tokens))
-        tokens = Words(self._tokens, ids, offsets).where(in_range)
+        tokens = Words(self._tokens, ids, offsets)
+        if not in_range.all():
+            tokens = tokens.where(in_range)
         if self._tokens.null_count:
             tokens = tokens.where(np.asarray(self._tokens.is_valid())[tokens.codes])
         if (decoder := self._pipeline.decoder) is None:

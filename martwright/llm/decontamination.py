@@ -24,16 +24,14 @@ from martwright.llm.arrays import (
     covered,
     offsets_of,
     owners,
-    portions,
     run_offsets,
     scramble,
     sorted_distinct,
     spread,
-    unpack,
     window_hashes,
 )
 from martwright.llm.block_max_wand import BlockMaxIndex
-from martwright.llm.runtime import PORTION_BYTES, annotate, scratch, texts_of, valid_text
+from martwright.llm.runtime import annotate, scratch, text_portions, texts_of, valid_text
 from martwright.llm.words import Words
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup, stack
@@ -107,10 +105,9 @@ def find_leaks(
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in portions(unpack(batch["text"])[1], PORTION_BYTES):
-                    leaks = shared.value.leaks(batch[part], min_score, min_overlap, run_words)
-                    yield pa.RecordBatch.from_pylist(list(leaks), _LEAKS)
+            for part in text_portions(batches):
+                leaks = shared.value.leaks(part, min_score, min_overlap, run_words)
+                yield pa.RecordBatch.from_pylist(list(leaks), _LEAKS)
 
         return texts.mapInArrow(search, from_arrow_schema(_LEAKS))
 

@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martwright.llm.arrays import portions, unpack
 from martwright.llm.kneser_ney import CharacterModel, Ngrams, discounted_ngrams
-from martwright.llm.runtime import PORTION_BYTES, annotate, scratch, valid_text
+from martwright.llm.runtime import annotate, prepare_workers, scratch, text_portions, valid_text
 from martwright.operators.ranks import positions
-from martwright.session import ship_package
 
 UNDETERMINED = "und"
 # One in so many training texts calibrates the rejection.
@@ -27,6 +25,7 @@ RESOLUTION_BITS = 0.02
 # Above this, a text is in no known language even if there were too few texts to calibrate on.
 MAX_BITS = 8.0
 
+_HELD_COUNTS = 200_000
 _COUNTS = pa.schema(
     {"lang": pa.string(), "calibrates": pa.bool_(), "gram": pa.string(), "n": pa.int64()}
 )
@@ -67,7 +66,7 @@ class LanguageIdentifier:
         that are most frequent within their language, which bounds their broadcast. The mass of the
         others goes to shorter n-grams.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         examples = docs.select(
             valid_text(lang_column).alias("lang"), valid_text(text_column).alias("text")
         ).dropna()
@@ -120,15 +119,26 @@ class LanguageIdentifier:
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """Count a task's n-grams. Counts are added up here for as long as they stay few."""
+    held = _COUNTS.empty_table()
     for batch in batches:
-        groups = pa.table(batch).group_by(["lang", "calibrates"]).aggregate([])
-        for lang, calibrates in zip(groups["lang"], groups["calibrates"]):
-            same_side = pc.equal(batch["calibrates"], calibrates)
-            texts = batch["text"].filter(pc.and_(pc.equal(batch["lang"], lang), same_side))
-            for part in portions(unpack(texts)[1], PORTION_BYTES):
-                grams, counts = Ngrams(texts[part], order).counted()
-                labels = (pa.repeat(label, len(grams)) for label in (lang, calibrates))
-                yield pa.record_batch([*labels, grams, counts], schema=_COUNTS)
+        for part in text_portions(_by_model(batch)):
+            grams, counts = Ngrams(part["text"], order).counted()
+            labels = (pa.repeat(part[name][0], len(grams)) for name in ("lang", "calibrates"))
+            held = pa.concat_tables([held, pa.table([*labels, grams, counts], schema=_COUNTS)])
+        sums = held.group_by(_COUNTS.names[:-1], use_threads=False).aggregate([("n", "sum")])
+        held = sums.rename_columns({"n_sum": "n"}).select(_COUNTS.names)
+        if len(held) > _HELD_COUNTS:
+            yield from held.to_batches()
+            held = _COUNTS.empty_table()
+    yield from held.to_batches()
+
+
+def _by_model(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    groups = pa.table(batch).group_by(["lang", "calibrates"], use_threads=False).aggregate([])
+    for lang, calibrates in zip(groups["lang"], groups["calibrates"]):
+        same_side = pc.equal(batch["calibrates"], calibrates)
+        yield batch.filter(pc.and_(pc.equal(batch["lang"], lang), same_side))
 
 
 def _models(terms: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:

@@ -122,8 +122,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every document to token ids, and decode these again."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, tokenizer_path, packed=True)
-    return bpe.decode(encoded, tokenizer_path).selectExpr(
+    return bpe.encode(docs, tokenizer_path, packed=True, round_trip=True).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from typing import Any
 
@@ -19,7 +19,9 @@ from martwright.session import fresh_folder, overridden, ship_package
 from martwright.sources.files import Location
 
 # Texts are worked on in portions of this size, which bounds the arrays derived from them.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 3 << 20
+# A batch lies in memory twice, off the JVM's heap and in Python, so Spark's 64 MB are too many.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
 
 # Rows may hold megabytes, so the writer has to watch the size of a row group from its first row.
 _WIDE_ROWS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
@@ -28,9 +30,31 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 Store = Callable[[DataFrame], DataFrame]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package to Python workers, and bound their batches unless the session does."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into portions of ``text``; a longer text is a portion of its own."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        for part in portions(offsets_of(sizes), PORTION_BYTES):
+            yield batch[part]
+            release_memory()
+
+
 def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with a working column."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(text_column).cast("string").alias("text"),
@@ -54,7 +78,7 @@ def annotate(
     ``source`` holds strings, bytes or lists. ``describe`` sees at most ``portion`` bytes or
     elements at a time, or a single longer value. Only ``source`` travels to Python.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf(from_arrow_schema(schema))
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -62,7 +86,7 @@ def annotate(
             measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
             for part in portions(offsets_of(measure(values).fill_null(0).to_numpy()), portion):
                 yield pa.record_batch(describe(values[part]), schema=schema).to_struct_array()
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
     # The mark keeps the optimiser from copying the call into filters on its result.
     result = f"_{uuid.uuid4().hex}"

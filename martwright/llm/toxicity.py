@@ -20,17 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import (
-    offsets_of,
-    owners,
-    portions,
-    run_offsets,
-    sorted_distinct,
-    spread,
-    unpack,
-)
+from martwright.llm.arrays import offsets_of, owners, run_offsets, sorted_distinct, spread
 from martwright.llm.logistic import Examples, LogisticModel, best_threshold
-from martwright.llm.runtime import PORTION_BYTES, annotate, scratch, texts_of, valid_text
+from martwright.llm.runtime import annotate, scratch, text_portions, texts_of, valid_text
 from martwright.llm.words import Words
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
@@ -222,16 +214,15 @@ def _strongest_features(sample: DataFrame, categories: int, folds: int, limit: i
     sizes = sample.agg(*(F.count_if(F.col("roles")[m] == role) for m, role in cells)).first()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(unpack(batch["text"])[1], PORTION_BYTES):
-                words = Words.terms(batch["text"][part], keep_symbols=True)
-                stems, sources = _stems(words)
-                coded = stems.dictionary_encode()
-                rows, numbers = _presence(words, coded.indices.to_numpy(), sources)
-                own = batch["roles"][part].flatten().to_numpy().reshape(len(words), -1).T
-                size = len(coded.dictionary)
-                counts = (np.bincount(numbers[(own[m] == r)[rows]], None, size) for m, r in cells)
-                yield pa.record_batch([coded.dictionary, *counts], ["feature", *names])
+        for part in text_portions(batches):
+            words = Words.terms(part["text"], keep_symbols=True)
+            stems, sources = _stems(words)
+            coded = stems.dictionary_encode()
+            rows, numbers = _presence(words, coded.indices.to_numpy(), sources)
+            own = part["roles"].flatten().to_numpy().reshape(len(words), -1).T
+            size = len(coded.dictionary)
+            counts = (np.bincount(numbers[(own[m] == role)[rows]], None, size) for m, role in cells)
+            yield pa.record_batch([coded.dictionary, *counts], ["feature", *names])
 
     def strength(model: int) -> Column:
         (hits, misses), (ones, zeros) = (x[2 * model : 2 * model + 2] for x in (names, sizes))
