@@ -60,27 +60,42 @@ class OrderMerge:
             d.valid_rows(new[d]).selectExpr("*", f"'{d.name}' AS dataset") for d in DETAILS
         ).dropna(subset=["order_id"])
         before, now = (self.orders.table.read(number) for number in (version - 1, version))
+        customers = self.customers.table.read(version)
+        if version == 0:
+            self.details.replace(0, _filed(arriving, now))
+            self.facts.replace(0, _facts(now, customers, self.details.read(0)), merge.merged)
+            return
+
         of_customers = with_keys(now, new[CUSTOMERS].select("customer_id"))
         named = stack([arriving, ORDERS.valid_rows(new[ORDERS]), of_customers])
         with staged(named.select("order_id").distinct()) as affected:
-            dated = with_keys(before.union(now), affected).selectExpr(PURCHASE_MONTH).dropna()
-            months = [NO_MONTH, *(row[0] for row in dated.distinct().collect())]
-            orders = with_keys(self.orders.table.read(version, months), affected)
-
-            known = stack([with_keys(self.details.read(version - 1, months), affected), arriving])
-            latest = stack(d.latest(known.where(f"dataset = '{d.name}'")) for d in DETAILS)
-            filing = orders.selectExpr("order_id", f"{PURCHASE_MONTH} AS month")
-            filed = lookup(latest.drop("month"), filing, "order_id")
-            self.details.replace_keys(version, affected, filed, within=months)
-
-            details = with_keys(self.details.read(version, months), affected)
-            customers = thinned(self.customers.table.read(version), orders.select("customer_id"))
-            inputs = {d.silver: details.where(f"dataset = '{d.name}'") for d in DETAILS}
-            inputs |= {ORDERS.silver: orders, CUSTOMERS.silver: customers}
-            facts = derive(FACT_ORDERS, {own: own.shape(rows) for own, rows in inputs.items()})
+            dated = with_keys(before.union(now), affected)
+            months = [NO_MONTH, *self.orders.table.partitions_of(dated)]
+
+            def concerned(table: VersionedTable, number: int) -> DataFrame:
+                return with_keys(table.read(number, months), affected)
+
+            orders = concerned(self.orders.table, version)
+            details = _filed(stack([concerned(self.details, version - 1), arriving]), orders)
+            self.details.replace_keys(version, affected, details, within=months)
+            buyers = thinned(customers, orders.select("customer_id"))
+            facts = _facts(orders, buyers, concerned(self.details, version))
             self.facts.replace_keys(version, affected, facts, merge.merged, months)
 
 
+def _filed(details: DataFrame, orders: DataFrame) -> DataFrame:
+    """The latest version of each payment and review, with its order's ``month``."""
+    latest = stack(d.latest(details.where(f"dataset = '{d.name}'")) for d in DETAILS)
+    months = orders.selectExpr("order_id", f"{PURCHASE_MONTH} AS month")
+    return lookup(latest.drop("month"), months, "order_id")
+
+
+def _facts(orders: DataFrame, customers: DataFrame, details: DataFrame) -> DataFrame:
+    inputs = {d.silver: details.where(f"dataset = '{d.name}'") for d in DETAILS}
+    inputs |= {ORDERS.silver: orders, CUSTOMERS.silver: customers}
+    return derive(FACT_ORDERS, {table: table.shape(rows) for table, rows in inputs.items()})
+
+
 def merge_fact_orders(
     spark: SparkSession,
     data_dir: str,
