@@ -25,7 +25,7 @@ from martwright.plans.incremental.silver import MergedSilver
 from martwright.plans.marketplace import CUSTOMERS, DATASETS, ITEMS, ORDERS
 from martwright.plans.marts import jobs as mart_jobs
 from martwright.plans.marts.tables import MARTS
-from martwright.plans.runs.end_to_end import LAYERS, landed_files, run_stages
+from martwright.plans.runs.end_to_end import LAYERS, run_stages
 from martwright.plans.silver.jobs import append_refused
 from martwright.plans.star import jobs as star_jobs
 from martwright.plans.star.tables import LOAD_ORDER
@@ -122,12 +122,15 @@ def update(
     """Load the new files in ``landing_dir`` and bring all tables in ``out_dir`` up to date.
 
     Returns for each table the number of exports loaded, or whether it was untouched, merged or
-    rebuilt. The tables end up as a full run would leave them.
+    rebuilt. The tables end up as a full run would leave them. A whole dataset may be late too; its
+    tables are empty until it comes.
     """
-    landed, lake = landed_files(Landing(spark, landing_dir)), Lake(spark, out_dir)
+    landing, lake = Landing(spark, landing_dir), Lake(spark, out_dir)
+    if not landing.root.exists():
+        raise FileNotFoundError(landing_dir)
     jobs = Update(lake)
     work = [
-        {d.bronze.name: partial(Loads(lake, d).load, landed[d]) for d in DATASETS},
+        {d.bronze.name: partial(Loads(lake, d).load, landing.files(d.name)) for d in DATASETS},
         {d.silver.name: partial(jobs.silver, d) for d in DATASETS},
         *(
             {t.name: partial(jobs.fact if t.month_of else jobs.whole, t) for t in step}
@@ -162,6 +165,7 @@ def incremental_run(
         for dataset in DATASETS
         for time, export in waiting.exports(dataset.name).items()
     ]
+    landing.root.make_folder()
     figures = []
     for number in (1, 2, 3):
         for due, export, target in deliveries:

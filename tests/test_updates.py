@@ -69,7 +69,7 @@ def test_three_runs_are_measured_and_a_late_item_does_not_replace_a_newer_one(sp
         return csv_text([dataset.columns, *(list(map(row.get, dataset.columns)) for row in rows)])
 
     first = order("a") | customer("a") | item("a") | payment("a", "11")
-    files = {(d.name, LOADS[0], "a.csv"): export(d, first) for d in DATASETS}
+    files = {(d.name, LOADS[0], "a.csv"): export(d, first) for d in DATASETS[:-1]}
     late = export(ITEMS, item("a", price="200"), item("a", 2, price="3"))
     files[ITEMS.name, LOADS[4], "a.csv"] = late
     files[ITEMS.name, LOADS[6], "a.csv"] = export(ITEMS, item("a", price="40"))
@@ -82,6 +82,7 @@ def test_three_runs_are_measured_and_a_late_item_does_not_replace_a_newer_one(sp
 
     assert over_time("order_items") == [(1, None), (2, None), (4, None)]
     assert over_time("fact_order_items") == [(1, 10), (1, 40), (2, 43)]
+    assert over_time("silver_geolocation") == [(0, None)] * 3
     assert over_time("mart_seller") == [(1, 1), (1, 1), (1, 2)]
 
 
