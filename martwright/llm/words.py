@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,8 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash for every word of every text; seeds give independent hashes."""
-        spellings = self.spellings.cast(pa.large_binary()).to_pylist()
-        digests = (xxhash.xxh3_64_intdigest(spelling, seed) for spelling in spellings)
+        spellings = self.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        digests = map(xxhash.xxh3_64_intdigest, spellings, repeat(seed))
         return np.fromiter(digests, np.uint64, len(spellings))[self.codes]
 
     def where(self, keep: np.ndarray) -> Words:
