@@ -32,7 +32,7 @@ from martwright.operators.joins import lookup
 # One side of a tile holds about this many shingles. A document weighs MEMBER_WEIGHT more than its
 # shingles, which bounds the number of members too.
 TILE_WEIGHT = 1_000_000
-MEMBER_WEIGHT = 1_000
+MEMBER_WEIGHT = 4_000
 
 _LONGS = pa.list_(pa.int64())
 _PROFILE = pa.schema({"n_shingles": pa.int64(), "digest": pa.binary(), "buckets": _LONGS})
