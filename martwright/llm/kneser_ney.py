@@ -145,13 +145,18 @@ class CharacterModel:
         spares = np.maximum(1 - np.bincount(context_of, shares), np.finfo(float).eps)
         return cls(grams[order], shares[order], contexts, spares)
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The surprise, in bits, of each row's last character after the ones before it."""
-        probability = np.full(len(grams), 1 / CHARACTERS)
-        for start in reversed(range(grams.shape[1])):
-            probability *= _find(self.contexts, self.spares, _hashes(grams[:, start:-1]), 1.0)
-            probability += _find(self.grams, self.shares, _hashes(grams[:, start:]), 0.0)
-        return -np.log2(probability)
+
+def surprises(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray:
+    """For each model, the bits of each row's last character after the ones before it."""
+    probabilities = np.full((len(models), len(grams)), 1 / CHARACTERS)
+    for start in reversed(range(grams.shape[1])):
+        # Keys that are distinct and sorted are few, and walk through a model's arrays in order.
+        contexts, context_of = np.unique(_hashes(grams[:, start:-1]), return_inverse=True)
+        endings, ending_of = np.unique(_hashes(grams[:, start:]), return_inverse=True)
+        for model, probability in zip(models, probabilities):
+            probability *= _find(model.contexts, model.spares, contexts, 1.0)[context_of]
+            probability += _find(model.grams, model.shares, endings, 0.0)[ending_of]
+    return -np.log2(probabilities)
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:

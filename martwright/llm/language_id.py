@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from martwright.llm.kneser_ney import CharacterModel, Ngrams, discounted_ngrams
+from martwright.llm.kneser_ney import CharacterModel, Ngrams, discounted_ngrams, surprises
 from martwright.llm.runtime import annotate, prepare_workers, scratch, text_portions, valid_text
 from martwright.operators.ranks import positions
 
@@ -103,7 +103,8 @@ class LanguageIdentifier:
         ngrams, languages = Ngrams(texts, self.order), sorted(self.models)
         lengths = ngrams.totals(np.ones(len(ngrams.distinct)))
         is_blank = lengths == 0
-        totals = [ngrams.totals(self.models[name].bits(ngrams.distinct)) for name in languages]
+        models = [self.models[name] for name in languages]
+        totals = [ngrams.totals(bits) for bits in surprises(models, ngrams.distinct)]
         entropies = np.array(totals or [np.zeros(len(texts))]) / np.maximum(lengths, 1)
         best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
         posterior = 1 / np.exp2((lowest - entropies) * np.sqrt(lengths)).sum(axis=0)

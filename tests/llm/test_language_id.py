@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm.kneser_ney import CHARACTERS
+from martwright.llm.kneser_ney import CHARACTERS, surprises
 from martwright.llm.language_id import LanguageIdentifier
 from martwright.llm.queries import document_languages, read_table
 from tests.comparing import assert_same_rows, by_key, rows_of
@@ -55,7 +55,7 @@ def test_a_pruned_model_is_still_a_distribution(spark):
     assert sum(len(model.grams) for model in identifier.models.values()) == 90
     for context in ("    ", "  cd", "zzzz"):
         grams = np.array([[*map(ord, context), last] for last in range(CHARACTERS)], np.uint32)
-        assert np.exp2(-identifier.models["aa"].bits(grams)).sum() == pytest.approx(1)
+        assert np.exp2(-surprises([identifier.models["aa"]], grams)).sum() == pytest.approx(1)
 
 
 def test_rejection_keeps_its_rate_on_new_texts_and_catches_other_languages(spark):
