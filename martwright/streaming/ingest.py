@@ -16,7 +16,7 @@ from martwright.plans.dataset import Dataset
 from martwright.plans.marketplace import DATASETS
 from martwright.session import concurrently
 from martwright.sources.lake import Lake
-from martwright.sources.landing import ExportFile, Landing
+from martwright.sources.landing import Landing
 from martwright.streaming.job import trigger
 
 
@@ -27,11 +27,12 @@ def watch_landing(
 
     The batch comes from a file's export and not from the clock, so it does not matter how files
     are grouped on arrival. The stream only announces files, because their headers decide how they
-    are read. Each micro-batch is a load like any other, with the same record of loaded files.
+    are read. A micro-batch loads their exports like any run, with the same record of loaded files.
     """
 
     def load(announced: DataFrame, number: int) -> None:
-        Loads(lake, dataset).load([ExportFile.at(*file) for file in announced.collect()])
+        stamps = [row.stamp for row in announced.distinct().collect()]
+        Loads(lake, dataset).load(landing.files(dataset.name, stamps))
 
     lake.location(dataset.bronze).make_folder()
     return (

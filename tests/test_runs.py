@@ -136,6 +136,14 @@ def test_a_late_file_loads_once_and_a_grown_one_replaces_its_rows(landing, lake)
     assert_same_rows(sellers(lake).drop("batch_id"), [("a", None), ("b", "unfinished")])
 
 
+def test_a_stream_reloads_a_grown_file_together_with_the_rest_of_its_export(landing, lake):
+    for files in ({"a": "a", "b": "half"}, {"b": "whole one", "c": "c"}):
+        for name, seller in files.items():
+            deliver(landing, f"{EXPORT}/{name}.csv", f"seller_id\n{seller}")
+        watch_landing(landing, SELLERS, lake).awaitTermination()
+    assert_same_rows(sellers(lake).select("seller_id"), [("a",), ("whole one",), ("c",)])
+
+
 def test_a_late_file_starts_a_new_run_that_reaches_the_star(spark, landing, lake):
     for dataset in DATASETS:
         deliver(landing, f"dataset={dataset.name}/export=20240101T030000/a.csv", "only,a,header")
