@@ -14,10 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import combine, owners
+from martwright.llm.arrays import combine, offsets_of, owners, spread
 from martwright.llm.words import Words
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup
@@ -25,6 +25,8 @@ from martwright.operators.joins import lookup
 # The number of characters among which the lowest order spreads its spare probability.
 CHARACTERS = 1 << 12
 _SPACE = ord(" ")
+# Rounding must not leave a context without any spare probability.
+_LEAST_SPARE = float(np.finfo(float).eps)
 
 
 class Ngrams:
@@ -47,7 +49,7 @@ class Ngrams:
             in_word &= before != _SPACE
             columns.append(np.where(in_word, before, _SPACE))
         grams = np.stack(columns[::-1]).T
-        coded = pa.array(_hashes(grams)).dictionary_encode()
+        coded = pa.array(gram_hashes(grams)).dictionary_encode()
         self._gram = coded.indices.to_numpy()
         example = np.empty(len(coded.dictionary), np.int64)
         example[self._gram] = np.arange(len(grams))
@@ -57,8 +59,20 @@ class Ngrams:
         """The distinct n-grams as strings, and how often each occurs in all texts."""
         uses = np.bincount(self._words.codes, minlength=len(self._words.spellings))
         counts = np.bincount(self._gram, uses[self._spelling], len(self.distinct))
-        strings = self.distinct.view(f"U{self.distinct.shape[1]}").ravel()
-        return pa.array(strings.tolist(), pa.string()), counts.astype(np.int64)
+        return _strings(self.distinct), counts.astype(np.int64)
+
+    def occurrences(self, marks: np.ndarray) -> pa.Array:
+        """List, for each text, its uses of the marked n-grams of :attr:`distinct`."""
+        words, is_marked = self._words, marks[self._gram]
+        of_spelling = np.bincount(self._spelling[is_marked], minlength=len(words.spellings))
+        counts = of_spelling[words.codes]
+        used = self._gram[is_marked][spread(offsets_of(of_spelling)[words.codes], counts)]
+        strings = _strings(self.distinct[marks]).take(offsets_of(marks)[used])
+        return pa.ListArray.from_arrays(offsets_of(counts)[words.offsets], strings)
+
+    def lengths(self) -> np.ndarray:
+        """The number of n-grams in each text."""
+        return self.totals(np.ones(len(self.distinct)))
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Sum, for each text, the ``values`` of its n-grams, which follow :attr:`distinct`."""
@@ -82,7 +96,17 @@ def _letters(points: np.ndarray) -> np.ndarray:
     return symbols
 
 
-def _hashes(grams: np.ndarray) -> np.ndarray:
+def _strings(grams: np.ndarray) -> pa.Array:
+    return pa.array(grams.view(f"U{grams.shape[1]}").ravel().tolist(), pa.string())
+
+
+def code_points(grams: pa.ChunkedArray, length: int) -> np.ndarray:
+    """A row of code points for each string of ``length`` characters."""
+    content = "".join(grams.to_pylist()).encode("utf-32-le")
+    return np.frombuffer(content, np.uint32).reshape(-1, length)
+
+
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
     """The hash of each row of code points; rows of different lengths hash differently."""
     hashes = np.ones(len(grams), np.uint64)
     for column in grams.T:
@@ -134,15 +158,14 @@ class CharacterModel:
         lengths = pc.utf8_length(terms["gram"])
         for length in sorted(pc.unique(lengths).to_pylist()):
             rows = terms.filter(pc.equal(lengths, length)).sort_by("gram")
-            content = "".join(rows["gram"].to_pylist()).encode("utf-32-le")
-            points = np.frombuffer(content, np.uint32).reshape(-1, length)
-            grams.append(_hashes(points))
-            contexts.append(_hashes(points[:, :-1]))
+            points = code_points(rows["gram"], length)
+            grams.append(gram_hashes(points))
+            contexts.append(gram_hashes(points[:, :-1]))
             shares.append(rows["share"].to_numpy())
         grams, shares = np.concatenate(grams), np.concatenate(shares)
         contexts, context_of = np.unique(np.concatenate(contexts), return_inverse=True)
         order = np.argsort(grams)
-        spares = np.maximum(1 - np.bincount(context_of, shares), np.finfo(float).eps)
+        spares = np.maximum(1 - np.bincount(context_of, shares), _LEAST_SPARE)
         return cls(grams[order], shares[order], contexts, spares)
 
 
@@ -151,14 +174,47 @@ def surprises(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray
     probabilities = np.full((len(models), len(grams)), 1 / CHARACTERS)
     for start in reversed(range(grams.shape[1])):
         # Keys that are distinct and sorted are few, and walk through a model's arrays in order.
-        contexts, context_of = np.unique(_hashes(grams[:, start:-1]), return_inverse=True)
-        endings, ending_of = np.unique(_hashes(grams[:, start:]), return_inverse=True)
+        contexts, context_of = np.unique(gram_hashes(grams[:, start:-1]), return_inverse=True)
+        endings, ending_of = np.unique(gram_hashes(grams[:, start:]), return_inverse=True)
         for model, probability in zip(models, probabilities):
             probability *= _find(model.contexts, model.spares, contexts, 1.0)[context_of]
             probability += _find(model.grams, model.shares, endings, 0.0)[ending_of]
     return -np.log2(probabilities)
 
 
+def joined_surprises(
+    grams: DataFrame, terms: DataFrame, languages: Sequence[str], order: int
+) -> DataFrame:
+    """:func:`surprises` by joins: each distinct ``gram`` with its ``bits`` in all ``languages``.
+
+    Every order works on distinct endings, so no key has more rows than there are characters.
+    """
+    context = F.expr("left(gram, length(gram) - 1) AS context")
+    spare = f"greatest(1 - sum(share), {_LEAST_SPARE})"
+
+    def by_language(rows: DataFrame, key: str, value: str) -> DataFrame:
+        entries = F.collect_list(F.struct("lang", value))
+        return rows.groupBy(key).agg(F.map_from_entries(entries).alias(value))
+
+    def interpolated(lang: Column, lower: Column) -> Column:
+        share, spare = (F.try_element_at(name, lang) for name in ("share", "spare"))
+        return F.coalesce(share, F.lit(0.0)) + F.coalesce(spare, F.lit(1.0)) * lower
+
+    def endings(length: int) -> DataFrame:
+        return grams.selectExpr(f"right(gram, {length}) AS gram").distinct()
+
+    chances = endings(0).withColumn("chances", F.lit([1 / CHARACTERS] * len(languages)))
+    for length in range(1, order + 1):
+        own = terms.where(F.length("gram") == length)
+        spares = by_language(summarise(own, ["lang", context], spare=spare), "context", "spare")
+        rows = endings(length).select("gram", context, F.expr("substr(gram, 2) AS shorter"))
+        rows = lookup(rows, chances.withColumnRenamed("gram", "shorter"), "shorter")
+        rows = lookup(lookup(rows, spares, "context"), by_language(own, "gram", "share"), "gram")
+        longer = F.zip_with(F.lit(list(languages)), "chances", interpolated)
+        chances = rows.select("gram", longer.alias("chances"))
+    return chances.selectExpr("gram", "transform(chances, chance -> -log2(chance)) AS bits")
+
+
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], default)

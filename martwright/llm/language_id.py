@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.llm.kneser_ney import CharacterModel, Ngrams, discounted_ngrams, surprises
 from martwright.llm.runtime import annotate, prepare_workers, scratch, text_portions, valid_text
+from martwright.llm.stored_models import StoredModels
 from martwright.operators.ranks import positions
 
 UNDETERMINED = "und"
@@ -24,6 +26,8 @@ CALIBRATION_FOLDS = 10
 RESOLUTION_BITS = 0.02
 # Above this, a text is in no known language even if there were too few texts to calibrate on.
 MAX_BITS = 8.0
+# The most n-grams, over all languages, that are broadcast.
+BROADCAST_NGRAMS = 2_000_000
 
 _HELD_COUNTS = 200_000
 _COUNTS = pa.schema(
@@ -44,7 +48,7 @@ class LanguageIdentifier:
     """One Kneser-Ney model per language, and the cross-entropy up to which each accepts a text."""
 
     order: int
-    models: Mapping[str, CharacterModel]
+    models: Mapping[str, CharacterModel] | StoredModels
     limits: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
@@ -54,7 +58,8 @@ class LanguageIdentifier:
         *,
         order: int = 5,
         false_rejection: float = 0.001,
-        max_ngrams: int = 2_000_000,
+        broadcast_ngrams: int = BROADCAST_NGRAMS,
+        max_ngrams: int | None = None,
         text_column: str = "text",
         lang_column: str = "lang",
     ) -> LanguageIdentifier:
@@ -62,9 +67,11 @@ class LanguageIdentifier:
 
         Limits are set on a tenth of the texts, scored by models that have not seen them, such that
         a new text of a known language is rejected with probability ``false_rejection`` at most.
-        The final models are built from all texts. Together they keep the ``max_ngrams`` n-grams
-        that are most frequent within their language, which bounds their broadcast. The mass of the
-        others goes to shorter n-grams.
+        The final models are built from all texts and keep every n-gram. Beyond ``broadcast_ngrams``
+        they stay in the shared folder and are joined to the texts, with the same result.
+
+        Whoever prefers speed can prune them to the ``max_ngrams`` n-grams that are most frequent
+        within their language. The mass of the others then goes to shorter n-grams.
         """
         prepare_workers(docs.sparkSession)
         examples = docs.select(
@@ -78,9 +85,11 @@ class LanguageIdentifier:
             counts = store(counts.groupBy("lang", "calibrates", "gram").agg(F.sum("n").alias("n")))
             counts = counts.withColumn("final", uses)
             terms = store(discounted_ngrams(counts, ["final", "lang"], order))
-            trial = cls(order, _models(terms.where("NOT final"), max_ngrams))
-            models = _models(terms.where("final"), max_ngrams)
-        scored = trial.identify(examples.where("calibrates"))
+            trial, models = (
+                _models(_pruned(terms.where(side), max_ngrams), order, broadcast_ngrams)
+                for side in ("NOT final", "final")
+            )
+        scored = cls(order, trial).identify(examples.where("calibrates"))
         return cls(order, models, _limits(scored.where("lang = lang_pred"), false_rejection))
 
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -94,29 +103,47 @@ class LanguageIdentifier:
         A tie goes to the language first in order. Rows are independent; an empty table stays empty.
         Other columns are kept, unless they have one of the four names.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
         source = valid_text(text_column)
+        if isinstance(self.models, StoredModels):
+            languages, limits, column = self.models.languages, self.limits, f"_{uuid.uuid4().hex}"
+
+            def decide(totals: pa.Array) -> dict[str, np.ndarray]:
+                lengths, *bits = totals.flatten().to_numpy().reshape(len(totals), -1).T
+                return _verdicts(languages, limits, lengths, bits)
+
+            scored = self.models.with_totals(docs, source, column)
+            return annotate(scored, F.col(column), _VERDICT, decide).drop(column)
+        shared = docs.sparkSession.sparkContext.broadcast(self)
         return annotate(docs, source, _VERDICT, lambda texts: shared.value.verdicts(texts))
 
     def verdicts(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The columns of :meth:`identify` for one batch."""
+        """The columns of :meth:`identify` for one batch, if the models are held in memory."""
         ngrams, languages = Ngrams(texts, self.order), sorted(self.models)
-        lengths = ngrams.totals(np.ones(len(ngrams.distinct)))
-        is_blank = lengths == 0
         models = [self.models[name] for name in languages]
         totals = [ngrams.totals(bits) for bits in surprises(models, ngrams.distinct)]
-        entropies = np.array(totals or [np.zeros(len(texts))]) / np.maximum(lengths, 1)
-        best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
-        posterior = 1 / np.exp2((lowest - entropies) * np.sqrt(lengths)).sum(axis=0)
-        names = [*languages, UNDETERMINED]
-        limits = np.array([self.limits.get(name, MAX_BITS) for name in names])
-        is_unknown = is_blank | (not languages)
-        return {
-            "lang_pred": pa.array(names).take(np.where(is_unknown, len(languages), best)),
-            "score": np.where(is_unknown, 0.0, posterior),
-            "cross_entropy": pa.array(lowest, mask=is_unknown),
-            "rejected": is_blank | (lowest > limits[best]),
-        }
+        return _verdicts(languages, self.limits, ngrams.lengths(), totals)
+
+
+def _verdicts(
+    languages: Sequence[str],
+    limits: Mapping[str, float],
+    lengths: np.ndarray,
+    totals: list[np.ndarray],
+) -> dict[str, np.ndarray]:
+    """Decide on texts of ``lengths`` n-grams, given each language's ``totals`` of their bits."""
+    is_blank = lengths == 0
+    entropies = np.array(totals or [np.zeros(len(lengths))]) / np.maximum(lengths, 1)
+    best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
+    posterior = 1 / np.exp2((lowest - entropies) * np.sqrt(lengths)).sum(axis=0)
+    names = [*languages, UNDETERMINED]
+    accepted = np.array([limits.get(name, MAX_BITS) for name in names])
+    is_unknown = is_blank | (not languages)
+    return {
+        "lang_pred": pa.array(names).take(np.where(is_unknown, len(languages), best)),
+        "score": np.where(is_unknown, 0.0, posterior),
+        "cross_entropy": pa.array(lowest, mask=is_unknown),
+        "rejected": is_blank | (lowest > accepted[best]),
+    }
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -142,10 +169,18 @@ def _by_model(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pc.and_(pc.equal(batch["lang"], lang), same_side))
 
 
-def _models(terms: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    if terms.count() > max_ngrams:
-        ranked = positions(terms, F.desc("frequency"), F.length("gram"), "gram", "lang")
-        terms = ranked.where(F.col("position") < max_ngrams)
+def _pruned(terms: DataFrame, max_ngrams: int | None) -> DataFrame:
+    if max_ngrams is None:
+        return terms
+    ranked = positions(terms, F.desc("frequency"), F.length("gram"), "gram", "lang")
+    return ranked.where(F.col("position") < max_ngrams)
+
+
+def _models(
+    terms: DataFrame, order: int, broadcast_ngrams: int
+) -> dict[str, CharacterModel] | StoredModels:
+    if terms.count() > broadcast_ngrams:
+        return StoredModels.of(terms, order, broadcast_ngrams)
     kept = terms.select("lang", "gram", "share").toArrow()
     languages = pc.unique(kept["lang"]).to_pylist()
     return {name: CharacterModel.of(kept.filter(pc.field("lang") == name)) for name in languages}

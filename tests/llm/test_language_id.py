@@ -58,6 +58,22 @@ def test_a_pruned_model_is_still_a_distribution(spark):
         assert np.exp2(-surprises([identifier.models["aa"]], grams)).sum() == pytest.approx(1)
 
 
+def test_models_too_large_to_broadcast_give_the_same_verdicts(spark):
+    learned = frame(spark, samples(range(150), 20), SCHEMA)
+    texts = [*ODD_TEXTS * 2, prose(1, 20_000), *(text for text, _ in samples(range(140, 170), 20))]
+    docs = frame(spark, enumerate(texts)).withColumns({"totals": F.lit(1), "rare": F.lit(2)})
+    held, joined = (
+        LanguageIdentifier.fit(learned, false_rejection=0.3, broadcast_ngrams=room)
+        for room in (1_000_000, 500)
+    )
+    assert joined.models.frequent.bits.size == 500 < joined.models.terms.count()
+    assert joined.limits == held.limits != {}
+    result = joined.identify(docs)
+    assert result.columns == held.identify(docs).columns
+    assert_same_rows(result, held.identify(docs))
+    assert joined.identify(frame(spark, [])).isEmpty()
+
+
 def test_rejection_keeps_its_rate_on_new_texts_and_catches_other_languages(spark):
     learned = frame(spark, samples(range(3000), 20), SCHEMA)
     identifier = LanguageIdentifier.fit(learned, order=3, false_rejection=0.1)
