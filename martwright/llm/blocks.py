@@ -71,10 +71,8 @@ class BlockedCorpus:
         schema: pa.Schema,
     ) -> DataFrame:
         """Like :meth:`visit`; ``work`` also gets the ``messages`` whose ``block`` is its own."""
-        paired = self._rows.groupBy("block").cogroup(messages.groupBy("block"))
-        return paired.applyInArrow(
-            lambda rows, received: _table(work(Block.of(rows), received), schema),
-            from_arrow_schema(schema),
+        return per_cogroup(
+            self._rows, messages, "block", lambda rows, own: work(Block.of(rows), own), schema
         )
 
 
@@ -87,6 +85,20 @@ def per_group(
     )
 
 
+def per_cogroup(
+    rows: DataFrame,
+    others: DataFrame,
+    key: str,
+    work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Like :func:`per_group`; ``work`` also gets the ``others`` that have the group's key."""
+    paired = rows.groupBy(key).cogroup(others.groupBy(key))
+    return paired.applyInArrow(
+        lambda group, partners: _table(work(group, partners), schema), from_arrow_schema(schema)
+    )
+
+
 def _table(parts: Iterable[Columns], schema: pa.Schema) -> pa.Table:
     table = pa.Table.from_batches([pa.record_batch(part, schema=schema) for part in parts], schema)
     release_memory()

@@ -4,7 +4,7 @@ A sketch of fixed size fills up as the corpus grows, and one that grows cannot b
 key space is cut into as many shards as there are blocks. Each block sends every shard its part of
 the block's sketch in sparse form: 32 bits that address a key's counters, and the count to add. The
 shard merges these parts into dense counters and answers with one flag per entry. An estimate is
-never below the true count. However hot a key is, a block sends it once.
+never below the true count. However hot a key is, a block or a relay sends it once.
 """
 
 from __future__ import annotations
@@ -15,18 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martwright.llm.arrays import combine, offsets_of, pack, run_offsets, unpack
-from martwright.llm.blocks import Block, BlockedCorpus, Columns, per_group
+from martwright.llm.arrays import combine, offsets_of, run_offsets
+from martwright.llm.blocks import Block, BlockedCorpus, Columns
+from martwright.llm.routing import FLAGS, Merged, Question, Router, read_flags, write_flags
 
 # With these, about one key in a hundred that occurs once is taken for repeated, or fewer.
 DEPTH = 3
 COUNTERS_PER_ENTRY = 4
 
-_PARTS = pa.schema(
-    {"block": pa.int64(), "shard": pa.int64(), "addresses": pa.binary(), "counts": pa.binary()}
-)
-_ANSWERS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "repeated": pa.binary()})
-
 
 class KeyCounts:
     """A block's distinct 64-bit ``keys`` in ascending order, with their occurrences."""
@@ -46,34 +42,22 @@ class KeyCounts:
 
     def repeated(self, answers: pa.Table) -> np.ndarray:
         """Mark the occurrences, in their first order, that :func:`estimate_repeats` flagged."""
-        flags, _ = unpack(answers.sort_by("shard")["repeated"], bool)
         marks = np.empty(len(self._order), bool)
-        marks[self._order] = np.repeat(flags, np.diff(self._offsets))
+        marks[self._order] = np.repeat(read_flags(answers), np.diff(self._offsets))
         return marks
 
 
-def estimate_repeats(corpus: BlockedCorpus, keys_of: Callable[[Block], KeyCounts]) -> DataFrame:
+def estimate_repeats(
+    corpus: BlockedCorpus, router: Router, keys_of: Callable[[Block], KeyCounts]
+) -> DataFrame:
     """Messages that tell each block which of its keys may occur in two documents or more."""
-    shards = corpus.count
+    question = Question({"counts": np.uint8}, _seem_repeated, _add_up)
 
     def sketch(block: Block) -> Iterator[Columns]:
         counted = keys_of(block)
-        counts = np.minimum(counted.document_counts(), 255).astype(np.uint8)
-        addresses = counted.keys.astype(np.uint32)
-        yield by_shard(block, counted.keys, shards, addresses=addresses, counts=counts)
-
-    return per_group(corpus.visit(sketch, _PARTS), "shard", _merge_and_answer, _ANSWERS)
+        yield router.send(block.number, counted.keys, counts=_saturated(counted.document_counts()))
 
-
-def by_shard(block: Block, keys: np.ndarray, shards: int, **columns: np.ndarray) -> Columns:
-    """Pack columns into one row per shard. The upper half of the ascending ``keys`` picks it."""
-    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    offsets = run_offsets(shard)
-    return {
-        "block": np.full(len(offsets) - 1, block.number),
-        "shard": shard[offsets[:-1]],
-        **{name: pack(values, offsets) for name, values in columns.items()},
-    }
+    return router.ask(corpus.visit(sketch, question.schema()), question, write_flags, FLAGS)
 
 
 def merged_estimates(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -89,11 +73,15 @@ def merged_estimates(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return estimates
 
 
-def _merge_and_answer(parts: pa.Table) -> Iterator[Columns]:
-    addresses, offsets = unpack(parts["addresses"], np.uint32)
-    repeated = merged_estimates(addresses, unpack(parts["counts"])[0]) > 1
-    yield {
-        "block": parts["block"].to_numpy(),
-        "shard": parts["shard"].to_numpy(),
-        "repeated": pack(repeated, offsets),
-    }
+def _seem_repeated(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return merged_estimates(addresses, counts) > 1
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> Merged:
+    distinct, places = np.unique(keys, return_inverse=True)
+    sums = np.bincount(places, counts)
+    return Merged(distinct, {"counts": _saturated(sums)}, places, sums[places] > 1)
+
+
+def _saturated(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, np.iinfo(np.uint8).max).astype(np.uint8)

@@ -25,22 +25,12 @@ from martwright.llm.arrays import (
     unpack,
     window_hashes,
 )
-from martwright.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Columns, per_group
-from martwright.llm.count_min import KeyCounts, by_shard, estimate_repeats
+from martwright.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Columns
+from martwright.llm.count_min import KeyCounts, estimate_repeats
+from martwright.llm.routing import DIRECT_SHARDS, Merged, Question, Router
 from martwright.llm.runtime import texts_of
 from martwright.llm.words import Words
 
-_CANDIDATES = pa.schema(
-    {
-        "block": pa.int64(),
-        "shard": pa.int64(),
-        "addresses": pa.binary(),
-        "checks": pa.binary(),
-        "ranks": pa.binary(),
-        "windows": pa.binary(),
-        "copied": pa.binary(),
-    }
-)
 _VERDICTS = pa.schema({"block": pa.int64(), "repeats": pa.binary(), "originals": pa.binary()})
 _RESULT = pa.schema(
     {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string()}
@@ -54,6 +44,7 @@ def remove_repeated_words(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    direct_shards: int = DIRECT_SHARDS,
 ) -> DataFrame:
     """Drop each word inside ``window`` consecutive words that a smaller id's text also holds.
 
@@ -69,9 +60,12 @@ def remove_repeated_words(
     if window < 1:
         raise ValueError("a window needs at least one word")
     corpus = BlockedCorpus(texts_of(docs, id_column, text_column), block_bytes)
-    estimates = estimate_repeats(corpus, lambda block: _Windows(block, window).counted())
-    candidates = corpus.revisit(estimates, partial(_candidates, window, corpus.count), _CANDIDATES)
-    verdicts = per_group(candidates, "shard", _verdicts, _VERDICTS)
+    router = Router(corpus.count, direct_shards)
+    estimates = estimate_repeats(corpus, router, lambda block: _Windows(block, window).counted())
+    question = Question({"checks": np.uint64, "ranks": np.int64}, _come_later, _earliest)
+    messages = question.schema("windows", "copied")
+    candidates = corpus.revisit(estimates, partial(_candidates, window, router), messages)
+    verdicts = router.ask(candidates, question, _verdicts, _VERDICTS)
     return corpus.revisit(verdicts, partial(_cut, window), _RESULT)
 
 
@@ -104,7 +98,7 @@ def _equal_groups(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.
     return order, offsets
 
 
-def _candidates(width: int, shards: int, block: Block, estimates: pa.Table) -> Iterator[Columns]:
+def _candidates(width: int, router: Router, block: Block, estimates: pa.Table) -> Iterator[Columns]:
     """The block's first occurrence of each window that is estimated repeated.
 
     It stands for the block's other ones, and says whether it is ``copied`` in a later text there.
@@ -113,11 +107,9 @@ def _candidates(width: int, shards: int, block: Block, estimates: pa.Table) -> I
     flagged, checks = np.flatnonzero(windows.counted().repeated(estimates)), windows.checks()
     order, offsets = _equal_groups(windows.keys[flagged], checks[flagged])
     firsts, lasts = flagged[order[offsets[:-1]]], flagged[order[offsets[1:] - 1]]
-    yield by_shard(
-        block,
+    yield router.send(
+        block.number,
         windows.keys[firsts],
-        shards,
-        addresses=windows.keys[firsts].astype(np.uint32),
         checks=checks[firsts],
         ranks=windows.ranks[firsts],
         windows=firsts.astype(np.uint32),
@@ -125,15 +117,23 @@ def _candidates(width: int, shards: int, block: Block, estimates: pa.Table) -> I
     )
 
 
-def _verdicts(candidates: pa.Table) -> Iterator[Columns]:
-    """Group a shard's candidates; tell each block its ``repeats`` and its copied ``originals``."""
-    ranks, rows = unpack(candidates["ranks"], np.int64)
-    order, offsets = _equal_groups(
-        unpack(candidates["checks"], np.uint64)[0], unpack(candidates["addresses"], np.uint32)[0]
-    )
+def _earliest(keys: np.ndarray, checks: np.ndarray, ranks: np.ndarray) -> Merged:
+    """Reduce equal windows to their smallest rank, and flag those that have a greater one."""
+    order, offsets = _equal_groups(keys, checks)
+    firsts, places = order[offsets[:-1]], np.empty(len(keys), np.int64)
+    places[order] = owners(offsets)
     earliest = np.minimum.reduceat(ranks[order], offsets[:-1])
-    is_later = np.empty(len(ranks), bool)
-    is_later[order] = ranks[order] > earliest[owners(offsets)]
+    values = {"checks": checks[firsts], "ranks": earliest}
+    return Merged(keys[firsts], values, places, ranks > earliest[places])
+
+
+def _come_later(addresses: np.ndarray, checks: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    # The wider hash leads, so that one sort is enough.
+    return _earliest(checks, addresses, ranks).flagged
+
+
+def _verdicts(candidates: pa.Table, is_later: np.ndarray, rows: np.ndarray) -> Iterator[Columns]:
+    """Tell each block its ``repeats`` and its copied ``originals``."""
     windows = unpack(candidates["windows"], np.uint32)[0]
     is_original = unpack(candidates["copied"], bool)[0] & ~is_later
     yield {

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from martwright.llm.arrays import covered, offsets_of, pack, run_offsets, spread, unpack
 from martwright.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Columns
 from martwright.llm.count_min import KeyCounts, estimate_repeats
+from martwright.llm.routing import DIRECT_SHARDS, Router
 from martwright.llm.runtime import materialise, scratch, texts_of
 from martwright.llm.segments import Segments, max_lead
 from martwright.llm.string_sort import (
@@ -59,6 +60,7 @@ def remove_repeated_bytes(
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
     range_records: int = RANGE_RECORDS,
+    direct_shards: int = DIRECT_SHARDS,
 ) -> DataFrame:
     """Drop each byte inside ``window`` consecutive UTF-8 bytes that a smaller id's text holds.
 
@@ -81,7 +83,7 @@ def remove_repeated_bytes(
         return merge_ranges(runs, layout.itemsize, key_width, scan, _STEP, range_records)
 
     with scratch(docs.sparkSession) as store:
-        estimates = estimate_repeats(corpus, steps.seed_counts)
+        estimates = estimate_repeats(corpus, Router(corpus.count, direct_shards), steps.seed_counts)
         anchor_runs = store(corpus.revisit(estimates, steps.anchor_runs, _STEP))
         window_runs = store(sort(anchor_runs, steps.anchor_layout, steps.scan_anchors))
         last_step = sort(window_runs, steps.window_layout, steps.scan_windows)

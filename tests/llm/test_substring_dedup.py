@@ -38,6 +38,13 @@ def test_tangled_repeats_over_many_blocks(spark, window):
     assert_same_rows(result, expected(rows, window))
 
 
+def test_relays_change_nothing(spark):
+    texts = ["".join(text) for text in patchwork(3, 200, ["a ", "A\n", "é \t", "b b "], 40)]
+    rows = [*enumerate([*texts, *ODD_TEXTS, *[prose(1, 30)] * 100]), (None, prose(1, 30))]
+    result = remove_repeated_words(frame(spark, rows), 12, block_bytes=1000, direct_shards=1)
+    assert_same_rows(result, expected(rows, 12))
+
+
 def test_fifty_words_repeat_but_forty_nine_do_not(spark):
     words = prose(1, 50).split()
     rows = [(1, " ".join(words)), (2, "x\n" + "\t".join(words)), (3, " ".join([*words[:49], "y"]))]
