@@ -3,12 +3,15 @@
 After Bingmann, Sanders and Schimek, "Communication-Efficient String Sorting" (2020): tasks sort
 runs of their own, splitters are drawn from samples of the runs, every run is cut at the splitters
 and sent front-coded, and each range is merged by a loser tree that keeps common-prefix lengths.
+With very many ranges a piece would be a single record, so the sort then has two levels: runs are
+cut at every n-th splitter, and a *relay* merges such pieces of several runs and cuts them finely.
 
 Records have one width and are held as the rows of a byte matrix.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -27,6 +30,8 @@ RANGE_RECORDS = 200_000
 SAMPLES_PER_RANGE = 32
 # Bounds the sample that is collected, and with it the splitters that are broadcast.
 MAX_SAMPLES = 1 << 20
+# Up to here a piece holds some twenty records, and a second level would cost more than it saves.
+DIRECT_RANGES = 1 << 13
 
 RUNS = pa.schema({"size": pa.int64(), "records": pa.binary(), "sample": pa.list_(pa.binary())})
 _PIECES = pa.schema({"range": pa.int64(), "size": pa.int64(), "coded": pa.binary()})
@@ -64,6 +69,7 @@ def merge_ranges(
     scan: Callable[[np.ndarray, np.ndarray], Iterable[Columns]],
     schema: pa.Schema,
     range_records: int = RANGE_RECORDS,
+    direct_ranges: int = DIRECT_RANGES,
 ) -> DataFrame:
     """Sort the records of all stored ``runs``, and ``scan`` them range by range.
 
@@ -74,31 +80,50 @@ def merge_ranges(
     runs = runs.where("size > 0")
     chosen = _splitters(runs, width, key_width, range_records)
     splitters = runs.sparkSession.sparkContext.broadcast(chosen)
+    # One in so many splitters cuts the runs, and as many relays share each of the coarse ranges.
+    stride = 1 if len(chosen) < direct_ranges else math.isqrt(len(chosen)) + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = _strings(splitters.value[:, :key_width])
+        bounds = _strings(splitters.value[stride - 1 :: stride, :key_width])
         for batch in batches:
             for stored in batch["records"]:
-                records = _matrix(zstandard.decompress(stored.as_py()), width)
-                ranges = np.searchsorted(bounds, _strings(records[:, :key_width]))
-                offsets = run_offsets(ranges)
-                pieces = [ranges[offsets[:-1]], np.diff(offsets), front_code(records, offsets)]
+                content = stored.as_py()
+                pieces = _pieces(_matrix(zstandard.decompress(content), width), bounds)
+                pieces["range"] = pieces["range"] * stride + zlib.crc32(content) % stride
                 yield pa.record_batch(pieces, schema=_PIECES)
 
+    def relay(pieces: pa.Table) -> Iterator[Columns]:
+        yield _pieces(_merged(pieces, width)[0], _strings(splitters.value[:, :key_width]))
+
     def merge_range(pieces: pa.Table) -> Iterable[Columns]:
-        sources = [front_decode(p["coded"], p["size"], width) for p in pieces.to_pylist()]
-        if number := pieces["range"][0].as_py():
-            sources.append(iter([(splitters.value[number - 1].tobytes(), 0)]))
-        content, prefixes = bytearray(), []
-        for record, shared in merge(sources, width):
-            content += record
-            prefixes.append(shared)
-        return scan(_matrix(content, width), np.array(prefixes))
+        number = pieces["range"][0].as_py()
+        return scan(*_merged(pieces, width, *splitters.value[max(number - 1, 0) : number]))
 
     pieces = runs.select("records").mapInArrow(cut, from_arrow_schema(_PIECES))
+    if stride > 1:
+        pieces = per_group(pieces, "range", relay, _PIECES)
     return per_group(pieces, "range", merge_range, schema)
 
 
+def _pieces(records: np.ndarray, bounds: np.ndarray) -> dict:
+    """Cut sorted records behind each of the keys ``bounds``."""
+    ranges = np.searchsorted(bounds, _strings(records[:, : bounds.itemsize]))
+    offsets = run_offsets(ranges)
+    coded = front_code(records, offsets)
+    return {"range": ranges[offsets[:-1]], "size": np.diff(offsets), "coded": coded}
+
+
+def _merged(pieces: pa.Table, width: int, *singles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records of pieces, and some single ones, in order and with their common prefixes."""
+    sources = [front_decode(p["coded"], p["size"], width) for p in pieces.to_pylist()]
+    sources += [iter([(record.tobytes(), 0)]) for record in singles]
+    content, prefixes = bytearray(), []
+    for record, shared in merge(sources, width):
+        content += record
+        prefixes.append(shared)
+    return _matrix(content, width), np.array(prefixes)
+
+
 def front_code(records: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     """Cut sorted records at ``offsets``. A piece holds prefix lengths and the bytes after them."""
     width, prefixes = records.shape[1], common_prefixes(records)

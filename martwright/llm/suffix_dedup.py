@@ -33,6 +33,7 @@ from martwright.llm.routing import DIRECT_SHARDS, Router
 from martwright.llm.runtime import materialise, scratch, texts_of
 from martwright.llm.segments import Segments, max_lead
 from martwright.llm.string_sort import (
+    DIRECT_RANGES,
     RANGE_RECORDS,
     RUNS,
     common_prefixes,
@@ -61,6 +62,7 @@ def remove_repeated_bytes(
     block_bytes: int = BLOCK_BYTES,
     range_records: int = RANGE_RECORDS,
     direct_shards: int = DIRECT_SHARDS,
+    direct_ranges: int = DIRECT_RANGES,
 ) -> DataFrame:
     """Drop each byte inside ``window`` consecutive UTF-8 bytes that a smaller id's text holds.
 
@@ -79,8 +81,8 @@ def remove_repeated_bytes(
 
     def sort(runs: DataFrame, layout: np.dtype, scan) -> DataFrame:
         # Ranges may part equal strings between two documents, so no string is too hot.
-        key_width = layout.fields["place"][1]
-        return merge_ranges(runs, layout.itemsize, key_width, scan, _STEP, range_records)
+        widths = layout.itemsize, layout.fields["place"][1]
+        return merge_ranges(runs, *widths, scan, _STEP, range_records, direct_ranges)
 
     with scratch(docs.sparkSession) as store:
         estimates = estimate_repeats(corpus, Router(corpus.count, direct_shards), steps.seed_counts)

@@ -54,16 +54,18 @@ def test_merge_never_looks_at_a_prefix_that_it_knows():
     assert [record[3:] for record, _ in merged] == [b"1", b"2", b"3", b"4"]
 
 
-def test_ranges_are_balanced_and_in_one_order_despite_a_hot_prefix(spark):
+@pytest.mark.parametrize("direct_ranges", [string_sort.DIRECT_RANGES, 1])
+def test_ranges_are_balanced_and_in_one_order_despite_a_hot_prefix(spark, direct_ranges):
+    def listed(own: np.ndarray, _: np.ndarray) -> list[dict]:
+        return [{"records": [[record.tobytes() for record in own]]}]
+
     records = np.random.default_rng(1).integers(0, 256, (6000, 12), np.uint8)
     records[::3, :8] = 7
     rows = [string_sort.run_row(string_sort.sort_records(r), 300) for r in np.split(records, 5)]
     tables = [pa.table(row, schema=string_sort.RUNS) for row in rows]
     runs = spark.createDataFrame(pa.concat_tables(tables))
     schema = pa.schema({"records": pa.list_(pa.binary())})
-    ranges = string_sort.merge_ranges(
-        runs, 12, 12, lambda own, _: [{"records": [[r.tobytes() for r in own]]}], schema, 300
-    )
+    ranges = string_sort.merge_ranges(runs, 12, 12, listed, schema, 300, direct_ranges)
     first, *others = sorted(own for (own,) in rows_of(ranges))
     assert first + [r for own in others for r in own[1:]] == sorted(r.tobytes() for r in records)
     assert max(map(len, [first, *others])) < 600
@@ -79,6 +81,13 @@ def test_tangled_repeats_over_many_blocks_and_ranges(spark, window, symbols):
     assert_same_rows(result, expected(rows, window))
 
 
+def test_relays_change_nothing(spark):
+    texts = ["".join(text) for text in patchwork(7, 200, list("abé\0"), 150)]
+    rows = [*enumerate([*texts, *ODD_TEXTS, *[prose(1, 30)] * 100]), (None, prose(1, 30))]
+    sizes = {"block_bytes": 2000, "range_records": 100, "direct_shards": 1, "direct_ranges": 1}
+    assert_same_rows(remove_repeated_bytes(frame(spark, rows), **sizes), expected(rows, 50))
+
+
 def test_a_repeat_needs_the_whole_window_inside_one_document(spark):
     shared = prose(1, 20)[:50]
     rows = [(1, f"<{shared}>"), (2, f"[{shared}]"), (3, shared[:49]), (4, shared[49:] + ">")]
