@@ -25,11 +25,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from martwright.llm.arrays import offsets_of, run_offsets
 from martwright.llm.blocks import Columns, per_group
 from martwright.llm.runtime import group_count
+from martwright.operators.ranks import positions
 
 RANGE_RECORDS = 200_000
 SAMPLES_PER_RANGE = 32
-# Bounds the sample that is collected, and with it the splitters that are broadcast.
-MAX_SAMPLES = 1 << 20
+# Bounds the splitters that are broadcast. With more records, all ranges grow alike.
+MAX_RANGES = 1 << 20
 # Up to here a piece holds some twenty records, and a second level would cost more than it saves.
 DIRECT_RANGES = 1 << 13
 
@@ -185,12 +186,12 @@ def _splitters(runs: DataFrame, width: int, key_width: int, range_records: int)
     total, sampled = runs.agg(F.sum("size"), F.sum(F.size("sample"))).first()
     if not sampled:
         return _matrix(b"", width)
-    ranges = group_count(runs.sparkSession, total, range_records)
-    share = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES, sampled) / sampled
-    drawn = runs.select(F.explode("sample")).sample(share, seed=0).toArrow().column(0)
-    sample = sort_records(_matrix(b"".join(drawn.to_pylist()), width))
-    step = max(1, len(sample) // ranges)
-    chosen = sample[step::step]
+    ranges = min(group_count(runs.sparkSession, total, range_records), MAX_RANGES)
+    wanted = min(SAMPLES_PER_RANGE * ranges, sampled)
+    drawn = runs.select(F.explode("sample").alias("record")).sample(wanted / sampled, seed=0)
+    step = math.ceil(wanted / ranges)
+    spaced = positions(drawn, "record").where(F.col("position") % step == step - 1)
+    chosen = sort_records(_matrix(b"".join(spaced.toArrow()["record"].to_pylist()), width))
     return chosen[common_prefixes(chosen) < key_width]
 
 
