@@ -1,18 +1,14 @@
-"""Learn which orders get poor reviews, which words make a complaint, and what it is about."""
+"""Learn which orders get poor reviews, and which words make a complaint."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import words
 from martwright.models.training import CUTOFF, Features, before, estimate_risk, train
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup, with_keys
-from martwright.operators.ranks import top_per_key
 from martwright.plans.marketplace import (
     ITEMS,
     LATE,
@@ -22,9 +18,8 @@ from martwright.plans.marketplace import (
     RECEIVED,
     REVIEWS,
 )
-from martwright.plans.star.tables import DIM_PRODUCT, DIM_REVIEWS, ORDERS_ENRICHED, with_category
+from martwright.plans.star.tables import DIM_REVIEWS, ORDERS_ENRICHED
 from martwright.session import checkpoint
-from martwright.sources.files import Location
 from martwright.sources.lake import Lake
 
 HOW_IT_WENT = Features(
@@ -42,12 +37,6 @@ HOW_IT_WENT = Features(
 
 WORD_BUCKETS = 2**17
 
-# Topics are learned in this many passes over all complaints.
-TOPIC_PASSES = 12
-TOP_WORDS = 8
-# The topic of the complaints that have no word typical of complaints.
-NO_THEME = -1
-
 
 def predict_low_review(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = CUTOFF
@@ -110,85 +99,3 @@ def review_text_sentiment(
         standardization=False,
     )
     return scored.selectExpr(*REVIEWS.key, "is_complaint", "risk AS complaint_score")
-
-
-def telling_words(reviews: DataFrame) -> DataFrame:
-    """Each complaint's words that complaints use significantly more often than other reviews do.
-
-    This needs no list of stop words, so it works in any language.
-    """
-    uses = reviews.selectExpr("* EXCEPT (words)", "explode(array_distinct(words)) AS word")
-    counts = checkpoint(summarise(uses, ["word"], uses="count(*)", hits="count_if(is_complaint)"))
-    share = counts.selectExpr("sum(hits) / (sum(uses) + 1)").scalar()
-    surprise = "try_divide(hits - uses * share, sqrt(uses * share * (1 - share)))"
-    telling = counts.withColumn("share", share).where(f"{surprise} > 2")
-    return with_keys(uses.where("is_complaint"), telling.select("word"))
-
-
-def _mixtures(uses: DataFrame, folder: Location, topics: int) -> DataFrame:
-    """The ``words`` of each complaint that has any, and its ``shares`` of the topics."""
-    themed = checkpoint(summarise(uses, REVIEWS.key, words="sort_array(collect_list(word))"))
-    # Words are hashed, so none is left out; a few buckets for each keep most of them apart.
-    distinct = themed.select(F.explode("words")).distinct().count()
-    buckets = min(8 * max(distinct, 128), WORD_BUCKETS)
-    # The empty buckets must not add to the prior, or it would starve the smaller topics.
-    priors = {"topicConcentration": distinct / buckets / topics, "optimizeDocConcentration": False}
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),
-        LDA(k=topics, maxIter=TOPIC_PASSES, subsamplingRate=1, learningOffset=1, seed=1, **priors),
-    ]
-    if (model := train(stages, themed, folder)) is None:
-        return themed.withColumn("shares", F.array(F.lit(0.0)))
-    shares = vector_to_array("topicDistribution").alias("shares")
-    return checkpoint(model.transform(themed).select(*themed.columns, shares))
-
-
-def complaint_topics(
-    reviews: DataFrame, items: DataFrame, products: DataFrame, folder: Location, topics: int = 6
-) -> DataFrame:
-    """Find the themes of poor reviews with LDA, and weigh them per product category.
-
-    Each order with a complaint is shared out among the topics, of which -1 means "no theme". It
-    counts for every category that it holds, or for the null category if it has no items.
-    ``orders`` sums those shares, and a category's ``weight`` values sum to 1.
-    """
-    reviews = checkpoint(worded(reviews))
-    mixtures = _mixtures(telling_words(reviews), folder, topics)
-    by_topic = F.posexplode_outer("shares").alias("topic", "share")
-    # A word describes a topic if it is frequent there, and if most of its uses are there.
-    relevances = summarise(
-        mixtures.select("words", by_topic).withColumn("word", F.explode("words")),
-        ["topic", "word"],
-        relevance="pow(sum(share), 2) / sum(sum(share)) OVER (PARTITION BY word)",
-    )
-    described = summarise(
-        top_per_key(relevances, ["topic"], "relevance DESC, word", TOP_WORDS),
-        ["topic"],
-        top_words="sort_array(collect_list(struct(rank, word))).word",
-    )
-
-    complaints = reviews.where("is_complaint").select(*REVIEWS.key)
-    shares = lookup(complaints, mixtures, REVIEWS.key, match_nulls=True)
-    per_order = summarise(
-        shares.select("order_id", by_topic).fillna({"topic": NO_THEME, "share": 1.0}),
-        ["order_id", "topic"],
-        share="sum(share) / sum(sum(share)) OVER (PARTITION BY order_id)",
-    )
-    categories = with_category(items, products).select("order_id", "category").distinct()
-    weights = summarise(
-        lookup(per_order, categories, "order_id"),
-        ["category", "topic"],
-        orders="sum(share)",
-        weight="sum(share) / sum(sum(share)) OVER (PARTITION BY category)",
-    )
-    return weights.join(described, "topic", "left").selectExpr(
-        "category", "topic", "coalesce(top_words, array()) AS top_words", "orders", "weight"
-    )
-
-
-def review_complaint_topics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Discover the recurring themes of poor reviews and their weight in each category."""
-    tables = map(Lake(spark, data_dir).get, (REVIEWS.silver, ITEMS.silver, DIM_PRODUCT))
-    return complaint_topics(*tables, Lake(spark, out_dir).root / "complaint_topics/model")

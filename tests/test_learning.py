@@ -15,13 +15,9 @@ from martwright.models.categories import impute_product_category
 from martwright.models.delivery import predict_delivery_days, predict_late_delivery
 from martwright.models.forecast import forecast_daily_orders
 from martwright.models.recommendations import recommend, recommend_products
-from martwright.models.reviews import (
-    NO_THEME,
-    predict_low_review,
-    review_complaint_topics,
-    review_text_sentiment,
-)
+from martwright.models.reviews import predict_low_review, review_text_sentiment
 from martwright.models.segments import segment_buyers
+from martwright.models.topics import NO_THEME, followup_topics, review_complaint_topics
 from martwright.models.training import CUTOFF
 from martwright.plans.marketplace import APPROVED, DISPATCHED, PERSON, PROMISED, PURCHASED, RECEIVED
 from tests.comparing import by_key, rows_of
@@ -140,6 +136,36 @@ def test_every_poor_review_with_text_counts_somewhere(spark, bronze):
     assert counted == pytest.approx({("", False): 21, ("", True): 1, (None, False): 1})
 
 
+def test_help_desk_topics_recover_what_each_category_is_blamed_for(spark, bronze):
+    pick = random.Random(3)
+    themes = {"glass": ["broken", "cracked", "shards"], "sofas": ["late", "waiting", "weeks"]}
+    messages, items = [], []
+    for number in map(str, range(200)):
+        category = pick.choice(list(themes))
+        said = " ".join(["It is", *pick.sample(themes[category], 2)])
+        messages.append({"followup_id": number, "order_id": number, "message": said})
+        items.append(item(number, product_id=category))
+    products = [{"product_id": name, "product_category_name": name} for name in themes]
+
+    data_dir = bronze(review_followups=messages, order_items=items, products=products)
+    topics = followup_topics(spark, data_dir, topics=4).collect()
+    assert all(topic.top_words[0] in themes[topic.category] for topic in topics)
+    assert sum(topic.orders for topic in topics) == 200
+
+
+def test_every_help_desk_message_counts_somewhere(spark, bronze):
+    texts = [("a", "late"), ("a", None), ("b", "LATE"), ("c", ""), ("d", "123 !"), ("e", "late")]
+    messages = [
+        {"followup_id": str(number), "order_id": order_id, "message": text}
+        for number, (order_id, text) in enumerate(texts)
+    ]
+    data_dir = bronze(review_followups=messages * 2, order_items=[*map(item, "abcd")])
+    topics = followup_topics(spark, data_dir).collect()
+    counted = {(row.category, *row.top_words): row.orders for row in topics}
+    assert counted == {("", "late"): 1.5, ("",): 2.5, (None, "late"): 1}
+    assert followup_topics(spark, bronze()).isEmpty()
+
+
 def test_categories_follow_weight_also_where_other_measures_are_missing(spark, bronze):
     def product(name: str | None, category: str | None, grams: int | None) -> dict:
         weight = None if grams is None else str(grams)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,13 +12,9 @@ from martwright.models.categories import impute_product_category
 from martwright.models.delivery import predict_delivery_days, predict_late_delivery
 from martwright.models.forecast import extend_weeks, forecast_daily_orders
 from martwright.models.recommendations import recommend, recommend_products
-from martwright.models.reviews import (
-    NO_THEME,
-    predict_low_review,
-    review_complaint_topics,
-    review_text_sentiment,
-)
+from martwright.models.reviews import predict_low_review, review_text_sentiment
 from martwright.models.segments import HABITS, customer_segments
+from martwright.models.topics import NO_THEME, followup_topics, review_complaint_topics
 from martwright.models.training import CUTOFF
 from martwright.plans.marketplace import PERSON, PROMISED, PURCHASED
 from tests.comparing import defined_rows
@@ -88,6 +86,21 @@ def test_topic_weights_sum_to_one_in_every_category(spark, data_dir):
     assert topics.top_words.map(tuple).nunique() == 7
 
 
+def test_the_words_of_a_help_desk_topic_belong_together(spark, data_dir):
+    topics = followup_topics(spark, data_dir).toPandas()
+    assert np.allclose(topics.groupby("category").weight.sum(), 1)
+    messages = defined("clean_followups", data_dir).message.fillna("")
+    said = messages.str.lower().str.findall(r"\w+").map(set)
+
+    def lift(top_words: list[str]) -> float:
+        uses = [np.array([word in own for own in said]) for word in top_words]
+        return np.median([(a & b).mean() / a.mean() / b.mean() for a, b in combinations(uses, 2)])
+
+    themes = topics[topics.topic != NO_THEME].groupby("topic")
+    is_coherent = themes.top_words.first().map(lift) > 3
+    assert themes.orders.sum()[is_coherent].sum() > 0.8 * topics.orders.sum()
+
+
 def test_suggested_categories_beat_the_commonest(spark, data_dir):
     scored = impute_product_category(spark, data_dir).toPandas()
     products = defined("dim_product", data_dir).dropna(subset="product_id")
