@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,11 +9,12 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.llm.kneser_ney import CharacterModel, Ngrams, discounted_ngrams, surprises
+from martwright.llm.rejection import Limit, fit_limits
 from martwright.llm.runtime import annotate, prepare_workers, scratch, text_portions, valid_text
 from martwright.llm.stored_models import StoredModels
 from martwright.operators.ranks import positions
@@ -22,13 +22,11 @@ from martwright.operators.ranks import positions
 UNDETERMINED = "und"
 # One in so many training texts calibrates the rejection.
 CALIBRATION_FOLDS = 10
-# Limits on the cross-entropy are multiples of this many bits per character.
-RESOLUTION_BITS = 0.02
-# Above this, a text is in no known language even if there were too few texts to calibrate on.
-MAX_BITS = 8.0
 # The most n-grams, over all languages, that are broadcast.
 BROADCAST_NGRAMS = 2_000_000
 
+# A text's first three words, or the start of them in a script without spaces.
+_OPENING = r"\p{L}[\p{L}\p{M}]{0,30}+(?:[^\p{L}\p{M}]++[\p{L}\p{M}]{1,30}+){0,2}"
 _HELD_COUNTS = 200_000
 _COUNTS = pa.schema(
     {"lang": pa.string(), "calibrates": pa.bool_(), "gram": pa.string(), "n": pa.int64()}
@@ -41,6 +39,7 @@ _VERDICT = pa.schema(
         "rejected": pa.bool_(),
     }
 )
+_MEASURED = _VERDICT.append(pa.field("length", pa.float64()))
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,7 @@ class LanguageIdentifier:
 
     order: int
     models: Mapping[str, CharacterModel] | StoredModels
-    limits: Mapping[str, float] = field(default_factory=dict)
+    limits: Mapping[str, Limit] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -65,8 +64,10 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Learn from all rows that have a language and a letter; repeated rows count again.
 
-        Limits are set on a tenth of the texts, scored by models that have not seen them, such that
-        a new text of a known language is rejected with probability ``false_rejection`` at most.
+        Limits are set on a tenth of the distinct texts, scored by models that have not seen them.
+        They widen for short texts, and aim to reject a new text of a known language with
+        probability ``false_rejection``. Two different texts are enough to give a language a limit.
+
         The final models are built from all texts and keep every n-gram. Beyond ``broadcast_ngrams``
         they stay in the shared folder and are joined to the texts, with the same result.
 
@@ -77,8 +78,7 @@ class LanguageIdentifier:
         examples = docs.select(
             valid_text(lang_column).alias("lang"), valid_text(text_column).alias("text")
         ).dropna()
-        # Copies of a text fall on one side, or the limits would come out too tight.
-        examples = examples.withColumn("calibrates", F.xxhash64("text") % CALIBRATION_FOLDS == 0)
+        examples = _split(examples.where(F.col("text").rlike(r"\p{L}")))
         counts = examples.mapInArrow(lambda rows: _count(rows, order), from_arrow_schema(_COUNTS))
         uses = F.expr("explode(if(calibrates, array(true), array(true, false)))")
         with scratch(docs.sparkSession) as store:
@@ -89,8 +89,14 @@ class LanguageIdentifier:
                 _models(_pruned(terms.where(side), max_ngrams), order, broadcast_ngrams)
                 for side in ("NOT final", "final")
             )
-        scored = cls(order, trial).identify(examples.where("calibrates"))
-        return cls(order, models, _limits(scored.where("lang = lang_pred"), false_rejection))
+        held_out = examples.where("calibrates").withColumn(
+            "is_opening", F.explode(F.lit([False, True]))
+        )
+        opening = F.regexp_extract("text", _OPENING, 0)
+        source = F.when(F.col("is_opening"), opening).otherwise(F.col("text"))
+        scored = cls(order, trial)._judge(held_out, source, _MEASURED).where("lang = lang_pred")
+        distinct = scored.dropDuplicates(["lang", "digest", "is_opening"])
+        return cls(order, models, fit_limits(distinct, false_rejection))
 
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``lang_pred``, ``score``, ``cross_entropy`` (bits per character) and ``rejected``.
@@ -103,7 +109,9 @@ class LanguageIdentifier:
         A tie goes to the language first in order. Rows are independent; an empty table stays empty.
         Other columns are kept, unless they have one of the four names.
         """
-        source = valid_text(text_column)
+        return self._judge(docs, valid_text(text_column), _VERDICT)
+
+    def _judge(self, docs: DataFrame, source: Column, schema: pa.Schema) -> DataFrame:
         if isinstance(self.models, StoredModels):
             languages, limits, column = self.models.languages, self.limits, f"_{uuid.uuid4().hex}"
 
@@ -112,12 +120,12 @@ class LanguageIdentifier:
                 return _verdicts(languages, limits, lengths, bits)
 
             scored = self.models.with_totals(docs, source, column)
-            return annotate(scored, F.col(column), _VERDICT, decide).drop(column)
+            return annotate(scored, F.col(column), schema, decide).drop(column)
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        return annotate(docs, source, _VERDICT, lambda texts: shared.value.verdicts(texts))
+        return annotate(docs, source, schema, lambda texts: shared.value.verdicts(texts))
 
     def verdicts(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The columns of :meth:`identify` for one batch, if the models are held in memory."""
+        """The columns of :meth:`identify` and ``length`` for one batch, from models in memory."""
         ngrams, languages = Ngrams(texts, self.order), sorted(self.models)
         models = [self.models[name] for name in languages]
         totals = [ngrams.totals(bits) for bits in surprises(models, ngrams.distinct)]
@@ -126,7 +134,7 @@ class LanguageIdentifier:
 
 def _verdicts(
     languages: Sequence[str],
-    limits: Mapping[str, float],
+    limits: Mapping[str, Limit],
     lengths: np.ndarray,
     totals: list[np.ndarray],
 ) -> dict[str, np.ndarray]:
@@ -136,16 +144,29 @@ def _verdicts(
     best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
     posterior = 1 / np.exp2((lowest - entropies) * np.sqrt(lengths)).sum(axis=0)
     names = [*languages, UNDETERMINED]
-    accepted = np.array([limits.get(name, MAX_BITS) for name in names])
+    accepted = np.array([limits.get(name, Limit()).bits(lengths) for name in names])
     is_unknown = is_blank | (not languages)
     return {
         "lang_pred": pa.array(names).take(np.where(is_unknown, len(languages), best)),
         "score": np.where(is_unknown, 0.0, posterior),
         "cross_entropy": pa.array(lowest, mask=is_unknown),
-        "rejected": is_blank | (lowest > accepted[best]),
+        "rejected": is_blank | (lowest > accepted[best, np.arange(len(best))]),
+        "length": lengths,
     }
 
 
+def _split(examples: DataFrame) -> DataFrame:
+    """Add ``digest`` and ``calibrates``. A language with two different texts is on both sides."""
+    # Copies of a text fall on one side, or the limits would come out too tight.
+    examples = examples.withColumn("digest", F.xxhash64("text"))
+    ends = examples.groupBy("lang").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+    ends = examples.sparkSession.createDataFrame(ends.toArrow(), ends.schema)
+    calibrates = f"digest < high AND (digest = low OR digest % {CALIBRATION_FOLDS} = 0)"
+    return examples.join(F.broadcast(ends), "lang").selectExpr(
+        "lang", "text", "digest", f"{calibrates} AS calibrates"
+    )
+
+
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Count a task's n-grams. Counts are added up here for as long as they stay few."""
     held = _COUNTS.empty_table()
@@ -184,17 +205,3 @@ def _models(
     kept = terms.select("lang", "gram", "share").toArrow()
     languages = pc.unique(kept["lang"]).to_pylist()
     return {name: CharacterModel.of(kept.filter(pc.field("lang") == name)) for name in languages}
-
-
-def _limits(scored: DataFrame, false_rejection: float) -> dict[str, float]:
-    """Each language's conformal quantile of the cross-entropy, if it has enough texts for one."""
-    level = F.ceil(F.least("cross_entropy", F.lit(MAX_BITS)) / RESOLUTION_BITS).alias("level")
-    histogram = scored.groupBy("lang", level).count().toArrow().sort_by("level")
-    limits = {}
-    for name in pc.unique(histogram["lang"]).to_pylist():
-        own = histogram.filter(pc.field("lang") == name)
-        reached = np.cumsum(own["count"].to_numpy())
-        place = np.searchsorted(reached, math.ceil((reached[-1] + 1) * (1 - false_rejection)))
-        if place < len(own):
-            limits[name] = own["level"][place].as_py() * RESOLUTION_BITS
-    return limits

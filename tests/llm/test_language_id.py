@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,14 @@ def samples(seeds: range, words: int) -> list[tuple[str, str]]:
     return [(prose(seed, words, LETTERS[lang]), lang) for seed in seeds for lang in LETTERS]
 
 
+def speech(language: int, seeds: range, words: int) -> list[str]:
+    """Texts of a made-up language. All have the same letters, and each its own syllables."""
+    rng = random.Random(language)
+    syllables = ["".join(rng.choices("abcdefghijklmnop", k=2)) for _ in range(40)]
+    vocabulary = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(3000)]
+    return [" ".join(random.Random(seed).choices(vocabulary, k=words)) for seed in seeds]
+
+
 def trigrams(text: str) -> list[str]:
     return [f"  {word} "[i : i + 3] for word in text.split() for i in range(len(word) + 1)]
 
@@ -83,6 +92,35 @@ def test_rejection_keeps_its_rate_on_new_texts_and_catches_other_languages(spark
     assert strange["rejected"].all()
 
 
+@pytest.mark.parametrize("documents", [300, 12_000])
+def test_an_unlearned_language_goes_and_short_texts_stay_at_any_size(spark, documents):
+    rows = [(text, "major") for text in speech(1, range(documents), 40)]
+    rows += [(text, "minor") for text in speech(2, range(60), 40)]
+    identifier = LanguageIdentifier.fit(frame(spark, rows, SCHEMA))
+
+    def rejected(language: int, words: int) -> float:
+        texts = speech(language, range(20_000, 21_000), words)
+        return identifier.verdicts(pa.array(texts))["rejected"].mean()
+
+    assert rejected(3, 40) > 0.99
+    for words in (1, 3, 40, 400):
+        assert max(rejected(1, words), rejected(2, words)) <= 0.002
+
+
+def test_a_sample_language_left_out_of_training_is_rejected(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents").where(F.col("text").rlike(r"\p{L}"))
+    result = LanguageIdentifier.fit(docs.where("lang != 'fr'")).identify(docs)
+    rates = result.groupBy("lang").agg(F.avg(F.col("rejected").cast("int")).alias("rate"))
+    rates = by_key(rates, "lang", "rate")
+    assert rates.pop("fr") > 0.95
+    assert max(rates.values()) < 0.02
+
+
+def test_two_texts_give_a_language_its_limit(spark):
+    identifier = LanguageIdentifier.fit(frame(spark, samples(range(2), 200), SCHEMA))
+    assert set(identifier.limits) == set(LETTERS)
+
+
 def test_odd_rows(spark):
     long = f"{prose(1, 500, LETTERS['aa'])} {prose(2, 80_000, LETTERS['bb'])}"
     rows = [*samples(range(20), 50), *((text, None) for text in [*ODD_TEXTS, long, long])]
