@@ -1,9 +1,9 @@
 """Find training documents that give away test items: BM25 retrieval, then overlap of words.
 
 The items are indexed and every passage of the corpus is a query, so the corpus is read where it
-lies and never shuffled. Passages overlap by ``PIECE_WORDS``, and longer items are indexed in pieces
-of at most that length; a copied piece therefore lies whole in some passage. Scores are divided by
-the score of a piece against itself, so one threshold serves items of every length.
+lies and never shuffled. Passages overlap by ``PIECE_WORDS``, and question and answer are each
+indexed in pieces of at most that length; a copied piece therefore lies whole in some passage.
+Scores are divided by the score of a piece against itself, so they compare across lengths.
 """
 
 from __future__ import annotations
@@ -83,6 +83,9 @@ def find_leaks(
     """Match ``docs`` against ``items`` of ``item_id``, ``question`` and ``answer``.
 
     Every item for which some passage reaches ``min_score`` is verified against the whole document.
+    A lower score is enough for a piece in which a stretch of ``min_overlap`` of the words weighs
+    less, so retrieval misses no leak that was copied in one stretch.
+
     A word of the item overlaps if it lies in ``run_words`` consecutive words that the document has
     too, whatever their case and punctuation. The pair is a leak if ``min_overlap`` of the question,
     or of the whole item, overlaps. Returns ``doc_id``, ``item_id``, the best ``score``,
@@ -106,23 +109,25 @@ def find_leaks(
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in text_portions(batches):
-                leaks = shared.value.leaks(part, min_score, min_overlap, run_words)
+                leaks = shared.value.leaks(part, min_score, min_overlap)
                 yield pa.RecordBatch.from_pylist(list(leaks), _LEAKS)
 
         return texts.mapInArrow(search, from_arrow_schema(_LEAKS))
 
     with scratch(spark) as store:
         worded = store(_worded(items).where(F.size("terms") >= run_words))
-        words, pieces = worded.agg(F.sum(F.size("terms")), F.sum("pieces")).first()
+        pieces = _pieces(worded, run_words)
+        words, count = pieces.agg(F.sum(F.size("terms")), F.count("*")).first()
         if not words:
             return spark.createDataFrame([], from_arrow_schema(_LEAKS))
-        postings, shards = store(_postings(worded, words, pieces)), math.ceil(words / index_words)
+        postings = store(_postings(_weights(pieces, words, count), min_score, min_overlap))
+        shards = math.ceil(words / index_words)
         shard = F.pmod(F.xxhash64("item"), F.lit(shards))
         parts = (
             (worded.where(shard == n).toArrow(), postings.where(shard == n).toArrow())
             for n in range(shards)
         )
-        return stack(scan(_ItemIndex(*part)) for part in parts if len(part[0]))
+        return stack(scan(_ItemIndex(*part, run_words)) for part in parts if len(part[0]))
 
 
 def _worded(items: DataFrame) -> DataFrame:
@@ -137,79 +142,137 @@ def _worded(items: DataFrame) -> DataFrame:
         "item_id",
         "size(question) AS asked",
         "concat(question, answer) AS terms",
-    ).withColumn("pieces", F.ceil(F.size("terms") / PIECE_WORDS))
+    )
+
 
+def _pieces(worded: DataFrame, run_words: int) -> DataFrame:
+    """The ``terms`` of each ``piece``, for which question and answer are cut up separately.
 
-def _postings(worded: DataFrame, words: int, pieces: int) -> DataFrame:
-    """Each piece's terms with their BM25 weights, scaled to add up to ``FULL_SCORE``."""
+    A part that is shorter than a run can only overlap together with the words next to it, so it is
+    filled up with those. An answer such as "yes" would otherwise match a passage all by itself.
+    """
+    parts = worded.selectExpr(
+        "item",
+        f"""posexplode(array(
+            if(asked > 0, slice(terms, 1, greatest(asked, {run_words})), NULL),
+            if(asked < size(terms),
+                slice(terms, -greatest(size(terms) - asked, {run_words}), size(terms)), NULL)
+        )) AS (part, terms)""",
+    ).where("terms IS NOT NULL")
+    cuts = parts.withColumn("cuts", F.ceil(F.size("terms") / PIECE_WORDS))
+    cuts = cuts.withColumn("cut", F.expr("explode(sequence(0, cuts - 1))"))
+    start, end = (f"int({cut} * size(terms) DIV cuts)" for cut in ("cut", "(cut + 1)"))
+    return cuts.selectExpr(
+        "item", "2 * cut + part AS piece", f"slice(terms, {start} + 1, {end} - {start}) AS terms"
+    )
+
+
+def _weights(pieces: DataFrame, words: int, count: int) -> DataFrame:
+    """Each piece's terms with their ``places`` and their ``share`` of its own BM25 score."""
     piece = Window.partitionBy("item", "piece")
-    occurrences = worded.select("*", F.posexplode("terms").alias("position", "term")).selectExpr(
-        "item", "position * pieces DIV size(terms) AS piece", "term"
+    occurrences = pieces.select("item", "piece", F.posexplode("terms").alias("place", "term"))
+    counts = summarise(
+        occurrences, ["item", "piece", "term"], tf="count(*)", places="collect_list(place)"
     )
-    counts = summarise(occurrences, ["item", "piece", "term"], tf="count(*)")
     counts = lookup(counts, summarise(counts, ["term"], df="count(*)"), "term", "inner")
-    rarity = F.log1p((pieces - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    relative_length = F.sum("tf").over(piece) * pieces / words
+    rarity = F.log1p((count - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    relative_length = F.sum("tf").over(piece) * count / words
     saturated = F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * relative_length))
     return (
         counts.withColumn("weight", rarity * saturated)
         .withColumn("own_score", F.sum("weight").over(piece))
-        .withColumn("impact", F.ceil(FULL_SCORE * F.col("weight") / F.col("own_score")))
-        .select("item", "piece", "own_score", "term", "impact")
+        .withColumn("share", F.col("weight") / F.col("own_score"))
+    )
+
+
+def _postings(weights: DataFrame, min_score: float, min_overlap: float) -> DataFrame:
+    """Impacts that add up to ``FULL_SCORE`` times the piece's ``boost``.
+
+    The boost lifts the lightest stretch of ``min_overlap`` of a piece's words to ``min_score``.
+    """
+    uses = weights.selectExpr("item", "piece", "explode(places) AS place", "share / tf AS share")
+    in_order = summarise(
+        uses, ["item", "piece"], shares="sort_array(collect_list(struct(place, share))).share"
+    )
+    # Rounding must not make a stretch one word longer than the leak rule asks.
+    width = F.ceil(F.size("shares") * (min(min_overlap, 1) * (1 - 1e-12))).cast("int")
+    lightest = F.expr(
+        """array_min(transform(sequence(1, size(shares) - width + 1),
+            first -> aggregate(slice(shares, first, width), 0D, (sum, share) -> sum + share)))"""
+    )
+    boost = F.greatest(min_score / lightest, F.lit(1.0)).alias("boost")
+    boosts = in_order.withColumn("width", width).select("item", "piece", boost)
+    impact = F.ceil(FULL_SCORE * F.col("share") * F.col("boost")).alias("impact")
+    return lookup(weights, boosts, ["item", "piece"], "inner").select(
+        "item", "piece", "own_score", "boost", "term", impact
     )
 
 
 class _ItemIndex:
     """The pieces of some items for retrieval, and the items' words for verification."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table):
+    def __init__(self, items: pa.Table, postings: pa.Table, run_words: int):
         items = items.sort_by("item")
         terms = items["terms"].combine_chunks()
         coded = terms.flatten().dictionary_encode()
         self.vocabulary, self.terms = coded.dictionary, coded.indices.to_numpy()
         self.offsets = offsets_of(terms.value_lengths().to_numpy())
         self.item_ids, self.asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
+        self.run_words = run_words
+        self.runs = np.unique(self._runs_of(self.terms))
         # Pieces of like weight have like impacts; as neighbours they keep block maxima tight.
         postings = postings.sort_by([(key, "ascending") for key in ("own_score", "item", "piece")])
         item_of_posting = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
         pieces = run_offsets(item_of_posting, postings["piece"].to_numpy())
         self.item_of_piece = item_of_posting[pieces[:-1]]
+        self.full_scores = FULL_SCORE * postings["boost"].to_numpy()[pieces[:-1]]
         self.pieces = BlockMaxIndex(
             pc.index_in(postings["term"], self.vocabulary).to_numpy(),
             owners(pieces),
             postings["impact"].to_numpy(),
         )
 
-    def leaks(
-        self, docs: pa.RecordBatch, min_score: float, min_overlap: float, run_words: int
-    ) -> Iterator[dict]:
+    def leaks(self, docs: pa.RecordBatch, min_score: float, min_overlap: float) -> Iterator[dict]:
         words = Words.terms(docs["text"])
         terms = pc.index_in(words.spellings, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
         queries, offsets, document_of = self._passages(terms, words.offsets)
         best: dict[tuple[int, int], float] = defaultdict(float)
         hits = self.pieces.retrieve(queries, offsets, min_score * FULL_SCORE)
-        for passages, pieces, scores in hits:
-            for pair, score in zip(zip(document_of[passages], self.item_of_piece[pieces]), scores):
-                best[pair] = max(best[pair], min(score / FULL_SCORE, 1.0))
-
-        def runs_of(sequence: np.ndarray) -> np.ndarray:
-            return window_hashes(scramble(sequence.astype(np.uint64)), run_words)
+        # Short pieces often match by chance, mostly in documents that verification cannot confirm.
+        can_leak = self._share_a_run(terms, words.offsets)[document_of]
+        for found in hits:
+            passages, pieces, scores = (column[can_leak[found[0]]] for column in found)
+            pairs = zip(document_of[passages], self.item_of_piece[pieces])
+            for pair, score in zip(pairs, scores / self.full_scores[pieces]):
+                best[pair] = max(best[pair], min(score, 1.0))
 
         @cache
         def document_runs(document: int) -> np.ndarray:
-            return np.sort(runs_of(terms[words.offsets[document] : words.offsets[document + 1]]))
+            start, end = words.offsets[document : document + 2]
+            return np.sort(self._runs_of(terms[start:end]))
 
         for (document, item), score in best.items():
             sequence = self.terms[self.offsets[item] : self.offsets[item + 1]]
-            runs, present = runs_of(sequence), document_runs(document)
+            runs, present = self._runs_of(sequence), document_runs(document)
             (shared,) = np.nonzero(present.searchsorted(runs) < present.searchsorted(runs, "right"))
-            overlap = covered(shared, shared + run_words, len(sequence))
+            overlap = covered(shared, shared + self.run_words, len(sequence))
             parts = np.split(overlap, [self.asked[item]])
             question, answer = (part.mean() if len(part) else None for part in parts)
             if max(overlap.mean(), question or 0) >= min_overlap:
                 ids = docs["doc_id"][document].as_py(), self.item_ids[item]
                 yield dict(zip(_LEAKS.names, (*ids, score, question, answer)))
 
+    def _runs_of(self, sequence: np.ndarray) -> np.ndarray:
+        return window_hashes(scramble(sequence.astype(np.uint64)), self.run_words)
+
+    def _share_a_run(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Mark at least those documents that have a run of words in common with some item."""
+        unknown = offsets_of(terms < 0)
+        starts = np.flatnonzero(unknown[self.run_words :] == unknown[: -self.run_words])
+        runs = self._runs_of(terms)[starts]
+        shared = starts[self.runs.take(self.runs.searchsorted(runs), mode="clip") == runs]
+        return np.diff(shared.searchsorted(offsets)) > 0
+
     def _passages(self, terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The distinct indexed terms of all passages, their offsets, and each one's document."""
         counts = np.maximum((np.diff(offsets) - 1) // PIECE_WORDS, 1)

@@ -44,6 +44,24 @@ def test_question_and_answer_are_verified_separately(spark):
     assert_same_rows(leaks.drop("score"), wanted)
 
 
+def test_a_short_question_is_found_without_its_long_answer(spark):
+    question, answer = prose(70, 12), prose(71, 50)
+    items = frame(spark, [*ITEMS, (70, question, answer)], ITEM_SCHEMA)
+    copied = [question, " ".join(question.split()[:6]), " ".join(question.split()[:5]), answer]
+    docs = frame(spark, enumerate(f"{prose(72, 99)} {text} {prose(73, 99)}" for text in copied))
+    wanted = [(0, 70, 1.0, 0.0), (1, 70, 0.5, 0.0), (3, 70, 0.0, 1.0)]
+    assert_same_rows(find_leaks(docs, items).drop("score"), wanted)
+
+
+def test_half_a_question_is_found_even_if_its_words_are_common(spark):
+    common = prose(80, 6).split()
+    items = [(key, f"{asked} {' '.join(common[::-1])}", answer) for key, asked, answer in ITEMS]
+    items.append((80, " ".join([*common, prose(81, 6)]), "yes"))
+    docs = frame(spark, enumerate([" ".join(common), "yes"]))
+    leaks = find_leaks(docs, frame(spark, items, ITEM_SCHEMA))
+    assert_same_rows(leaks.selectExpr("doc_id", "item_id", "score < 0.4"), [(0, 80, True)])
+
+
 def test_items_of_any_length_are_found_at_any_offset_in_any_number_of_indexes(spark):
     items = frame(spark, [*ITEMS, (50, prose(50, 64), None), (51, prose(51, 900), "")], ITEM_SCHEMA)
     copied = [prose(50, 64), prose(51, 900)]
