@@ -41,6 +41,7 @@ WINDOW = 20
 CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", 3.0),
     CharacterClass("entropy_base32", "A-Z0-9", 3.5),
+    CharacterClass("entropy_base36", "a-z0-9", 3.5),
     CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", 3.8),
 )
 # Strings that look random but are harmless. They silence the entropy rule, never a pattern.

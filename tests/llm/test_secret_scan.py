@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,8 @@ def test_random_runs_are_reported_in_their_narrowest_class_unless_allowed(spark)
         "a" * 100 + RANDOM_KEY: [("hex", 0, 100), ("entropy_base64", 0, 124)],
         "k 9f3c7a1e5b8d2046c1a7e3": [("entropy_hex", 2, 24)],
         "JBSW3DPE7HK4ZXQM2VRT6N": [("entropy_base32", 0, 22)],
+        "k7x2m9qk4z7wx3m8r2tq": [("entropy_base36", 0, 20)],
+        "uncharacteristically thequickbrownfoxjumps2024": [],
         "1a1a1a1a1a1a1a1a1a1a1a1a": [],
         "3f2b8c1e-9d47-4a6b-b5e0-7c81d2f9a634": [],
         "quickBrownFoxJumpsOverLazyDog2 /usr/local/share/zigzag_backup-2024": [],
@@ -80,6 +83,18 @@ def test_random_runs_are_reported_in_their_narrowest_class_unless_allowed(spark)
     assert {text: [tuple(span.values()) for span in spans] for text, spans in found} == cases
 
 
+@pytest.mark.parametrize(
+    "symbols", ["abcdef", ascii_uppercase, ascii_lowercase, ascii_letters + "+/"]
+)
+def test_random_keys_of_each_class_are_masked(spark, symbols):
+    # Made-up keys, drawn at random.
+    rng, least = random.Random(2), {20: 0.85, 24: 0.95, 32: 0.99}
+    keys = [(n, "".join(rng.choices(symbols + digits, k=n))) for n in least for _ in range(1000)]
+    masked = redact_secrets(frame(spark, keys), mask="#").where("text = '#'")
+    found = Counter(length for (length,) in rows_of(masked.select("doc_id")))
+    assert all(found[length] >= 1000 * share for length, share in least.items()), found
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     cases = [(text, text) for text in ODD_TEXTS] + [
         (f'é token = "{"0f" * 20}" 😀 {RANDOM_KEY}', 'é #" 😀 #'),
