@@ -52,19 +52,26 @@ def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SU
         return ""
     main = max(stretches, key=lambda stretch: stretch.strength)
     area = main.lines[0].area
+
+    def resumes(stretch: _Stretch) -> bool:
+        return stretch.peak >= surge_chars and _continues(area, stretch.lines[0].area)
+
+    reached = {area, *(stretch.lines[0].area for stretch in stretches if resumes(stretch))}
     kept: list[Line] = []
     for stretch in stretches:
         own = stretch.lines[0].area
-        # Outside a declared article, it takes a new surge to go on after a dive.
-        resumes = stretch.peak >= surge_chars and _continues(area, own)
-        if stretch is main or (own is area if area.article else resumes):
+        # A declared article is kept whole; elsewhere it takes a new surge to go on after a dive.
+        if stretch is main or (own in reached if own.article else resumes(stretch)):
             kept += stretch.lines if kept or own.article else stretch.title + stretch.lines
     return "\n".join(line.text for line in kept)
 
 
 def _continues(area: Element, other: Element) -> bool:
-    """Tell whether an area lies in the article's, is built like it, or shares a content wrapper."""
-    if other is area or other.parent is area:
+    """Tell whether an area can go on with the article's.
+
+    It can if it lies in it, is declared or built like it, or shares a content wrapper with it.
+    """
+    if other is area or other.parent is area or (area.article and other.article):
         return True
     wrapper = area.parent
     if wrapper and wrapper.is_content and wrapper in (other, other.parent):

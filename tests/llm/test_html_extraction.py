@@ -51,6 +51,21 @@ def test_only_the_article_is_kept(build):
     assert main_text(PAGES[build]) == f"Title\n{ONE}\nNo.\n{TWO}"
 
 
+@pytest.mark.parametrize("words", [40, 400])
+@pytest.mark.parametrize("start", ["<article>", '<div><article class="b">', '<div class="b">'])
+def test_a_surge_resumes_the_text_after_a_declared_article(start, words):
+    second = prose(4, words)
+    page = f"""<main><article><h1>Title</h1><p>{ONE}</p></article>{LINKS}
+        <article><p>Buy now</p></article><aside><article><p>{OTHER}</p></article></aside>
+        {start}<p>No.</p><p>{second}</p></main><div><p>{OTHER}</p></div>"""
+    assert main_text(page) == f"Title\n{ONE}\nNo.\n{second}"
+
+
+def test_a_second_article_is_kept_to_its_end():
+    page = f"<article><p>{ONE}</article><article><p>{TWO}</p>{LINKS}<p>End.</article>"
+    assert main_text(page) == f"{ONE}\n{TWO}\nEnd."
+
+
 def test_markup_goes_and_references_are_decoded_once():
     page = """<title>t</title><style>p>a{}</style><script>x="</p><p>code"</script><!-- <p>c</p> -->
         <p title="a>b">1 < 2 &amp;amp; <b>bo</b>ld&nbsp;\n &lt;i&gt; <a href=x>&#233;</a>&#x21;"""
