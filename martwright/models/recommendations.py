@@ -3,6 +3,9 @@
 Each product has a shelf of related ones: those that its buyers also chose, and its seller's
 best sellers. A person's score for a product is its mean weight on the shelves of their own
 products plus its share of all purchases. Nobody is ever scored against the whole catalogue.
+
+A purchase brings up to two shelves of candidates, so these are never shuffled one by one. Products
+are numbered, and shelves travel as arrays to the task that scores the person.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.models.training import CUTOFF, before
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup, stack, without_keys
+from martwright.operators.joins import lookup, stack
 from martwright.operators.ranks import positions, top_per_key
 from martwright.plans.marketplace import PERSON, PURCHASED
 from martwright.plans.star.tables import FACT_ORDER_ITEMS
@@ -29,11 +32,23 @@ SELLER_WEIGHT = 0.3
 # be recommended, for its popularity.
 SHELF_DEPTH = 50
 
+# The purchases whose candidates one task scores; so many fit in memory.
+PURCHASES_PER_TASK = 20_000
+
+# The candidates of a person with more products than this are spread over several tasks.
+PURCHASES_PER_TILE = 1_000
+
 RECOMMENDATIONS = Table(
     "recommendations", "customer_unique_id string, product_rank int, product_id string"
 )
 
 
+def _packed(entries: DataFrame, key: str) -> DataFrame:
+    """One row per shelf, with the aligned arrays ``other``, ``buyers`` and ``weight``."""
+    shelves = summarise(entries, [key], shelf="collect_list(struct(other, buyers, weight))")
+    return shelves.select(key, "shelf.other", "shelf.buyers", "shelf.weight")
+
+
 def _also_bought(purchases: DataFrame, catalogue: DataFrame, size: int) -> DataFrame:
     """Shelves of ``other`` products for each ``product_id``.
 
@@ -52,9 +67,11 @@ def _also_bought(purchases: DataFrame, catalogue: DataFrame, size: int) -> DataF
     )
     votes = summarise(links, [F.col("one").alias("product_id"), "other"], votes="sum(vote)")
     shelves = top_per_key(votes, ["product_id"], "votes DESC, other", size)
-    return shelves.join(catalogue, "product_id").selectExpr(
+    weighed = shelves.join(catalogue, "product_id").selectExpr(
         "product_id", "other", f"votes / (buyers + {PRIOR_BUYERS}) AS weight"
     )
+    others = catalogue.selectExpr("product_id AS other", "buyers")
+    return _packed(lookup(weighed, others, "other"), "product_id")
 
 
 def _best_of_seller(catalogue: DataFrame, size: int) -> DataFrame:
@@ -62,21 +79,40 @@ def _best_of_seller(catalogue: DataFrame, size: int) -> DataFrame:
     totals = summarise(catalogue, ["seller_id"], all_buyers="sum(buyers)")
     shelves = top_per_key(catalogue, ["seller_id"], "position", size).join(totals, "seller_id")
     weight = f"{SELLER_WEIGHT}D * buyers / (all_buyers + {PRIOR_BUYERS})"
-    return shelves.selectExpr("seller_id", "product_id AS other", f"{weight} AS weight")
+    weighed = shelves.selectExpr("*", "product_id AS other", f"{weight} AS weight")
+    return _packed(weighed, "seller_id")
 
 
 def _popular_choices(purchases: DataFrame, catalogue: DataFrame, size: int) -> DataFrame:
-    """For each person, products that include the ``size`` most popular ones they do not own.
+    """For each person, shelves that include the ``size`` most popular products they do not own.
 
     Those lie at the very top of the ranking or right behind a product that the person owns.
     """
-    top = purchases.where("product_id = favourite").selectExpr(PERSON, "-1L AS behind")
-    owned = purchases.where(f"position < products + {size}")
-    spots = top.unionByName(owned.selectExpr(PERSON, "position AS behind")).selectExpr(
-        PERSON, f"explode(sequence(behind + 1, behind + {size})) AS position"
+    top = purchases.where("product_id = favourite").withColumn("position", F.lit(-1))
+    spots = top.unionByName(purchases.where(f"position < products + {size}"))
+    followers = catalogue.selectExpr(
+        f"explode(sequence(position - {size}, position - 1)) AS position",
+        "product_id AS other",
+        "buyers",
+        "0D AS weight",
     )
-    ranking = catalogue.selectExpr("position", "product_id AS other")
-    return lookup(spots, ranking, "position", "inner")
+    return lookup(spots, _packed(followers, "position"), "position", "inner")
+
+
+def _candidates(shelves: DataFrame, tasks: int) -> DataFrame:
+    """Deal out people's shelves and unpack them, so that all mentions of a candidate meet.
+
+    A reseller's candidates are divided into tiles, and each ``tile`` gets its part of every shelf.
+    """
+    arrays = ("other", "buyers", "weight")
+    tiles = f"ceil(products / {PURCHASES_PER_TILE})"
+    used = f"array_distinct(transform(other, one -> one % {tiles}))"
+    tiled = shelves.selectExpr("*", f"explode(if({tiles} = 1, array(0L), {used})) AS tile")
+    in_tile = f"(_, at) -> other[at] % {tiles} = tile"
+    parts = (f"if({tiles} = 1, {name}, filter({name}, {in_tile})) AS {name}" for name in arrays)
+    dealt = tiled.selectExpr(PERSON, "tile", "products", *parts).repartition(tasks, PERSON, "tile")
+    entries = f"inline_outer(arrays_zip({', '.join(arrays)}))"
+    return dealt.selectExpr(PERSON, "tile", "products", entries)
 
 
 def recommend(history: DataFrame, size: int = 10, shelf_depth: int = SHELF_DEPTH) -> DataFrame:
@@ -86,34 +122,44 @@ def recommend(history: DataFrame, size: int = 10, shelf_depth: int = SHELF_DEPTH
     """
     time = PURCHASED if PURCHASED in history.columns else "0"
     firsts = {"seller_id": "max(seller_id)", "bought_at": f"min({time})"}
-    bought = write_through(summarise(history, [PERSON, "product_id"], **firsts))
-    counts = summarise(bought, ["product_id"], buyers="count(*)", seller_id="max(seller_id)")
-    catalogue = write_through(positions(checkpoint(counts), F.desc("buyers"), "product_id"))
-
-    ranked = lookup(bought, catalogue.select("product_id", "position"), "product_id")
+    name = F.col("product_id").alias("name")
+    bought = write_through(summarise(history, [PERSON, name], **firsts))
+    counts = summarise(bought, ["name"], buyers="count(*)", seller_id="max(seller_id)")
+    # From here on ``product_id`` is a number that sorts like the product's own id, its ``name``.
+    numbered = positions(checkpoint(counts), "name").withColumnRenamed("position", "product_id")
+    catalogue = write_through(positions(numbered, F.desc("buyers"), "product_id"))
+
+    numbers = catalogue.select("name", "product_id", "position")
+    ranked = lookup(bought, numbers, "name", match_nulls=True).drop("name")
     persons = summarise(
         ranked, [PERSON], products="count(*)", favourite="min_by(product_id, position)"
     )
     purchases = write_through(lookup(ranked, persons, PERSON))
+    total, most = summarise(purchases, total="count(*)", most="coalesce(max(products), 0)").first()
 
-    also_bought = _also_bought(purchases, catalogue, shelf_depth)
-    candidates = stack(
+    also_bought = _also_bought(purchases.drop("seller_id"), catalogue, shelf_depth)
+    # What a person owns comes as a shelf too, and is told from the others by its lack of buyers.
+    owned = ("array(product_id) AS other", "array(0L) AS buyers", "array(0D) AS weight")
+    shelves = stack(
         [
             lookup(purchases, also_bought, "product_id", "inner"),
             lookup(purchases, _best_of_seller(catalogue, shelf_depth), "seller_id", "inner"),
-            _popular_choices(purchases, catalogue, size),
+            _popular_choices(purchases, catalogue.where(f"position < {most + 2 * size}"), size),
+            purchases.selectExpr("*", *owned),
         ]
     )
-    liked = summarise(
-        candidates,
-        [PERSON, F.col("other").alias("product_id")],
-        affinity="coalesce(sum(weight / products), 0)",
+    usual_tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = summarise(
+        _candidates(shelves, max(usual_tasks, total // PURCHASES_PER_TASK)),
+        [PERSON, "tile", "other"],
+        score=f"sum(weight / products) + min(buyers) / {max(total, 1)}",
+        is_new="min(buyers) > 0",
     )
-    new = without_keys(liked, bought.select(PERSON, "product_id"))
-    scored = lookup(new, catalogue.select("product_id", "buyers"), "product_id")
-    score = f"affinity + buyers / {max(bought.count(), 1)}"
-    best = top_per_key(scored, [PERSON], f"{score} DESC, product_id", size)
-    return best.selectExpr(PERSON, "rank AS product_rank", "product_id")
+    order = "score DESC, other"
+    finalists = top_per_key(scored.where("is_new"), [PERSON, "tile"], order, size).drop("rank")
+    best = top_per_key(finalists, [PERSON], order, size)
+    named = lookup(best, catalogue.selectExpr("product_id AS other", "name"), "other")
+    return named.selectExpr(PERSON, "rank AS product_rank", "name AS product_id")
 
 
 def recommend_products(

@@ -6,11 +6,13 @@ All orders and review texts are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
 
+from martwright.models import recommendations
 from martwright.models.categories import impute_product_category
 from martwright.models.delivery import predict_delivery_days, predict_late_delivery
 from martwright.models.forecast import forecast_daily_orders
@@ -203,6 +205,25 @@ def test_products_that_follow_each_other_are_linked_although_neither_is_a_favour
     assert {good for person, _, good in rows_of(advice) if person == "novice"} == {"hit", "pegs"}
 
 
+def test_candidates_are_not_shuffled_one_by_one_and_tiles_change_no_advice(
+    spark, monkeypatch, capsys
+):
+    pick = random.Random(1)
+    # With these numbers of products all votes are exact in binary, so that ties stay ties.
+    bought = [
+        (f"buyer {number}", f"good {good}", f"seller {good % 4}")
+        for number in range(30)
+        for good in pick.sample(range(40), pick.choice([1, 2, 3, 5, 9]))
+    ]
+    history = spark.createDataFrame(bought, [PERSON, "product_id", "seller_id"])
+    advice = recommend(history)
+    advice.explain()
+    assert not re.search(rf"hashpartitioning\({PERSON}#\d+, other#", capsys.readouterr().out)
+    whole = sorted(rows_of(advice))
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_TILE", 2)
+    assert len(whole) == 300 and sorted(rows_of(recommend(history))) == whole
+
+
 def test_segments_separate_distant_groups_although_one_habit_is_constant(spark, lake):
     corners = [(0, 0), (0, 10**6), (25, 1000), (700, 0), (700, 10**6)]
     rows = [
