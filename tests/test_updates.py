@@ -14,6 +14,7 @@ from martwright.plans.runs.incremental import MERGED, UNTOUCHED, incremental_run
 from martwright.plans.runs.journal import JobFailed
 from martwright.plans.runs.rollback import KEYS, batch_rollback, roll_back
 from martwright.plans.star.tables import FACT_ORDERS
+from martwright.sources import lake as lakes
 from martwright.sources.lake import Lake
 from tests.comparing import assert_matches_definition, data_files, rows_of
 from tests.samples import LOADS, csv_text, customer, item, messy_rows, order, payment, write_lines
@@ -123,3 +124,20 @@ def test_a_rollback_survives_a_stop_and_a_second_one_changes_nothing(
     assert all(path.exists() != ("2023-07-01" in str(path)) for path in bronze_files)
     again = roll_back(lake, date(2023, 7, 1))
     assert again.where("rows_before <> rows_after OR keys_changed > 0").isEmpty()
+
+
+def test_a_rollback_copies_tables_without_a_shuffle(spark, bronze, lake, monkeypatch):
+    lay_out, copies = lakes._laid_out, {}
+
+    def note_copies(table, rows):
+        arranged = lay_out(table, rows)
+        if any(f"/{table.name}.parquet" in path for path in rows.inputFiles()):
+            copies[table.name] = arranged._jdf.queryExecution().executedPlan().toString()
+        return arranged
+
+    monkeypatch.setattr(lakes, "_laid_out", note_copies)
+    folder = bronze(sellers=[{"seller_id": "kept"}, {"seller_id": "faulty", "loaded": LOADS[2]}])
+    report = batch_rollback(spark, folder, lake.root.uri, day="2023-07-01")
+    assert ("dim_seller", 2, 1, 1, 0, 0) in rows_of(report)
+    assert {"bronze_sellers", "dim_seller"} <= set(copies)
+    assert not [name for name, plan in copies.items() if "Exchange" in plan]
