@@ -23,6 +23,10 @@ from martwright.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How tables and working copies are written. Most of their bytes are random ids, which Spark's usual
+# codec leaves as they are because it only looks for repeats.
+STORAGE = {"compression": "zstd"}
+
 # Results never depend on these settings; speed and behaviour under skew do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -142,7 +146,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.options(**STORAGE).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

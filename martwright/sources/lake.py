@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_number
-from martwright.session import concurrently, fresh_folder, size_setting, write_through
+from martwright.session import STORAGE, concurrently, fresh_folder, size_setting, write_through
 from martwright.sources.files import Location
 
 # The folder in which a versioned table has one small file for each version.
@@ -181,7 +181,7 @@ class Lake:
         written = Observation()
         rows = _laid_out(table, rows).observe(written, F.expr("count(*) AS row_count"))
         with self.writing(table, "replace"):
-            writer = rows.write.option("partitionOverwriteMode", "STATIC")
+            writer = rows.write.options(**STORAGE, partitionOverwriteMode="STATIC")
             writer.parquet(self.location(table).uri, "overwrite", list(table.partition_by))
             if self._pointer(table).exists():
                 self._pointer(table).write_json(None)
@@ -200,7 +200,8 @@ class Lake:
         if self._served(table):
             raise ValueError(f"{table.name} is kept by a merge; it can only be replaced whole")
         with self.writing(table, job, alone=True):
-            writer = _laid_out(table, rows).write.option("partitionOverwriteMode", "DYNAMIC")
+            rows = _laid_out(table, rows)
+            writer = rows.write.options(**STORAGE, partitionOverwriteMode="DYNAMIC")
             writer.parquet(folder.uri, "overwrite", list(table.partition_by))
             retired = self.within(f"retired/{uuid.uuid4().hex}").location(table)
             for values in emptied:
@@ -219,9 +220,10 @@ class Lake:
         with self.writing(table, "append"):
             if start_over:
                 writer = rows.withColumn("addition", F.lit(number)).write.partitionBy("addition")
-                writer.option("partitionOverwriteMode", "STATIC").parquet(folder.uri, "overwrite")
+                writer = writer.options(**STORAGE, partitionOverwriteMode="STATIC")
+                writer.parquet(folder.uri, "overwrite")
             else:
-                rows.write.parquet(f"{folder}/addition={number}", "overwrite")
+                rows.write.options(**STORAGE).parquet(f"{folder}/addition={number}", "overwrite")
 
     @contextmanager
     def writing(self, table: Table, job: str, *, alone: bool = False) -> Iterator[None]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import fits_broadcast, with_keys, without_keys
-from martwright.session import concurrently, staged
+from martwright.session import STORAGE, concurrently, staged
 from martwright.sources.lake import VERSIONS, Lake, Table
 
 # Files are kept for this many versions, for readers that began before the latest updates.
@@ -209,7 +209,7 @@ class VersionedTable:
         seen = Observation()
         ordered = placed.withColumn("slot", slot).sortWithinPartitions("part", "slot", *self.key)
         writer = ordered.observe(seen, F.collect_set("part").alias("parts")).write
-        writer = writer.option("partitionOverwriteMode", "DYNAMIC")
+        writer = writer.options(**STORAGE, partitionOverwriteMode="DYNAMIC")
         writer.parquet(self.folder.uri, "overwrite", ["part", "slot"])
         written = {p: _slot(p, free.get(p, 0)) for p in map(str, seen.get["parts"])}
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.plans.dataset import Dataset
-from martwright.session import concurrently, overridden
+from martwright.session import STORAGE, concurrently, overridden
 from martwright.sources.lake import Lake, Table
 
 
@@ -111,7 +111,8 @@ def replay(kind: type[StreamJob], source: Lake, out: Lake, portions: int = 3) ->
     tables = [dataset.bronze for dataset in job.datasets]
 
     def deliver(table: Table, period: str) -> None:
-        source.read(table, period).write.parquet(inbox.location(table).uri, "append")
+        writer = source.read(table, period).write.options(**STORAGE)
+        writer.parquet(inbox.location(table).uri, "append")
 
     for periods in zip(*(load_periods(source.read(t), job.clock, portions) for t in tables)):
         concurrently(source.spark, *[partial(deliver, *pair) for pair in zip(tables, periods)])

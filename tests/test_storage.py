@@ -51,6 +51,17 @@ def test_the_files_of_a_sorted_table_hold_disjoint_ranges(spark, lake, configure
     assert sum(files, []) == sorted(sum(files, []))
 
 
+def test_random_ids_are_stored_in_well_under_the_size_of_their_text(spark, lake):
+    table = Table("ids", "id string")
+    ids = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS id")
+    versioned = VersionedTable(lake, "versions", table.schema, ["id"])
+    lake.replace(table, ids)
+    versioned.replace(0, ids)
+    for stored in (lake.read(table), versioned.read(), session.write_through(ids)):
+        paths = [Path(name.removeprefix("file://")) for name in stored.inputFiles()]
+        assert 0 < sum(path.stat().st_size for path in paths) < 20_000 * 22
+
+
 def test_facts_are_partitioned_by_month_and_sorted_by_key(spark, tiny_dir, tmp_path):
     fact_order_items(spark, tiny_dir, str(tmp_path))
     assert len(data_files(tmp_path)) > 12
