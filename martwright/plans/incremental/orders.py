@@ -13,7 +13,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import lookup, stack, thinned, with_keys
+from martwright.operators.joins import lookup, stack
+from martwright.operators.key_sets import KeySet
 from martwright.plans import marketplace
 from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH, Merge, pending_merges
 from martwright.plans.incremental.silver import MergedSilver
@@ -66,19 +67,21 @@ class OrderMerge:
             self.facts.replace(0, _facts(now, customers, self.details.read(0)), merge.merged)
             return
 
-        of_customers = with_keys(now, new[CUSTOMERS].select("customer_id"))
+        of_customers = KeySet(new[CUSTOMERS].select("customer_id")).matching(now)
         named = stack([arriving, ORDERS.valid_rows(new[ORDERS]), of_customers])
         with staged(named.select("order_id").distinct()) as affected:
-            dated = with_keys(before.union(now), affected)
+            wanted = KeySet(affected)
+            dated = wanted.matching(before.union(now).select(*ORDERS.key, marketplace.PURCHASED))
             months = [NO_MONTH, *self.orders.table.partitions_of(dated)]
 
             def concerned(table: VersionedTable, number: int) -> DataFrame:
-                return with_keys(table.read(number, months), affected)
+                return wanted.matching(table.read(number, months))
 
             orders = concerned(self.orders.table, version)
             details = _filed(stack([concerned(self.details, version - 1), arriving]), orders)
             self.details.replace_keys(version, affected, details, within=months)
-            buyers = thinned(customers, orders.select("customer_id"))
+            ordering = wanted.likely(self.orders.table.read(version, months)).select("customer_id")
+            buyers = KeySet(ordering).likely(customers)
             facts = _facts(orders, buyers, concerned(self.details, version))
             self.facts.replace_keys(version, affected, facts, merge.merged, months)
 

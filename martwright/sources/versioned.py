@@ -16,7 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import fits_broadcast, with_keys, without_keys
+from martwright.operators.joins import without_keys
+from martwright.operators.key_sets import KeySet
 from martwright.session import STORAGE, concurrently, staged
 from martwright.sources.lake import VERSIONS, Lake, Table
 
@@ -110,8 +111,8 @@ class VersionedTable:
     ) -> None:
         """Upsert ``rows``. ``combine`` reduces stored or new rows to one per key, in any grouping.
 
-        Only partitions that hold or receive one of the keys are rewritten, and only the rows with
-        those keys go through ``combine``.
+        Only partitions that hold or receive one of the keys are rewritten, and few rows but those
+        with these keys go through ``combine``.
         """
         if self._is_done(version):
             return
@@ -173,20 +174,23 @@ class VersionedTable:
     ) -> None:
         """Swap the stored rows that have ``keys`` for ``incoming``, or for both combined.
 
-        If the keys are few enough to broadcast, all other rows are copied without any shuffle.
+        Nearly all other rows are copied without any shuffle.
         """
-        affected = with_keys(self.read(version - 1, within), keys).unionByName(incoming)
-        touched, few = concurrently(
-            self.spark, lambda: self.partitions_of(affected), lambda: fits_broadcast(keys)
+        touched, wanted = concurrently(
+            self.spark, lambda: self.partitions_of(incoming), lambda: KeySet(keys)
         )
-        nearby, keys = self.read(version - 1, touched), F.broadcast(keys) if few else keys
+        stored = map(int, self._describe(version - 1)["folders"])
+        if others := [p for p in stored if p not in touched and (within is None or p in within)]:
+            touched += self.partitions_of(wanted.matching(self.read(version - 1, others)))
+        nearby = self.read(version - 1, touched)
         if combine:
-            incoming = self._table.shape(combine(with_keys(nearby, keys).unionByName(incoming)))
-        others = without_keys(nearby, keys)
-        if few and version % VERSIONS_PER_COMPACTION:
-            rows = self._placed(others).unionByName(self._gathered(incoming))
+            moved = self._table.shape(combine(wanted.likely(nearby).unionByName(incoming)))
         else:
-            rows = self._gathered(others.unionByName(incoming))
+            moved = wanted.mistaken(nearby).unionByName(incoming)
+        if version % VERSIONS_PER_COMPACTION:
+            rows = self._placed(wanted.ruled_out(nearby)).unionByName(self._gathered(moved))
+        else:
+            rows = self._gathered(wanted.ruled_out(nearby).unionByName(moved))
         self._commit(version, rows, touched, note)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
