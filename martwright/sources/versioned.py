@@ -120,7 +120,8 @@ class VersionedTable:
         if version == 0 or not self._is_partitioned:
             self.replace(version, combine(self.read(version - 1).unionByName(shape(rows))), note)
             return
-        with staged(shape(combine(shape(rows)))) as incoming:
+        # Only where keys move could a row that loses name a partition that needs no rewriting.
+        with staged(shape(combine(shape(rows)) if self._keys_move else rows)) as incoming:
             within = None if self._keys_move else ()
             self._swap(version, incoming.select(*self.key), incoming, combine, note, within)
 

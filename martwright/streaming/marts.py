@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_of
 from martwright.operators.aggregates import summarise
 from martwright.operators.joins import lookup, stack, thinned, with_keys
+from martwright.operators.key_sets import KeySet
 from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH
 from martwright.plans.marketplace import CUSTOMERS, ITEMS, ORDERS, PERSON, PURCHASED
 from martwright.plans.marts import tables as marts
@@ -43,6 +44,7 @@ def _order_totals(paid: DataFrame, scores: DataFrame, items: DataFrame) -> DataF
 
 
 CUSTOMER_PERSONS = CUSTOMERS.up_to(PERSON).silver
+PRICED_ITEMS = ITEMS.up_to("price")
 
 ORDER_TOTALS = Table(
     "order_totals",
@@ -105,7 +107,7 @@ class SellerMart(StreamJob):
 
     def __init__(self, source: Lake, out: Lake):
         super().__init__(source, out)
-        placed = f"{ITEMS.silver.schema}, {BATCH_SCHEMA}, {OUTCOME}"
+        placed = f"{PRICED_ITEMS.silver.schema}, {BATCH_SCHEMA}, {OUTCOME}"
         sums = f"month int, seller_id string, {SELLER_SUMS}"
         self.items = VersionedTable(
             self.lake, "items", placed, ITEMS.key, PURCHASE_MONTH, keys_move=False
@@ -116,16 +118,19 @@ class SellerMart(StreamJob):
         )
 
     def update(self, rows: DataFrame, number: int) -> None:
-        orders = rows.select("order_id")
-        outcomes = thinned(self.lake.read(ORDER_OUTCOMES), orders)
+        orders = KeySet(rows.select("order_id"))
+        outcomes = orders.likely(self.lake.read(ORDER_OUTCOMES))
         placed = lookup(ITEMS.valid_rows(rows), outcomes, "order_id", "inner")
-        self.items.merge(number, placed, ITEMS.latest)
+        self.items.merge(number, placed, PRICED_ITEMS.latest)
 
         months = self.items.changed_partitions(number)
-        self.sums.replace_partitions(number, _monthly_sums(self.items.read(number, months)), months)
+        items = self.items.read(number, months)
+        with staged(marts.sole_ownership(items, "seller_id").where("NOT sole")) as shared:
+            self.sums.replace_partitions(number, _monthly_sums(items, shared), months)
 
-        before_and_after = stack(self.items.read(v, months) for v in (number - 1, number))
-        with staged(with_keys(before_and_after, orders).select("seller_id").distinct()) as sellers:
+        former = self.items.read(number - 1, months).select("order_id", "seller_id")
+        concerned = stack([orders.matching(former), ITEMS.valid_rows(rows)])
+        with staged(concerned.select("seller_id").distinct()) as sellers:
             sums = summarise(
                 with_keys(self.sums.read(number), sellers),
                 ["seller_id"],
@@ -139,11 +144,16 @@ class SellerMart(StreamJob):
         return self.mart.read()
 
 
-def _monthly_sums(items: DataFrame) -> DataFrame:
-    """Sellers' sums per month, from whole orders whose items carry the order's outcome."""
-    shared = marts.sole_ownership(items, "seller_id").where("NOT sole")
+def _monthly_sums(items: DataFrame, shared: DataFrame) -> DataFrame:
+    """Sellers' sums per month, from items that carry their order's outcome.
+
+    Only the items of ``shared`` orders, whose review counts for no seller, go through a join.
+    """
+    items = items.select("order_id", "seller_id", "price", *column_types(OUTCOME))
+    orders = KeySet(shared.select("order_id"))
+    marked = stack([orders.ruled_out(items), lookup(orders.likely(items), shared, "order_id")])
     own_review = F.when(F.col("sole").isNull(), F.col("review_score"))
-    sold = lookup(items, shared, "order_id").withColumn("review_score", own_review)
+    sold = marked.withColumn("review_score", own_review)
     return marts.seller_sums(sold, per=[F.expr(PURCHASE_MONTH).alias("month")])
 
 

@@ -11,6 +11,7 @@ from martwright.plans.marketplace import ORDERS, PAYMENTS, PROMISED, RECEIVED
 from martwright.plans.marts.tables import MART_SALES_DAILY
 from martwright.sources.lake import Lake
 from martwright.sources.versioned import RETAINED_VERSIONS
+from martwright.streaming import marts
 from martwright.streaming.cleaning import ItemRouting, SilverOrders
 from martwright.streaming.intake import LATE_ORDERS, OrderWindows
 from martwright.streaming.job import StreamJob
@@ -137,3 +138,24 @@ def test_an_alert_needs_no_new_row_of_its_order(spark, bronze, lake):
     for number, alerts in enumerate([[], [(*alert, None)], [(*alert, LOADS[2].date())]]):
         feed(job, load(number))
         assert rows_of(job.result()) == alerts
+
+
+def test_a_late_item_does_not_send_its_whole_month_through_a_join(spark, bronze, lake, monkeypatch):
+    names = [str(number) for number in range(200)]
+    folder = bronze(
+        orders=[order(name) for name in names],
+        customers=[customer(name) for name in names],
+        order_reviews=[review(name, 1 if name == "7" else 5) for name in names],
+        order_items=[*map(item, names), item("7", 2, seller_id="second", loaded=LOADS[1])],
+    )
+    job, lookup, joined = SellerMart(Lake(spark, folder), lake), marts.lookup, []
+    feed(job, load(0))
+
+    def count_joined(rows, table, *how):
+        joined.append(rows.count() + table.count())
+        return lookup(rows, table, *how)
+
+    monkeypatch.setattr(marts, "lookup", count_joined)
+    feed(job, load(1))
+    assert_matches_definition(job.result(), "stream_seller_mart", folder)
+    assert max(joined) < 20
