@@ -42,6 +42,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Have the next join with ``table`` broadcast neither side, because both grow with the data.
+
+    Spark judges a stored table by its compressed files, and would otherwise collect whole tables
+    that are several times the size that the session allows a broadcast.
+    """
+    return table.hint("merge")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with a row of ``keys`` in all its columns; null equals null."""
     return lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import day_of, month_of, months_crossed
 from martwright.operators.aggregates import summarise, summarise_levels
-from martwright.operators.joins import lookup, stack
+from martwright.operators.joins import lookup, shuffled, stack
 from martwright.plans.marketplace import CANCELED, DELIVERED, LATE, PERSON, PURCHASED
 from martwright.plans.star.tables import (
     DIM_DELIVERY,
@@ -50,7 +50,7 @@ def daily_totals(counted_orders: DataFrame) -> DataFrame:
 
 def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders, deliveries, payments for delivered orders, review score and basket size per day."""
-    return daily_totals(orders.join(item_counts(items), "order_id", "left"))
+    return daily_totals(orders.join(shuffled(item_counts(items)), "order_id", "left"))
 
 
 def sole_ownership(items: DataFrame, owner: str) -> DataFrame:
@@ -66,14 +66,14 @@ def sole_ownership(items: DataFrame, owner: str) -> DataFrame:
 def with_own_review(orders: DataFrame, items: DataFrame, owner: str) -> DataFrame:
     """The orders that have items; ``review_score`` is null unless one ``owner`` has earned it."""
     own_review = F.when(F.col("sole"), F.col("review_score"))
-    owned = orders.join(sole_ownership(items, owner), "order_id")
+    owned = orders.join(shuffled(sole_ownership(items, owner)), "order_id")
     return owned.withColumn("review_score", own_review).drop("sole")
 
 
 def order_outcomes(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add ``delivery_days`` and ``is_late`` to the order fact; both are null if undelivered."""
     timings = deliveries.selectExpr("order_id", "delivery_days", f"{LATE} AS is_late")
-    return orders.join(timings, "order_id", "left")
+    return orders.join(shuffled(timings), "order_id", "left")
 
 
 def seller_sums(sold: DataFrame, per: Sequence[Column] = ()) -> DataFrame:
@@ -124,11 +124,11 @@ def product_metrics(items: DataFrame, orders: DataFrame, products: DataFrame) ->
         avg_review_score="avg(review_score)",
     )
     # Both sides have one row per product and are already dealt by it, so this needs no shuffle.
-    return metrics.join(products, "product_id", "left").fillna({"category": ""})
+    return metrics.join(shuffled(products), "product_id", "left").fillna({"category": ""})
 
 
 def _sold(items: DataFrame, outcomes: DataFrame, owner: str) -> DataFrame:
-    return lookup(items.select("order_id", owner, "price"), outcomes, "order_id", "inner")
+    return lookup(items.select("order_id", owner, "price"), shuffled(outcomes), "order_id", "inner")
 
 
 def customer_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:

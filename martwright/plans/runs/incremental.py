@@ -16,7 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import stack, thinned, with_keys
+from martwright.operators.joins import stack
+from martwright.operators.key_sets import KeySet
 from martwright.plans.bronze.ingest import restore_landing
 from martwright.plans.bronze.loads import Loads
 from martwright.plans.dataset import Dataset
@@ -79,9 +80,10 @@ class Update:
             return REBUILT
         with staged(self._affected_orders(backlog)) as orders:
             by_order = [dataset.silver for dataset in backlog if dataset is not CUSTOMERS]
-            inputs = {silver: with_keys(self.lake.read(silver), orders) for silver in by_order}
-            buyers = inputs[ORDERS.silver].select("customer_id")
-            inputs[CUSTOMERS.silver] = thinned(self.lake.read(CUSTOMERS.silver), buyers)
+            wanted = KeySet(orders)
+            inputs = {silver: wanted.matching(self.lake.read(silver)) for silver in by_order}
+            buyers = KeySet(wanted.likely(self.lake.read(ORDERS.silver)).select("customer_id"))
+            inputs[CUSTOMERS.silver] = buyers.likely(self.lake.read(CUSTOMERS.silver))
             table.replace_keys(table.version + 1, orders, derive(fact, inputs), now)
         return MERGED
 
@@ -112,7 +114,7 @@ class Update:
     def _affected_orders(self, backlog: Mapping[Dataset, DataFrame]) -> DataFrame:
         named = {dataset: dataset.valid_rows(rows) for dataset, rows in backlog.items()}
         customers = named.pop(CUSTOMERS).select("customer_id")
-        of_customers = with_keys(self.lake.read(ORDERS.silver), customers)
+        of_customers = KeySet(customers).matching(self.lake.read(ORDERS.silver))
         return stack([of_customers, *named.values()]).select("order_id").dropna().distinct()
 
 

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from martwright.operators.aggregates import summarise
-from martwright.operators.joins import lookup, stack
+from martwright.operators.joins import lookup, shuffled, stack
 from martwright.plans.marketplace import (
     CUSTOMERS,
     DELIVERED,
@@ -74,7 +74,7 @@ def payment_per_order(payments: DataFrame) -> DataFrame:
 
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add person and address to orders; those of unknown customers are dropped."""
-    return lookup(orders, customers.drop("ingestion_timestamp"), "customer_id", "inner")
+    return lookup(orders, shuffled(customers.drop("ingestion_timestamp")), "customer_id", "inner")
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ def order_facts(
 ) -> DataFrame:
     """Each order of a known customer, with its total payment and mean review score."""
     # Both joins by order come first, so that they share one shuffle.
-    measured = orders.join(paid, "order_id", "left").join(scores, "order_id", "left")
-    return with_customer(measured, customers)
+    with_payment = orders.join(shuffled(paid), "order_id", "left")
+    return with_customer(with_payment.join(shuffled(scores), "order_id", "left"), customers)
 
 
 def _measured_orders(
@@ -102,7 +102,7 @@ def _measured_orders(
 
 def item_facts(items: DataFrame, placed_orders: DataFrame) -> DataFrame:
     """Each item of an order that is in the order fact, with that order's time, status and place."""
-    return lookup(items, placed_orders, "order_id", "inner")
+    return lookup(items, shuffled(placed_orders), "order_id", "inner")
 
 
 PAYMENTS_PER_ORDER = Table(

@@ -18,7 +18,7 @@ from martwright.plans.marts.tables import (
     MART_SELLER,
     MARTS,
 )
-from martwright.plans.star.tables import STAR
+from martwright.plans.star.tables import FACT_ORDER_ITEMS, FACT_ORDERS, STAR
 from martwright.sources.lake import Lake
 
 
@@ -43,6 +43,13 @@ def test_tables_stay_distributed_and_in_the_jvm(spark, tiny_dir, plan_of, table)
     assert "review_comment" not in plan
 
 
+@pytest.mark.parametrize("table", [FACT_ORDER_ITEMS, FACT_ORDERS, *MARTS], ids=lambda t: t.name)
+def test_tables_that_grow_are_not_broadcast_for_their_small_files(spark, tiny_dir, capsys, table):
+    Lake(spark, tiny_dir).pin(*table.inputs).get(table).explain()
+    by_growing_key = r"BroadcastHashJoin \[(coalesce\()?(order|customer|product)_id"
+    assert not re.search(by_growing_key, capsys.readouterr().out)
+
+
 def test_a_mart_scans_only_the_datasets_that_it_needs(spark, tiny_dir, plan_of):
     plan = plan_of(Lake(spark, tiny_dir).get(MART_COHORT))
     assert sorted(re.findall(r"bronze_(\w+)\.parquet", plan)) == ["customers", "orders"]
