@@ -29,7 +29,8 @@ CONTROL_TOTALS = {
 
 def store_marts(lake: Lake) -> None:
     """Replace all marts from the lake's star, and make both readable by name in SQL."""
-    rebuild_all(lake, tables.MARTS)
+    with lake.sharing(*tables.SHARED_STEPS):
+        rebuild_all(lake, tables.MARTS)
     lake.register_views([*STAR, *tables.MARTS])
 
 
@@ -94,7 +95,7 @@ def mart_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def _attributable_reviews(lake: Lake, owner: str) -> DataFrame:
-    shared = tables.sole_ownership(lake.get(FACT_ORDER_ITEMS), owner).where("NOT sole")
+    shared = tables.sole_ownership(lake.get(FACT_ORDER_ITEMS), sole=owner).where("NOT sole")
     return lake.get(DIM_REVIEWS).join(shared, "order_id", "left_anti")
 
 

@@ -13,7 +13,7 @@ from martwright.operators.proximity import within_reach
 from martwright.operators.ranks import stored_in_order
 from martwright.operators.spelling import least_within_one_edit
 from martwright.plans.marketplace import CUSTOMERS, GEOLOCATION, ITEMS, SELLERS
-from martwright.plans.marts.tables import city_metrics
+from martwright.plans.marts.tables import city_metrics, order_outcomes
 from martwright.plans.star.tables import (
     DIM_DELIVERY,
     DIM_SELLER,
@@ -126,4 +126,4 @@ def mart_city_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
 
     orders = respelled(lake.get(FACT_ORDERS), "customer_state", "customer_city")
     sellers = respelled(lake.get(DIM_SELLER), "seller_state", "seller_city")
-    return city_metrics(orders, lake.get(DIM_DELIVERY), sellers)
+    return city_metrics(order_outcomes(orders, lake.get(DIM_DELIVERY)), sellers)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_number
-from martwright.session import STORAGE, concurrently, fresh_folder, size_setting, write_through
+from martwright.session import (
+    STORAGE,
+    concurrently,
+    fresh_folder,
+    size_setting,
+    staged,
+    write_through,
+)
 from martwright.sources.files import Location
 
 # The folder in which a versioned table has one small file for each version.
@@ -168,6 +175,15 @@ class Lake:
             self._pinned[table.name] = rows
         return self
 
+    @contextmanager
+    def sharing(self, *tables: Table) -> Iterator[None]:
+        """:meth:`pin` for one block that leaves no copies; a table may build on those before it."""
+        with ExitStack() as copies:
+            for table in tables:
+                self._pinned[table.name] = copies.enter_context(staged(self.compute(table)))
+                copies.callback(self._pinned.pop, table.name)
+            yield
+
     def compute(self, table: Table) -> DataFrame:
         """Compute ``table`` anew from the nearest stored layer below it."""
         return deriver(lambda other: None if other is table else self._stored(other))(table)

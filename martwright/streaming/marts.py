@@ -125,7 +125,7 @@ class SellerMart(StreamJob):
 
         months = self.items.changed_partitions(number)
         items = self.items.read(number, months)
-        with staged(marts.sole_ownership(items, "seller_id").where("NOT sole")) as shared:
+        with staged(marts.sole_ownership(items, sole="seller_id").where("NOT sole")) as shared:
             self.sums.replace_partitions(number, _monthly_sums(items, shared), months)
 
         former = self.items.read(number - 1, months).select("order_id", "seller_id")

@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator, Mapping
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from martwright.plans.marketplace import FOLLOWUPS
 from martwright.session import build_session
@@ -90,3 +90,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], Non
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def scans_of(configure, monkeypatch) -> Callable[[str], int]:
+    """Count the scans of a folder in the plans of all that a test writes as Parquet."""
+    configure({"spark.sql.maxMetadataStringLength": "9999"})
+    write, scans = DataFrameWriter.parquet, []
+
+    def note_scans(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        scans.extend(line for line in plan.splitlines() if "FileScan" in line)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_scans)
+    return lambda folder: sum(f"/{folder}" in scan for scan in scans)

@@ -8,10 +8,12 @@ import pytest
 
 from martwright.plans.marketplace import PERSON, PROMISED, RECEIVED
 from martwright.plans.marts import tables as marts
-from martwright.plans.marts.jobs import refresh_marts
+from martwright.plans.marts.jobs import refresh_marts, store_marts
 from martwright.plans.marts.reconciliation import mart_reconciliation
+from martwright.plans.star.jobs import store_star
+from martwright.session import shared_folder
 from martwright.sources.lake import Lake
-from tests.comparing import assert_matches_definition, assert_same_rows
+from tests.comparing import assert_matches_definition, assert_same_rows, data_files
 from tests.samples import customer, item, order, payment, review
 
 
@@ -110,3 +112,19 @@ def test_refreshed_marts_are_readable_in_sql_and_a_stale_one_is_noticed(spark, m
     lake.replace(marts.MART_CITY, outdated)
     disagreeing = mart_reconciliation(spark, lake.root.uri).where("NOT agrees")
     assert_same_rows(disagreeing.select("mart").distinct(), [("mart_city",)])
+
+
+def test_marts_that_are_stored_together_share_their_joins(spark, messy_dir, lake, scans_of):
+    store_star(lake, Lake(spark, messy_dir))
+    copies = data_files(shared_folder(spark))
+    store_marts(lake)
+    assert (scans_of("fact_order_items.parquet"), scans_of("dim_delivery.parquet")) == (3, 1)
+    assert data_files(shared_folder(spark)) == copies
+    for mart in marts.MARTS:
+        assert_matches_definition(lake.read(mart), mart.name, messy_dir)
+    assert_same_rows(lake.compute(marts.MART_SELLER), lake.read(marts.MART_SELLER))
+
+
+def test_an_empty_shop_has_empty_marts(spark, bronze):
+    figures = refresh_marts(spark, bronze(), first_load_before=None)
+    assert_same_rows(figures, [(mart.name, 0, 0) for mart in marts.MARTS])

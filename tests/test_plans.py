@@ -12,15 +12,22 @@ from martwright.operators.joins import lookup, thinned
 from martwright.plans.dataset import loaded_before
 from martwright.plans.marketplace import ITEMS
 from martwright.plans.marts.tables import (
+    COUNTED_ORDERS,
     MART_COHORT,
     MART_CUSTOMER,
     MART_PRODUCT,
     MART_SELLER,
     MARTS,
+    SHARED_STEPS,
+    SUMS_BY_PRODUCT,
+    SUMS_BY_SELLER,
+    TIMED_ORDERS,
 )
 from martwright.plans.star.tables import FACT_ORDER_ITEMS, FACT_ORDERS, STAR
 from martwright.sources.lake import Lake
 
+MART_STEPS = [*SHARED_STEPS, COUNTED_ORDERS, TIMED_ORDERS, SUMS_BY_SELLER, SUMS_BY_PRODUCT]
+
 
 @pytest.fixture
 def plan_of(configure, capsys):
@@ -43,7 +50,9 @@ def test_tables_stay_distributed_and_in_the_jvm(spark, tiny_dir, plan_of, table)
     assert "review_comment" not in plan
 
 
-@pytest.mark.parametrize("table", [FACT_ORDER_ITEMS, FACT_ORDERS, *MARTS], ids=lambda t: t.name)
+@pytest.mark.parametrize(
+    "table", [FACT_ORDER_ITEMS, FACT_ORDERS, *MART_STEPS, *MARTS], ids=lambda t: t.name
+)
 def test_tables_that_grow_are_not_broadcast_for_their_small_files(spark, tiny_dir, capsys, table):
     Lake(spark, tiny_dir).pin(*table.inputs).get(table).explain()
     by_growing_key = r"BroadcastHashJoin \[(coalesce\()?(order|customer|product)_id"
