merge_fact_orders: pick out a batch's rows once

Symptom: Every step of a merge searched the stored orders, payments and reviews again for the same rows, and went back to bronze for the batch.
Evidence: At ten times sf0.1, 68 scans of those stored tables gave 21,878,105 of the 36,020,909 rows read, and bronze was scanned 48 times.
Fix: Stage the arriving and affected rows once and build details and facts from them. The changed orders, customers and months come from the merges that have just run.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2366 -> 2147 s, shuffle 5.07 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 8.00 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 7613 -> 7117 s, shuffle 30.01 -> 28.50 GB, spill 0.00 -> 0.00 GB, read 68.71 -> 48.03 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 784 -> 784 MB; with hot keys, at 1 GB of input CPU 2464 -> 2147 s, shuffle 5.05 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 11.46 -> 7.99 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -13,9 +13,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import lookup, stack
+from martwright.operators.joins import lookup, shuffled, stack
 from martwright.operators.key_sets import KeySet
 from martwright.plans import marketplace
+from martwright.plans.dataset import BATCH
 from martwright.plans.incremental.batches import BATCH_SCHEMA, PURCHASE_MONTH, Merge, pending_merges
 from martwright.plans.incremental.silver import MergedSilver
 from martwright.plans.star.tables import FACT_ORDERS
@@ -58,32 +59,43 @@ class OrderMerge:
         concurrently(spark, *[partial(own.merge, version, new[own.dataset]) for own in current])
 
         arriving = stack(
-            d.valid_rows(new[d]).selectExpr("*", f"'{d.name}' AS dataset") for d in DETAILS
+            d.valid_rows(new[d]).selectExpr(*d.silver.types, *BATCH, f"'{d.name}' AS dataset")
+            for d in DETAILS
         ).dropna(subset=["order_id"])
-        before, now = (self.orders.table.read(number) for number in (version - 1, version))
-        customers = self.customers.table.read(version)
         if version == 0:
-            self.details.replace(0, _filed(arriving, now))
-            self.facts.replace(0, _facts(now, customers, self.details.read(0)), merge.merged)
+            orders, customers = (own.table.read(0) for own in current)
+            self.details.replace(0, _filed(arriving, orders))
+            self.facts.replace(0, _facts(orders, customers, self.details.read(0)), merge.merged)
             return
-
-        of_customers = KeySet(new[CUSTOMERS].select("customer_id")).matching(now)
-        named = stack([arriving, ORDERS.valid_rows(new[ORDERS]), of_customers])
-        with staged(named.select("order_id").distinct()) as affected:
-            wanted = KeySet(affected)
-            dated = wanted.matching(before.union(now).select(*ORDERS.key, marketplace.PURCHASED))
-            months = [NO_MONTH, *self.orders.table.partitions_of(dated)]
-
-            def concerned(table: VersionedTable, number: int) -> DataFrame:
-                return wanted.matching(table.read(number, months))
-
-            orders = concerned(self.orders.table, version)
-            details = _filed(stack([concerned(self.details, version - 1), arriving]), orders)
-            self.details.replace_keys(version, affected, details, within=months)
-            ordering = wanted.likely(self.orders.table.read(version, months)).select("customer_id")
-            buyers = KeySet(ordering).likely(customers)
-            facts = _facts(orders, buyers, concerned(self.details, version))
-            self.facts.replace_keys(version, affected, facts, merge.merged, months)
+        with staged(arriving) as arrived, staged(self._affected(merge, arrived)) as affected:
+            self._revise(merge, affected, arrived)
+
+    def _affected(self, merge: Merge, arrived: DataFrame) -> DataFrame:
+        """The ids of the orders that got new details, a new version or one of their customer."""
+        customers = KeySet(_taken_in(self.customers.table, merge).select("customer_id"))
+        of_customers = customers.matching(self.orders.table.read(merge.version))
+        named = stack([arrived, _taken_in(self.orders.table, merge), of_customers])
+        return named.select("order_id").distinct()
+
+    def _revise(self, merge: Merge, affected: DataFrame, arrived: DataFrame) -> None:
+        """Replace the details and facts of some orders, whose stored rows are picked out once."""
+        version, index, wanted = merge.version, self.orders.table, KeySet(affected)
+        with staged(wanted.matching(ORDERS.silver.shape(index.read(version)))) as orders:
+            # A month that an order has left is among those that its merge has just rewritten.
+            months = {NO_MONTH, *index.changed_partitions(version), *index.partitions_of(orders)}
+            buyers = KeySet(orders.select("customer_id")).likely(self.customers.table.read(version))
+            with (
+                staged(wanted.matching(self.details.read(version - 1, months))) as known,
+                staged(_filed(stack([known, arrived]), shuffled(orders))) as details,
+            ):
+                self.details.replace_keys(version, affected, details, within=months)
+                facts = _facts(orders, buyers, details)
+                self.facts.replace_keys(version, affected, facts, merge.merged, months)
+
+
+def _taken_in(table: VersionedTable, merge: Merge) -> DataFrame:
+    """The rows that a merge has made current. Those that lost to a stored row change no fact."""
+    return table.read(merge.version, table.changed_partitions(merge.version)).where(merge.batches)
 
 
 def _filed(details: DataFrame, orders: DataFrame) -> DataFrame:

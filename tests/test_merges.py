@@ -43,6 +43,36 @@ def test_each_batch_rewrites_only_the_months_of_its_orders(spark, bronze, lake):
     assert rewritten == [[202201, 202209], [202202], [202203], [202204]]
 
 
+def test_an_overdue_batch_of_odd_rows_is_read_once_and_beats_no_newer_row(
+    spark, bronze, lake, scans_of
+):
+    def merge(*batches: tuple) -> list[int]:
+        rows = {
+            name: [row | {"loaded": time} for time, own in batches for row in own[name]]
+            for name in stored
+        }
+        folder = bronze(**rows)
+        facts = merge_fact_orders(spark, folder, lake.root.uri)
+        assert_matches_definition(facts, "fact_orders", folder)
+        return [scans_of(name) for name in [*(f"bronze_{n}" for n in rows), "details"]]
+
+    stored = {
+        "orders": [order("a"), order("undated", None), order("waiting")],
+        "customers": [customer("a"), customer("undated"), customer("new")],
+        "order_payments": [payment("a", "5"), payment("new", "2")],
+        "order_reviews": [review("a", 3)],
+    }
+    overdue = {
+        "orders": [order("a", "2020-05-01 00:00:00"), order("new"), order("new")],
+        "customers": [customer("a", "bob"), customer("waiting"), {"customer_id": None}],
+        "order_payments": [payment("a", "9"), *[payment("a", "1", 2)] * 2, payment(None, "4")],
+        "order_reviews": [review("undated", 1)],
+    }
+    before = merge((LOADS[2], stored))
+    after = merge((LOADS[2], stored), (LOADS[1], overdue))
+    assert [now - then for then, now in zip(before, after)] == [1, 1, 1, 1, 3]
+
+
 @pytest.mark.parametrize("job", [merge_silver_items, merge_geolocation_means, merge_fact_orders])
 def test_a_merge_that_stops_before_publishing_is_repeated(spark, messy_dir, lake, monkeypatch, job):
     publish = VersionedTable._publish
