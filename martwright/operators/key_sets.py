@@ -25,12 +25,13 @@ class KeySet:
     changes. Keys may repeat, and null equals null.
     """
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, count: int | None = None):
+        """The keys are counted to size the filter, unless their ``count`` is roughly known."""
         allowed = size_setting(keys.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        self._keys, self._words = keys.hint("merge"), None
+        self._keys, self._words, self.count = keys.hint("merge"), None, count
         if allowed < WORD_BYTES:
             return
-        count = max(keys.count(), 1)
+        self.count = count = max(keys.count() if count is None else count, 1)
         words = min(count // KEYS_PER_WORD + 1, allowed // WORD_BYTES)
         # A filter tells most when about half of its bits are set.
         bits = range(max(min(BITS_PER_KEY, 40 * words // count), 1))

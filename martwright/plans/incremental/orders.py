@@ -83,14 +83,15 @@ class OrderMerge:
         with staged(wanted.matching(ORDERS.silver.shape(index.read(version)))) as orders:
             # A month that an order has left is among those that its merge has just rewritten.
             months = {NO_MONTH, *index.changed_partitions(version), *index.partitions_of(orders)}
-            buyers = KeySet(orders.select("customer_id")).likely(self.customers.table.read(version))
+            buyers = KeySet(orders.select("customer_id"), wanted.count)
             with (
                 staged(wanted.matching(self.details.read(version - 1, months))) as known,
                 staged(_filed(stack([known, arrived]), shuffled(orders))) as details,
             ):
-                self.details.replace_keys(version, affected, details, within=months)
-                facts = _facts(orders, buyers, details)
-                self.facts.replace_keys(version, affected, facts, merge.merged, months)
+                scope = {"within": months, "key_count": wanted.count}
+                self.details.replace_keys(version, affected, details, **scope)
+                facts = _facts(orders, buyers.likely(self.customers.table.read(version)), details)
+                self.facts.replace_keys(version, affected, facts, merge.merged, **scope)
 
 
 def _taken_in(table: VersionedTable, merge: Merge) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -25,7 +26,7 @@ from martwright.plans.incremental.batches import PURCHASE_MONTH
 from martwright.plans.incremental.silver import MergedSilver
 from martwright.plans.marketplace import CUSTOMERS, DATASETS, ITEMS, ORDERS
 from martwright.plans.marts import jobs as mart_jobs
-from martwright.plans.marts.tables import MARTS
+from martwright.plans.marts.tables import MART_PRODUCT, MART_SELLER, MARTS, SHARED_STEPS
 from martwright.plans.runs.end_to_end import LAYERS, run_stages
 from martwright.plans.silver.jobs import append_refused
 from martwright.plans.star import jobs as star_jobs
@@ -82,20 +83,34 @@ class Update:
             by_order = [dataset.silver for dataset in backlog if dataset is not CUSTOMERS]
             wanted = KeySet(orders)
             inputs = {silver: wanted.matching(self.lake.read(silver)) for silver in by_order}
-            buyers = KeySet(wanted.likely(self.lake.read(ORDERS.silver)).select("customer_id"))
+            ordering = wanted.likely(self.lake.read(ORDERS.silver)).select("customer_id")
+            buyers = KeySet(ordering, wanted.count)
             inputs[CUSTOMERS.silver] = buyers.likely(self.lake.read(CUSTOMERS.silver))
-            table.replace_keys(table.version + 1, orders, derive(fact, inputs), now)
+            rows = derive(fact, inputs)
+            table.replace_keys(table.version + 1, orders, rows, now, key_count=wanted.count)
         return MERGED
 
     def whole(self, table: Table) -> str:
         """Rebuild a dimension or a mart from the stored layer below, if that has changed."""
-        record, now = self.own.root / f"{table.name}.json", self._progress(table)
-        if self.lake.is_complete(table) and record.exists() and record.read_json() == now:
+        if not self._is_due(table):
             return UNTOUCHED
+        now = self._progress(table)
         star_jobs.rebuild(self.lake, table)
-        record.write_json(now)
+        self._record(table).write_json(now)
         return REBUILT
 
+    def shared_steps(self, copies: ExitStack) -> None:
+        """Stage what the marts share until ``copies`` closes, if enough are due to repay that."""
+        if self._is_due(MART_SELLER) and self._is_due(MART_PRODUCT):
+            copies.enter_context(self.lake.sharing(*SHARED_STEPS))
+
+    def _is_due(self, table: Table) -> bool:
+        record, now = self._record(table), self._progress(table)
+        return not (self.lake.is_complete(table) and record.exists() and record.read_json() == now)
+
+    def _record(self, table: Table) -> Location:
+        return self.own.root / f"{table.name}.json"
+
     def _progress(self, table: Table) -> Progress:
         datasets = [dataset for dataset in DATASETS if dataset.bronze.name in table.sources]
         return {dataset.name: MergedSilver(self.own, dataset).table.note for dataset in datasets}
@@ -130,16 +145,21 @@ def update(
     landing, lake = Landing(spark, landing_dir), Lake(spark, out_dir)
     if not landing.root.exists():
         raise FileNotFoundError(landing_dir)
-    jobs = Update(lake)
+    jobs, copies = Update(lake), ExitStack()
     work = [
         {d.bronze.name: partial(Loads(lake, d).load, landing.files(d.name)) for d in DATASETS},
         {d.silver.name: partial(jobs.silver, d) for d in DATASETS},
         *(
             {t.name: partial(jobs.fact if t.month_of else jobs.whole, t) for t in step}
-            for step in (*LOAD_ORDER, MARTS)
+            for step in LOAD_ORDER
         ),
+        {"shared_steps": partial(jobs.shared_steps, copies)},
+        {mart.name: partial(jobs.whole, mart) for mart in MARTS},
     ]
-    return run_stages(lake, work, f"update-{uuid.uuid4().hex}", retry_after_seconds)
+    with copies:
+        reports = run_stages(lake, work, f"update-{uuid.uuid4().hex}", retry_after_seconds)
+    del reports["shared_steps"]
+    return reports
 
 
 def incremental_run(

@@ -121,9 +121,10 @@ class VersionedTable:
             self.replace(version, combine(self.read(version - 1).unionByName(shape(rows))), note)
             return
         # Only where keys move could a row that loses name a partition that needs no rewriting.
-        with staged(shape(combine(shape(rows)) if self._keys_move else rows)) as incoming:
-            within = None if self._keys_move else ()
-            self._swap(version, incoming.select(*self.key), incoming, combine, note, within)
+        rows, written = shape(combine(shape(rows)) if self._keys_move else rows), Observation()
+        with staged(rows.observe(written, F.expr("count(*) AS row_count"))) as incoming:
+            keys, within = incoming.select(*self.key), None if self._keys_move else ()
+            self._swap(version, keys, incoming, combine, note, within, written.get["row_count"])
 
     def replace_keys(
         self,
@@ -132,10 +133,12 @@ class VersionedTable:
         rows: DataFrame,
         note: Any = None,
         within: Collection[int] | None = None,
+        key_count: int | None = None,
     ) -> None:
         """Remove the rows with ``keys`` and insert ``rows``, whose keys must be among them.
 
-        If the keys are known to lie ``within`` some partitions, no other partition is read.
+        If the keys are known to lie ``within`` some partitions, no other partition is read. If
+        their ``key_count`` is known, they are not counted again.
         """
         if self._is_done(version):
             return
@@ -145,7 +148,7 @@ class VersionedTable:
             self.replace(version, others.unionByName(rows), note)
             return
         with staged(rows) as incoming:
-            self._swap(version, keys, incoming, None, note, within)
+            self._swap(version, keys, incoming, None, note, within, key_count)
 
     def replace(self, version: int, rows: DataFrame, note: Any = None) -> None:
         """Make ``rows`` the whole table."""
@@ -172,13 +175,14 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame] | None,
         note: Any,
         within: Collection[int] | None,
+        key_count: int | None,
     ) -> None:
         """Swap the stored rows that have ``keys`` for ``incoming``, or for both combined.
 
         Nearly all other rows are copied without any shuffle.
         """
         touched, wanted = concurrently(
-            self.spark, lambda: self.partitions_of(incoming), lambda: KeySet(keys)
+            self.spark, lambda: self.partitions_of(incoming), lambda: KeySet(keys, key_count)
         )
         stored = map(int, self._describe(version - 1)["folders"])
         if others := [p for p in stored if p not in touched and (within is None or p in within)]:

@@ -20,6 +20,22 @@ def test_every_row_falls_on_its_side_however_small_the_filter(spark, configure,
     assert_same_rows(others, [(n, n) for n in range(100, 1000)])
 
 
+@pytest.mark.parametrize("count", [0, 100_000])
+def test_a_wrong_count_of_keys_changes_no_result(spark, count):
+    wanted, rows = KeySet(spark.range(100), count), spark.range(1000)
+    assert_same_rows(wanted.matching(rows), spark.range(100))
+    assert_same_rows(wanted.ruled_out(rows).union(wanted.mistaken(rows)), spark.range(100, 1000))
+
+
+def test_a_merge_makes_no_pass_just_to_count_its_keys(spark, lake, monkeypatch):
+    table = VersionedTable(lake, "stock", "id bigint, shelf int", ["id"], "shelf")
+    rows = spark.range(10).selectExpr("nullif(id, 0) AS id", "int(id % 2) AS shelf")
+    monkeypatch.setattr(type(rows), "count", lambda _: pytest.fail("the keys were counted"))
+    for version, size in enumerate([5, 10, 0]):
+        table.merge(version, rows.limit(size), lambda both: both.distinct())
+    assert_same_rows(table.read(), rows)
+
+
 def test_no_keys_rule_out_every_row(spark):
     wanted, rows = KeySet(spark.range(0)), spark.range(10)
     assert wanted.likely(rows).isEmpty() and wanted.ruled_out(rows).count() == 10

@@ -14,9 +14,10 @@ from martwright.plans.runs.incremental import MERGED, UNTOUCHED, incremental_run
 from martwright.plans.runs.journal import JobFailed
 from martwright.plans.runs.rollback import KEYS, batch_rollback, roll_back
 from martwright.plans.star.tables import FACT_ORDERS
+from martwright.session import shared_folder
 from martwright.sources import lake as lakes
 from martwright.sources.lake import Lake
-from tests.comparing import assert_matches_definition, data_files, rows_of
+from tests.comparing import assert_matches_definition, assert_same_rows, data_files, rows_of
 from tests.samples import LOADS, csv_text, customer, item, messy_rows, order, payment, write_lines
 
 
@@ -65,6 +66,29 @@ def test_late_files_lead_to_the_tables_of_a_full_run_and_touch_no_more_than_they
     assert_matches_definition(lake.read(FACT_ORDERS), "fact_orders", lake.root.uri)
 
 
+def test_an_update_shares_the_joins_of_its_marts_only_if_they_are_due(
+    spark, lake, tmp_path, scans_of
+):
+    landing, copies = tmp_path / "landing", data_files(shared_folder(spark))
+    deliver(
+        landing,
+        "first.csv",
+        orders=[order("a"), order("a"), order("no items", None)],
+        customers=[customer("a"), customer("no items", None)],
+        order_items=[item("a"), item("a"), item("a", 2, seller_id=None), item("no order")],
+    )
+    reports = update(spark, str(landing), lake.root.uri)
+    assert set(reports) == {table.name for tables in LAYERS.values() for table in tables}
+    assert (scans_of("merged/fact_order_items"), scans_of("dim_delivery.parquet")) == (3, 1)
+
+    deliver(landing, "late.csv", sellers=[{"seller_id": "s", "seller_city": "Ory"}])
+    update(spark, str(landing), lake.root.uri)
+    assert (scans_of("merged/fact_order_items"), scans_of("dim_delivery.parquet")) == (3, 2)
+    assert data_files(shared_folder(spark)) == copies
+    for mart in LAYERS["mart"]:
+        assert_same_rows(lake.read(mart), lake.compute(mart))
+
+
 def test_three_runs_are_measured_and_a_late_item_does_not_replace_a_newer_one(spark, tmp_path):
     def export(dataset, *rows: dict) -> str:
         return csv_text([dataset.columns, *(list(map(row.get, dataset.columns)) for row in rows)])
