@@ -9,16 +9,17 @@ the update, see the previous version. As slots are used again, old copies never
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import without_keys
 from martwright.operators.key_sets import KeySet
-from martwright.session import STORAGE, concurrently, staged
+from martwright.session import STORAGE, staged
 from martwright.sources.lake import VERSIONS, Lake, Table
 
 # Files are kept for this many versions, for readers that began before the latest updates.
@@ -40,6 +41,14 @@ def bucketed(key: str, buckets: int = 16) -> str:
     return f"pmod(xxhash64({key}), {buckets})"
 
 
+class _Incoming(NamedTuple):
+    """The staged rows of an update, with what was learned while they were written."""
+
+    rows: DataFrame
+    row_count: int
+    partitions: list[int]
+
+
 class VersionedTable:
     """A table with one row per ``key`` and versions numbered from 0.
 
@@ -121,10 +130,9 @@ class VersionedTable:
             self.replace(version, combine(self.read(version - 1).unionByName(shape(rows))), note)
             return
         # Only where keys move could a row that loses name a partition that needs no rewriting.
-        rows, written = shape(combine(shape(rows)) if self._keys_move else rows), Observation()
-        with staged(rows.observe(written, F.expr("count(*) AS row_count"))) as incoming:
-            keys, within = incoming.select(*self.key), None if self._keys_move else ()
-            self._swap(version, keys, incoming, combine, note, within, written.get["row_count"])
+        with self._staged(shape(combine(shape(rows)) if self._keys_move else rows)) as incoming:
+            wanted = KeySet(incoming.rows.select(*self.key), incoming.row_count)
+            self._swap(version, wanted, incoming, combine, note, None if self._keys_move else ())
 
     def replace_keys(
         self,
@@ -147,8 +155,8 @@ class VersionedTable:
             others = without_keys(self.read(version - 1), keys)
             self.replace(version, others.unionByName(rows), note)
             return
-        with staged(rows) as incoming:
-            self._swap(version, keys, incoming, None, note, within, key_count)
+        with self._staged(rows) as incoming:
+            self._swap(version, KeySet(keys, key_count), incoming, None, note, within)
 
     def replace(self, version: int, rows: DataFrame, note: Any = None) -> None:
         """Make ``rows`` the whole table."""
@@ -167,31 +175,34 @@ class VersionedTable:
         if not self._is_done(version):
             self._publish(version, self._describe(version - 1) | {"changed": []})
 
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[_Incoming]:
+        seen, parts = Observation(), F.expr(f"collect_set({self._partition}) AS parts")
+        with staged(rows.observe(seen, F.expr("count(*) AS row_count"), parts)) as copy:
+            yield _Incoming(copy, seen.get["row_count"], seen.get["parts"])
+
     def _swap(
         self,
         version: int,
-        keys: DataFrame,
-        incoming: DataFrame,
+        wanted: KeySet,
+        incoming: _Incoming,
         combine: Callable[[DataFrame], DataFrame] | None,
         note: Any,
         within: Collection[int] | None,
-        key_count: int | None,
     ) -> None:
-        """Swap the stored rows that have ``keys`` for ``incoming``, or for both combined.
+        """Swap the stored rows with ``wanted`` keys for ``incoming``, or for both combined.
 
         Nearly all other rows are copied without any shuffle.
         """
-        touched, wanted = concurrently(
-            self.spark, lambda: self.partitions_of(incoming), lambda: KeySet(keys, key_count)
-        )
+        touched = list(incoming.partitions)
         stored = map(int, self._describe(version - 1)["folders"])
         if others := [p for p in stored if p not in touched and (within is None or p in within)]:
             touched += self.partitions_of(wanted.matching(self.read(version - 1, others)))
         nearby = self.read(version - 1, touched)
         if combine:
-            moved = self._table.shape(combine(wanted.likely(nearby).unionByName(incoming)))
+            moved = self._table.shape(combine(wanted.likely(nearby).unionByName(incoming.rows)))
         else:
-            moved = wanted.mistaken(nearby).unionByName(incoming)
+            moved = wanted.mistaken(nearby).unionByName(incoming.rows)
         if version % VERSIONS_PER_COMPACTION:
             rows = self._placed(wanted.ruled_out(nearby)).unionByName(self._gathered(moved))
         else:

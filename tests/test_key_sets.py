@@ -36,6 +36,23 @@ def test_a_merge_makes_no_pass_just_to_count_its_keys(spark, lake, monkeypatch):
     assert_same_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize("method", ["merge", "replace_keys"])
+def test_an_update_makes_no_pass_just_to_list_its_partitions(spark, lake, monkeypatch, method):
+    schema = "id int, shelf int"
+    table = VersionedTable(lake, "stock", schema, ["id"], "shelf", keys_move=False)
+    table.replace(0, spark.createDataFrame([(1, 1), (2, 2), (None, None)], schema))
+    monkeypatch.setattr(table, "partitions_of", lambda _: pytest.fail("the rows were read again"))
+    updates = [([(1, 1), (3, 3), (3, 3), (None, None)], [0, 1, 3]), ([], [])]
+    for version, (values, changed) in enumerate(updates, 1):
+        rows = spark.createDataFrame(values, schema)
+        if method == "merge":
+            table.merge(version, rows, lambda both: both.distinct())
+        else:
+            table.replace_keys(version, rows.select("id"), rows.distinct(), within=())
+        assert table.changed_partitions(version) == changed
+        assert_same_rows(table.read(), [(1, 1), (2, 2), (3, 3), (None, None)])
+
+
 def test_no_keys_rule_out_every_row(spark):
     wanted, rows = KeySet(spark.range(0)), spark.range(10)
     assert wanted.likely(rows).isEmpty() and wanted.ruled_out(rows).count() == 10
